@@ -1,0 +1,205 @@
+"""Choosing a forest's splits from class histograms, wherever those were summed."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import accumulate
+
+import numpy as np
+
+from homeworth.functions.draws import uniform_array
+from homeworth.models.trees import Trees
+
+_FEATURE_ORDERS = 2_048
+_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+
+
+def bootstrap_weights(records: np.ndarray, tree: int | np.ndarray, seed: int) -> np.ndarray:
+    """How often each row is in a tree's sample: Poisson(1), which needs no row count."""
+    draws = np.searchsorted(_POISSON_CDF, uniform_array(seed, tree, records["row_id"]))
+    return np.where(records["held_out"], 0.0, draws)
+
+
+@dataclass(frozen=True)
+class Level:
+    """Nodes to be split and their candidate ``features``, a row of them per node.
+
+    A histogram has a row per class and a cell for each bin of each candidate, from ``starts`` on.
+    """
+
+    nodes: np.ndarray
+    features: np.ndarray
+    starts: np.ndarray
+    shape: tuple[int, int]
+
+    def empty_histogram(self) -> np.ndarray:
+        return np.zeros(self.shape)
+
+    def places(self, trees: Trees) -> np.ndarray:
+        """For every node of the trees, its place in this level or -1."""
+        places = np.full(len(trees), -1)
+        places[self.nodes] = np.arange(len(self.nodes))
+        return places
+
+    def count(
+        self,
+        histogram: np.ndarray,
+        bins: np.ndarray,
+        labels: np.ndarray,
+        rows: np.ndarray,
+        places: np.ndarray,
+        weights: np.ndarray,
+    ) -> None:
+        """Add weighted ``rows``, which stand at the nodes in ``places``, to a histogram."""
+        row_starts, class_starts = rows * bins.shape[1], labels.take(rows) * self.shape[1]
+        for features, starts in zip(self.features.T, self.starts.T):
+            cells = starts.take(places) + class_starts
+            cells += bins.take(features.take(places) + row_starts)
+            np.add.at(histogram.ravel(), cells, weights)
+
+    def count_from_roots(
+        self, histogram: np.ndarray, trees: Trees, records: np.ndarray, seed: int
+    ) -> None:
+        """Send rows down every tree that has a node in this level, and count them there."""
+        bins, labels = np.ascontiguousarray(records["bins"]), records["label"].astype(int)
+        place_of = self.places(trees)
+        for tree in np.unique(trees.tree[self.nodes]):
+            places = place_of[trees.descend(bins, tree)]
+            weights = bootstrap_weights(records, tree, seed)
+            rows = np.flatnonzero((places >= 0) & (weights > 0))
+            self.count(histogram, bins, labels, rows, places[rows], weights[rows])
+
+
+@dataclass(frozen=True)
+class SplitRule:
+    """When and where nodes split. While trees grow, their values are weights by class."""
+
+    n_bins: np.ndarray
+    max_depth: int
+    min_samples_split: int
+    min_samples_leaf: int
+    criterion: str
+    seed: int
+
+    def may_split(self, trees: Trees, nodes: np.ndarray) -> np.ndarray:
+        by_class = trees.value[nodes].T.copy()
+        weight = by_class.sum(axis=0)
+        is_large = weight >= max(self.min_samples_split, 2 * self.min_samples_leaf)
+        return is_large & (by_class.max(axis=0) < weight) & (trees.path[nodes] < 2**self.max_depth)
+
+    def ends(self, trees: Trees) -> np.ndarray:
+        """For each node of larger trees: itself, or the ancestor at which this rule had stopped."""
+        ends = np.arange(len(trees))
+        inner = np.flatnonzero(~trees.is_leaf(ends))
+        unsplit = inner[~self.may_split(trees, inner)]
+        ends[trees.left[unsplit]] = ends[trees.left[unsplit] + 1] = unsplit
+        while not np.array_equal(higher := ends[ends], ends):
+            ends = higher
+        return ends
+
+    def grow(
+        self,
+        trees: Trees,
+        count: Callable[[Level], np.ndarray],
+        heavier_than: int = 0,
+        nodes_per_step: int | None = None,
+    ) -> None:
+        """Split the trees, which are single leaves so far, with histograms from ``count``.
+
+        A node that none of its candidates can split draws the next ones, until all are tried.
+        """
+
+        def to_split(nodes: np.ndarray) -> np.ndarray:
+            nodes = nodes[self.may_split(trees, nodes)]
+            return nodes[trees.value[nodes].sum(axis=1) > heavier_than] if heavier_than else nodes
+
+        nodes = to_split(np.arange(len(trees)))
+        n_tried = np.zeros_like(nodes)
+        while nodes.size:
+            level = self._draw_level(trees, nodes[:nodes_per_step], n_tried[:nodes_per_step])
+            children = to_split(self._split(trees, level, count(level)))
+            n_tried[:nodes_per_step] += level.features.shape[1]
+            waiting = trees.is_leaf(nodes) & (n_tried < len(self.n_bins))
+            nodes = np.concatenate([nodes[waiting], children])
+            n_tried = np.concatenate([n_tried[waiting], np.zeros_like(children)])
+
+    def grow_in_memory(self, trees: Trees, records: np.ndarray) -> None:
+        """Grow trees whose rows are all in ``records``."""
+        bins, labels = np.ascontiguousarray(records["bins"]), records["label"].astype(int)
+        weights = bootstrap_weights(records, trees.tree[:, None], self.seed)
+        nodes, rows = np.nonzero(weights)
+        weights = weights[nodes, rows]
+        trees.value[:] = 0
+        np.add.at(trees.value.ravel(), nodes * trees.value.shape[1] + labels[rows], weights)
+
+        def count(level: Level) -> np.ndarray:
+            nonlocal nodes, rows, weights
+            nodes = trees.step(bins, rows, nodes)
+            places = level.places(trees).take(nodes)
+            active = np.flatnonzero(places >= 0)
+            nodes, rows, weights = nodes.take(active), rows.take(active), weights.take(active)
+            histogram = level.empty_histogram()
+            level.count(histogram, bins, labels, rows, places.take(active), weights)
+            return histogram
+
+        self.grow(trees, count)
+
+    def _draw_level(self, trees: Trees, nodes: np.ndarray, n_tried: np.ndarray) -> Level:
+        n_features = len(self.n_bins)
+        orders = _feature_orders(n_features, self.seed)
+        draws = uniform_array(self.seed, -1, trees.tree[nodes], trees.path[nodes])
+        turns = (n_tried[:, None] + np.arange(math.isqrt(n_features))) % n_features
+        features = orders[(draws * len(orders)).astype(int)[:, None], turns]
+        sizes = self.n_bins[features]
+        starts = sizes.cumsum().reshape(sizes.shape) - sizes
+        return Level(nodes, features, starts, (trees.value.shape[1], int(sizes.sum())))
+
+    def _split(self, trees: Trees, level: Level, histogram: np.ndarray) -> np.ndarray:
+        """Split each node at its best cut, if it has any, and return the children."""
+        n_candidates = level.features.shape[1]
+        filled = np.flatnonzero(histogram.sum(axis=0) > 0)
+        running = np.zeros((len(histogram), len(filled) + 1))
+        histogram.take(filled, axis=1).cumsum(axis=1, out=running[:, 1:])
+        bounds = np.append(np.searchsorted(filled, level.starts.ravel()), len(filled))
+        trees.value[level.nodes] = np.diff(running.take(bounds, axis=1))[:, ::n_candidates].T
+
+        # A cut follows a filled cell, and has the rows of its candidate before and after it.
+        candidate = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        first, last, passed = bounds.take(candidate), bounds.take(candidate + 1), running.sum(axis=0)
+        smaller_side = np.minimum(passed[1:] - passed.take(first), passed.take(last) - passed[1:])
+        cuts = np.flatnonzero(smaller_side >= self.min_samples_leaf)
+        at_cut = running.take(cuts + 1, axis=1)
+        left = at_cut - running.take(first.take(cuts), axis=1)
+        right = running.take(last.take(cuts), axis=1) - at_cut
+
+        owner = candidate.take(cuts) // n_candidates
+        best = _first_maxima(self._purity(left) + self._purity(right), owner)
+        cuts, candidate = cuts[best], candidate[cuts[best]]
+        middle = (filled[cuts] + filled[cuts + 1] - 1) // 2 - level.starts.take(candidate)
+        values = np.stack([left[:, best].T, right[:, best].T], axis=1)
+        return trees.split(level.nodes[owner[best]], level.features.take(candidate), middle, values)
+
+    def _purity(self, by_class: np.ndarray) -> np.ndarray:
+        """Minus the weighted impurity, up to a term that is the same for all cuts of a node."""
+        weight = by_class.sum(axis=0)
+        if self.criterion == "gini":
+            return np.einsum("ij,ij->j", by_class, by_class) / weight
+        return np.einsum("ij,ij->j", by_class, np.log(np.maximum(by_class, 1) / weight))
+
+
+@lru_cache(maxsize=8)
+def _feature_orders(n_features: int, seed: int) -> np.ndarray:
+    """Random orders of the features. Picking one per node is far cheaper than shuffling anew."""
+    in_order = np.tile(np.arange(n_features), (_FEATURE_ORDERS, 1))
+    return np.random.default_rng(seed).permuted(in_order, axis=1)
+
+
+def _first_maxima(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The index of the first greatest value in each run of equal ``groups``."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    greatest = np.maximum.reduceat(values, starts).repeat(np.diff(starts, append=len(values)))
+    winners = np.flatnonzero(values == greatest)
+    return winners[np.searchsorted(winners, starts)]
