@@ -63,9 +63,11 @@ class RandomForest:
             branches = shared.value.finish(*shared.value.unpack(group))
             return pa.concat_tables(_as_votes(trees) for _, trees in branches)
 
-        branches = _by_branch(blocks, shared).applyInArrow(branch_nodes, NODE_SCHEMA)
-        top = spark.createDataFrame(_as_votes(crown.trees).filter(~crown.is_open), NODE_SCHEMA)
-        return TreeEnsemble(examples.binner, branches.union(top))
+        nodes = _by_branch(blocks, shared).applyInArrow(branch_nodes, NODE_SCHEMA)
+        if not crown.is_open.all():
+            top = _as_votes(crown.trees).filter(~crown.is_open)
+            nodes = nodes.union(spark.createDataFrame(top, NODE_SCHEMA))
+        return TreeEnsemble(examples.binner, nodes)
 
     @staticmethod
     def count_correct(variants: Sequence[RandomForest], examples: Examples) -> list[int]:

@@ -148,9 +148,10 @@ def _store_training_set(
     training: FeatureMatrix, validation: FeatureMatrix | None, folder: Folder
 ) -> dict:
     training = training.with_rows(training.rows.select(*_EXAMPLE))
-    scaler, sizes = concurrently(folder.spark, lambda: Scaler.fit(training), training.class_sizes)
+    sizes = training.class_sizes()
     if not sizes:
         raise ValueError("There are no rows to train on")
+    scaler = Scaler.fit(training, sum(sizes.values()))
     scaler.save(folder)
 
     def store_validation() -> int:
@@ -166,11 +167,12 @@ def _store_training_set(
         values = ValueCounts.of(balanced, balanced_sizes)
         distributions = values.distributions(TREE_BINS)
         scores = select_k_best(mutual_information(values, distributions), balanced.width)
-        scores = folder.store("feature_scores", balanced.named(scores.drop("new_pos")))
-        ranked = sorted(scores.select("score_rank", "feature_pos").collect())
+        ranked = sorted(scores.selectExpr("score_rank", "feature_pos", "score").collect())
+        named = [(balanced.names[position], score) for _, position, score in ranked]
+        folder.store_json("feature_scores.json", dict(named))
         return {
             "class_sizes": [balanced_sizes.get(label, 0) for label in range(max(sizes) + 1)],
-            "ranking": [position for _, position in ranked],
+            "ranking": [position for _, position, _ in ranked],
             "edges": [_tree_edges(distribution) for distribution in distributions],
         }
 

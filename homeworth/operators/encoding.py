@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions import sql
-from homeworth.operators.lookup import lookup, total_bytes
+from homeworth.operators.lookup import fits_broadcast, lookup, total_bytes
 from homeworth.operators.ordered import sorted_positions
 from homeworth.sources.folders import Folder
 
+MAX_FEW_LEVELS = 20_000
+MAX_SHORT_LEVEL_BYTES = 1_024
 MAX_INDICATOR_NAME_BYTES = 256 * 2**20
 
 _LEVELS_SCHEMA = "column_name string, level_value string, level_no int, n_rows bigint"
@@ -65,7 +67,21 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
+        """Count and rank the levels: in memory if they are few and short, else by a Spark sort."""
         counts = level_counts(rows, columns)
+        if_short = f"if(octet_length(level_value) <= {MAX_SHORT_LEVEL_BYTES}, level_value, NULL)"
+        few = counts.selectExpr("column_name", if_short, "n_rows").take(MAX_FEW_LEVELS + 1)
+        if len(few) > MAX_FEW_LEVELS or any(level is None for _, level, _ in few):
+            return cls._of_many(counts, columns)
+        levels, n_levels = [], dict.fromkeys(columns, 0)
+        for name, level, n_rows in sorted(few):
+            levels.append((name, level, n_levels[name], n_rows))
+            n_levels[name] += 1
+        n_bytes = {name: 2 * MAX_SHORT_LEVEL_BYTES * count for name, count in n_levels.items()}
+        return cls(small_table(rows.sparkSession, levels, _LEVELS_SCHEMA), n_levels, n_bytes)
+
+    @classmethod
+    def _of_many(cls, counts: DataFrame, columns: Sequence[str]) -> Vocabulary:
         ranked = sorted_positions(counts, ["column_name", "level_value"], "position")
         sizes = ranked.groupBy("column_name").agg(F.count("*"), total_bytes(), F.min("position"))
         n_levels, n_bytes, firsts = (dict.fromkeys(columns, 0) for _ in range(3))
@@ -85,8 +101,7 @@ class Vocabulary:
 
     def label_encode(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``<column>_code``: the level's rank from 0, or -1 if it is null or unseen."""
-        code = f"{column}_code"
-        return self._join(rows, column, f"level_no AS {sql.quoted(code)}").fillna(-1, [code])
+        return self._encode(rows, column, "coalesce(level_no, -1)", f"{column}_code")
 
     def one_hot(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_slot``: the number of the indicator that is 1 for the row's level.
@@ -96,7 +111,7 @@ class Vocabulary:
         """
         for name, first_slot in self._first_slots(columns).items():
             slot = f"if(level_no > 0, {first_slot} + level_no - 1, NULL)"
-            rows = self._join(rows, name, f"{slot} AS {sql.quoted(slot_column(name))}")
+            rows = self._encode(rows, name, slot, slot_column(name))
         return rows
 
     def n_indicators(self, columns: Sequence[str]) -> int:
@@ -121,10 +136,16 @@ class Vocabulary:
     def _first_slots(self, columns: Sequence[str]) -> dict[str, int]:
         return {name: self.n_indicators(columns[:place]) for place, name in enumerate(columns)}
 
-    def _join(self, rows: DataFrame, column: str, code: str) -> DataFrame:
-        own_levels = self.levels.where(f"column_name = {sql.text(column)}")
-        codes = own_levels.selectExpr(f"level_value AS {sql.quoted(column)}", code)
-        return lookup(rows, codes, [column], self.n_bytes[column])
+    def _encode(self, rows: DataFrame, column: str, code: str, name: str) -> DataFrame:
+        """Add ``name``: the ``code`` that is made from the ``level_no`` of the row's level."""
+        levels, n_bytes = self.levels, sum(self.n_bytes.values())
+        # While the whole table is small, all columns use it as it is and share one broadcast.
+        if not fits_broadcast(n_bytes):
+            levels, n_bytes = levels.where(F.col("column_name") == column), self.n_bytes[column]
+        table = levels.selectExpr("concat(column_name, chr(0), level_value) AS _level", "level_no")
+        level = f"concat({sql.text(column)}, chr(0), {sql.quoted(column)}) AS _level"
+        found = lookup(rows.selectExpr("*", level), table, ["_level"], n_bytes)
+        return found.selectExpr("* EXCEPT (_level, level_no)", f"{code} AS {sql.quoted(name)}")
 
 
 def _by_column(values: dict[str, int]) -> Column:

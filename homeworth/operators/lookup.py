@@ -20,6 +20,10 @@ def total_bytes() -> Column:
     return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
+def fits_broadcast(n_bytes: int) -> bool:
+    return n_bytes <= BROADCAST_BYTES
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int | None = None
 ) -> DataFrame:
@@ -30,7 +34,7 @@ def lookup(
     """
     if table_bytes is None:
         table_bytes = table.agg(total_bytes()).first()[0]
-    if table_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(table_bytes):
         return rows.join(F.broadcast(table), list(keys), "left")
     return _salted_lookup(rows, table, keys)
 

@@ -33,9 +33,12 @@ _MIN_SUBDIVISIONS = 16
 
 
 class Bucket(NamedTuple):
+    """``n_values`` values from ``low`` to ``high``, of which at most ``max_distinct`` differ."""
+
     low: float
     high: float
     n_values: int
+    max_distinct: int = 1
 
 
 @dataclass(frozen=True)
@@ -117,44 +120,54 @@ def exact_distributions(
     Keys stand for columns or classes, so there are few. Values are finite, or null if missing.
     """
     found = _count_buckets(values, _first_bucket("value"))
-    key_type = dict(values.dtypes)["key"]
     while True:
         unsettled = {
-            (key, bucket.low, bucket.high)
+            (key, bucket)
             for key, buckets in wanted(found).items()
             for bucket in buckets
             if bucket.low != bucket.high
         }
         if not unsettled:
             return found
-        schema = f"range_key {key_type}, low double, high double"
-        ranges = F.broadcast(small_table(values.sparkSession, unsettled, schema))
-        in_range = F.expr(
-            f"key <=> range_key AND {_first_bucket('value')} = {_first_bucket('low')} "
-            "AND value >= low AND value <= high"
-        )
-        parts = max(_MIN_SUBDIVISIONS, BUCKETS_PER_PASS // len(unsettled))
-        part = f"floor((value - low) / (high - low) * {parts})"
-        for key, finer in _count_buckets(values.join(ranges, in_range), "low", part).items():
-            kept = [old for old in found[key].buckets if (key, old.low, old.high) not in unsettled]
+        for key, finer in _subdivide(values, unsettled).items():
+            kept = [bucket for bucket in found[key].buckets if (key, bucket) not in unsettled]
             found[key] = replace(found[key], buckets=tuple(sorted([*kept, *finer.buckets])))
 
 
+def _subdivide(values: DataFrame, buckets: set[tuple[Hashable, Bucket]]) -> Distributions:
+    """Count each of these buckets in equal parts, or value by value if it has few."""
+    n_parts = max(_MIN_SUBDIVISIONS, BUCKETS_PER_PASS // len(buckets))
+    all_fit = sum(bucket.max_distinct for _, bucket in buckets) <= BUCKETS_PER_PASS
+    ranges = small_table(
+        values.sparkSession,
+        [
+            (key, low, high, None if all_fit or max_distinct <= n_parts else n_parts)
+            for key, (low, high, _, max_distinct) in buckets
+        ],
+        f"range_key {dict(values.dtypes)['key']}, low double, high double, n_parts int",
+    )
+    in_range = F.expr(
+        f"key <=> range_key AND {_first_bucket('value')} = {_first_bucket('low')} "
+        "AND value >= low AND value <= high"
+    )
+    part = "coalesce(floor((value - low) / (high - low) * n_parts), value)"
+    return _count_buckets(values.join(F.broadcast(ranges), in_range), "low", part)
+
+
 def _first_bucket(value: str) -> str:
     """An order-preserving bucket that needs no knowledge of the column's range."""
     return f"floor(signum({value}) * ln(1 + abs({value})) * {BUCKETS_PER_LOG_UNIT})"
 
 
 def _count_buckets(values: DataFrame, *bucket: str) -> Distributions:
-    counts = values.groupBy("key", *map(F.expr, bucket)).agg(
-        F.expr("min(value) AS least"), F.expr("max(value) AS most"), F.expr("sum(weight) AS n")
-    )
+    summary = F.expr("struct(min(value), max(value), sum(weight), count(*)) AS summary")
+    counts = values.groupBy("key", *map(F.expr, bucket)).agg(summary)
     buckets, n_missing = defaultdict(list), {}
-    for key, least, most, n_values in counts.select("key", "least", "most", "n").collect():
-        if least is None:
+    for key, low, high, n_values, n_rows in counts.selectExpr("key", "summary.*").collect():
+        if low is None:
             n_missing[key] = n_values
         else:
-            buckets[key].append(Bucket(least, most, n_values))
+            buckets[key].append(Bucket(low, high, n_values, n_rows))
     found = defaultdict(Distribution)
     for key in buckets.keys() | n_missing.keys():
         found[key] = Distribution(tuple(sorted(buckets[key])), n_missing.get(key, 0))
