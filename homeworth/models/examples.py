@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,9 @@ class Examples:
     def n_training(self) -> int:
         return sum(self.class_sizes)
 
+    def without_held_out(self) -> Examples:
+        return replace(self, rows=self.rows.where("NOT held_out"), n_held_out=0)
+
     def blocks(self, n_partitions: int) -> DataFrame:
         """The binned rows, packed some thousands to a ``block`` and spread evenly."""
         ship_package(self.rows.sparkSession)

@@ -55,7 +55,7 @@ class RandomForest:
             raise ValueError(f"Sizes must be positive and the depth at most {MAX_DEPTH}: {self}")
 
     def fit(self, examples: Examples) -> TreeEnsemble:
-        crown, blocks = _grow_crown(self, examples)
+        crown, blocks = _grow_crown(self, examples.without_held_out())
         spark = blocks.sparkSession
         shared = spark.sparkContext.broadcast(crown)
 

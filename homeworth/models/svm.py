@@ -42,7 +42,7 @@ class KernelSvm:
     def fit(self, examples: Examples) -> KernelMachine:
         spark, view = examples.rows.sparkSession, examples.binner.view
         ship_package(spark)
-        rows = examples.rows.where("NOT held_out")
+        rows = examples.without_held_out().rows
         drawn = rows.orderBy(uniform("landmarks", "row_id", seed=self.seed)).limit(self.n_landmarks)
         variance, drawn = concurrently(spark, lambda: _pooled_variance(rows, view), drawn.toArrow)
         landmarks = view(drawn.sort_by("row_id")["features"])

@@ -137,7 +137,8 @@ def deal(
         # Two 53-bit draws are equal right at the boundary; their keys decide.
         tied = draws.where(F.col("key").eqNullSafe(key) & (F.col("value") == pivot))
         first = tied.orderBy("identity").take(n_tied + 1)[-1].identity
-        return F.struct(draw, *keys) >= F.struct(*map(F.lit, (pivot, *first)))
+        first = F.struct(*map(F.lit, first)).cast(draws.schema["identity"].dataType)
+        return (draw > pivot) | ((draw == pivot) & (F.struct(*keys) >= first))
 
     part = F.lit(0)
     for key, ranks in first_ranks(settled).items():
