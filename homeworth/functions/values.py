@@ -32,8 +32,9 @@ def years_since(start_year: str, year: str) -> Column:
 
 def tier_of(column: str, cuts: Sequence[float | None]) -> Column:
     """How many cuts lie below the value, so that a value on a cut takes the lower tier."""
-    value = sql.finite(sql.quoted(column))
-    return F.expr(" + ".join(f"int({value} > {sql.double(cut)})" for cut in cuts))
+    value = sql.quoted(column)
+    n_below = " + ".join(f"int({value} > {sql.double(cut)})" for cut in cuts)
+    return F.expr(f"if({sql.is_finite(value)}, {n_below}, NULL)")
 
 
 def name_of(column: str, names: Sequence[str]) -> Column:

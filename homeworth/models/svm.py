@@ -34,9 +34,8 @@ class KernelSvm:
     """``cost`` weighs margin violations; the kernel's width is set from the data's variance."""
 
     cost: float = 1.0
-    n_landmarks: int = 256
-    max_iterations: int = 100
-    tolerance: float = 1e-4
+    n_landmarks: int = 400
+    max_iterations: int = 30
     seed: int = SEED
 
     def fit(self, examples: Examples) -> KernelMachine:
@@ -63,12 +62,9 @@ class KernelSvm:
                 F.expr(f"double(label = {second}) AS label"),
                 array_to_vector(expand("features")).alias("features"),
             )
-            machine = LinearSVC(
-                regParam=1 / (self.cost * n_rows),
-                standardization=False,
-                maxIter=self.max_iterations,
-                tol=self.tolerance,
-            ).fit(pair)
+            penalty = 1 / (self.cost * n_rows)
+            solver = LinearSVC(regParam=penalty, standardization=False, maxIter=self.max_iterations)
+            machine = solver.fit(pair)
             weights = (basis @ machine.coefficients.toArray()).tolist()
             return {"classes": [first, second], "weights": weights, "offset": machine.intercept}
 

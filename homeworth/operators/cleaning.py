@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions import sql
@@ -78,11 +78,11 @@ class NumberRules:
         return cls(medians, caps, cuts)
 
     def impute_median(self, rows: DataFrame) -> DataFrame:
-        return _replace_numbers(rows, self.medians, "coalesce({value}, {constant})")
+        return _replace_numbers(rows, self.medians, "double({value})", "{constant}")
 
     def cap_upper(self, rows: DataFrame) -> DataFrame:
         """Lower values above the cap to it. No row is removed and there is no lower cap."""
-        return _replace_numbers(rows, self.caps, "if({value} > {constant}, {constant}, {value})")
+        return _replace_numbers(rows, self.caps, "least({value}, {constant})", "NULL")
 
     def clean(self, rows: DataFrame) -> DataFrame:
         return self.cap_upper(self.impute_median(rows))
@@ -119,14 +119,16 @@ def fill_category(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def fill_zero(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Turn null, NaN and infinities into 0. The columns become doubles."""
-    return _replace_numbers(rows, dict.fromkeys(columns, 0.0), "coalesce({value}, {constant})")
+    """Turn null, NaN and infinities into 0."""
+    return _replace_numbers(rows, dict.fromkeys(columns), "{value}", "0")
 
 
-def _replace_numbers(rows: DataFrame, constants: dict, template: str) -> DataFrame:
-    def replacement(name: str) -> str:
-        value, constant = sql.finite(sql.quoted(name)), sql.double(constants[name])
-        return template.format(value=value, constant=constant)
+def _replace_numbers(rows: DataFrame, constants: dict, if_finite: str, otherwise: str) -> DataFrame:
+    """Rewrite each column that has a constant, by SQL templates over its value and that constant."""
 
-    columns = present_columns(rows, constants)
-    return rows.withColumns({name: F.expr(replacement(name)) for name in columns})
+    def replacement(name: str) -> Column:
+        terms = {"value": sql.quoted(name), "constant": sql.double(constants[name])}
+        cases = ", ".join(template.format(**terms) for template in (if_finite, otherwise))
+        return F.expr(f"if({sql.is_finite(terms['value'])}, {cases})")
+
+    return rows.withColumns({name: replacement(name) for name in present_columns(rows, constants)})

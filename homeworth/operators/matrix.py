@@ -43,7 +43,9 @@ class FeatureMatrix:
 
     def entries(self, *keep: str) -> DataFrame:
         """One row per listed value: the kept columns, ``feature_pos`` and ``feature_value``."""
-        return self.rows.selectExpr(*keep, "explode(features) AS (feature_pos, feature_value)")
+        # For a plain explode, Spark would build each map twice more, just to skip empty ones.
+        listed = "explode_outer(features) AS (feature_pos, feature_value)"
+        return self.rows.selectExpr(*keep, listed).where("feature_pos IS NOT NULL")
 
     def as_columns(self, *keep: str) -> DataFrame:
         """The kept columns, then one column per feature."""
@@ -83,12 +85,12 @@ class FeatureMatrix:
 
 
 def feature_map(numbers: Sequence[str], slots: Sequence[str] = ()) -> Column:
-    """The non-zero ``numbers``, followed by the indicators that the one-hot ``slots`` name."""
-    pairs = [(place, f"double({sql.quoted(name)})") for place, name in enumerate(numbers)]
-    pairs += [(f"{len(numbers)} + {sql.quoted(name)}", "1D") for name in slots]
-    entries = ", ".join(f"struct({place} AS place, {value} AS value)" for place, value in pairs)
-    listed = "entry -> entry.place IS NOT NULL AND entry.value != 0"
-    return F.expr(f"map_from_entries(filter(array({entries}), {listed}))")
+    """All ``numbers``, which must be finite, then the indicators that the one-hot ``slots`` name."""
+    places = [*map(str, range(len(numbers)))]
+    places += [f"coalesce({len(numbers)} + {sql.quoted(name)}, -1)" for name in slots]
+    values = [f"double({sql.quoted(name)})" for name in numbers] + ["1D"] * len(slots)
+    listed = f"array_remove(array({', '.join(places)}), -1)"
+    return F.expr(f"map_from_arrays({listed}, slice(array({', '.join(values)}), 1, size({listed})))")
 
 
 def assemble_features(

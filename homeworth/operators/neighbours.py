@@ -26,10 +26,10 @@ from homeworth.runtime import checkpoint, concurrently, ship_package
 N_NEIGHBOURS = 5
 APPROXIMATE_SLACK = 0.5
 
-MIN_REGION_ROWS = 4_000
+MIN_REGION_ROWS = 8_000
 MAX_REGION_CELLS = 16_000_000
 MAX_SAMPLE_CELLS = 64_000_000
-MIN_REGIONS = 16
+MIN_REGIONS = 5
 SAMPLED_PER_REGION = 32
 
 _LEAF_ROWS = 256
@@ -143,11 +143,15 @@ class NeighbourIndex:
                 .append_column("squared_distance", as_lists(distances))
             )
 
+        cores = self.points.sparkSession.sparkContext.defaultParallelism
+        n_full_tasks = self.n_regions * self.region_rows // _rows_per_task(view)
+        n_tasks = max(1, min(self.n_regions, cores), n_full_tasks)
+
         def by_region(side: DataFrame) -> GroupedData:
             # Both sides stem from one table; fresh aliases let Spark tell their columns apart.
             renamed = [f"{name} AS {name}" for name in side.columns]
             side = side.selectExpr(*renamed, f"{' + '.join(keys)} AS task")
-            return side.repartitionById(max(self.n_regions, 1), "task").groupBy("task", *keys)
+            return side.repartitionById(n_tasks, "task").groupBy("task", *keys)
 
         schema = f"{self.points.schema.toDDL()}, {_FOUND}"
         return by_region(queries).cogroup(by_region(points)).applyInArrow(search_region, schema)

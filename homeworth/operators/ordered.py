@@ -18,13 +18,15 @@ _KEY_BITS = 64
 class Accumulation(NamedTuple):
     """An aggregate, and the way to merge its results over two stretches of rows."""
 
-    aggregate: Callable[[str], Column]
+    aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
 MAXIMUM = Accumulation(F.max, F.greatest)
 TOTAL = Accumulation(F.sum, lambda first, second: F.coalesce(first + second, first, second))
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def accumulate_earlier(
     rows: DataFrame,
@@ -41,39 +43,46 @@ def accumulate_earlier(
     inside each block, and what earlier blocks contribute comes from the table of block totals.
     While that table is too long for a window, it is cut into blocks in the same way.
     """
-    accumulated = _accumulate(rows.withColumn("_value", value), list(by), list(order), how)
-    return accumulated.selectExpr(*map(sql.quoted, rows.columns), f"_earlier AS {sql.quoted(name)}")
-
+    add_earlier = _accumulator(rows, list(by), list(order), value, how)
+    return add_earlier(rows).withColumnRenamed("_earlier", name)
 
-def _accumulate(
-    rows: DataFrame, by: list[str], order: list[str], how: Accumulation, bits: int = _KEY_BITS
-) -> DataFrame:
-    *block, last = order
-    bits -= BLOCK_BITS
-    if bits > 0:
-        block.append(f"_block_of_{last}")
-        rows = rows.withColumn(block[-1], F.shiftright(last, BLOCK_BITS))
 
-    def earlier(partition: list[str], sort: list[str]) -> Column:
+def _accumulator(
+    rows: DataFrame,
+    by: list[str],
+    order: list[str],
+    value: Column,
+    how: Accumulation,
+    bits: int = _KEY_BITS,
+) -> Step:
+    """The step that adds ``_earlier``. The last order column has ``bits`` significant bits."""
+    *outer, last = order
+    cut = {f"_block_of_{last}": F.shiftright(last, BLOCK_BITS)} if bits > BLOCK_BITS else {}
+    block = [*outer, *cut]
+
+    def earlier(term: Column, partition: list[str], sort: list[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*sort)
-        return how.aggregate("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return how.aggregate(term).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    totals = rows.groupBy(*by, *block).agg(how.aggregate("_value").alias("_value"))
+    totals = rows.withColumns(cut).groupBy(*by, *block).agg(how.aggregate(value).alias("_total"))
     counts = totals.groupBy(*by).count().selectExpr("sum(count)", "coalesce(max(count), 0)")
     n_blocks, most_in_a_group = counts.first()
-    inside_block = earlier(by + block, [last])
-    if most_in_a_group <= 1:
-        return rows.withColumn("_earlier", inside_block)
-
     if most_in_a_group <= MAX_BLOCKS_PER_WINDOW:
-        totals = totals.withColumn("_earlier", earlier(by, block))
+        totals = totals.withColumn("_earlier", earlier(F.col("_total"), by, block))
     else:
-        totals = _accumulate(checkpoint(totals), by, block, how, bits if bits > 0 else _KEY_BITS)
+        totals, block_bits = checkpoint(totals), bits - BLOCK_BITS if cut else _KEY_BITS
+        totals = _accumulator(totals, by, block, F.col("_total"), how, block_bits)(totals)
     carried = totals.select(*by, *block, F.col("_earlier").alias("_carried"))
-    if n_blocks <= MAX_BLOCKS_PER_WINDOW:
-        carried = F.broadcast(carried)
-    joined = rows.join(carried, by + block, "left")
-    return joined.withColumn("_earlier", how.merge(F.col("_carried"), inside_block))
+
+    def add_earlier(table: DataFrame) -> DataFrame:
+        table, result = table.withColumns(cut), earlier(value, by + block, [last])
+        if most_in_a_group > 1:
+            is_small = n_blocks <= MAX_BLOCKS_PER_WINDOW
+            table = table.join(F.broadcast(carried) if is_small else carried, by + block, "left")
+            result = how.merge(F.col("_carried"), result)
+        return table.withColumn("_earlier", result)
+
+    return lambda table: add_earlier(table).selectExpr(*map(sql.quoted, table.columns), "_earlier")
 
 
 def forward_fill(rows: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
@@ -81,10 +90,16 @@ def forward_fill(rows: DataFrame, column: str, order: Sequence[str]) -> DataFram
 
     ``order`` is as in :func:`accumulate_earlier`.
     """
+    return forward_filler(rows, column, order)(rows)
+
+
+def forward_filler(rows: DataFrame, column: str, order: Sequence[str]) -> Step:
+    """The forward fill of ``rows``, as a step that may be taken after other columns have changed."""
     value = F.col(sql.quoted(column))
     placed = F.when(value.isNotNull(), F.struct(*order, value.alias("_filler")))
-    filled = accumulate_earlier(rows, order, placed, MAXIMUM, "_last")
-    return filled.withColumn(column, F.coalesce(value, "_last._filler")).drop("_last")
+    add_earlier = _accumulator(rows, [], list(order), placed, MAXIMUM)
+    filled = F.coalesce(value, "_earlier._filler")
+    return lambda table: add_earlier(table).withColumn(column, filled).drop("_earlier")
 
 
 def number_rows(

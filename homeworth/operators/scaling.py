@@ -28,7 +28,7 @@ class Scaler:
     @classmethod
     def fit(cls, matrix: FeatureMatrix, n_rows: int | None = None) -> Scaler:
         """Aggregate the listed values of an unscaled matrix; its zeros are added by arithmetic."""
-        listed = matrix.entries().groupBy("feature_pos").agg(
+        listed = matrix.entries().where("feature_value != 0").groupBy("feature_pos").agg(
             F.count("*"),
             F.avg("feature_value"),
             F.var_pop("feature_value"),

@@ -11,7 +11,7 @@ from homeworth.operators.cleaning import NumberRules, fill_category
 from homeworth.operators.encoding import estimate_level_counts
 from homeworth.operators.ordered import forward_fill
 from homeworth.operators.splitting import random_split
-from homeworth.preparation import add_derived_features, fit_price_rules, repair_dates, with_tiers
+from homeworth.preparation import add_derived_features, fit_price_rules, parse_dates, with_tiers
 from homeworth.runtime import concurrently
 from homeworth.sales import (
     CAPPED,
@@ -85,7 +85,7 @@ def forward_fill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per column what cleaning changes: gaps, fills, the cap and the values above it."""
-    sales = read_table(spark, data_dir, "listings").withColumn("sale_date", parse_date("sale_date"))
+    sales = parse_dates(read_table(spark, data_dir, "listings"))
     rules, first_dated = concurrently(
         spark,
         lambda: NumberRules.fit(sales, fill=MEDIAN_FILLED, cap=CAPPED),
@@ -116,7 +116,7 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rules, dated = concurrently(
         spark,
         lambda: NumberRules.fit(sales, fill=["rooms", "bedroom2", *areas], cap=areas),
-        lambda: repair_dates(sales, ["row_id"]),
+        lambda: forward_fill(parse_dates(sales), "sale_date", ["row_id"]),
     )
     derived = add_derived_features(rules.clean(dated))
     return derived.drop(*set(sales.columns) - {"row_id"})

@@ -128,7 +128,7 @@ def label_encode_suburb(
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the non-zero cells of the feature matrix: prepared numbers, then indicators."""
     features = _listing_features(spark, data_dir)
-    return features.named(features.entries("row_id"))
+    return features.named(features.entries("row_id").where("feature_value != 0"))
 
 
 def scaler_statistics(

@@ -15,7 +15,7 @@ from homeworth.operators.cleaning import NumberRules, fill_category, fill_zero
 from homeworth.operators.columns import present_columns, require_columns
 from homeworth.operators.encoding import Vocabulary, slot_column
 from homeworth.operators.matrix import FeatureMatrix, assemble_features
-from homeworth.operators.ordered import forward_fill
+from homeworth.operators.ordered import forward_filler
 from homeworth.runtime import concurrently
 from homeworth.sales import CAPPED, CATEGORIES, MEDIAN_FILLED, ONE_HOT, SALE_COLUMNS
 from homeworth.sources.folders import Folder
@@ -55,11 +55,9 @@ def with_tiers(sales: DataFrame, rules: NumberRules) -> DataFrame:
     return rules.quantile_tiers(rules.clean(sales), "price")
 
 
-def repair_dates(sales: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Parse ``sale_date``; a missing or invalid one takes the last valid date in file order."""
-    if "sale_date" not in sales.columns:
-        return sales
-    return forward_fill(sales.withColumn("sale_date", parse_date("sale_date")), "sale_date", order)
+def parse_dates(sales: DataFrame) -> DataFrame:
+    """Turn ``sale_date``, if the sales have one, into a date; an invalid one becomes null."""
+    return sales.withColumns({name: parse_date(name) for name in present_columns(sales, ["sale_date"])})
 
 
 def add_derived_features(sales: DataFrame) -> DataFrame:
@@ -94,15 +92,19 @@ class Preparation:
         The prepared rows have ``order``, the cleaned ``keep`` columns, the features and ``tier``.
         """
         require_columns(sales.columns, REQUIRED, "the sales")
-        filled, categories = present_columns(sales, MEDIAN_FILLED), present_columns(sales, CATEGORIES)
-        rules, vocabulary, last_date, dated = concurrently(
+        sales = fill_category(parse_dates(sales), ONE_HOT)
+        is_dated = "sale_date" in sales.columns
+        rules, vocabulary, last_date, fill_dates = concurrently(
             sales.sparkSession,
-            lambda: NumberRules.fit(sales, filled, CAPPED, ["price"]),
-            lambda: Vocabulary.fit(fill_category(sales, ONE_HOT), categories),
-            lambda: _last_valid_date(sales, order),
-            lambda: repair_dates(sales, order),
+            lambda: NumberRules.fit(sales, present_columns(sales, MEDIAN_FILLED), CAPPED, ["price"]),
+            lambda: Vocabulary.fit(sales, present_columns(sales, CATEGORIES)),
+            lambda: _last_valid_date(sales, order) if is_dated else None,
+            lambda: forward_filler(sales, "sale_date", order) if is_dated else None,
         )
         fitted = cls(rules, vocabulary, present_columns(sales, SALE_COLUMNS), last_date)
+        # Categories are encoded first, so that the shuffle of the date fill carries no text.
+        encoded = fitted._encode(sales)
+        dated = fill_dates(encoded) if is_dated else encoded
         return fitted, fitted._finish(with_tiers(dated, rules), [*order, *keep])
 
     def transform_new(self, sales: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -111,13 +113,13 @@ class Preparation:
         An invalid date takes the last one of the past sales. A missing price gives no tier.
         """
         require_columns(sales.columns, set(self.columns) - {"address"}, "the new sales")
-        if "sale_date" in self.columns:
-            repaired = F.coalesce(parse_date("sale_date"), F.lit(self.last_date).cast("date"))
-            sales = sales.withColumn("sale_date", repaired)
-        medians = {name: median for name, median in self.rules.medians.items() if name != "price"}
         unknown_at_fit = set(SALE_COLUMNS) - {*self.columns, *keep}
-        cleaned = with_tiers(sales.drop(*unknown_at_fit), replace(self.rules, medians=medians))
-        return self._finish(cleaned, keep)
+        sales = self._encode(fill_category(parse_dates(sales.drop(*unknown_at_fit)), ONE_HOT))
+        if self.last_date:
+            last_date = F.lit(self.last_date).cast("date")
+            sales = sales.withColumn("sale_date", F.coalesce("sale_date", last_date))
+        medians = {name: median for name, median in self.rules.medians.items() if name != "price"}
+        return self._finish(with_tiers(sales, replace(self.rules, medians=medians)), keep)
 
     @property
     def numbers(self) -> list[str]:
@@ -146,20 +148,18 @@ class Preparation:
     def is_saved(folder: Folder) -> bool:
         return folder.has("preparation.json")
 
+    def _encode(self, sales: DataFrame) -> DataFrame:
+        encoded = self.vocabulary.one_hot(sales, ONE_HOT)
+        has_suburb = "suburb" in self.columns
+        return self.vocabulary.label_encode(encoded, "suburb") if has_suburb else encoded
+
     def _finish(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
-        rows = self.vocabulary.one_hot(fill_category(add_derived_features(cleaned), ONE_HOT), ONE_HOT)
-        if "suburb" in self.columns:
-            rows = self.vocabulary.label_encode(rows, "suburb")
-        integers = [name for name in self.numbers if name.startswith(("sale_", "suburb_"))]
-        rows = fill_zero(rows, [name for name in self.numbers if name not in integers])
-        numbers = [f"coalesce({n}, 0) AS {n}" if n in integers else n for n in self.numbers]
-        return rows.selectExpr(*keep, *numbers, *SLOTS, "tier")
+        derived = add_derived_features(cleaned).selectExpr(*keep, *self.numbers, *SLOTS, "tier")
+        unfilled = [name for name in self.numbers if self.rules.medians.get(name) is None]
+        return fill_zero(derived, unfilled)
 
 
 def _last_valid_date(sales: DataFrame, order: Sequence[str]) -> str | None:
-    if "sale_date" not in sales.columns:
-        return None
-    day = parse_date("sale_date").cast("string")
-    dated = sales.select(*order, day.alias("day"))
-    last = dated.orderBy(F.isnull("day"), *map(F.desc, order)).first()
-    return last and last.day
+    dated = sales.selectExpr(*order, "sale_date").orderBy(F.isnull("sale_date"), *map(F.desc, order))
+    last = dated.limit(1).selectExpr("string(sale_date)").first()
+    return last and last[0]

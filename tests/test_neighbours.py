@@ -43,6 +43,7 @@ def sales_as_points(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
 @pytest.fixture
 def small_regions(monkeypatch):
     monkeypatch.setattr(neighbours, "MIN_REGION_ROWS", 100)
+    monkeypatch.setattr(neighbours, "MIN_REGIONS", 16)
     monkeypatch.setattr(neighbours, "MAX_REGION_CELLS", 1)
 
 
