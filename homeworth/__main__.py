@@ -38,8 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__.replace("%", "%%"))
         command.set_defaults(job=job)
         for folder in list(inspect.signature(job).parameters.values())[1:]:
-            is_optional = folder.default is None
-            command.add_argument(folder.name, nargs="?" if is_optional else None, help=_HELP[folder.name])
+            how_many = "?" if folder.default is None else None
+            command.add_argument(folder.name, nargs=how_many, help=_HELP[folder.name])
     return parser
 
 

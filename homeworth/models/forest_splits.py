@@ -168,7 +168,8 @@ class SplitRule:
 
         # A cut follows a filled cell, and has the rows of its candidate before and after it.
         candidate = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        first, last, passed = bounds.take(candidate), bounds.take(candidate + 1), running.sum(axis=0)
+        first, last = bounds.take(candidate), bounds.take(candidate + 1)
+        passed = running.sum(axis=0)
         smaller_side = np.minimum(passed[1:] - passed.take(first), passed.take(last) - passed[1:])
         cuts = np.flatnonzero(smaller_side >= self.min_samples_leaf)
         at_cut = running.take(cuts + 1, axis=1)

@@ -7,7 +7,7 @@ import numpy as np
 from homeworth.functions.draws import uniform_array
 from homeworth.models.trees import Trees
 
-# Places in a vector of sums: rows, curvature of the loss, and gradients of all classes but the last.
+# Places in a vector of sums: rows, the loss's curvature, and gradients of all classes but one.
 COUNT, CURVATURE, GRADIENTS = 0, 1, slice(2, None)
 
 # Terms are whole multiples of 1 / _GRID. A partition's sums then fit into 32 bits, so that two
@@ -61,7 +61,8 @@ class ScoredRows:
 
         self._is_drawn = ~self._held_out
         if self._subsample < 1:
-            self._is_drawn &= uniform_array(self._seed, tree.tree[0], self._row_ids) < self._subsample
+            draws = uniform_array(self._seed, tree.tree[0], self._row_ids)
+            self._is_drawn &= draws < self._subsample
         terms = np.zeros((len(self._labels), 2 * (len(chances) // 2 + 1)))
         terms[:, COUNT] = 1
         # The mean non-zero eigenvalue of the loss's Hessian serves as the curvature of all classes.

@@ -69,7 +69,8 @@ class KernelSvm:
             return {"classes": [first, second], "weights": weights, "offset": machine.intercept}
 
         classes = np.flatnonzero(examples.class_sizes).tolist()
-        duels = concurrently(spark, *[partial(separate, *pair) for pair in combinations(classes, 2)])
+        fits = [partial(separate, *pair) for pair in combinations(classes, 2)]
+        duels = concurrently(spark, *fits)
         return KernelMachine(view, gamma, landmarks.tolist(), classes, duels)
 
     @staticmethod
@@ -129,7 +130,8 @@ def _pooled_variance(rows: DataFrame, view: DenseView) -> float:
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in view.in_slices(batches):
             values = view(batch["features"]).ravel()
-            yield pa.record_batch({"n": [values.size], "x": [values.sum()], "xx": [values @ values]})
+            sums = {"n": [values.size], "x": [values.sum()], "xx": [values @ values]}
+            yield pa.record_batch(sums)
 
     sums = rows.select("features").mapInArrow(moments, "n bigint, x double, xx double")
     return sums.selectExpr("sum(xx) / sum(n) - pow(sum(x) / sum(n), 2)").first()[0]

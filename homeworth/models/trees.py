@@ -17,7 +17,7 @@ from homeworth.operators.matrix import DenseView, as_lists
 from homeworth.runtime import checkpoint, ship_package
 from homeworth.sources.folders import Folder
 
-MAX_DEPTH = 30
+MAX_DEPTH = 60
 MAX_BROADCAST_NODES = 4_000_000
 NODE_SCHEMA = "tree bigint, path bigint, feature bigint, threshold bigint, value array<double>"
 

@@ -102,7 +102,8 @@ class ClassPredictions:
             F.expr(f"sum(weight * {score}) / sum(weight) AS {score}_score")
             for score in ("precision", "recall", "f1")
         ]
-        return shares.groupBy(*self.by, "report_line").agg(*means, F.expr("sum(support) AS support"))
+        lines = shares.groupBy(*self.by, "report_line")
+        return lines.agg(*means, F.expr("sum(support) AS support"))
 
     def compare_model_pairs(self, model: str, item: str) -> DataFrame:
         """For each two models of a group, how they fared on the items that both predicted.

@@ -124,7 +124,7 @@ def fill_zero(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def _replace_numbers(rows: DataFrame, constants: dict, if_finite: str, otherwise: str) -> DataFrame:
-    """Rewrite each column that has a constant, by SQL templates over its value and that constant."""
+    """Rewrite each column that has a constant, by SQL templates over value and constant."""
 
     def replacement(name: str) -> Column:
         terms = {"value": sql.quoted(name), "constant": sql.double(constants[name])}

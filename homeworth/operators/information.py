@@ -126,7 +126,8 @@ def _edge_ranks(n_rows: int, n_bins: int) -> list[int]:
 def _with_bins(values: DataFrame, edges: Sequence[Sequence[float]]) -> DataFrame:
     """Add ``bin``, the number of a feature's edges below the value, by an unrolled bisection."""
     padded = [[*own, *[math.inf] * (N_BINS - len(own))] for own in edges]
-    table = small_table(values.sparkSession, enumerate(padded), "feature_pos int, edges array<double>")
+    schema = "feature_pos int, edges array<double>"
+    table = small_table(values.sparkSession, enumerate(padded), schema)
     values = values.join(F.broadcast(table), "feature_pos").withColumn("bin", F.lit(0))
     step = N_BINS // 2
     while step:

@@ -8,15 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+_LEAF_ROWS = 256
+_QUERIES_PER_STEP = 1_024
 _ROWS_TO_CHOOSE_AXIS = 128
 
 
+class Points(NamedTuple):
+    ids: np.ndarray
+    values: np.ndarray
+
+
 @dataclass
 class KdTree:
-    """A node. Points at or below ``cut`` on ``axis`` go left; leaves are numbered from 0."""
+    """A node. Points at or below ``cut`` on ``axis`` go left; leaves are numbered."""
 
     leaf_no: int | None = None
     axis: int = 0
@@ -26,7 +34,9 @@ class KdTree:
     high: np.ndarray | None = None
 
     @classmethod
-    def build(cls, points: np.ndarray, leaf_size: int) -> tuple[KdTree, list[np.ndarray]]:
+    def build(
+        cls, points: np.ndarray, leaf_size: int, first_leaf_no: int = 0
+    ) -> tuple[KdTree, list[np.ndarray]]:
         """The tree and each leaf's row numbers. Only a leaf of equal points exceeds the size."""
         leaves: list[np.ndarray] = []
 
@@ -34,7 +44,7 @@ class KdTree:
             axis = _widest_axis(points, members) if len(members) > leaf_size else None
             if axis is None:
                 leaves.append(members)
-                return cls(leaf_no=len(leaves) - 1)
+                return cls(leaf_no=first_leaf_no + len(leaves) - 1)
             values = points[members, axis]
             cut = _even_cut(values)
             left = values <= cut
@@ -82,6 +92,53 @@ class KdTree:
                 yield node.leaf_no, members
 
 
+def nearest_points(
+    queries: Points, held: Points, reach: np.ndarray, k: int, tightening: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the ids and squared distances of ``k`` other points; infinite where there is none.
+
+    They are the nearest as far as they lie within ``reach``, which shrinks during the search to
+    ``tightening`` times the k-th best distance.
+    """
+    best = np.full((len(queries.ids), k), np.inf)
+    best_ids, reach = np.zeros(best.shape, dtype=np.int64), reach.copy()
+    if not len(queries.ids) or not len(held.ids):
+        return best_ids, best
+    tree, leaves = KdTree.build(held.values, _LEAF_ROWS)
+    low = np.array([held.values[members].min(axis=0) for members in leaves])
+    high = np.array([held.values[members].max(axis=0) for members in leaves])
+    tree.enclose(low, high)
+
+    def compare(leaf: int, visitors: np.ndarray) -> None:
+        # Of equal points, any k are as good as the rest; one more may be the query itself.
+        members = leaves[leaf][: k + 1] if np.array_equal(low[leaf], high[leaf]) else leaves[leaf]
+        shifted = held.values[members] - low[leaf]
+        half_norms = np.einsum("ij,ij->i", shifted, shifted) / 2
+        n_picked = min(k + 1, len(members))
+        for start in range(0, len(visitors), _QUERIES_PER_STEP):
+            some = visitors[start : start + _QUERIES_PER_STEP]
+            # A matrix product picks the candidates; their distances are then taken exactly.
+            order = half_norms - (queries.values[some] - low[leaf]) @ shifted.T
+            picked = members[order.argpartition(n_picked - 1, axis=1)[:, :n_picked]]
+            gaps = held.values[picked] - queries.values[some, None]
+            distances = np.einsum("ijk,ijk->ij", gaps, gaps)
+            distances[held.ids[picked] == queries.ids[some, None]] = np.inf
+            distances = np.hstack([best[some], distances])
+            ids = np.hstack([best_ids[some], held.ids[picked]])
+            kept = distances.argsort(axis=1, kind="stable")[:, :k]
+            best[some] = np.take_along_axis(distances, kept, axis=1)
+            best_ids[some] = np.take_along_axis(ids, kept, axis=1)
+            reach[some] = np.minimum(reach[some], best[some, -1] * tightening)
+
+    homes = tree.homes(queries.values)
+    by_home = homes.argsort(kind="stable")
+    for visitors in np.split(by_home, np.flatnonzero(np.diff(homes[by_home])) + 1):
+        compare(homes[visitors[0]], visitors)
+    for leaf, visitors in tree.within(queries.values, reach):
+        compare(leaf, visitors[homes[visitors] != leaf])
+    return best_ids, best
+
+
 def _widest_axis(points: np.ndarray, members: np.ndarray) -> int | None:
     """The axis of greatest mean deviation from the median, which passes over rare indicators."""
     for chosen in (members[:: 1 + len(members) // _ROWS_TO_CHOOSE_AXIS], members):

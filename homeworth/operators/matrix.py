@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from homeworth.functions import sql
 from homeworth.runtime import small_table
 
-DENSE_CELLS_PER_BATCH = 4_000_000
+DENSE_VALUES_AT_ONCE = 4_000_000
 MAX_CLASSES = 100
 
 
@@ -85,12 +85,13 @@ class FeatureMatrix:
 
 
 def feature_map(numbers: Sequence[str], slots: Sequence[str] = ()) -> Column:
-    """All ``numbers``, which must be finite, then the indicators that the one-hot ``slots`` name."""
+    """All ``numbers``, which must be finite, then the indicators that one-hot ``slots`` name."""
     places = [*map(str, range(len(numbers)))]
     places += [f"coalesce({len(numbers)} + {sql.quoted(name)}, -1)" for name in slots]
     values = [f"double({sql.quoted(name)})" for name in numbers] + ["1D"] * len(slots)
     listed = f"array_remove(array({', '.join(places)}), -1)"
-    return F.expr(f"map_from_arrays({listed}, slice(array({', '.join(values)}), 1, size({listed})))")
+    as_many_values = f"slice(array({', '.join(values)}), 1, size({listed}))"
+    return F.expr(f"map_from_arrays({listed}, {as_many_values})")
 
 
 def assemble_features(
@@ -127,11 +128,15 @@ class DenseView:
         dense[rows[wanted], columns[wanted]] = features.items.to_numpy()[listed][wanted]
         return dense
 
+    @property
+    def rows_at_once(self) -> int:
+        """How many rows still have a small dense form, however many features there are."""
+        return max(1, DENSE_VALUES_AT_ONCE // len(self.positions))
+
     def in_slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut batches so that their dense form stays small, however many features there are."""
-        n_rows = max(1, DENSE_CELLS_PER_BATCH // len(self.positions))
         for batch in batches:
-            yield from (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))
+            for start in range(0, len(batch), self.rows_at_once):
+                yield batch.slice(start, self.rows_at_once)
 
 
 def as_lists(values: np.ndarray) -> pa.ListArray:

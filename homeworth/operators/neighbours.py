@@ -1,8 +1,11 @@
 """The nearest neighbours of rows among the rows with the same label, by Euclidean distance.
 
-Each class is cut into regions of bounded size at the medians of a sample. A row is first compared
-with its own region, which bounds the distance to its k-th neighbour; it then visits just the other
-regions whose bounding box is nearer than that. The result is exact, and no pairs are shuffled.
+Each class is cut into regions at the medians of a sample. A row is first compared with its own
+region, which bounds the distance to its k-th neighbour; it then visits just the other regions whose
+bounding box is nearer than that. The result is exact, and no pairs are shuffled.
+
+No task holds more than a bounded number of rows. A region with too many, such as one around a hot
+point, deals them into shards, and one with too many visitors is repeated in several lanes.
 """
 
 from __future__ import annotations
@@ -18,85 +21,60 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from homeworth.functions import sql
-from homeworth.functions.draws import uniform, uniform_array
-from homeworth.operators.kd_tree import KdTree
+from homeworth.functions.draws import integer_below, uniform
+from homeworth.operators.kd_tree import KdTree, Points, nearest_points
 from homeworth.operators.matrix import DenseView, FeatureMatrix, as_lists
 from homeworth.runtime import checkpoint, concurrently, ship_package
 
 N_NEIGHBOURS = 5
 APPROXIMATE_SLACK = 0.5
 
-MIN_REGION_ROWS = 8_000
-MAX_REGION_CELLS = 16_000_000
-MAX_SAMPLE_CELLS = 64_000_000
 MIN_REGIONS = 5
+MIN_REGION_ROWS = 8_000
+MAX_TASK_VALUES = 16_000_000
+MAX_SAMPLE_VALUES = 64_000_000
+MAX_SAMPLE_ROWS = 2_000_000
 SAMPLED_PER_REGION = 32
 
-_LEAF_ROWS = 256
-_QUERIES_PER_STEP = 1_024
 _POINT = ("row_id", "label", "features")
 _FOUND = "neighbour_id array<bigint>, squared_distance array<double>"
 
 
-@dataclass
-class _ClassRegions:
-    """The regions of one class. Leaf i owns those from ``starts[i]`` up to ``starts[i + 1]``.
-
-    A leaf that is too large for a task, such as one of many equal points, owns several regions and
-    deals its rows among them at random.
-    """
-
-    tree: KdTree
-    starts: np.ndarray
-
-    def assign(self, points: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
-        leaves = self.tree.homes(points)
-        offsets = uniform_array(row_ids) * np.diff(self.starts)[leaves]
-        return self.starts[leaves] + offsets.astype(np.int64)
-
-    def enclose(self, low: np.ndarray, high: np.ndarray) -> None:
-        firsts, end = self.starts[:-1], self.starts[-1]
-        self.tree.enclose(
-            np.minimum.reduceat(low[:end], firsts), np.maximum.reduceat(high[:end], firsts)
-        )
-
-    def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        for leaf, members in self.tree.within(points, reach):
-            yield from ((region, members) for region in range(*self.starts[leaf : leaf + 2]))
-
-
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The rows of a matrix, each stored with its ``region``."""
+    """The rows of a matrix, each stored with its ``region`` and ``shard``.
+
+    The regions are the leaves of ``trees``, one per label, and ``n_shards`` has an entry for each.
+    The size of the sample bounds their number.
+    """
 
     points: DataFrame
+    n_points: int
     view: DenseView
-    regions: dict[int, _ClassRegions]
-    region_rows: int
+    trees: dict[int, KdTree]
+    n_shards: list[int]
 
     @classmethod
     def build(cls, matrix: FeatureMatrix, class_sizes: dict[int, int]) -> NeighbourIndex:
         """Index the rows of the classes in ``class_sizes``, which says how many rows each has."""
         spark = matrix.rows.sparkSession
         ship_package(spark)
-        rows = matrix.rows.where(F.col("label").isin(*class_sizes)).select(*_POINT)
+        rows = matrix.rows.where(F.col("label").isin(*class_sizes)).selectExpr(*_POINT)
         view = DenseView(matrix.background, range(matrix.width))
-        n_rows = sum(class_sizes.values())
-        region_rows = min(max(MIN_REGION_ROWS, n_rows // MIN_REGIONS), _rows_per_task(view))
-        regions = _plan_regions(rows, view, class_sizes, region_rows)
-        shared = spark.sparkContext.broadcast(regions)
-
-        def add_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for own, batch in _by_class(view.in_slices(batches), shared):
-                region = own.assign(view(batch["features"]), batch["row_id"].to_numpy())
-                yield batch.append_column("region", pa.array(region, pa.int32()))
+        trees, n_shards = _plan_regions(rows, view, class_sizes)
+        shared = spark.sparkContext.broadcast(trees)
 
-        points = rows.mapInArrow(add_region, f"{rows.schema.toDDL()}, region int")
-        return cls(checkpoint(points), view, regions, region_rows)
+        @F.arrow_udf("int")
+        def region_of(labels: pa.Array, features: pa.Array) -> pa.Array:
+            regions = np.empty(len(labels), dtype=np.int32)
+            for label, members in _by_class(labels, view):
+                regions[members] = shared.value[label].homes(view(features.take(members)))
+            return pa.array(regions)
 
-    @property
-    def n_regions(self) -> int:
-        return max((int(own.starts[-1]) for own in self.regions.values()), default=0)
+        placed = rows.withColumn("region", region_of("label", "features"))
+        shard = integer_below(F.expr(f"{sql.bigints(n_shards)}[region]"), "shards", "row_id")
+        points = checkpoint(placed.withColumn("shard", shard))
+        return cls(points, sum(class_sizes.values()), view, trees, n_shards)
 
     def nearest(
         self, row_ids: DataFrame | None = None, k: int = N_NEIGHBOURS, slack: float = 0.0
@@ -110,14 +88,16 @@ class NeighbourIndex:
         queries = self.points if row_ids is None else self.points.join(row_ids, "row_id", "semi")
         tightening = 1 / (1 + slack) ** 2
         unbounded = queries.withColumn("reach", F.lit(math.inf))
-        found = self._search(unbounded, self.points, ["region"], k, tightening)
-        if self.n_regions > len(self.regions):
-            home, regions = concurrently(
-                found.sparkSession, lambda: checkpoint(found), self._enclosed_regions
+        found = self._search(unbounded, self.points, ["region", "shard"], k, tightening)
+        if sum(self.n_shards) > len(self.trees):
+            home, trees = concurrently(
+                found.sparkSession, lambda: checkpoint(found), self._trees_with_boxes
             )
-            found = home.unionByName(self._search_elsewhere(home, regions, k, tightening))
+            visits, hosts = self._spread_visits(self._plan_visits(home, trees, tightening))
+            elsewhere = self._search(visits, hosts, ["region", "shard", "lane"], k, tightening)
+            found = home.union(elsewhere)
         candidates = found.selectExpr(
-            "row_id", "label", "inline(arrays_zip(neighbour_id, squared_distance))"
+            "row_id", "label", "inline_outer(arrays_zip(neighbour_id, squared_distance))"
         ).where(sql.is_finite("squared_distance"))
         nearest_first = Window.partitionBy("row_id").orderBy("squared_distance", "neighbour_id")
         return candidates.select(
@@ -132,58 +112,30 @@ class NeighbourIndex:
         self, queries: DataFrame, points: DataFrame, keys: list[str], k: int, tightening: float
     ) -> DataFrame:
         """Add to each query its best candidates among the points with the same ``keys``."""
-        view, kept = self.view, [*_POINT, "region"]
+        view, kept = self.view, self.points.columns
 
-        def search_region(asking: pa.Table, held: pa.Table) -> pa.Table:
+        def search_group(asking: pa.Table, held: pa.Table) -> pa.Table:
             asking, held = asking.sort_by("row_id"), held.sort_by("row_id")
-            ids, distances = _nearest_in_region(asking, held, view, k, tightening)
-            return (
-                asking.select(kept)
-                .append_column("neighbour_id", as_lists(ids))
-                .append_column("squared_distance", as_lists(distances))
-            )
+            sides = [Points(t["row_id"].to_numpy(), view(t["features"])) for t in (asking, held)]
+            ids, distances = nearest_points(*sides, asking["reach"].to_numpy(), k, tightening)
+            found = asking.select(kept).append_column("neighbour_id", as_lists(ids))
+            return found.append_column("squared_distance", as_lists(distances))
 
         cores = self.points.sparkSession.sparkContext.defaultParallelism
-        n_full_tasks = self.n_regions * self.region_rows // _rows_per_task(view)
-        n_tasks = max(1, min(self.n_regions, cores), n_full_tasks)
+        n_tasks = max(1, min(sum(self.n_shards), cores), self.n_points // _rows_per_task(view))
 
-        def by_region(side: DataFrame) -> GroupedData:
+        def grouped(side: DataFrame) -> GroupedData:
             # Both sides stem from one table; fresh aliases let Spark tell their columns apart.
             renamed = [f"{name} AS {name}" for name in side.columns]
-            side = side.selectExpr(*renamed, f"{' + '.join(keys)} AS task")
+            first_task = f"{sql.bigints(np.cumsum([0, *self.n_shards]))}[region]"
+            side = side.selectExpr(*renamed, f"int({' + '.join([first_task, *keys[1:]])}) AS task")
             return side.repartitionById(n_tasks, "task").groupBy("task", *keys)
 
         schema = f"{self.points.schema.toDDL()}, {_FOUND}"
-        return by_region(queries).cogroup(by_region(points)).applyInArrow(search_region, schema)
+        return grouped(queries).cogroup(grouped(points)).applyInArrow(search_group, schema)
 
-    def _search_elsewhere(
-        self, home: DataFrame, regions: Broadcast, k: int, tightening: float
-    ) -> DataFrame:
-        view = self.view
-
-        def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for own, batch in _by_class(view.in_slices(batches), regions):
-                homes, reach = batch["region"].to_numpy(), batch["reach"].to_numpy()
-                for region, members in own.within(view(batch["features"]), reach):
-                    visitors = batch.take(members[homes[members] != region]).drop_columns("region")
-                    visited = np.full(len(visitors), region, dtype=np.int32)
-                    yield visitors.append_column("region", pa.array(visited))
-
-        reach = f"array_max(squared_distance) * {sql.double(tightening)} AS reach"
-        bounded = home.selectExpr(*_POINT, reach, "region")
-        visits = checkpoint(bounded.mapInArrow(plan_visits, bounded.schema))
-
-        # A region with more visitors than a task should hold is repeated in several lanes.
-        n_visitors = dict(visits.groupBy("region").count().collect())
-        lanes = (-(-n_visitors.get(no, 0) // _rows_per_task(view)) for no in range(self.n_regions))
-        n_lanes = f"int({sql.bigints(lanes)}[region])"
-        visits = visits.selectExpr("*", f"int(pmod(xxhash64(row_id), {n_lanes})) AS lane")
-        hosts = self.points.where(f"{n_lanes} > 0")
-        hosts = hosts.selectExpr("*", f"explode(sequence(0, {n_lanes} - 1)) AS lane")
-        return self._search(visits, hosts, ["region", "lane"], k, tightening)
-
-    def _enclosed_regions(self) -> Broadcast:
-        """The regions with boxes that are sure to hold all of their rows."""
+    def _trees_with_boxes(self) -> Broadcast:
+        """The trees, with boxes that are sure to hold all rows of each region."""
         extremes = (
             self.points.selectExpr("region", "explode(features)")
             .groupBy("region", "key")
@@ -193,93 +145,80 @@ class NeighbourIndex:
         spark = self.points.sparkSession
         extremes, sizes = concurrently(spark, extremes.toArrow, sizes.toArrow)
         region, position, least, most, n_listed = (column.to_numpy() for column in extremes)
-        n_rows = np.zeros(self.n_regions, dtype=np.int64)
-        n_rows[sizes["region"].to_numpy()] = sizes["count"].to_numpy()
+        n_rows = np.bincount(sizes["region"], sizes["count"])
 
-        low = np.tile(self.view.background, (self.n_regions, 1))
+        low = np.tile(self.view.background, (len(self.n_shards), 1))
         high = low.copy()
         unlisted = np.where(n_listed < n_rows[region], low[region, position], least)
         low[region, position] = np.minimum(least, unlisted)
         high[region, position] = np.maximum(most, unlisted)
-        for own in self.regions.values():
-            own.enclose(low, high)
-        return spark.sparkContext.broadcast(self.regions)
+        for tree in self.trees.values():
+            tree.enclose(low, high)
+        return spark.sparkContext.broadcast(self.trees)
+
+    def _plan_visits(self, home: DataFrame, trees: Broadcast, tightening: float) -> DataFrame:
+        """Repeat each query for every region, its ``host``, that may hold a nearer row."""
+        view, has_shards = self.view, np.array(self.n_shards) > 1
+
+        def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for label, members in _by_class(batch["label"], view):
+                    queries = batch.take(members)
+                    homes, reach = queries["region"].to_numpy(), queries["reach"].to_numpy()
+                    for host, near in trees.value[label].within(view(queries["features"]), reach):
+                        visitors = queries.take(near[(homes[near] != host) | has_shards[host]])
+                        hosts = np.full(len(visitors), host, dtype=np.int32)
+                        yield visitors.append_column("host", pa.array(hosts))
+
+        reach = f"array_max(squared_distance) * {sql.double(tightening)} AS reach"
+        bounded = home.selectExpr(*self.points.columns, reach)
+        return checkpoint(bounded.mapInArrow(plan, f"{bounded.schema.toDDL()}, host int"))
+
+    def _spread_visits(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The visitors and the points that they visit, both keyed by region, shard and lane."""
+        n_visitors, room = dict(visits.groupBy("host").count().collect()), _rows_per_task(self.view)
+        lanes = (math.ceil(n_visitors.get(host, 0) / room) for host in range(len(self.n_shards)))
+        n_lanes = f"{sql.bigints(lanes)}[region]"
+        shards = f"explode(sequence(0L, {sql.bigints(self.n_shards)}[host] - 1)) AS host_shard"
+        visits = (
+            visits.selectExpr("*", shards)
+            .where("host != region OR host_shard != shard")
+            .selectExpr(*_POINT, "host AS region", "host_shard AS shard", "reach")
+            .withColumn("lane", integer_below(F.expr(n_lanes), "lanes", "row_id"))
+        )
+        hosts = self.points.where(f"{n_lanes} > 0")
+        return visits, hosts.selectExpr("*", f"explode(sequence(0L, {n_lanes} - 1)) AS lane")
 
 
 def _rows_per_task(view: DenseView) -> int:
-    return max(_LEAF_ROWS, MAX_REGION_CELLS // len(view.positions))
+    return max(1, MAX_TASK_VALUES // len(view.positions))
 
 
 def _plan_regions(
-    rows: DataFrame, view: DenseView, class_sizes: dict[int, int], region_rows: int
-) -> dict[int, _ClassRegions]:
-    """Choose region boundaries from a bounded sample; they affect speed, never the result."""
-    n_cells = max(1, sum(class_sizes.values())) * len(view.positions)
-    rate = min(SAMPLED_PER_REGION / region_rows, MAX_SAMPLE_CELLS / n_cells, 1.0)
-    large = [label for label, size in class_sizes.items() if size > region_rows]
-    sample = rows.where(F.col("label").isin(large) & (uniform("regions", "row_id") < rate))
-    sample = sample.toArrow().sort_by("row_id")
-    regions, n_regions = {}, 0
+    rows: DataFrame, view: DenseView, class_sizes: dict[int, int]
+) -> tuple[dict[int, KdTree], list[int]]:
+    """Choose region boundaries from a bounded sample; they affect speed, never the distances."""
+    n_rows, width = max(1, sum(class_sizes.values())), len(view.positions)
+    region_rows = min(max(MIN_REGION_ROWS, n_rows // MIN_REGIONS), _rows_per_task(view))
+    most_sampled = min(MAX_SAMPLE_ROWS, MAX_SAMPLE_VALUES / width)
+    rate = min(SAMPLED_PER_REGION / region_rows, most_sampled / n_rows, 1.0)
+    labels, points = np.empty(0), np.empty((0, width))
+    if large := [label for label, size in class_sizes.items() if size > region_rows]:
+        sample = rows.where(F.col("label").isin(large) & (uniform("regions", "row_id") < rate))
+        sample = sample.toArrow().sort_by("row_id")
+        labels, points = sample["label"].to_numpy(), view(sample["features"])
+    trees, n_shards = {}, []
     for label in class_sizes:
-        points = view(sample.filter(sample["label"].to_numpy() == label)["features"])
-        tree, leaves = KdTree.build(points, SAMPLED_PER_REGION)
-        owned = [max(1, round(len(members) / rate / region_rows)) for members in leaves]
-        regions[label] = _ClassRegions(tree, np.cumsum([n_regions, *owned]))
-        n_regions += sum(owned)
-    return regions
-
-
-def _by_class(
-    batches: Iterator[pa.RecordBatch], regions: Broadcast
-) -> Iterator[tuple[_ClassRegions, pa.RecordBatch]]:
-    for batch in batches:
-        labels = batch["label"].to_numpy()
-        for label in np.unique(labels):
-            yield regions.value[label], batch.filter(labels == label)
-
-
-def _nearest_in_region(
-    asking: pa.Table, held: pa.Table, view: DenseView, k: int, tightening: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, ``k`` ids and squared distances, unsorted; infinite where there is no candidate."""
-    best = np.full((len(asking), k), np.inf)
-    best_ids = np.zeros((len(asking), k), dtype=np.int64)
-    if not len(asking) or not len(held):
-        return best_ids, best
-    queries, query_ids = view(asking["features"]), asking["row_id"].to_numpy()
-    points, point_ids = view(held["features"]), held["row_id"].to_numpy()
-    reach = asking["reach"].to_numpy().copy()
-
-    tree, leaves = KdTree.build(points, _LEAF_ROWS)
-    low = np.array([points[members].min(axis=0) for members in leaves])
-    high = np.array([points[members].max(axis=0) for members in leaves])
-    tree.enclose(low, high)
-
-    def compare(leaf: int, visitors: np.ndarray) -> None:
-        # Of equal points, any k are as good as the rest; one more may be the query itself.
-        members = leaves[leaf][: k + 1] if np.array_equal(low[leaf], high[leaf]) else leaves[leaf]
-        shifted = points[members] - low[leaf]
-        half_norms = np.einsum("ij,ij->i", shifted, shifted) / 2
-        n_picked = min(k + 1, len(members))
-        for start in range(0, len(visitors), _QUERIES_PER_STEP):
-            some = visitors[start : start + _QUERIES_PER_STEP]
-            # A matrix product picks the candidates; their distances are then taken exactly.
-            order = half_norms - (queries[some] - low[leaf]) @ shifted.T
-            picked = members[order.argpartition(n_picked - 1, axis=1)[:, :n_picked]]
-            gaps = points[picked] - queries[some, None]
-            distances = np.einsum("ijk,ijk->ij", gaps, gaps)
-            distances[point_ids[picked] == query_ids[some, None]] = np.inf
-            distances = np.hstack([best[some], distances])
-            ids = np.hstack([best_ids[some], point_ids[picked]])
-            kept = distances.argsort(axis=1, kind="stable")[:, :k]
-            best[some] = np.take_along_axis(distances, kept, axis=1)
-            best_ids[some] = np.take_along_axis(ids, kept, axis=1)
-            reach[some] = np.minimum(reach[some], best[some, -1] * tightening)
-
-    homes = tree.homes(queries)
-    by_home = homes.argsort(kind="stable")
-    for visitors in np.split(by_home, np.flatnonzero(np.diff(homes[by_home])) + 1):
-        compare(homes[visitors[0]], visitors)
-    for leaf, visitors in tree.within(queries, reach):
-        compare(leaf, visitors[homes[visitors] != leaf])
-    return best_ids, best
+        own = points[labels == label]
+        trees[label], leaves = KdTree.build(own, SAMPLED_PER_REGION, first_leaf_no=len(n_shards))
+        n_shards += [max(1, round(len(members) / rate / region_rows)) for members in leaves]
+    return trees, n_shards
+
+
+def _by_class(labels: pa.Array, view: DenseView) -> Iterator[tuple[int, np.ndarray]]:
+    """Each label with its row numbers, in portions whose dense form is small."""
+    labels = labels.to_numpy()
+    for label in np.unique(labels):
+        members = np.flatnonzero(labels == label)
+        for start in range(0, len(members), view.rows_at_once):
+            yield label, members[start : start + view.rows_at_once]

@@ -94,7 +94,7 @@ def forward_fill(rows: DataFrame, column: str, order: Sequence[str]) -> DataFram
 
 
 def forward_filler(rows: DataFrame, column: str, order: Sequence[str]) -> Step:
-    """The forward fill of ``rows``, as a step that may be taken after other columns have changed."""
+    """The forward fill of ``rows``, as a step to take after other columns have changed."""
     value = F.col(sql.quoted(column))
     placed = F.when(value.isNotNull(), F.struct(*order, value.alias("_filler")))
     add_earlier = _accumulator(rows, [], list(order), placed, MAXIMUM)

@@ -12,7 +12,12 @@ from homeworth.operators.neighbours import N_NEIGHBOURS, NeighbourIndex
 from homeworth.operators.ordered import number_rows
 from homeworth.runtime import checkpoint, concurrently
 
-_ORIGIN = {"sample_no": "bigint", "base_id": "bigint", "neighbour_id": "bigint", "fraction": "double"}
+_ORIGIN = {
+    "sample_no": "bigint",
+    "base_id": "bigint",
+    "neighbour_id": "bigint",
+    "fraction": "double",
+}
 
 
 def smote(

@@ -2,8 +2,8 @@
 
 The exact method counts values into buckets, then subdivides only the buckets that hold a wanted
 rank until each has a single value. A pass is a scan with map-side aggregation, and the number of
-buckets that it returns does not depend on the number of rows. Two passes settle data such as prices;
-continuous data at trillions of rows takes three or four.
+buckets that it returns does not depend on the number of rows. Two passes settle data such as
+prices; continuous data at trillions of rows takes three or four.
 """
 
 from __future__ import annotations

@@ -86,7 +86,7 @@ def holdout_quotas(sizes: Sizes, test_share: float = TEST_SHARE) -> Quotas:
     fair = {stratum: Fraction(n_test * size, n_rows) for stratum, size in sizes.items()}
     n_left = n_test - sum(map(math.floor, fair.values()))
     rounded_up = sorted(fair, key=lambda stratum: -(fair[stratum] % 1))[:n_left]
-    tests = {stratum: math.floor(share) + (stratum in rounded_up) for stratum, share in fair.items()}
+    tests = {stratum: math.floor(fair[stratum]) + (stratum in rounded_up) for stratum in fair}
     return {stratum: [tests[stratum], size - tests[stratum]] for stratum, size in sizes.items()}
 
 

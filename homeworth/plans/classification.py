@@ -82,7 +82,8 @@ def fold_training_sets(
     parts = []
     for fold_no, fold in enumerate(_folds(data_dir, out)):
         key = (f"{fold_no} AS fold_no", "label AS tier")
-        parts.append(fold.balanced.selectExpr(*key, "if(is_synthetic, 'synthetic', 'real') AS role"))
+        role = "if(is_synthetic, 'synthetic', 'real') AS role"
+        parts.append(fold.balanced.selectExpr(*key, role))
         parts.append(fold.validation.selectExpr(*key, "'validation' AS role"))
     return reduce(DataFrame.union, parts).groupBy("fold_no", "tier").agg(
         F.expr("count_if(role != 'synthetic') AS n_tier"),
@@ -146,7 +147,8 @@ def boosting_round_curve(
     out = job_folder(spark, output_dir, "boosting_round_curve", data_dir, "listings")
     sales = split_listings(data_dir, out)
     training = TrainingSet.build(sales.where(IS_TRAIN), out / "training_set", sales.where(IS_TEST))
-    n_test, curve = training.n_validation, BoostedTrees().round_curve(training.examples(validate=True))
+    curve = BoostedTrees().round_curve(training.examples(validate=True))
+    n_test = training.n_validation
     return small_table(
         spark,
         [(round_no, loss, n_test, right, right / n_test) for round_no, loss, right in curve],

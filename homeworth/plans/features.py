@@ -68,7 +68,9 @@ def scaled_measures(sales: DataFrame) -> FeatureMatrix:
     return Scaler.fit(measures).standard_scale(measures)
 
 
-def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn raw sales into the model-ready table, and save what was fitted for later scoring."""
     out = job_folder(spark, output_dir, "prepare_features", data_dir, "listings")
     return store_features(read_as_stored(spark, data_dir, "listings"), out).rows.drop("features")
@@ -176,7 +178,8 @@ def select_k_best(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     kept = out.store("kept_features", best_features)
     positions = sorted(position for position, in kept.select("feature_pos").collect())
-    out.store("features", features.keep_features(positions).rows.select("row_id", "tier", "features"))
+    reduced = features.keep_features(positions).rows
+    out.store("features", reduced.select("row_id", "tier", "features"))
     return kept
 
 

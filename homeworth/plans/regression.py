@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.models import least_squares
-from homeworth.models.least_squares import TERMS_SCHEMA, LinearModel
+from homeworth.models.least_squares import TERMS_SCHEMA, LinearModel, predict_within_groups
 from homeworth.operators.columns import drop_incomplete
 from homeworth.operators.encoding import Vocabulary, slot_column
 from homeworth.operators.error_metrics import regression_report
@@ -40,8 +40,8 @@ def regress_files(files: CsvFiles, out: Folder) -> DataFrame:
     model = least_squares.linear_regression(training, PRICE_FEATURES, "price")
     model.save(out / "model")
     predicted = model.prediction().alias("predicted_price")
-    predictions = out.store("predictions", sales.select(*LINE_KEY, "data_split", "price", predicted))
-    report = regression_report(predictions, "price", "predicted_price", ["data_split"])
+    stored = out.store("predictions", sales.select(*LINE_KEY, "data_split", "price", predicted))
+    report = regression_report(stored, "price", "predicted_price", ["data_split"])
     return out.store("error_report", report)
 
 
@@ -90,13 +90,14 @@ def holdout_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = random_split(complete, ["row_id"])
     training = sales.where("data_split = 'train'")
     model = least_squares.linear_regression(training, PRICE_NUMBERS, "price")
-    return sales.select("row_id", "data_split", "price", model.prediction().alias("predicted_price"))
+    predicted = model.prediction().alias("predicted_price")
+    return sales.select("row_id", "data_split", "price", predicted)
 
 
 def regression_by_suburb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a price model for each suburb, and report its errors where there are enough sales."""
     sales = read_table(spark, data_dir, "listings")
-    fitted = least_squares.predict_within_groups(sales, "suburb", SUBURB_FEATURES, "price", "fitted")
+    fitted = predict_within_groups(sales, "suburb", SUBURB_FEATURES, "price", "fitted")
     report = regression_report(fitted, "price", "fitted", ["suburb"])
     has_enough = F.col("n_rows") >= MIN_SUBURB_ROWS
     measures = ("mape", "price_accuracy", "mse", "r2")

@@ -67,11 +67,14 @@ def same_tier_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return index.nearest(slack=APPROXIMATE_SLACK).withColumnRenamed("label", "tier")
 
 
-def oversample_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def oversample_tiers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a table in which all tiers are equally large, and return its synthetic rows."""
     out = job_folder(spark, output_dir, "oversample_tiers", data_dir, "listings")
     balanced = smote(_points_by_tier(spark, data_dir))
-    return _store_balanced(balanced.with_rows(balanced.rows.withColumnRenamed("label", "tier")), out)
+    rows = balanced.rows.withColumnRenamed("label", "tier")
+    return _store_balanced(balanced.with_rows(rows), out, "tier")
 
 
 def oversample_types_approx(
@@ -101,6 +104,6 @@ def _points_by_tier(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     return sales.with_rows(sales.rows.selectExpr("row_id", "tier AS label", "features"))
 
 
-def _store_balanced(balanced: FeatureMatrix, out: Folder, label: str = "tier") -> DataFrame:
+def _store_balanced(balanced: FeatureMatrix, out: Folder, label: str) -> DataFrame:
     stored = out.store("balanced", balanced.as_columns("row_id", label, "is_synthetic", *_ORIGIN))
     return stored.where("is_synthetic").selectExpr(label, *_ORIGIN, *MEASURES)

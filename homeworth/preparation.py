@@ -57,7 +57,9 @@ def with_tiers(sales: DataFrame, rules: NumberRules) -> DataFrame:
 
 def parse_dates(sales: DataFrame) -> DataFrame:
     """Turn ``sale_date``, if the sales have one, into a date; an invalid one becomes null."""
-    return sales.withColumns({name: parse_date(name) for name in present_columns(sales, ["sale_date"])})
+    if "sale_date" not in sales.columns:
+        return sales
+    return sales.withColumn("sale_date", parse_date("sale_date"))
 
 
 def add_derived_features(sales: DataFrame) -> DataFrame:
@@ -83,29 +85,37 @@ class Preparation:
     columns: list[str]
     last_date: str | None
 
+    @classmethod
+    def fit(cls, sales: DataFrame, order: Sequence[str]) -> Preparation:
+        """Fit on past sales, whose file order is given by the integer columns in ``order``."""
+        require_columns(sales.columns, REQUIRED, "the sales")
+        filled, encoded = present_columns(sales, MEDIAN_FILLED), present_columns(sales, CATEGORIES)
+        rules, vocabulary, last_date = concurrently(
+            sales.sparkSession,
+            lambda: NumberRules.fit(sales, filled, CAPPED, ["price"]),
+            lambda: Vocabulary.fit(fill_category(sales, ONE_HOT), encoded),
+            lambda: _last_valid_date(sales, order) if "sale_date" in sales.columns else None,
+        )
+        return cls(rules, vocabulary, present_columns(sales, SALE_COLUMNS), last_date)
+
     @classmethod
     def fit_transform(
         cls, sales: DataFrame, order: Sequence[str], keep: Sequence[str] = ()
     ) -> tuple[Preparation, DataFrame]:
-        """Fit on past sales, whose file order is given by integer columns, and prepare them.
+        """Fit on past sales and prepare them; an invalid date takes the last valid one before it.
 
         The prepared rows have ``order``, the cleaned ``keep`` columns, the features and ``tier``.
         """
-        require_columns(sales.columns, REQUIRED, "the sales")
-        sales = fill_category(parse_dates(sales), ONE_HOT)
-        is_dated = "sale_date" in sales.columns
-        rules, vocabulary, last_date, fill_dates = concurrently(
+        parsed, is_dated = parse_dates(sales), "sale_date" in sales.columns
+        fitted, fill_dates = concurrently(
             sales.sparkSession,
-            lambda: NumberRules.fit(sales, present_columns(sales, MEDIAN_FILLED), CAPPED, ["price"]),
-            lambda: Vocabulary.fit(sales, present_columns(sales, CATEGORIES)),
-            lambda: _last_valid_date(sales, order) if is_dated else None,
-            lambda: forward_filler(sales, "sale_date", order) if is_dated else None,
+            lambda: cls.fit(sales, order),
+            lambda: forward_filler(parsed, "sale_date", order) if is_dated else None,
         )
-        fitted = cls(rules, vocabulary, present_columns(sales, SALE_COLUMNS), last_date)
         # Categories are encoded first, so that the shuffle of the date fill carries no text.
-        encoded = fitted._encode(sales)
+        encoded = fitted._encode(parsed)
         dated = fill_dates(encoded) if is_dated else encoded
-        return fitted, fitted._finish(with_tiers(dated, rules), [*order, *keep])
+        return fitted, fitted._finish(with_tiers(dated, fitted.rules), [*order, *keep])
 
     def transform_new(self, sales: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Prepare sales that came after the fit, each independently of the others.
@@ -114,7 +124,7 @@ class Preparation:
         """
         require_columns(sales.columns, set(self.columns) - {"address"}, "the new sales")
         unknown_at_fit = set(SALE_COLUMNS) - {*self.columns, *keep}
-        sales = self._encode(fill_category(parse_dates(sales.drop(*unknown_at_fit)), ONE_HOT))
+        sales = self._encode(parse_dates(sales.drop(*unknown_at_fit)))
         if self.last_date:
             last_date = F.lit(self.last_date).cast("date")
             sales = sales.withColumn("sale_date", F.coalesce("sale_date", last_date))
@@ -137,7 +147,8 @@ class Preparation:
     def save(self, folder: Folder) -> None:
         self.rules.save(folder)
         self.vocabulary.save(folder)
-        folder.store_json("preparation.json", {"columns": self.columns, "last_date": self.last_date})
+        fitted = {"columns": self.columns, "last_date": self.last_date}
+        folder.store_json("preparation.json", fitted)
 
     @classmethod
     def load(cls, folder: Folder) -> Preparation:
@@ -149,7 +160,7 @@ class Preparation:
         return folder.has("preparation.json")
 
     def _encode(self, sales: DataFrame) -> DataFrame:
-        encoded = self.vocabulary.one_hot(sales, ONE_HOT)
+        encoded = self.vocabulary.one_hot(fill_category(sales, ONE_HOT), ONE_HOT)
         has_suburb = "suburb" in self.columns
         return self.vocabulary.label_encode(encoded, "suburb") if has_suburb else encoded
 
@@ -160,6 +171,6 @@ class Preparation:
 
 
 def _last_valid_date(sales: DataFrame, order: Sequence[str]) -> str | None:
-    dated = sales.selectExpr(*order, "sale_date").orderBy(F.isnull("sale_date"), *map(F.desc, order))
-    last = dated.limit(1).selectExpr("string(sale_date)").first()
+    latest_first = parse_dates(sales).orderBy(F.isnull("sale_date"), *map(F.desc, order))
+    last = latest_first.selectExpr("string(sale_date)").first()
     return last and last[0]

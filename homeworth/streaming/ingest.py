@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from homeworth.functions.dates import parse_date
 from homeworth.operators.ordered import BLOCK_BITS, forward_fill
 from homeworth.plans.loading import LISTING_COLUMNS
-from homeworth.runtime import concurrently, spread
+from homeworth.runtime import cached, concurrently, spread
 from homeworth.sources.batch_tables import BatchTable, KeyedTable
 from homeworth.sources.csv_files import CsvFiles, number_lines, raw_lines
 from homeworth.sources.folders import Folder, output_folder
@@ -28,15 +28,16 @@ def quarantine_table(out: Folder) -> BatchTable:
 
 
 def deliveries_table(out: Folder) -> BatchTable:
-    schema = "file_id bigint, n_loaded bigint, n_rejected bigint, n_priced bigint, price_total double"
-    return BatchTable(out / "deliveries", schema)
+    counts = "n_loaded bigint, n_rejected bigint, n_priced bigint"
+    return BatchTable(out / "deliveries", f"file_id bigint, {counts}, price_total double")
 
 
 def start_loading_lines(lines: DataFrame, out: Folder, every: str | None = None) -> StreamingQuery:
     """Load a stream of numbered lines, in which each file arrives within one batch."""
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        _load_files(CsvFiles(spread(batch)), out, batch_no)
+        with cached(spread(batch)) as arrived:
+            _load_files(CsvFiles(arrived), out, batch_no)
 
     return start(lines, out, load, every)
 
@@ -134,5 +135,6 @@ def _changed_fills(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     rows = arrived.selectExpr("*", "true AS is_new").union(context.selectExpr("*", "false"))
     sourced = rows.selectExpr("*", "if(day IS NULL, NULL, struct(*)) AS source")
     filled = forward_fill(sourced, "source", ["row_id"])
-    changed = filled.where("day IS NULL AND (is_new OR source.is_new)")
-    return changed.selectExpr("row_id", "source.day AS filled_date", "source.row_id AS source_row_id")
+    return filled.where("day IS NULL AND (is_new OR source.is_new)").selectExpr(
+        "row_id", "source.day AS filled_date", "source.row_id AS source_row_id"
+    )

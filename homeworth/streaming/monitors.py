@@ -19,9 +19,9 @@ from homeworth.streaming.runner import start
 
 
 def daily_confusion_table(out: Folder) -> KeyedTable:
-    schema = "scored_day date, model_name string, actual_tier int, predicted_tier int, n_rows bigint"
+    cell = "scored_day date, model_name string, actual_tier int, predicted_tier int"
     keys = ["scored_day", "model_name", "actual_tier", "predicted_tier"]
-    return KeyedTable(out / "daily_confusion", schema, keys)
+    return KeyedTable(out / "daily_confusion", f"{cell}, n_rows bigint", keys)
 
 
 def start_daily_confusion(
@@ -81,8 +81,8 @@ def stream_regression_errors(
 
 
 def scaler_statistics_table(out: Folder) -> BatchTable:
-    schema = "column_name string, n_values bigint, n_missing bigint, mean_value double, std_value double"
-    return BatchTable(out / "statistics", schema)
+    counts = "column_name string, n_values bigint, n_missing bigint"
+    return BatchTable(out / "statistics", f"{counts}, mean_value double, std_value double")
 
 
 def start_scaler_statistics(

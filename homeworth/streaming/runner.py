@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from homeworth.runtime import cached
 from homeworth.sources.folders import Folder
 
 
@@ -21,12 +20,15 @@ def start(
     The query looks for input at intervals such as ``every="1 minute"``, or else works off what is
     there and ends. After a stop, Spark hands over the unfinished batch again under its old number.
     """
+    may_be_repeated = out.has("checkpoint")
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            # Computing the batch commits its state, even if all its output is stored already.
-            batch.count()
-            handle(batch, batch_no)
+        nonlocal may_be_repeated
+        if may_be_repeated:
+            # A batch must be computed to commit its state, even if its output is stored already.
+            batch.write.format("noop").mode("append").save()
+            may_be_repeated = False
+        handle(batch, batch_no)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", (out / "checkpoint").path)

@@ -62,7 +62,8 @@ def write_awkward_tables(folder: Path) -> str:
 def _table(rng: random.Random, rows: list[dict], n_copies: int = 0, **types) -> pa.Table:
     rows = rows + rng.sample(rows, n_copies)
     rng.shuffle(rows)
-    return pa.table({name: pa.array([row[name] for row in rows], types.get(name)) for name in rows[0]})
+    columns = {name: [row[name] for row in rows] for name in rows[0]}
+    return pa.table({name: pa.array(values, types.get(name)) for name, values in columns.items()})
 
 
 def _sale(rng: random.Random) -> dict:
@@ -135,7 +136,8 @@ def _csv_lines(rng: random.Random, coded: bool) -> pa.Table:
 
 
 def _moment(rng: random.Random) -> datetime:
-    return START + timedelta(days=rng.choice([0, 1, 2, 40, -30_000]), seconds=rng.choice([0, 0.5, 1]))
+    days, seconds = rng.choice([0, 1, 2, 40, -30_000]), rng.choice([0, 0.5, 1])
+    return START + timedelta(days, seconds)
 
 
 def _feed(rng: random.Random) -> pa.Table:
@@ -176,7 +178,8 @@ def _tier_predictions(rng: random.Random) -> pa.Table:
 
 def _price_predictions(rng: random.Random) -> pa.Table:
     def price() -> float | None:
-        return rng.choice([*MISSING_NUMBERS, 0.0, -5e5]) if rng.random() < 0.1 else rng.gauss(1e6, 2e5)
+        is_odd = rng.random() < 0.1
+        return rng.choice([*MISSING_NUMBERS, 0.0, -5e5]) if is_odd else rng.gauss(1e6, 2e5)
 
     pairs = [(rng.randint(0, 3), price(), price()) for _ in range(200)]
     pairs += [(4, 0.1, 0.1)] * 9 + [(5, 0.1, 0.2)] * 9 + [(6, 7.0, 7.0), (7, None, 1.0)]

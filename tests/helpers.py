@@ -88,8 +88,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)]
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
     return list(zip(*(column.to_pylist() for column in table.sort_by(order).columns)))
 
 

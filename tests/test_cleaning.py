@@ -91,7 +91,9 @@ def test_estimated_tiers_keep_their_rank_errors(spark, larger_sample_dir):
 def test_level_estimates_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     sales = read_arrow(data_dir, "listings").to_pandas()
-    for name, n_present, n_null, n_levels in cleaning.level_counts_approx(spark, data_dir).collect():
+    estimates = cleaning.level_counts_approx(spark, data_dir).collect()
+    assert len(estimates) == 7
+    for name, n_present, n_null, n_levels in estimates:
         assert (n_present, n_null) == (sales[name].count(), sales[name].isna().sum())
         assert n_levels == pytest.approx(sales[name].nunique(), rel=0.02)
 

@@ -22,7 +22,8 @@ def test_lines_keep_their_numbers_across_splits(spark, sample_dir, csv_dir, set_
 
 def test_fields_follow_their_own_header(spark, tmp_path):
     # The broken lines are made up for the test.
-    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfN,T\r\n1,"x, ""y"""\r\n\r\n2,"open\r\n3\r\n4,a,b')
+    lines = ["N,T", '1,"x, ""y"""', "", '2,"open', "3", "4,a,b"]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'T,N,N\n"NA", 5e1 ,6\n t ,7 m,8\n'))
     files = CsvFiles.in_folder(spark, str(tmp_path))
     loaded = files.accepted([CsvColumn("n", "N", "double"), CsvColumn("t", "T", "string")])

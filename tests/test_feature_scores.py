@@ -59,8 +59,8 @@ def neighbour_score_by_definition(values: np.ndarray, labels: np.ndarray, k: int
         gaps, same = np.abs(values - value), labels == label
         radius = np.sort(gaps[same])[: k + 1][-1]
         n_same, n_any = ((gaps[some] <= radius).sum() - (radius > 0) for some in (same, ...))
-        gains, losses = (n_same, len(values)), (n_any, same.sum())
-        terms.append(sum(map(digamma_plus_constant, gains)) - sum(map(digamma_plus_constant, losses)))
+        counts = (n_same, len(values), n_any, same.sum())
+        terms.append(np.dot([1, 1, -1, -1], [digamma_plus_constant(n) for n in counts]))
     return max(np.mean(terms), 0)
 
 

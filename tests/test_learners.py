@@ -27,11 +27,16 @@ def rings(spark) -> Examples:
     noise = rng.normal(0, 0.3, n_rows), rng.random(n_rows) < 0.05
     points = np.column_stack([radii * np.cos(angles), radii * np.sin(angles), *noise])
     edges = [np.unique(np.quantile(x, np.arange(1, 32) / 32)).tolist() for x in points.T]
-    rows = matrix_of(spark, points, labels).rows.selectExpr("*", f"row_id >= {N_TRAINING} AS held_out")
+    held_out = F.col("row_id") >= N_TRAINING
+    rows = matrix_of(spark, points, labels).rows.withColumn("held_out", held_out)
     binner = Binner(DenseView([0.0] * 4, [0, 1, 2, 3]), edges)
     return Examples(rows.cache(), [N_TRAINING // 3] * 3, N_HELD_OUT, binner)
 
 
+def class_name(learner) -> str:
+    return type(learner).__name__
+
+
 def nodes_of(model) -> pa.Table:
     return Trees.from_arrow(model.nodes.toArrow()).to_arrow()
 
@@ -44,14 +49,14 @@ def n_correct(model, examples: Examples) -> int:
     return model.predict(examples.rows, "guess").where("held_out AND guess = label").count()
 
 
-@pytest.mark.parametrize("learner", [RandomForest(), BoostedTrees(), KernelSvm()], ids=lambda x: type(x).__name__)
+@pytest.mark.parametrize("learner", [RandomForest(), BoostedTrees(), KernelSvm()], ids=class_name)
 def test_a_reloaded_model_parts_the_rings(rings, out, learner):
     model = learner.fit(rings)
     model.save(out)
     assert n_correct(type(model).load(out), rings) == n_correct(model, rings) > 0.9 * N_HELD_OUT
 
 
-@pytest.mark.parametrize("learner", [RandomForest(5), BoostedTrees(5)], ids=lambda x: type(x).__name__)
+@pytest.mark.parametrize("learner", [RandomForest(5), BoostedTrees(5)], ids=class_name)
 def test_held_out_rows_do_not_shape_a_model(rings, learner):
     relabelled = rings.rows.withColumn("label", F.expr("if(held_out, 0, label)"))
     assert nodes_of(learner.fit(replace(rings, rows=relabelled))) == nodes_of(learner.fit(rings))
@@ -61,15 +66,17 @@ def test_held_out_rows_do_not_shape_a_model(rings, learner):
 def test_a_stump_takes_the_purest_cut(rings, criterion):
     def impurity(weights: np.ndarray) -> float:
         shares = weights[weights > 0] / weights.sum()
-        return weights.sum() * (1 - shares @ shares if criterion == "gini" else -shares @ np.log(shares))
+        surprise = 1 - shares if criterion == "gini" else -np.log(shares)
+        return weights.sum() * (shares @ surprise)
 
     one_feature = replace(rings, binner=Binner(DenseView([0.0] * 4, [0]), rings.binner.edges[:1]))
     stumps = frame(nodes_of(RandomForest(4, 1, criterion=criterion).fit(one_feature)), "tree")
     records = records_of(one_feature)
     for stump in stumps[stumps.path == 1].itertuples():
         weights, bins = bootstrap_weights(records, stump.tree, 42), records["bins"][:, 0]
-        sides = [(bins <= cut, bins > cut) for cut in range(bins.max())]
-        costs = [sum(impurity(np.bincount(records["label"], weights * s)) for s in two) for two in sides]
+        by_class = weights * (records["label"] == np.arange(3)[:, None])
+        sides = [(by_class @ (bins <= cut), by_class @ (bins > cut)) for cut in range(bins.max())]
+        costs = [impurity(left) + impurity(right) for left, right in sides]
         assert stump.threshold == np.argmin(costs)
 
 
@@ -123,7 +130,8 @@ def test_boosting_keeps_its_limits_and_reports_its_true_loss(rings):
     np.testing.assert_allclose(curve, expected[1:])
     assert (np.diff([point.train_loss for point in curve]) < 0).all()
     shorter = replace(learner, n_estimators=7)
-    assert BoostedTrees.count_correct([shorter, learner], rings) == [expected[7][2], expected[20][2]]
+    counts = BoostedTrees.count_correct([shorter, learner], rings)
+    assert counts == [expected[7][2], expected[20][2]]
 
 
 @pytest.mark.parametrize("n_classes", [1, 2, 4])

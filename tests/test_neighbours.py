@@ -43,8 +43,7 @@ def sales_as_points(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
 @pytest.fixture
 def small_regions(monkeypatch):
     monkeypatch.setattr(neighbours, "MIN_REGION_ROWS", 100)
-    monkeypatch.setattr(neighbours, "MIN_REGIONS", 16)
-    monkeypatch.setattr(neighbours, "MAX_REGION_CELLS", 1)
+    monkeypatch.setattr(neighbours, "MAX_TASK_VALUES", 3_000)
 
 
 def test_search_across_regions_is_exact_despite_a_hot_point(spark, small_regions):
@@ -54,7 +53,7 @@ def test_search_across_regions_is_exact_despite_a_hot_point(spark, small_regions
     labels = pd.Series(np.append(rng.random(2_396) < 0.1, [2, 2, 2, 3]))
     matrix = matrix_of(spark, values, labels)
     index = NeighbourIndex.build(matrix, matrix.class_sizes())
-    assert max(size for _, size in index.points.groupBy("region").count().collect()) < 400
+    assert index.points.groupBy("region", "shard").count().where("count >= 400").isEmpty()
 
     found, points = frame(index.nearest(), "row_id", "neighbour_rank"), pd.DataFrame(values)
     check_neighbours(found, points, labels)

@@ -16,7 +16,8 @@ LEVELS = {"least": 0.0, "q33": 0.33, "q50": 0.5, "q99": 0.99, "most": 1.0}
 
 def quantiles_of(spark, **columns) -> dict[str, list]:
     rows = spark.createDataFrame(pa.table(columns))
-    return {name: rest for name, _, *rest in column_quantiles(rows, list(columns), LEVELS).collect()}
+    report = column_quantiles(rows, list(columns), LEVELS).collect()
+    return {name: rest for name, _, *rest in report}
 
 
 def test_quantiles_are_exact_however_many_passes_they_take(spark, monkeypatch):

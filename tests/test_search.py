@@ -47,8 +47,9 @@ def test_a_fold_is_scaled_by_the_other_folds_alone(stored):
     np.testing.assert_allclose(pd.concat([real, validation]).sort_index(), expected, atol=1e-8)
 
 
-@pytest.mark.parametrize("space", [forest_space(265), boosting_space(265)], ids=["forest", "boosting"])
-def test_proposals_are_repeatable_distinct_and_cover_their_ranges(space):
+@pytest.mark.parametrize("make_space", [forest_space, boosting_space])
+def test_proposals_are_repeatable_distinct_and_cover_their_ranges(make_space):
+    space = make_space(265)
     proposed = space.spread_out(6, 5, np.random.default_rng(42))
     assert proposed == space.spread_out(6, 5, np.random.default_rng(42))
     assert len({tuple(settings.values()) for settings in proposed}) == 30
@@ -113,7 +114,7 @@ def test_the_whole_job_compares_three_models_and_resumes(spark, sample_dir, out,
     assert (cells.groupby(list(order[:2])).n_rows.transform("sum") == cells.support).all()
     assert cells.n_rows.sum() // 3 + cells.n_train[0] == out.read("features").count()
     assert models.select_k["svm"] == models.select_k["forest"] and models.accuracy.min() > 0.5
-    assert (out / "forest").read("trials").count() == (out / "boosting").read("trials").count() == 30
+    assert [(out / name).read("trials").count() for name in ("forest", "boosting")] == [30, 30]
 
     monkeypatch.setattr(search, "cross_validate", lambda *_: pytest.fail("a trial ran twice"))
     assert frame(tuning.classify_price_tiers(spark, sample_dir, out.path), *order).equals(cells)

@@ -48,9 +48,10 @@ def in_batches(spark, awkward_dir, tmp_path, out, monkeypatch):
         pq.write_table(first, landing / "1.parquet")
         job(spark, data_dir, out.path)
         pq.write_table(second, landing / "2.parquet")
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(f"{job.__module__}.start", start_and_fail)
-            job(spark, data_dir, out.path)
+            with pytest.raises(StreamingQueryException, match="made-up stop"):
+                job(spark, data_dir, out.path)
         pq.write_table(third, landing / "3.parquet")
         return job(spark, data_dir, out.path)
 
@@ -117,7 +118,8 @@ def test_files_are_loaded_once_as_they_land(spark, sample_dir, tmp_path, out):
         csv_dir = write_csv_files(tmp_path / "landing", lines.filter(landed))
         deliveries = ingest.stream_load_listing_folder(spark, csv_dir, out.path)
     file_id = "bigint(regexp_extract(file_path, '([0-9]+).csv')) AS file_id"
-    by_name = deliveries.join(out.read("files"), "file_id").selectExpr(file_id, *deliveries.columns[1:])
+    with_paths = deliveries.join(out.read("files"), "file_id")
+    by_name = with_paths.selectExpr(file_id, *deliveries.columns[1:])
     expected = run_sql(results_sql.FILE_DELIVERIES, sample_dir)
     assert_same_rows(by_name, expected)
     assert out.read("sales").count() == pc.sum(expected["n_loaded"]).as_py()
