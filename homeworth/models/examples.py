@@ -1,9 +1,11 @@
-"""What a learner is given, and the compact form in which tree learners move it between tasks."""
+"""Learners, what they are given, and the compact form in which trees move it between tasks."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from homeworth.operators.matrix import DenseView
 from homeworth.runtime import ship_package
+from homeworth.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -75,3 +78,29 @@ class Examples:
                 yield pa.record_batch({"block": [records.tobytes()]})
 
         return self.rows.repartition(n_partitions, "row_id").mapInArrow(pack, "block binary")
+
+
+class Model(Protocol):
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: the class that the scaled ``features`` point to."""
+
+    def save(self, folder: Folder) -> None:
+        """Store what the model's ``load`` needs."""
+
+
+class Learner(ABC):
+    """The settings of one kind of model, as a frozen dataclass."""
+
+    @abstractmethod
+    def fit(self, examples: Examples) -> Model:
+        """Fit on the rows that are not held out."""
+
+    @classmethod
+    def count_correct(cls, variants: Sequence[Self], examples: Examples) -> list[int]:
+        """How many held-out rows each variant predicts right."""
+        held_out = examples.rows.where("held_out")
+        predicted = (variant.fit(examples).predict(held_out, "predicted") for variant in variants)
+        return [rows.where("predicted = label").count() for rows in predicted]
+
+    def settings(self) -> dict:
+        return asdict(self)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from homeworth.functions.draws import SEED
-from homeworth.models.examples import Binner, Examples
+from homeworth.models.examples import Binner, Examples, Learner
 from homeworth.models.forest_splits import Level, SplitRule, bootstrap_weights
 from homeworth.models.trees import MAX_BROADCAST_NODES, MAX_DEPTH, NODE_SCHEMA, TreeEnsemble, Trees
 from homeworth.operators.matrix import as_lists
@@ -32,13 +32,14 @@ CROWN_NODES_PER_PASS = 4_096
 
 _ROWS_PER_BLOCK_PARTITION = 25_000
 _MAX_BLOCK_PARTITION_ROWS = 1_000_000
+_MIN_TREE_ROWS_PER_TASK = 400_000
 _TREE_ROWS_PER_TASK = 2_000_000
 _TREE_ROWS_PER_STEP = 80_000
 _VOTE_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
-class RandomForest:
+class RandomForest(Learner):
     """Trees on bootstrap samples; each split chooses among the square root of the features."""
 
     n_estimators: int = 50
@@ -69,8 +70,8 @@ class RandomForest:
             nodes = nodes.union(spark.createDataFrame(top, NODE_SCHEMA))
         return TreeEnsemble(examples.binner, nodes)
 
-    @staticmethod
-    def count_correct(variants: Sequence[RandomForest], examples: Examples) -> list[int]:
+    @classmethod
+    def count_correct(cls, variants: Sequence[RandomForest], examples: Examples) -> list[int]:
         """How many held-out rows each variant predicts right, for the price of one forest.
 
         The variants may differ in ``n_estimators``, ``max_depth`` and ``min_samples_split``. Each
@@ -188,7 +189,8 @@ def _grow_crown(forest: RandomForest, examples: Examples) -> tuple[_Crown, DataF
 
     rule = forest.split_rule(binner)
     trees = Trees.of_leaves(range(n_trees), [1] * n_trees, [examples.class_sizes] * n_trees)
-    bundle = max(1, min(math.ceil(n_trees / cores), _TREE_ROWS_PER_TASK // n_rows))
+    per_task = np.clip(n_trees * n_rows / cores, _MIN_TREE_ROWS_PER_TASK, _TREE_ROWS_PER_TASK)
+    bundle = math.ceil(per_task / n_rows)
     if n_rows > branch_rows:
         blocks, bundle = checkpoint(blocks), 1
         count = _counter(blocks, binner, trees, forest.seed)

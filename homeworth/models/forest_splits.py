@@ -38,12 +38,6 @@ class Level:
     def empty_histogram(self) -> np.ndarray:
         return np.zeros(self.shape)
 
-    def places(self, trees: Trees) -> np.ndarray:
-        """For every node of the trees, its place in this level or -1."""
-        places = np.full(len(trees), -1)
-        places[self.nodes] = np.arange(len(self.nodes))
-        return places
-
     def count(
         self,
         histogram: np.ndarray,
@@ -65,7 +59,7 @@ class Level:
     ) -> None:
         """Send rows down every tree that has a node in this level, and count them there."""
         bins, labels = np.ascontiguousarray(records["bins"]), records["label"].astype(int)
-        place_of = self.places(trees)
+        place_of = trees.places_among(self.nodes)
         for tree in np.unique(trees.tree[self.nodes]):
             places = place_of[trees.descend(bins, tree)]
             weights = bootstrap_weights(records, tree, seed)
@@ -138,7 +132,7 @@ class SplitRule:
         def count(level: Level) -> np.ndarray:
             nonlocal nodes, rows, weights
             nodes = trees.step(bins, rows, nodes)
-            places = level.places(trees).take(nodes)
+            places = trees.places_among(level.nodes).take(nodes)
             active = np.flatnonzero(places >= 0)
             nodes, rows, weights = nodes.take(active), rows.take(active), weights.take(active)
             histogram = level.empty_histogram()

@@ -1,4 +1,4 @@
-"""The state that one partition keeps while boosting, and the sums that it reports."""
+"""The state that a chunk of rows keeps while boosting, and the sums that it reports."""
 
 from __future__ import annotations
 
@@ -10,8 +10,11 @@ from homeworth.models.trees import Trees
 # Places in a vector of sums: rows, the loss's curvature, and gradients of all classes but one.
 COUNT, CURVATURE, GRADIENTS = 0, 1, slice(2, None)
 
-# Terms are whole multiples of 1 / _GRID. A partition's sums then fit into 32 bits, so that two
-# can share each 64-bit addition.
+# Leaf values are whole multiples of this, so single precision adds them up exactly.
+SCORE_UNIT = 2.0**-16
+
+# Each row's terms are whole multiples of 1 / _GRID between -1 and 1. A chunk's sums then fit into
+# 32 bits, and two of them can share each 64-bit addition.
 _GRID = 2**13
 MAX_ROWS = 2**31 // _GRID - 1
 
@@ -26,82 +29,93 @@ class Cuts:
 
 
 class ScoredRows:
-    """Binned rows with the scores that the trees so far give them."""
+    """At most ``MAX_ROWS`` binned rows, with the scores that the trees so far give them.
+
+    Spark hands this state to a worker for every pass, so its arrays have the narrowest types.
+    """
 
     def __init__(
         self, records: np.ndarray, cuts: Cuts, n_classes: int, subsample: float, seed: int
     ) -> None:
-        if len(records) > MAX_ROWS:
-            raise ValueError(f"A partition has {len(records)} rows; is row_id unique?")
         self._cuts, self._subsample, self._seed = cuts, subsample, seed
         self._row_ids, self._labels, self._held_out, self._bins = (
             np.ascontiguousarray(records[name]) for name in ("row_id", "label", "held_out", "bins")
         )
-        self._scores = np.zeros((n_classes, len(records)))
+        self._scores = np.zeros((n_classes, len(records)), dtype=np.float32)
+        self._terms = np.zeros((2 * (n_classes // 2 + 1), len(records)), dtype=np.int16)
         self._nodes: np.ndarray | int = 0
         self._totals: list[tuple[float, int]] = []
 
         # Most values lie in their feature's usual bin. Only the others are listed, row by row.
         usual = np.array([np.bincount(bins, minlength=1).argmax() for bins in self._bins.T])
         rows, features = np.nonzero(self._bins != usual.astype(np.uint8))
+        cells = cuts.starts[features] + self._bins[rows, features]
         self._usual_cells = cuts.starts + usual
-        self._cells = (cuts.starts[features] + self._bins[rows, features]).astype(np.int32)
-        self._row_starts = np.searchsorted(rows, np.arange(len(records) + 1))
+        self._cells = cells.astype(np.min_scalar_type(len(cuts.feature)))
+        self._row_starts = np.searchsorted(rows, np.arange(len(records) + 1)).astype(np.int32)
 
     def add(self, tree: Trees) -> ScoredRows:
         """Add a tree to the scores, and draw the rows and gradients for the next one."""
-        self._scores += tree.value.T.take(tree.descend(self._bins, self._nodes), axis=1)
+        leaves = tree.descend(self._bins, self._nodes)
+        self._scores += tree.value.T.astype(np.float32).take(leaves, axis=1)
         self._nodes = 0
-        chances = np.exp(self._scores - self._scores.max(axis=0))
+        chances = np.exp(self._scores - self._scores.max(axis=0), dtype=float)
         chances /= chances.sum(axis=0)
-        truth = self._labels == np.arange(len(chances))[:, None]
+        truth = self._labels == np.arange(len(chances), dtype=np.uint8)[:, None]
         losses = -np.log((chances * truth).sum(axis=0).compress(~self._held_out))
         predicted = self._scores.compress(self._held_out, axis=1).argmax(axis=0)
         self._totals.append((losses.sum(), np.sum(predicted == self._labels[self._held_out])))
 
-        self._is_drawn = ~self._held_out
+        is_drawn = ~self._held_out
         if self._subsample < 1:
-            draws = uniform_array(self._seed, tree.tree[0], self._row_ids)
-            self._is_drawn &= draws < self._subsample
-        terms = np.zeros((len(self._labels), 2 * (len(chances) // 2 + 1)))
-        terms[:, COUNT] = 1
+            is_drawn &= uniform_array(self._seed, tree.tree[0], self._row_ids) < self._subsample
         # The mean non-zero eigenvalue of the loss's Hessian serves as the curvature of all classes.
-        terms[:, CURVATURE] = (1 - (chances**2).sum(axis=0)) / max(len(chances) - 1, 1)
-        terms[:, 2 : len(chances) + 1] = (chances - truth)[:-1].T
-        terms = np.rint(terms * _GRID).astype(np.int64)
-        self._packed_terms = ((terms[:, 1::2] << 32) + terms[:, ::2]).T.copy()
+        curvature = (1 - (chances**2).sum(axis=0)) / max(len(chances) - 1, 1)
+        self._terms[COUNT] = is_drawn * _GRID
+        self._terms[CURVATURE] = np.rint(curvature * _GRID)
+        self._terms[GRADIENTS][: len(chances) - 1] = np.rint((chances[:-1] - truth[:-1]) * _GRID)
         return self
 
     def totals(self) -> np.ndarray:
         """After each tree: the summed training loss and the right held-out predictions."""
         return np.array(self._totals)
 
-    def gradient_sums(self, tree: Trees, nodes: np.ndarray) -> np.ndarray:
-        """The sums over the drawn rows left of each cut, indexed by node, kind of sum and cut."""
+    def gradient_sums(self, tree: Trees, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Sums over the drawn rows left of the ``wanted`` cuts, by node, kind of sum and cut."""
         self._nodes = tree.descend(self._bins, self._nodes)
-        place_of = np.full(len(tree), -1)
-        place_of[nodes] = np.arange(len(nodes))
-        places = place_of.take(self._nodes)
-        rows = np.flatnonzero((places >= 0) & self._is_drawn)
+        places = tree.places_among(nodes).take(self._nodes)
+        rows = np.flatnonzero((places >= 0) & (self._terms[COUNT] > 0))
         places, cuts, n_cuts = places.take(rows), self._cuts, len(self._cuts.feature)
-
-        firsts = self._row_starts.take(rows)
+        lengths, cells = self._listed_cells(rows)
+        cells = np.repeat(places * n_cuts, lengths) + cells
+
+        paired = _pair_up(self._terms.take(rows, axis=1))
+        by_cell = np.zeros((len(paired), len(nodes), n_cuts), dtype=np.int64)
+        by_node = np.zeros((len(paired), len(nodes), 1), dtype=np.int64)
+        for pair, terms in enumerate(paired):
+            np.add.at(by_cell[pair].ravel(), cells, np.repeat(terms, lengths))
+            np.add.at(by_node[pair].ravel(), places, terms)
+        by_cell[..., self._usual_cells] = by_node - np.add.reduceat(by_cell, cuts.starts, axis=-1)
+        # Every feature's cells add up to the node, so taking that off restarts the running sum.
+        by_cell[..., cuts.starts[1:]] -= by_node
+        sums = _take_apart(by_cell.cumsum(axis=-1).take(wanted, axis=-1))[: len(self._scores) + 1]
+        return np.divide(sums.swapaxes(0, 1), _GRID, order="C")
+
+    def _listed_cells(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many cells each of the rows lists, and all those cells in a row."""
+        firsts = self._row_starts.take(rows).astype(int)
         lengths = self._row_starts.take(rows + 1) - firsts
         listed = np.repeat(firsts - (lengths.cumsum() - lengths), lengths)
         listed += np.arange(len(listed))
-        cells = np.repeat(places * n_cuts, lengths)
-        cells += self._cells.take(listed)
-
-        packed = np.zeros((len(self._packed_terms), len(nodes), n_cuts), dtype=np.int64)
-        whole = np.zeros((len(self._packed_terms), len(nodes), 1), dtype=np.int64)
-        for terms, by_cell, by_node in zip(self._packed_terms.take(rows, axis=1), packed, whole):
-            np.add.at(by_cell.ravel(), cells, np.repeat(terms, lengths))
-            np.add.at(by_node.ravel(), places, terms)
-        packed[..., self._usual_cells] = whole - np.add.reduceat(packed, cuts.starts, axis=-1)
-        packed[..., cuts.starts[1:]] -= whole
-        packed = packed.cumsum(axis=-1)
-
-        sums = np.empty((len(nodes), 2 * len(packed), n_cuts))
-        low = packed.astype(np.int32)
-        sums[:, ::2], sums[:, 1::2] = low.swapaxes(0, 1), ((packed - low) >> 32).swapaxes(0, 1)
-        return sums[:, : len(self._scores) + 1] / _GRID
+        return lengths, self._cells.take(listed)
+
+
+def _pair_up(terms: np.ndarray) -> np.ndarray:
+    return (terms[1::2].astype(np.int64) << 32) + terms[::2]
+
+
+def _take_apart(paired: np.ndarray) -> np.ndarray:
+    terms = np.empty((2 * len(paired), *paired.shape[1:]), dtype=np.int32)
+    terms[::2] = paired
+    terms[1::2] = (paired - terms[::2]) >> 32
+    return terms

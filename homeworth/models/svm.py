@@ -7,7 +7,7 @@ in that space for each pair of classes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import combinations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.draws import SEED, uniform
-from homeworth.models.examples import Examples
+from homeworth.models.examples import Examples, Learner
 from homeworth.operators.matrix import DenseView, as_lists
 from homeworth.runtime import concurrently, ship_package
 from homeworth.sources.folders import Folder
@@ -30,7 +30,7 @@ _ROWS_PER_PARTITION = 20_000
 
 
 @dataclass(frozen=True)
-class KernelSvm:
+class KernelSvm(Learner):
     """``cost`` weighs margin violations; the kernel's width is set from the data's variance."""
 
     cost: float = 1.0
@@ -73,13 +73,6 @@ class KernelSvm:
         duels = concurrently(spark, *fits)
         return KernelMachine(view, gamma, landmarks.tolist(), classes, duels)
 
-    @staticmethod
-    def count_correct(variants: Sequence[KernelSvm], examples: Examples) -> list[int]:
-        """How many held-out rows each variant predicts right."""
-        held_out = examples.rows.where("held_out")
-        predicted = (variant.fit(examples).predict(held_out, "predicted") for variant in variants)
-        return [rows.where("predicted = label").count() for rows in predicted]
-
 
 @dataclass(frozen=True)
 class KernelMachine:

@@ -7,15 +7,14 @@ once, as a stored training set, and every fit on those rows starts from there.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from homeworth.models.boosting import BoostedTrees
-from homeworth.models.examples import Binner, Examples
-from homeworth.models.forest import RandomForest
-from homeworth.models.svm import KernelMachine, KernelSvm
+from homeworth.models.examples import Binner, Examples, Learner, Model
+from homeworth.models.mllib import MllibModel
+from homeworth.models.svm import KernelMachine
 from homeworth.models.trees import TreeEnsemble
 from homeworth.operators.information import (
     SELECT_K,
@@ -34,11 +33,9 @@ from homeworth.sources.folders import Folder
 
 TREE_BINS = 64
 
-Learner = RandomForest | BoostedTrees | KernelSvm
-
 _EXAMPLE = ("row_id", "label", "features")
 _EXAMPLE_SCHEMA = "row_id bigint, label int, features map<int, double>"
-_MODELS = {model.__name__: model for model in (TreeEnsemble, KernelMachine)}
+_MODELS = {model.__name__: model for model in (TreeEnsemble, KernelMachine, MllibModel)}
 
 
 @dataclass(frozen=True)
@@ -46,7 +43,7 @@ class Classifier:
     """A fitted scaler, feature selection and model. Predicting never adds or drops a row."""
 
     scaler: Scaler
-    model: TreeEnsemble | KernelMachine
+    model: Model
     settings: dict
 
     def predict(self, matrix: FeatureMatrix, name: str = "prediction") -> DataFrame:
@@ -116,7 +113,7 @@ class TrainingSet:
         if not Classifier.is_saved(folder):
             examples = self.examples(select_k)
             kept = [self.scaler.names[position] for position in examples.binner.view.positions]
-            settings = {"select_k": len(kept), **asdict(learner), "features": kept}
+            settings = {"select_k": len(kept), **learner.settings(), "features": kept}
             Classifier(self.scaler, learner.fit(examples), settings).save(folder)
         return Classifier.load(folder)
 

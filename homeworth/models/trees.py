@@ -54,6 +54,12 @@ class Trees:
     def is_leaf(self, nodes: np.ndarray) -> np.ndarray:
         return self.threshold.take(nodes) == _LEAF
 
+    def places_among(self, nodes: np.ndarray) -> np.ndarray:
+        """For every node, its place in ``nodes`` or -1."""
+        places = np.full(len(self), -1)
+        places[nodes] = np.arange(len(nodes))
+        return places
+
     def split(
         self, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray, values: np.ndarray
     ) -> np.ndarray:

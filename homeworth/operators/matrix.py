@@ -86,12 +86,13 @@ class FeatureMatrix:
 
 def feature_map(numbers: Sequence[str], slots: Sequence[str] = ()) -> Column:
     """All ``numbers``, which must be finite, then the indicators that one-hot ``slots`` name."""
-    places = [*map(str, range(len(numbers)))]
-    places += [f"coalesce({len(numbers)} + {sql.quoted(name)}, -1)" for name in slots]
-    values = [f"double({sql.quoted(name)})" for name in numbers] + ["1D"] * len(slots)
-    listed = f"array_remove(array({', '.join(places)}), -1)"
-    as_many_values = f"slice(array({', '.join(values)}), 1, size({listed}))"
-    return F.expr(f"map_from_arrays({listed}, {as_many_values})")
+    indicators = ", ".join(f"{len(numbers)} + {sql.quoted(name)}" for name in slots)
+    indicators = f"array_compact(CAST(array({indicators}) AS array<int>))"
+    values = ", ".join(f"double({sql.quoted(name)})" for name in numbers)
+    return F.expr(
+        f"map_from_arrays(array({', '.join(map(str, range(len(numbers))))}) || {indicators}, "
+        f"array({values}) || array_repeat(1D, size({indicators})))"
+    )
 
 
 def assemble_features(

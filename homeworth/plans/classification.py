@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeworth.models.boosting import BoostedTrees
+from homeworth.models.examples import Learner
 from homeworth.models.forest import RandomForest
 from homeworth.models.least_squares import linear_regression
 from homeworth.models.svm import KernelSvm
-from homeworth.models.training import Classifier, Learner, TrainingSet, cross_validate, fold_sets
+from homeworth.models.training import Classifier, TrainingSet, cross_validate, fold_sets
 from homeworth.operators.class_metrics import ClassPredictions
 from homeworth.operators.columns import drop_incomplete
 from homeworth.operators.matrix import FeatureMatrix
@@ -98,19 +99,21 @@ def cross_validate_forest(
 ) -> DataFrame:
     """Estimate the forest's accuracy on five folds, refitting every stage for each."""
     out = job_folder(spark, output_dir, "cross_validate_forest", data_dir, "listings")
+    return _fold_accuracies(RandomForest(), _folds(data_dir, out))
+
+
+def cross_validate_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Validate all three classifiers on the same folds, to see if their gaps exceed the noise."""
+    out = job_folder(spark, output_dir, "cross_validate_models", data_dir, "listings")
     folds = _folds(data_dir, out)
-    (n_correct,) = cross_validate([RandomForest()], folds)
-    sizes = [fold.n_validation for fold in folds]
-    scores = [right / size for right, size in zip(n_correct, sizes)]
-    return small_table(
-        spark,
-        [
-            (fold_no, sum(sizes), *result, sum(scores) / len(scores))
-            for fold_no, result in enumerate(zip(sizes, n_correct, scores))
-        ],
-        "fold_no int, n_train bigint, n_validation bigint, n_correct bigint, accuracy double, "
-        "mean_accuracy double",
-    )
+    learners = {"forest": RandomForest(), "boosting": BoostedTrees(), "svm": KernelSvm()}
+    results = [
+        _fold_accuracies(learner, folds).select(F.lit(name).alias("model_name"), "*")
+        for name, learner in learners.items()
+    ]
+    return reduce(DataFrame.union, results)
 
 
 def refit_best_forest(
@@ -194,3 +197,18 @@ def _train_and_test(learner: Learner, sales: FeatureMatrix, out: Folder) -> Data
 
 def _folds(data_dir: str, out: Folder) -> list[TrainingSet]:
     return fold_sets(split_listings(data_dir, out).where(IS_TRAIN), out / "folds")
+
+
+def _fold_accuracies(learner: Learner, folds: list[TrainingSet]) -> DataFrame:
+    (n_correct,) = cross_validate([learner], folds)
+    sizes = [fold.n_validation for fold in folds]
+    scores = [right / size for right, size in zip(n_correct, sizes)]
+    return small_table(
+        folds[0].folder.spark,
+        [
+            (fold_no, sum(sizes), *result, sum(scores) / len(scores))
+            for fold_no, result in enumerate(zip(sizes, n_correct, scores))
+        ],
+        "fold_no int, n_train bigint, n_validation bigint, n_correct bigint, accuracy double, "
+        "mean_accuracy double",
+    )

@@ -9,6 +9,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column expression slows planning severalfold.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

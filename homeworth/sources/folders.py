@@ -11,12 +11,14 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _choosing_directory = threading.Lock()
 
@@ -52,12 +54,12 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def has(self, name: str) -> bool:
-        files, path = (self / name)._locate()
+        files, path = self._locate((self / name).path)
         return files.exists(path)
 
     def names(self) -> list[str]:
         """The complete entries, sorted."""
-        files, path = self._locate()
+        files, path = self._locate(self.path)
         entries = files.listStatus(path) if files.exists(path) else []
         found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if not name.startswith(("_", ".")))
@@ -70,11 +72,10 @@ class Folder:
         if self.has(name):
             return self.read(name)
         rows = rows if isinstance(rows, DataFrame) else rows()
-        with self._publishing(name) as draft:
-            rows.write.parquet(draft.path)
+        self.store_with(name, rows.write.parquet)
         return self.read(name, rows.schema)
 
-    def read(self, name: str, schema: Any = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet((self / name).path)
 
@@ -82,19 +83,30 @@ class Folder:
         self.store_bytes(name, json.dumps(content, indent=1).encode())
 
     def read_json(self, name: str) -> Any:
-        files, path = (self / name)._locate()
+        files, path = self._locate((self / name).path)
         with closing(files.open(path)) as stream:
             return json.loads(stream.readAllBytes())
 
     def store_bytes(self, name: str, content: bytes) -> None:
         """Write a small file unless it is there already."""
-        if self.has(name):
-            return
-        with self._publishing(name) as draft:
-            files, path = draft._locate()
+
+        def write(draft: str) -> None:
+            files, path = self._locate(draft)
             with closing(files.create(path, False)) as stream:
                 stream.write(content)
 
+        self.store_with(name, write)
+
+    def store_with(self, name: str, write: Callable[[str], None]) -> None:
+        """Unless the entry is there already, have ``write`` make it at a path, and publish that."""
+        files, target = self._locate((self / name).path)
+        if files.exists(target):
+            return
+        draft = (self / f"_draft-{uuid.uuid4().hex}").path
+        write(draft)
+        if files.exists(target) or not files.rename(self._locate(draft)[1], target):
+            raise OSError(f"Could not publish {target}; is another job writing to {self.path}?")
+
     def claim(self, purpose: dict) -> None:
         """Record what the folder is for, and refuse to resume anything else in it."""
         self.store_json("purpose.json", purpose)
@@ -104,17 +116,10 @@ class Folder:
                 "choose a new output folder"
             )
 
-    @contextmanager
-    def _publishing(self, name: str) -> Iterator[Folder]:
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        yield draft
-        files, target = (self / name)._locate()
-        if files.exists(target) or not files.rename(draft._locate()[1], target):
-            raise OSError(f"Could not publish {target}; is another job writing to {self.path}?")
-
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path objects for a path."""
+        located = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str, *inputs: str) -> Folder:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.sources.folders import Folder, output_folder
 
+BYTES_PER_BATCH = 64 * 2**30
+
 _SALE = (
     "suburb string, address string, rooms bigint, property_type string, price double, "
     "sale_method string, seller string, sale_date string, distance double, postcode double, "
@@ -49,11 +51,18 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Follow a table as a stream of its files, with its declared schema."""
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+) -> DataFrame:
+    """Follow a table as a stream of its files, with its declared schema.
+
+    A backlog is worked off in batches of ``bytes_per_batch``, or all at once if that is None.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a folder or a pattern; as a pattern, the path may also be one file.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(SCHEMAS[table]).parquet(pattern)
+    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
 def job_folder(

@@ -59,7 +59,9 @@ def stream_load_listing_files(
 ) -> DataFrame:
     """Load sale files from a stream of their lines, and record what each file delivered."""
     out = output_folder(spark, output_dir, "stream_load_listing_files")
-    start_loading_lines(stream_table(spark, data_dir, "listing_lines"), out).awaitTermination()
+    # A CSV file's lines may span several Parquet files, which a size limit could tear apart.
+    lines = stream_table(spark, data_dir, "listing_lines", bytes_per_batch=None)
+    start_loading_lines(lines, out).awaitTermination()
     return deliveries_table(out).read()
 
 

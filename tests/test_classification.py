@@ -37,6 +37,13 @@ def test_cross_validation_uses_each_training_row_once(spark, awkward_dir):
     assert folds.mean_accuracy[0] > 0.7
 
 
+@pytest.mark.slow
+def test_all_models_are_validated_on_the_same_folds(spark, awkward_dir):
+    folds = frame(classification.cross_validate_models(spark, awkward_dir), "model_name", "fold_no")
+    assert list(folds.model_name.unique()) == ["boosting", "forest", "svm"]
+    assert list(folds.n_validation) == [80] * 15 and folds.mean_accuracy.min() > 0.6
+
+
 def test_the_best_logged_forest_is_refitted(spark, awkward_dir, out):
     result = classification.refit_best_forest(spark, awkward_dir, out.path).first()
     statement = """

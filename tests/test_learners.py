@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from homeworth.models import boosting, forest, trees
@@ -10,6 +11,7 @@ from homeworth.models.boosting import BoostedTrees
 from homeworth.models.examples import Binner, Examples
 from homeworth.models.forest import RandomForest
 from homeworth.models.forest_splits import bootstrap_weights
+from homeworth.models.mllib import MllibLearner
 from homeworth.models.svm import KernelSvm
 from homeworth.models.trees import Trees
 from homeworth.operators.matrix import DenseView
@@ -33,10 +35,6 @@ def rings(spark) -> Examples:
     return Examples(rows.cache(), [N_TRAINING // 3] * 3, N_HELD_OUT, binner)
 
 
-def class_name(learner) -> str:
-    return type(learner).__name__
-
-
 def nodes_of(model) -> pa.Table:
     return Trees.from_arrow(model.nodes.toArrow()).to_arrow()
 
@@ -49,14 +47,18 @@ def n_correct(model, examples: Examples) -> int:
     return model.predict(examples.rows, "guess").where("held_out AND guess = label").count()
 
 
-@pytest.mark.parametrize("learner", [RandomForest(), BoostedTrees(), KernelSvm()], ids=class_name)
-def test_a_reloaded_model_parts_the_rings(rings, out, learner):
-    model = learner.fit(rings)
+def mllib_forest() -> MllibLearner:
+    return MllibLearner(RandomForestClassifier(numTrees=10, maxDepth=10, seed=42))
+
+
+@pytest.mark.parametrize("make_learner", [RandomForest, BoostedTrees, KernelSvm, mllib_forest])
+def test_a_reloaded_model_parts_the_rings(rings, out, make_learner):
+    model = make_learner().fit(rings)
     model.save(out)
     assert n_correct(type(model).load(out), rings) == n_correct(model, rings) > 0.9 * N_HELD_OUT
 
 
-@pytest.mark.parametrize("learner", [RandomForest(5), BoostedTrees(5)], ids=class_name)
+@pytest.mark.parametrize("learner", [RandomForest(5), BoostedTrees(5)], ids=["forest", "boosting"])
 def test_held_out_rows_do_not_shape_a_model(rings, learner):
     relabelled = rings.rows.withColumn("label", F.expr("if(held_out, 0, label)"))
     assert nodes_of(learner.fit(replace(rings, rows=relabelled))) == nodes_of(learner.fit(rings))
@@ -107,7 +109,7 @@ def test_a_large_forest_predicts_in_instalments(rings, monkeypatch):
 def test_boosting_is_the_same_across_partitions(rings, monkeypatch):
     learner = BoostedTrees(4, num_leaves=6, subsample=0.7, colsample_bytree=0.75)
     expected, curve = nodes_of(learner.fit(rings)), learner.round_curve(rings)
-    monkeypatch.setattr(boosting, "MAX_PARTITION_ROWS", 1_000)
+    monkeypatch.setattr(boosting, "MAX_CHUNK_ROWS", 120)
     monkeypatch.setattr(boosting, "ROUNDS_PER_LINEAGE", 3)
     assert nodes_of(learner.fit(rings)) == expected
     np.testing.assert_allclose(learner.round_curve(rings), curve)
