@@ -64,8 +64,8 @@ class Examples:
     def without_held_out(self) -> Examples:
         return replace(self, rows=self.rows.where("NOT held_out"), n_held_out=0)
 
-    def blocks(self, n_partitions: int) -> DataFrame:
-        """The binned rows, packed some thousands to a ``block`` and spread evenly."""
+    def blocks(self) -> DataFrame:
+        """The binned rows, packed some thousands to a ``block``."""
         ship_package(self.rows.sparkSession)
         binner = self.binner
 
@@ -77,7 +77,7 @@ class Examples:
                     records[name] = batch[name].to_numpy(zero_copy_only=False)
                 yield pa.record_batch({"block": [records.tobytes()]})
 
-        return self.rows.repartition(n_partitions, "row_id").mapInArrow(pack, "block binary")
+        return self.rows.mapInArrow(pack, "block binary")
 
 
 class Model(Protocol):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,7 @@ MAX_BRANCH_ROWS = 100_000
 MAX_BRANCH_BYTES = 128 * 2**20
 CROWN_NODES_PER_PASS = 4_096
 
-_ROWS_PER_BLOCK_PARTITION = 25_000
-_MAX_BLOCK_PARTITION_ROWS = 1_000_000
+# Work is measured in rows times trees: what is worth a task, what fills one, and what fits a cache.
 _MIN_TREE_ROWS_PER_TASK = 400_000
 _TREE_ROWS_PER_TASK = 2_000_000
 _TREE_ROWS_PER_STEP = 80_000
@@ -86,10 +86,12 @@ class RandomForest(Learner):
         if different:
             raise ValueError(f"Variants of a forest may differ only in {', '.join(limits)}")
         crown, blocks = _grow_crown(largest, examples)
-        shared = blocks.sparkSession.sparkContext.broadcast(crown)
+        context = blocks.sparkSession.sparkContext
+        shared = context.broadcast(crown)
+        parts = context.broadcast([crown.part_for(variant) for variant in variants])
 
         def branch_votes(group: pa.Table) -> pa.Table:
-            return shared.value.vote(variants, *shared.value.unpack(group))
+            return shared.value.vote(parts.value, *shared.value.unpack(group))
 
         schema = "row_id bigint, label bigint, votes array<double>"
         votes = _by_branch(blocks, shared).applyInArrow(branch_votes, schema)
@@ -109,6 +111,14 @@ class RandomForest(Learner):
         return SplitRule(binner.n_bins, *limits, self.criterion, self.seed)
 
 
+class _Part(NamedTuple):
+    """A smaller forest within a larger: its trees, its rule, and where that stops in the crown."""
+
+    n_trees: int
+    rule: SplitRule
+    crown_ends: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Crown:
     """The tops of all trees; node t is the root of tree t. Branches grow on from the open leaves.
@@ -155,25 +165,25 @@ class _Crown:
                 self.rule.grow_in_memory(branches, records)
             yield some, branches
 
-    def vote(
-        self, variants: Sequence[RandomForest], leaves: np.ndarray, records: np.ndarray
-    ) -> pa.Table:
-        """What these branches give each held-out row, by variant and class."""
+    def part_for(self, variant: RandomForest) -> _Part:
+        rule = variant.split_rule(self.binner)
+        return _Part(variant.n_estimators, rule, rule.ends(self.trees))
+
+    def vote(self, parts: Sequence[_Part], leaves: np.ndarray, records: np.ndarray) -> pa.Table:
+        """What these branches give each held-out row, by part and class."""
         held_out = records[records["held_out"]]
         bins = np.ascontiguousarray(held_out["bins"])
-        rules = [variant.split_rule(self.binner) for variant in variants]
-        crown_ends = [rule.ends(self.trees) for rule in rules]
-        n_trees = np.array([variant.n_estimators for variant in variants])
-        votes = np.zeros((len(held_out), len(variants), self.trees.value.shape[1]))
+        votes = np.zeros((len(held_out), len(parts), self.trees.value.shape[1]))
         for some, branches in self.finish(leaves, records):
-            ends = np.stack([rule.ends(branches) for rule in rules], axis=1)
-            shares = _shares(branches.value)
-            for root, leaf in enumerate(some):
-                given = shares[ends[branches.descend(bins, root)]]
-                for variant, crown_end in enumerate(crown_ends):
-                    if crown_end[leaf] != leaf:
-                        given[:, variant] = _shares(self.trees.value[crown_end[leaf]])
-                votes += given * (branches.tree[root] < n_trees)[:, None]
+            reached = [branches.descend(bins, root) for root in range(len(some))]
+            for place, part in enumerate(parts):
+                shares = _shares(branches.value[part.rule.ends(branches)])
+                for root in np.flatnonzero(self.trees.tree[some] < part.n_trees):
+                    end = part.crown_ends[some[root]]
+                    if end == some[root]:
+                        votes[:, place] += shares.take(reached[root], axis=0)
+                    else:
+                        votes[:, place] += _shares(self.trees.value[end])
         flat = as_lists(votes.reshape(len(held_out), math.prod(votes.shape[1:])))
         identity = {name: held_out[name].astype(np.int64) for name in ("row_id", "label")}
         return pa.table({**identity, "votes": flat})
@@ -184,10 +194,7 @@ def _grow_crown(forest: RandomForest, examples: Examples) -> tuple[_Crown, DataF
     binner, n_rows, n_trees = examples.binner, examples.n_training, forest.n_estimators
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
     branch_rows = min(MAX_BRANCH_ROWS, MAX_BRANCH_BYTES // binner.record.itemsize)
-    few = min(cores, math.ceil(n_rows / _ROWS_PER_BLOCK_PARTITION))
-    blocks = examples.blocks(max(few, math.ceil(n_rows / _MAX_BLOCK_PARTITION_ROWS)))
-
-    rule = forest.split_rule(binner)
+    blocks, rule = examples.blocks(), forest.split_rule(binner)
     trees = Trees.of_leaves(range(n_trees), [1] * n_trees, [examples.class_sizes] * n_trees)
     per_task = np.clip(n_trees * n_rows / cores, _MIN_TREE_ROWS_PER_TASK, _TREE_ROWS_PER_TASK)
     bundle = math.ceil(per_task / n_rows)

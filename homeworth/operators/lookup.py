@@ -20,6 +20,10 @@ def total_bytes() -> Column:
     return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
+def measure_bytes(table: DataFrame) -> int:
+    return table.agg(total_bytes()).first()[0]
+
+
 def fits_broadcast(n_bytes: int) -> bool:
     return n_bytes <= BROADCAST_BYTES
 
@@ -33,7 +37,7 @@ def lookup(
     Otherwise both sides are shuffled, with the rows of hot keys spread over several tasks.
     """
     if table_bytes is None:
-        table_bytes = table.agg(total_bytes()).first()[0]
+        table_bytes = measure_bytes(table)
     if fits_broadcast(table_bytes):
         return rows.join(F.broadcast(table), list(keys), "left")
     return _salted_lookup(rows, table, keys)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from homeworth.functions import sql
 from homeworth.operators.matrix import FeatureMatrix
-from homeworth.runtime import small_table
+from homeworth.runtime import concurrently, small_table
 from homeworth.sources.folders import Folder
 
 _RELIABLE_BITS = 38
@@ -34,9 +34,11 @@ class Scaler:
             F.var_pop("feature_value"),
             F.min("feature_value"),
         )
-        n_rows = matrix.rows.count() if n_rows is None else n_rows
+        moments, n_rows = concurrently(
+            listed.sparkSession, listed.collect, lambda: n_rows or matrix.rows.count()
+        )
         means, deviations, n_nonzero = ([zero] * matrix.width for zero in (0.0, 0.0, 0))
-        for position, n_listed, mean, variance, least in listed.collect():
+        for position, n_listed, mean, variance, least in moments:
             share = n_listed / n_rows
             deviation = math.sqrt(share * variance + share * (1 - share) * mean * mean)
             if not math.isfinite(deviation):

@@ -13,7 +13,7 @@ from homeworth.operators.neighbour_information import neighbour_information
 from homeworth.operators.ordered import number_rows
 from homeworth.operators.scaling import Scaler
 from homeworth.operators.splitting import split_column
-from homeworth.plans.loading import files_in_folder, files_in_table, store_listings
+from homeworth.plans.loading import files_in_table, store_listings
 from homeworth.preparation import REQUIRED, SLOTS, Preparation, with_tiers
 from homeworth.runtime import cached, concurrently, spread
 from homeworth.sales import CAPPED, CSV_HEADERS, MEASURES, MEDIAN_FILLED, ONE_HOT
@@ -88,7 +88,7 @@ def prepare_listing_files(
 def prepare_listing_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Go from a folder of raw sale files to the stored model-ready table."""
     out = output_folder(spark, output_dir, "prepare_listing_folder", csv_dir)
-    return store_file_features(files_in_folder(csv_dir, out), out).rows.drop("features")
+    return store_file_features(CsvFiles.in_folder(csv_dir, out), out).rows.drop("features")
 
 
 def one_hot_vocabulary(
@@ -171,15 +171,12 @@ def select_k_best(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Choose the 20 features that tell most about the tier, and store the rows reduced to them."""
     out = job_folder(spark, output_dir, "select_k_best", data_dir, "listings")
     features = _listing_features(spark, data_dir)
-
-    def best_features() -> DataFrame:
+    with cached(features.rows.select("row_id", "tier", "label", "features")) as rows:
+        features = features.with_rows(rows)
         scores = information.mutual_information(ValueCounts.of(features))
-        return features.named(information.select_k_best(scores))
-
-    kept = out.store("kept_features", best_features)
-    positions = sorted(position for position, in kept.select("feature_pos").collect())
-    reduced = features.keep_features(positions).rows
-    out.store("features", reduced.select("row_id", "tier", "features"))
+        kept = out.store("kept_features", features.named(information.select_k_best(scores)))
+        positions = sorted(position for (position,) in kept.select("feature_pos").collect())
+        out.store("features", features.keep_features(positions).rows.drop("label"))
     return kept
 
 

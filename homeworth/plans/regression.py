@@ -9,12 +9,7 @@ from homeworth.operators.columns import drop_incomplete
 from homeworth.operators.encoding import Vocabulary, slot_column
 from homeworth.operators.error_metrics import regression_report
 from homeworth.operators.splitting import random_split
-from homeworth.plans.loading import (
-    PRICE_COLUMNS,
-    files_in_folder,
-    files_in_table,
-    store_complete_prices,
-)
+from homeworth.plans.loading import PRICE_COLUMNS, files_in_table, store_complete_prices
 from homeworth.runtime import concurrently, small_table
 from homeworth.sales import CATEGORIES, PRICE_FEATURES, PRICE_NUMBERS
 from homeworth.sources.csv_files import LINE_KEY, CsvFiles
@@ -54,7 +49,7 @@ def regress_price(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def regress_price_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """From a folder of price files to a linear model and its errors on training and test rows."""
     out = output_folder(spark, output_dir, "regress_price_folder", csv_dir)
-    return regress_files(files_in_folder(csv_dir, out), out)
+    return regress_files(CsvFiles.in_folder(csv_dir, out), out)
 
 
 def linear_regression(

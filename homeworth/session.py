@@ -10,8 +10,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Recording the Python call site of every column expression slows planning severalfold.
+        # Training runs hundreds of similar queries; these settings cut the fixed cost of each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
     }
     builder = SparkSession.builder.appName("homeworth").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from homeworth.functions.dates import parse_date
 from homeworth.operators.ordered import BLOCK_BITS, forward_fill
 from homeworth.plans.loading import LISTING_COLUMNS
-from homeworth.runtime import cached, concurrently, spread
+from homeworth.runtime import cached, concurrently
 from homeworth.sources.batch_tables import BatchTable, KeyedTable
 from homeworth.sources.csv_files import CsvFiles, number_lines, raw_lines
 from homeworth.sources.folders import Folder, output_folder
@@ -36,8 +36,8 @@ def start_loading_lines(lines: DataFrame, out: Folder, every: str | None = None)
     """Load a stream of numbered lines, in which each file arrives within one batch."""
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        with cached(spread(batch)) as arrived:
-            _load_files(CsvFiles(arrived), out, batch_no)
+        with cached(batch):
+            _load_files(CsvFiles(batch), out, batch_no)
 
     return start(lines, out, load, every)
 
@@ -47,7 +47,8 @@ def start_loading_folder(csv_dir: str, out: Folder, every: str | None = None) ->
     paths = BatchTable(out / "files", "file_id bigint, file_path string")
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        files = CsvFiles(number_lines(batch, first_file_id=batch_no * FILE_IDS_PER_BATCH + 1))
+        landed = out / "landed" / str(batch_no)
+        files = CsvFiles(number_lines(batch, landed, batch_no * FILE_IDS_PER_BATCH + 1))
         paths.append(files.paths(), batch_no)
         _load_files(files, out, batch_no)
 

@@ -6,6 +6,7 @@ from homeworth.__main__ import find_jobs, main
 from homeworth.operators.columns import drop_columns_matching
 from homeworth.plans import features, features_sql, loading, loading_sql, regression
 from homeworth.sources.csv_files import UNNAMED, CsvColumn, CsvFiles, scan_csv
+from homeworth.sources.folders import Folder
 from tests.helpers import assert_same_rows, read_arrow, run_sql, write_csv_files
 
 
@@ -14,9 +15,9 @@ def csv_dir(sample_dir, tmp_path):
     return write_csv_files(tmp_path / "csv", read_arrow(sample_dir, "listing_lines"))
 
 
-def test_lines_keep_their_numbers_across_splits(spark, sample_dir, csv_dir, set_conf):
+def test_lines_keep_their_numbers_across_splits(sample_dir, csv_dir, out, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "4096")
-    lines = CsvFiles.in_folder(spark, csv_dir).lines.drop("file_path")
+    lines = CsvFiles.in_folder(csv_dir, out).lines.drop("file_path")
     assert_same_rows(lines, read_arrow(sample_dir, "listing_lines"))
 
 
@@ -25,7 +26,7 @@ def test_fields_follow_their_own_header(spark, tmp_path):
     lines = ["N,T", '1,"x, ""y"""', "", '2,"open', "3", "4,a,b"]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'T,N,N\n"NA", 5e1 ,6\n t ,7 m,8\n'))
-    files = CsvFiles.in_folder(spark, str(tmp_path))
+    files = CsvFiles.in_folder(str(tmp_path), Folder.scratch(spark))
     loaded = files.accepted([CsvColumn("n", "N", "double"), CsvColumn("t", "T", "string")])
     assert sorted(loaded.collect()) == [
         (1, 1, 1.0, 'x, "y"'),

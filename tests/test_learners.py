@@ -40,7 +40,7 @@ def nodes_of(model) -> pa.Table:
 
 
 def records_of(examples: Examples) -> np.ndarray:
-    return examples.binner.unpack(row.block for row in examples.blocks(1).collect())
+    return examples.binner.unpack(row.block for row in examples.blocks().collect())
 
 
 def n_correct(model, examples: Examples) -> int:
