@@ -6,15 +6,18 @@ shuffles them by; built on one region, it narrows the comparisons inside a task.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-_LEAF_ROWS = 256
-_QUERIES_PER_STEP = 1_024
-_ROWS_TO_CHOOSE_AXIS = 128
+_LEAF_ROWS = 1_024
+_LEAVES_PER_SMALLEST_SIDE = 8
+_ROWS_TO_CHOOSE_CUT = 512
+_QUERIES_PER_STEP = 512
+_ROUNDING = 1e-12
 
 
 class Points(NamedTuple):
@@ -22,14 +25,19 @@ class Points(NamedTuple):
     values: np.ndarray
 
 
+class _Fork(NamedTuple):
+    """Points at or below ``cut`` on ``axis`` go to the node ``left``, others to the next one."""
+
+    axis: int
+    cut: float
+    left: int
+
+
 @dataclass
 class KdTree:
-    """A node. Points at or below ``cut`` on ``axis`` go left; leaves are numbered."""
+    """``nodes`` are forks, which precede their children, and leaves, given by their numbers."""
 
-    leaf_no: int | None = None
-    axis: int = 0
-    cut: float = 0.0
-    children: tuple[KdTree, ...] = ()
+    nodes: list[_Fork | int]
     low: np.ndarray | None = None
     high: np.ndarray | None = None
 
@@ -38,58 +46,63 @@ class KdTree:
         cls, points: np.ndarray, leaf_size: int, first_leaf_no: int = 0
     ) -> tuple[KdTree, list[np.ndarray]]:
         """The tree and each leaf's row numbers. Only a leaf of equal points exceeds the size."""
-        leaves: list[np.ndarray] = []
-
-        def node(members: np.ndarray) -> KdTree:
-            axis = _widest_axis(points, members) if len(members) > leaf_size else None
-            if axis is None:
+        nodes, leaves, pending = [], [], deque([np.arange(len(points))])
+        while pending:
+            members = pending.popleft()
+            if len(members) > leaf_size and (choice := _choose_cut(points, members, leaf_size)):
+                axis, cut = choice
+                nodes.append(_Fork(axis, cut, left=len(nodes) + len(pending) + 1))
+                goes_left = points[members, axis] <= cut
+                pending += [members[goes_left], members[~goes_left]]
+            else:
+                nodes.append(first_leaf_no + len(leaves))
                 leaves.append(members)
-                return cls(leaf_no=first_leaf_no + len(leaves) - 1)
-            values = points[members, axis]
-            cut = _even_cut(values)
-            left = values <= cut
-            return cls(axis=axis, cut=cut, children=(node(members[left]), node(members[~left])))
-
-        return node(np.arange(len(points))), leaves
+        return cls(nodes), leaves
 
     def enclose(self, low: np.ndarray, high: np.ndarray) -> None:
         """Give every node its bounding box, from the corners of the leaves' boxes."""
-        if not self.children:
-            self.low, self.high = low[self.leaf_no], high[self.leaf_no]
-            return
-        left, right = self.children
-        left.enclose(low, high)
-        right.enclose(low, high)
-        self.low, self.high = np.minimum(left.low, right.low), np.maximum(left.high, right.high)
+        self.low, self.high = np.empty((2, len(self.nodes), low.shape[1]))
+        for place, node in reversed(list(enumerate(self.nodes))):
+            if isinstance(node, _Fork):
+                self.low[place] = self.low[node.left : node.left + 2].min(axis=0)
+                self.high[place] = self.high[node.left : node.left + 2].max(axis=0)
+            else:
+                self.low[place], self.high[place] = low[node], high[node]
 
     def homes(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point falls into."""
         leaf_nos = np.empty(len(points), dtype=np.int64)
-        pending = [(self, np.arange(len(points)))]
+        pending = [(0, np.arange(len(points)))]
         while pending:
-            node, members = pending.pop()
-            if not node.children:
-                leaf_nos[members] = node.leaf_no
+            place, members = pending.pop()
+            if not isinstance(node := self.nodes[place], _Fork):
+                leaf_nos[members] = node
             elif members.size:
-                left = points[members, node.axis] <= node.cut
-                pending += zip(node.children, (members[left], members[~left]))
+                goes_left = points[members, node.axis] <= node.cut
+                pending += [(node.left, members[goes_left]), (node.left + 1, members[~goes_left])]
         return leaf_nos
 
     def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the points whose squared distance to its box is below their ``reach``.
 
         The caller may lower ``reach`` in place while iterating, which prunes the rest of the walk.
+        On the way down, distances grow only along the axes cut; whole boxes are tested at leaves.
         """
-        pending = [(self, np.arange(len(points)))]
+        pending = [(0, np.arange(len(points)), np.zeros(len(points)))]
         while pending:
-            node, members = pending.pop()
-            gaps = points[members]
-            gaps -= np.minimum(np.maximum(gaps, node.low), node.high)
-            members = members[np.einsum("ij,ij->i", gaps, gaps) < reach[members]]
-            if members.size and node.children:
-                pending += [(child, members) for child in node.children]
+            place, members, at_least = pending.pop()
+            is_near = at_least < reach[members]
+            members, at_least, node = members[is_near], at_least[is_near], self.nodes[place]
+            if members.size and isinstance(node, _Fork):
+                values = points[members, node.axis]
+                family = ([place, node.left, node.left + 1], node.axis, None)
+                own, left, right = (values - values.clip(self.low[family], self.high[family])) ** 2
+                pending.append((node.left, members, at_least + (left - own)))
+                pending.append((node.left + 1, members, at_least + (right - own)))
             elif members.size:
-                yield node.leaf_no, members
+                gaps = points.take(members, axis=0)
+                gaps -= gaps.clip(self.low[place], self.high[place])
+                yield node, members[np.einsum("ij,ij->i", gaps, gaps) < reach[members]]
 
 
 def nearest_points(
@@ -118,8 +131,14 @@ def nearest_points(
         for start in range(0, len(visitors), _QUERIES_PER_STEP):
             some = visitors[start : start + _QUERIES_PER_STEP]
             # A matrix product picks the candidates; their distances are then taken exactly.
-            order = half_norms - (queries.values[some] - low[leaf]) @ shifted.T
-            picked = members[order.argpartition(n_picked - 1, axis=1)[:, :n_picked]]
+            asking = queries.values.take(some, axis=0) - low[leaf]
+            closeness = asking @ shifted.T
+            closeness -= half_norms
+            norms = np.einsum("ij,ij->i", asking, asking)
+            rounding = _ROUNDING * (norms + half_norms.max())
+            may_improve = norms - 2 * closeness.max(axis=1) <= best[some, -1] + rounding
+            some, closeness = some[may_improve], closeness[may_improve]
+            picked = members[closeness.argpartition(-n_picked, axis=1)[:, -n_picked:]]
             gaps = held.values[picked] - queries.values[some, None]
             distances = np.einsum("ijk,ijk->ij", gaps, gaps)
             distances[held.ids[picked] == queries.ids[some, None]] = np.inf
@@ -135,22 +154,30 @@ def nearest_points(
     for visitors in np.split(by_home, np.flatnonzero(np.diff(homes[by_home])) + 1):
         compare(homes[visitors[0]], visitors)
     for leaf, visitors in tree.within(queries.values, reach):
-        compare(leaf, visitors[homes[visitors] != leaf])
+        if (strangers := visitors[homes[visitors] != leaf]).size:
+            compare(leaf, strangers)
     return best_ids, best
 
 
-def _widest_axis(points: np.ndarray, members: np.ndarray) -> int | None:
-    """The axis of greatest mean deviation from the median, which passes over rare indicators."""
-    for chosen in (members[:: 1 + len(members) // _ROWS_TO_CHOOSE_AXIS], members):
+def _choose_cut(
+    points: np.ndarray, members: np.ndarray, leaf_size: int
+) -> tuple[int, float] | None:
+    """The axis and cut that explain most variance, or None if all the points are equal.
+
+    This peels off the levels of a category before it halves a measure, which is what prunes well:
+    standardised indicators lie far apart. Cuts that would leave only a sliver are a last resort.
+    """
+    smallest_share = leaf_size / _LEAVES_PER_SMALLEST_SIDE / len(members)
+    for chosen in (members[:: 1 + len(members) // _ROWS_TO_CHOOSE_CUT], members):
         some = points[chosen]
-        deviation = np.abs(some - np.median(some, axis=0)).sum(axis=0)
-        if deviation.max() > 0:
-            return int(deviation.argmax())
+        least, most = some.min(axis=0), some.max(axis=0)
+        axes = np.flatnonzero(least < most)
+        if axes.size:
+            some = some[:, axes]
+            cuts = some.mean(axis=0).clip(least[axes], np.nextafter(most[axes], -np.inf))
+            share = (some > cuts).mean(axis=0)
+            explained = np.abs(some - cuts).mean(axis=0) ** 2 / (share * (1 - share))
+            smaller_share = np.minimum(share, 1 - share).clip(max=smallest_share)
+            best = np.lexsort((explained, smaller_share))[-1]
+            return int(axes[best]), float(cuts[best])
     return None
-
-
-def _even_cut(values: np.ndarray) -> float:
-    """The cut between distinct values that comes closest to halving them."""
-    distinct, counts = np.unique(values, return_counts=True)
-    imbalance = np.abs(2 * counts.cumsum()[:-1] - len(values))
-    return distinct[imbalance.argmin()]
