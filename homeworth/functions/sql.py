@@ -10,7 +10,8 @@ def quoted(name: str) -> str:
 
 
 def text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant. Dollar signs are escaped too, or Spark would expand ``${...}`` in it."""
+    return "'" + value.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\u0024"}) + "'"
 
 
 def double(value: float | None) -> str:

@@ -50,10 +50,10 @@ class FeatureMatrix:
     def as_columns(self, *keep: str) -> DataFrame:
         """The kept columns, then one column per feature."""
         values = [
-            f"coalesce(features[{position}], {sql.double(unlisted)}) AS {sql.quoted(name)}"
-            for position, (name, unlisted) in enumerate(zip(self.names, self.background))
+            f"coalesce(features[{position}], {sql.double(unlisted)})"
+            for position, unlisted in enumerate(self.background)
         ]
-        return self.rows.selectExpr(*keep, *values)
+        return self.rows.selectExpr(*keep, *values).toDF(*keep, *self.names)
 
     def named(self, table: DataFrame) -> DataFrame:
         """Put ``feature_name`` after the ``feature_pos`` of a table."""

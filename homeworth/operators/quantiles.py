@@ -2,8 +2,8 @@
 
 The exact method counts values into buckets, then subdivides only the buckets that hold a wanted
 rank until each has a single value. A pass is a scan with map-side aggregation, and the number of
-buckets that it returns does not depend on the number of rows. Two passes settle data such as
-prices; continuous data at trillions of rows takes three or four.
+buckets that it returns does not grow with the number of rows. One pass usually settles data with
+repeated values, such as prices; continuous data at trillions of rows takes about four.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from homeworth.functions import sql
 from homeworth.runtime import small_table
 
 BUCKETS_PER_LOG_UNIT = 64
+# A power of two times the above, so that each narrow bucket lies within one wide bucket.
+NARROW_BUCKETS_PER_LOG_UNIT = 256 * BUCKETS_PER_LOG_UNIT
 BUCKETS_PER_PASS = 200_000
 SKETCH_ACCURACY = 10_000
 SKETCH_POINTS = 2_000
@@ -113,13 +116,22 @@ def _position(n_values: int, level: float) -> Fraction:
 
 
 def exact_distributions(
-    values: DataFrame, wanted: Callable[[Distributions], dict[Hashable, set[Bucket]]]
+    values: DataFrame,
+    wanted: Callable[[Distributions], dict[Hashable, set[Bucket]]],
+    expect_repeats: bool = False,
 ) -> Distributions:
     """Count rows of ``key, value, weight`` until every bucket that ``wanted`` names is settled.
 
     Keys stand for columns or classes, so there are few. Values are finite, or null if missing.
+    With ``expect_repeats``, narrow buckets are tried first, and kept unless there are too many.
     """
-    found = _count_buckets(values, _first_bucket("value"))
+    buckets = None
+    if expect_repeats:
+        narrow = _count_buckets(values, _log_bucket("value", NARROW_BUCKETS_PER_LOG_UNIT))
+        buckets = narrow.limit(BUCKETS_PER_PASS + 1).toArrow()
+    if buckets is None or len(buckets) > BUCKETS_PER_PASS:
+        buckets = _count_buckets(values, _log_bucket("value")).toArrow()
+    found = _by_key(buckets)
     while True:
         unsettled = {
             (key, bucket)
@@ -147,23 +159,27 @@ def _subdivide(values: DataFrame, buckets: set[tuple[Hashable, Bucket]]) -> Dist
         f"range_key {dict(values.dtypes)['key']}, low double, high double, n_parts int",
     )
     in_range = F.expr(
-        f"key <=> range_key AND {_first_bucket('value')} = {_first_bucket('low')} "
+        f"key <=> range_key AND {_log_bucket('value')} = {_log_bucket('low')} "
         "AND value >= low AND value <= high"
     )
     part = "coalesce(floor((value - low) / (high - low) * n_parts), value)"
-    return _count_buckets(values.join(F.broadcast(ranges), in_range), "low", part)
+    inside = values.join(F.broadcast(ranges), in_range)
+    return _by_key(_count_buckets(inside, "low", part).toArrow())
 
 
-def _first_bucket(value: str) -> str:
+def _log_bucket(value: str, per_log_unit: int = BUCKETS_PER_LOG_UNIT) -> str:
     """An order-preserving bucket that needs no knowledge of the column's range."""
-    return f"floor(signum({value}) * ln(1 + abs({value})) * {BUCKETS_PER_LOG_UNIT})"
+    return f"floor(signum({value}) * ln(1 + abs({value})) * {per_log_unit})"
 
 
-def _count_buckets(values: DataFrame, *bucket: str) -> Distributions:
+def _count_buckets(values: DataFrame, *bucket: str) -> DataFrame:
     summary = F.expr("struct(min(value), max(value), sum(weight), count(*)) AS summary")
-    counts = values.groupBy("key", *map(F.expr, bucket)).agg(summary)
+    return values.groupBy("key", *map(F.expr, bucket)).agg(summary).selectExpr("key", "summary.*")
+
+
+def _by_key(counted: pa.Table) -> Distributions:
     buckets, n_missing = defaultdict(list), {}
-    for key, low, high, n_values, n_rows in counts.selectExpr("key", "summary.*").collect():
+    for key, low, high, n_values, n_rows in zip(*counted.to_pydict().values()):
         if low is None:
             n_missing[key] = n_values
         else:
@@ -209,7 +225,10 @@ def column_distributions(
     def wanted(found: Distributions) -> dict[Hashable, set[Bucket]]:
         return {key: one.buckets_at(ranks(columns[key], one)) for key, one in found.items()}
 
-    found = exact_distributions(values, wanted) if exact else sketched_distributions(values)
+    if exact:
+        found = exact_distributions(values, wanted, expect_repeats=True)
+    else:
+        found = sketched_distributions(values)
     return {name: found[key] for key, name in enumerate(columns)}
 
 

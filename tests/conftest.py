@@ -9,12 +9,7 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        # Thousands of tiny jobs spend more time in the optimising compiler than they gain from it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -47,6 +47,13 @@ def test_scanning_infers_types_past_missing_tokens(spark, tmp_path):
     assert sorted(rows.collect()) == [(1, 1, 1, None, "1"), (1, 2, None, 2.5, "one")]
 
 
+def test_header_names_are_taken_literally(spark, tmp_path):
+    names = ["${env:HOME}", "it's", "back\\slash", "`tick`"]
+    (tmp_path / "a.csv").write_text(",".join(names) + "\n1,2,3,4\n")
+    rows = scan_csv(spark, str(tmp_path))
+    assert rows.columns[2:] == names and rows.first()[2:] == (1, 2, 3, 4)
+
+
 def test_scanned_price_files_have_the_inferred_types_and_lose_no_value(spark, awkward_dir):
     scanned = loading.scan_price_files(spark, awkward_dir).drop("file_id", "line_no")
     values = scanned.toArrow()

@@ -3,6 +3,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -20,8 +21,9 @@ def quantiles_of(spark, **columns) -> dict[str, list]:
     return {name: rest for name, _, *rest in report}
 
 
-def test_quantiles_are_exact_however_many_passes_they_take(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "BUCKETS_PER_PASS", 16)
+@pytest.mark.parametrize("buckets_per_pass", [16, 200_000])
+def test_quantiles_are_exact_however_many_passes_they_take(spark, monkeypatch, buckets_per_pass):
+    monkeypatch.setattr(quantiles, "BUCKETS_PER_PASS", buckets_per_pass)
     rng = np.random.default_rng(0)
     columns = {
         "narrow": 1e9 + rng.random(3_000),
