@@ -3,6 +3,8 @@
 import json
 from collections.abc import Iterable
 
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quoted(name: str) -> str:
     """A column name, safe whatever dots, spaces or backticks it holds."""
@@ -11,7 +13,7 @@ def quoted(name: str) -> str:
 
 def text(value: str) -> str:
     """A string constant. Dollar signs are escaped too, or Spark would expand ``${...}`` in it."""
-    return "'" + value.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\u0024"}) + "'"
+    return f"'{value.translate(_ESCAPES)}'"
 
 
 def double(value: float | None) -> str:

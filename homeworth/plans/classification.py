@@ -169,7 +169,7 @@ def classifier_vs_regression(
     def by_forest() -> DataFrame:
         classifier = training_set(sales, out).fit(RandomForest(), out / "forest")
         predicted = classifier.predict(sales.where(IS_TEST), "predicted_tier")
-        return predicted.selectExpr("'forest' AS approach", "tier", "predicted_tier")
+        return predicted.selectExpr("'forest' AS approach", "row_id", "tier", "predicted_tier")
 
     def by_regression() -> DataFrame:
         fitted = Preparation.load(out / "preparation")
@@ -179,9 +179,10 @@ def classifier_vs_regression(
         model.save(out / "regression")
         priced = sales.rows.where(IS_TEST).withColumn("price", model.prediction())
         predicted = fitted.rules.quantile_tiers(priced, "price", "predicted_tier")
-        return predicted.selectExpr("'regression' AS approach", "tier", "predicted_tier")
+        return predicted.selectExpr("'regression' AS approach", "row_id", "tier", "predicted_tier")
 
-    predictions = DataFrame.union(*concurrently(spark, by_forest, by_regression))
+    classified, regressed = concurrently(spark, by_forest, by_regression)
+    predictions = out.store("predictions", classified.union(regressed))
     tiers = ClassPredictions(predictions, "tier", "predicted_tier", ["approach", "tier"]).accuracy()
     approach = Window.partitionBy("approach")
     overall = F.sum("n_correct").over(approach) / F.sum("n_rows").over(approach)

@@ -86,9 +86,13 @@ class Preparation:
     last_date: str | None
 
     @classmethod
-    def fit(cls, sales: DataFrame, order: Sequence[str]) -> Preparation:
-        """Fit on past sales, whose file order is given by the integer columns in ``order``."""
-        require_columns(sales.columns, REQUIRED, "the sales")
+    def fit(cls, sales: DataFrame, order: Sequence[str], extra: Sequence[str] = ()) -> Preparation:
+        """Fit on past sales, whose file order is given by the integer columns in ``order``.
+
+        Sale columns that the table lacks are done without, unless they are required. Further
+        numeric columns named in ``extra`` become features as they are, with 0 for gaps.
+        """
+        require_columns(sales.columns, [*REQUIRED, *extra], "the sales")
         filled, encoded = present_columns(sales, MEDIAN_FILLED), present_columns(sales, CATEGORIES)
         rules, vocabulary, last_date = concurrently(
             sales.sparkSession,
@@ -96,11 +100,15 @@ class Preparation:
             lambda: Vocabulary.fit(fill_category(sales, ONE_HOT), encoded),
             lambda: _last_valid_date(sales, order) if "sale_date" in sales.columns else None,
         )
-        return cls(rules, vocabulary, present_columns(sales, SALE_COLUMNS), last_date)
+        return cls(rules, vocabulary, [*present_columns(sales, SALE_COLUMNS), *extra], last_date)
 
     @classmethod
     def fit_transform(
-        cls, sales: DataFrame, order: Sequence[str], keep: Sequence[str] = ()
+        cls,
+        sales: DataFrame,
+        order: Sequence[str],
+        keep: Sequence[str] = (),
+        extra: Sequence[str] = (),
     ) -> tuple[Preparation, DataFrame]:
         """Fit on past sales and prepare them; an invalid date takes the last valid one before it.
 
@@ -109,7 +117,7 @@ class Preparation:
         parsed, is_dated = parse_dates(sales), "sale_date" in sales.columns
         fitted, fill_dates = concurrently(
             sales.sparkSession,
-            lambda: cls.fit(sales, order),
+            lambda: cls.fit(sales, order, extra),
             lambda: forward_filler(parsed, "sale_date", order) if is_dated else None,
         )
         # Categories are encoded first, so that the shuffle of the date fill carries no text.
@@ -133,7 +141,8 @@ class Preparation:
 
     @property
     def numbers(self) -> list[str]:
-        return [name for name, needs in _NUMBER_FEATURES.items() if needs <= set(self.columns)]
+        usual = [name for name, needs in _NUMBER_FEATURES.items() if needs <= set(self.columns)]
+        return usual + [name for name in self.columns if name not in SALE_COLUMNS]
 
     @cached_property
     def indicators(self) -> list[str]:

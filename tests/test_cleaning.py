@@ -127,6 +127,13 @@ def test_preparation_skips_absent_optional_columns(spark, awkward_dir):
     assert_same_rows(again.drop("tier"), prepared.drop("tier"))
 
 
+def test_further_numbers_pass_through_as_features(spark, awkward_dir):
+    sales = read_table(spark, awkward_dir, "listings").selectExpr("*", "year_built AS renovated")
+    preparation, prepared = Preparation.fit_transform(sales, ["row_id"], extra=["renovated"])
+    assert preparation.matrix(prepared).names[16:18] == ("rooms_per_bedroom", "renovated")
+    assert prepared.where("NOT renovated <=> year_built").isEmpty()
+
+
 def test_preparation_names_absent_required_columns(spark, awkward_dir, tmp_path):
     sales = read_arrow(awkward_dir, "listings").drop_columns(["price", "seller"])
     with pytest.raises(ValueError, match="absent from the sales: price, seller"):
