@@ -78,6 +78,7 @@ class Vocabulary:
         for name, level, n_rows in sorted(few):
             levels.append((name, level, n_levels[name], n_rows))
             n_levels[name] += 1
+        # A safe bound on each column's size: the longest level, and as much again for the rest.
         n_bytes = {name: 2 * MAX_SHORT_LEVEL_BYTES * count for name, count in n_levels.items()}
         return cls(small_table(rows.sparkSession, levels, _LEVELS_SCHEMA), n_levels, n_bytes)
 

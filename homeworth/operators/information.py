@@ -78,12 +78,9 @@ class ValueCounts:
         """All rows start at a feature's background, and each listed value moves some from it."""
         cell = ("feature_pos", "label", "feature_value")
         listed = entries.groupBy(*cell).agg(F.expr("count(*) AS n_listed"))
-        moves = listed.selectExpr(
-            "feature_pos",
-            "label",
-            f"inline(array(struct(feature_value, n_listed AS n_rows), struct("
-            f"{sql.doubles(background)}[feature_pos] AS feature_value, -n_listed AS n_rows)))",
-        )
+        origin = f"{sql.doubles(background)}[feature_pos]"
+        move = f"stack(2, feature_value, n_listed, {origin}, -n_listed) AS (feature_value, n_rows)"
+        moves = listed.selectExpr("feature_pos", "label", move)
         starts = [
             (position, label, float(unlisted), size)
             for position, unlisted in enumerate(background)

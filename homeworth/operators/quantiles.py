@@ -29,6 +29,7 @@ BUCKETS_PER_LOG_UNIT = 64
 # A power of two times the above, so that each narrow bucket lies within one wide bucket.
 NARROW_BUCKETS_PER_LOG_UNIT = 256 * BUCKETS_PER_LOG_UNIT
 BUCKETS_PER_PASS = 200_000
+MAX_BUCKETS = 5_000_000
 SKETCH_ACCURACY = 10_000
 SKETCH_POINTS = 2_000
 
@@ -130,7 +131,9 @@ def exact_distributions(
         narrow = _count_buckets(values, _log_bucket("value", NARROW_BUCKETS_PER_LOG_UNIT))
         buckets = narrow.limit(BUCKETS_PER_PASS + 1).toArrow()
     if buckets is None or len(buckets) > BUCKETS_PER_PASS:
-        buckets = _count_buckets(values, _log_bucket("value")).toArrow()
+        buckets = _count_buckets(values, _log_bucket("value")).limit(MAX_BUCKETS + 1).toArrow()
+    if len(buckets) > MAX_BUCKETS:
+        raise ValueError("There are too many columns or classes to find quantiles for each")
     found = _by_key(buckets)
     while True:
         unsettled = {

@@ -92,9 +92,9 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: sales.where("sale_date IS NOT NULL").agg(F.min("row_id")).first()[0],
     )
 
-    def line(name: str, is_missing: str, is_filled: str) -> str:
+    def line(name: str, is_gap: str, is_filled: str) -> str:
         return (
-            f"struct({sql.text(name)} AS column_name, count_if({is_missing}) AS n_missing, "
+            f"struct({sql.text(name)} AS column_name, count_if({is_gap}) AS n_missing, "
             f"count_if({is_filled}) AS n_filled, "
             f"{sql.double(rules.medians.get(name))} AS fill_value, "
             f"{sql.double(rules.caps.get(name))} AS cap_value, "

@@ -1,5 +1,7 @@
 """Holdouts, folds, neighbours and oversampling of the ``listings`` table of past sales."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from homeworth.operators.neighbours import APPROXIMATE_SLACK, N_NEIGHBOURS, Neig
 from homeworth.operators.oversampling import smote
 from homeworth.plans.features import scaled_measures
 from homeworth.preparation import fit_price_rules, with_tiers
-from homeworth.runtime import small_table
+from homeworth.runtime import concurrently, small_table
 from homeworth.sales import MEASURES
 from homeworth.sources.folders import Folder
 from homeworth.sources.tables import job_folder, read_table
@@ -18,24 +20,25 @@ from homeworth.sources.tables import job_folder, read_table
 # House, unit and townhouse.
 PROPERTY_TYPES = ("h", "u", "t")
 
+_KEY = ("row_id",)
 _ORIGIN = ("sample_no", "base_id", "neighbour_id", "fraction")
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a fifth of the sales, the same ones in every run."""
     sales = read_table(spark, data_dir, "listings").select("row_id")
-    n_test = splitting.holdout_size(sales.count())
-    return splitting.random_split(sales, ["row_id"]).selectExpr("*", f"{n_test}L AS n_test")
+    n_rows, split = concurrently(spark, sales.count, partial(splitting.random_split, sales, _KEY))
+    return split.selectExpr("*", f"{splitting.holdout_size(n_rows)}L AS n_test")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a fifth of the sales so that both parts keep the tiers' proportions."""
-    return splitting.stratified_split(_tiers(spark, data_dir), ["row_id"], "tier")
+    return splitting.stratified_split(_tiers(spark, data_dir), _KEY, "tier")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the sales into five shuffled folds, with each tier spread evenly."""
-    return splitting.stratified_folds(_tiers(spark, data_dir), ["row_id"], "tier")
+    return splitting.stratified_folds(_tiers(spark, data_dir), _KEY, "tier")
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

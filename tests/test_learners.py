@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
@@ -115,6 +116,19 @@ def test_boosting_is_the_same_across_partitions(rings, monkeypatch):
     np.testing.assert_allclose(learner.round_curve(rings), curve)
 
 
+def test_boosting_survives_the_loss_of_its_cached_scores(rings, monkeypatch):
+    learner, reduce = BoostedTrees(3, max_depth=1, subsample=0.7), RDD.treeReduce
+    expected = nodes_of(learner.fit(rings))
+
+    def lose_cache_and_reduce(sums: RDD, *arguments):
+        sums.prev.unpersist(blocking=True)
+        return reduce(sums, *arguments)
+
+    monkeypatch.setattr(boosting, "MAX_CHUNK_ROWS", 1_000)
+    monkeypatch.setattr(RDD, "treeReduce", lose_cache_and_reduce)
+    assert nodes_of(learner.fit(rings)) == expected
+
+
 def test_boosting_keeps_its_limits_and_reports_its_true_loss(rings):
     learner = BoostedTrees(20, num_leaves=9, max_depth=6, min_child_samples=70)
     model, records = Trees.from_arrow(learner.fit(rings).nodes.toArrow()), records_of(rings)

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -25,6 +27,12 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert first.path.startswith(shared_directory(spark))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="Set spark.checkpoint.dir"):
+        shared_directory(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_upserts_keep_the_greatest_version_across_snapshots(spark, out, monkeypatch):
     monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", 2)
     table = KeyedTable(out, SCHEMA, ["id"], ["version"])

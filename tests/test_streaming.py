@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from homeworth.plans.feed_sql import CURRENT_LISTINGS
 from homeworth.plans.scoring import TierScorer
 from homeworth.sales import PRICE_NUMBERS
-from homeworth.sources.tables import read_table, table_path
+from homeworth.sources.tables import read_table, stream_table, table_path
 from homeworth.streaming import feed, ingest, monitors, results_sql, runner
 from tests.helpers import (
     assert_same_rows,
@@ -74,6 +74,24 @@ def test_the_result_is_that_of_one_batch(in_batches, awkward_dir, set_conf, job,
     assert_same_rows(in_batches(job, table), run_sql(statement, awkward_dir))
 
 
+def test_a_running_stream_publishes_after_each_arrival(spark, awkward_dir, tmp_path, out):
+    sales, landing = read_arrow(awkward_dir, "listings"), Path(table_path(tmp_path, "listings"))
+    landing.mkdir()
+    stream = stream_table(spark, str(tmp_path), "listings")
+    query = monitors.start_scaler_statistics(stream, out, every="100 milliseconds")
+    try:
+        for n_files in (1, 2):
+            pq.write_table(sales, landing / "_unfinished")
+            (landing / "_unfinished").rename(landing / f"{n_files}.parquet")
+            # The first wait may end with a look for input that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            latest = monitors.scaler_statistics_table(out).read_last().first()
+            assert latest.n_values + latest.n_missing == n_files * len(sales)
+    finally:
+        query.stop()
+
+
 def test_streamed_tiers_equal_the_saved_model_in_a_batch(spark, in_batches, awkward_dir, out):
     streamed = in_batches(feed.stream_score_tiers, "listing_feed")
     messages = read_table(spark, awkward_dir, "listing_feed").distinct()
