@@ -58,12 +58,16 @@ def test_proposals_are_repeatable_distinct_and_cover_their_ranges(make_space):
         assert 0 <= min(shares) <= 0.25 and 0.75 <= max(shares) <= 1
 
 
-def test_adaptive_proposals_move_towards_good_trials():
+@pytest.mark.parametrize("best_k", [10, 200])
+def test_adaptive_proposals_move_towards_good_trials(best_k):
+    def miss(settings: dict) -> float:
+        return abs(np.log(settings["select_k"] / best_k))
+
     space, rng = forest_space(265), np.random.default_rng(0)
-    scored = [(tried, -abs(tried["select_k"] - 40)) for tried in space.spread_out(20, 1, rng)]
-    proposed = space.near_the_best(scored, 10, 2, rng)
-    assert np.mean([abs(settings["select_k"] - 40) for settings in proposed]) < 40
+    tried = space.spread_out(20, 1, rng)
+    proposed = space.near_the_best([(settings, -miss(settings)) for settings in tried], 10, 2, rng)
     assert len(proposed) == 20
+    assert sum(map(miss, proposed)) < sum(map(miss, tried)) / 2
 
 
 def test_a_stopped_search_runs_only_the_missing_trials(stored, out, monkeypatch):
