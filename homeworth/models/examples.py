@@ -43,6 +43,9 @@ class Binner:
     def unpack(self, blocks: Iterable[bytes]) -> np.ndarray:
         return np.frombuffer(b"".join(blocks), dtype=self.record)
 
+    def each_block(self, blocks: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (self.unpack([block.as_py()]) for block in blocks["block"])
+
 
 @dataclass(frozen=True)
 class Examples:

@@ -10,9 +10,9 @@ happens to be split.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +22,19 @@ from pyspark.sql import functions as F
 
 from homeworth.functions.draws import SEED
 from homeworth.models.examples import Binner, Examples, Learner
-from homeworth.models.forest_splits import Level, SplitRule, bootstrap_weights
+from homeworth.models.forest_crown import ROUTED_SCHEMA, VOTES_SCHEMA, Crown, Subforest
+from homeworth.models.forest_splits import Level, SplitRule
 from homeworth.models.trees import MAX_BROADCAST_NODES, MAX_DEPTH, NODE_SCHEMA, TreeEnsemble, Trees
-from homeworth.operators.matrix import as_lists
+from homeworth.operators.array_sums import sum_into_array
 from homeworth.runtime import checkpoint
 
 MAX_BRANCH_ROWS = 100_000
 MAX_BRANCH_BYTES = 128 * 2**20
 CROWN_NODES_PER_PASS = 4_096
 
-# Work is measured in rows times trees: what is worth a task, what fills one, and what fits a cache.
+# Work is measured in rows times trees: what is worth a task, and what fills one.
 _MIN_TREE_ROWS_PER_TASK = 400_000
 _TREE_ROWS_PER_TASK = 2_000_000
-_TREE_ROWS_PER_STEP = 80_000
-_VOTE_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -60,14 +59,12 @@ class RandomForest(Learner):
         spark = blocks.sparkSession
         shared = spark.sparkContext.broadcast(crown)
 
-        def branch_nodes(group: pa.Table) -> pa.Table:
-            branches = shared.value.finish(*shared.value.unpack(group))
-            return pa.concat_tables(_as_votes(trees) for _, trees in branches)
+        def finish(routed: pa.Table) -> pa.Table:
+            return shared.value.branch_nodes(routed)
 
-        nodes = _by_branch(blocks, shared).applyInArrow(branch_nodes, NODE_SCHEMA)
+        nodes = _by_branch(blocks, shared).applyInArrow(finish, NODE_SCHEMA)
         if not crown.is_open.all():
-            top = _as_votes(crown.trees).filter(~crown.is_open)
-            nodes = nodes.union(spark.createDataFrame(top, NODE_SCHEMA))
+            nodes = nodes.union(spark.createDataFrame(crown.own_nodes(), NODE_SCHEMA))
         return TreeEnsemble(examples.binner, nodes)
 
     @classmethod
@@ -86,15 +83,12 @@ class RandomForest(Learner):
         if different:
             raise ValueError(f"Variants of a forest may differ only in {', '.join(limits)}")
         crown, blocks = _grow_crown(largest, examples)
-        context = blocks.sparkSession.sparkContext
-        shared = context.broadcast(crown)
-        parts = context.broadcast([crown.part_for(variant) for variant in variants])
+        subforests = []
+        for variant in variants:
+            rule = variant.split_rule(examples.binner)
+            subforests.append(Subforest(variant.n_estimators, rule, rule.ends(crown.trees)))
+        votes = _votes(blocks, crown, subforests)
 
-        def branch_votes(group: pa.Table) -> pa.Table:
-            return shared.value.vote(parts.value, *shared.value.unpack(group))
-
-        schema = "row_id bigint, label bigint, votes array<double>"
-        votes = _by_branch(blocks, shared).applyInArrow(branch_votes, schema)
         places = np.arange(len(variants) * len(examples.class_sizes)).reshape(len(variants), -1)
         totals = [
             F.expr(f"array({', '.join(f'sum(votes[{place}])' for place in own)}) AS votes_{no}")
@@ -111,158 +105,70 @@ class RandomForest(Learner):
         return SplitRule(binner.n_bins, *limits, self.criterion, self.seed)
 
 
-class _Part(NamedTuple):
-    """A smaller forest within a larger: its trees, its rule, and where that stops in the crown."""
-
-    n_trees: int
-    rule: SplitRule
-    crown_ends: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Crown:
-    """The tops of all trees; node t is the root of tree t. Branches grow on from the open leaves.
-
-    Where the roots themselves are open, ``bundle`` trees share one shuffled copy of the rows.
-    """
-
-    rule: SplitRule
-    binner: Binner
-    trees: Trees
-    is_open: np.ndarray
-    bundle: int
-
-    def route(self, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Pack a block's rows by the leaf of the crown that they reach, for every tree."""
-        bins, tasks = np.ascontiguousarray(records["bins"]), self.is_open.cumsum() - 1
-        for tree in np.flatnonzero(self.trees.path == 1)[:: self.bundle]:
-            leaves = self.trees.descend(bins, tree)
-            is_needed = self.is_open[leaves]
-            if self.bundle == 1:
-                is_needed &= bootstrap_weights(records, tree, self.rule.seed) > 0
-            rows = np.flatnonzero(is_needed | records["held_out"])
-            rows = rows[leaves[rows].argsort(kind="stable")]
-            nodes, firsts = np.unique(leaves[rows], return_index=True)
-            ends = (np.append(firsts, len(rows)) * records.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(ends), pa.py_buffer(records.take(rows).tobytes())]
-            task = pa.array(tasks[nodes] // self.bundle, pa.int32(), mask=~self.is_open[nodes])
-            block = pa.Array.from_buffers(pa.binary(), len(nodes), buffers)
-            yield pa.record_batch({"task": task, "node": nodes, "block": block})
-
-    def unpack(self, group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves that a shuffled group stands for, and its rows."""
-        first = group["node"][0].as_py()
-        leaves = np.arange(first, min(first + self.bundle, len(self.trees)))
-        return leaves, self.binner.unpack(group["block"].to_pylist())
-
-    def finish(self, leaves: np.ndarray, records: np.ndarray) -> Iterator[tuple[np.ndarray, Trees]]:
-        """Grow the branches, a few at a time; node i of each result stands for its i-th leaf."""
-        n_steps = min(len(leaves), math.ceil(len(leaves) * len(records) / _TREE_ROWS_PER_STEP))
-        for some in np.array_split(leaves, n_steps):
-            top = self.trees
-            branches = Trees.of_leaves(top.tree[some], top.path[some], top.value[some])
-            if self.is_open[some[0]]:
-                self.rule.grow_in_memory(branches, records)
-            yield some, branches
-
-    def part_for(self, variant: RandomForest) -> _Part:
-        rule = variant.split_rule(self.binner)
-        return _Part(variant.n_estimators, rule, rule.ends(self.trees))
-
-    def vote(self, parts: Sequence[_Part], leaves: np.ndarray, records: np.ndarray) -> pa.Table:
-        """What these branches give each held-out row, by part and class."""
-        held_out = records[records["held_out"]]
-        bins = np.ascontiguousarray(held_out["bins"])
-        votes = np.zeros((len(held_out), len(parts), self.trees.value.shape[1]))
-        for some, branches in self.finish(leaves, records):
-            reached = [branches.descend(bins, root) for root in range(len(some))]
-            for place, part in enumerate(parts):
-                shares = _shares(branches.value[part.rule.ends(branches)])
-                for root in np.flatnonzero(self.trees.tree[some] < part.n_trees):
-                    end = part.crown_ends[some[root]]
-                    if end == some[root]:
-                        votes[:, place] += shares.take(reached[root], axis=0)
-                    else:
-                        votes[:, place] += _shares(self.trees.value[end])
-        flat = as_lists(votes.reshape(len(held_out), math.prod(votes.shape[1:])))
-        identity = {name: held_out[name].astype(np.int64) for name in ("row_id", "label")}
-        return pa.table({**identity, "votes": flat})
-
-
-def _grow_crown(forest: RandomForest, examples: Examples) -> tuple[_Crown, DataFrame]:
+def _grow_crown(forest: RandomForest, examples: Examples) -> tuple[Crown, DataFrame]:
     """Split every node that is too large for one task. Returns the blocks of rows as well."""
     binner, n_rows, n_trees = examples.binner, examples.n_training, forest.n_estimators
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    branch_rows = min(MAX_BRANCH_ROWS, MAX_BRANCH_BYTES // binner.record.itemsize)
     blocks, rule = examples.blocks(), forest.split_rule(binner)
+    branch_rows = min(MAX_BRANCH_ROWS, MAX_BRANCH_BYTES // binner.record.itemsize)
     trees = Trees.of_leaves(range(n_trees), [1] * n_trees, [examples.class_sizes] * n_trees)
-    per_task = np.clip(n_trees * n_rows / cores, _MIN_TREE_ROWS_PER_TASK, _TREE_ROWS_PER_TASK)
-    bundle = math.ceil(per_task / n_rows)
     if n_rows > branch_rows:
         blocks, bundle = checkpoint(blocks), 1
-        count = _counter(blocks, binner, trees, forest.seed)
+        count = partial(_count_level, blocks, binner, trees, forest.seed)
         rule.grow(trees, count, heavier_than=branch_rows, nodes_per_step=CROWN_NODES_PER_PASS)
+    else:
+        per_core = n_trees * n_rows / blocks.sparkSession.sparkContext.defaultParallelism
+        bundle = math.ceil(np.clip(per_core, _MIN_TREE_ROWS_PER_TASK, _TREE_ROWS_PER_TASK) / n_rows)
     nodes = np.arange(len(trees))
     is_small = trees.value.sum(axis=1) <= branch_rows
     is_open = trees.is_leaf(nodes) & rule.may_split(trees, nodes) & is_small
-    return _Crown(rule, binner, trees, is_open, bundle), blocks
-
+    return Crown(rule, binner, trees, is_open, bundle), blocks
 
-def _counter(
-    blocks: DataFrame, binner: Binner, trees: Trees, seed: int
-) -> Callable[[Level], np.ndarray]:
-    """A function that sums a level's histograms over all blocks, in one Spark job."""
 
-    def count(level: Level) -> np.ndarray:
-        if len(trees) > MAX_BROADCAST_NODES:
-            raise ValueError("The forest is too large; use fewer or shallower trees")
-        shared = blocks.sparkSession.sparkContext.broadcast((trees, level))
+def _count_level(
+    blocks: DataFrame, binner: Binner, trees: Trees, seed: int, level: Level
+) -> np.ndarray:
+    """Sum a level's histograms over all blocks, in one pass."""
+    if len(trees) > MAX_BROADCAST_NODES:
+        raise ValueError("The forest is too large; use fewer or shallower trees")
+    shared = blocks.sparkSession.sparkContext.broadcast((trees, level))
 
-        def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            top, own_level = shared.value
-            histogram = own_level.empty_histogram()
-            for block in _each_block(batches):
-                own_level.count_from_roots(histogram, top, binner.unpack([block]), seed)
-            cells = np.flatnonzero(histogram)
-            yield pa.record_batch({"cell": cells, "weight": histogram.take(cells)})
+    def count(histogram: np.ndarray, batch: pa.RecordBatch) -> None:
+        top, own_level = shared.value
+        for records in binner.each_block(batch):
+            own_level.count_from_roots(histogram, top, records, seed)
 
-        partial = blocks.mapInArrow(count_partition, "cell bigint, weight double")
-        cells, weights = partial.groupBy("cell").sum("weight").toArrow().columns
-        shared.destroy()
-        histogram = level.empty_histogram()
-        histogram.put(cells.to_numpy(), weights.to_numpy())
-        return histogram
-
-    return count
+    histogram = sum_into_array(blocks, level.shape, count)
+    shared.destroy()
+    return histogram
 
 
 def _by_branch(blocks: DataFrame, shared: Broadcast) -> GroupedData:
-    """The rows, once per tree, grouped by the leaf of the crown that they reach."""
-    crown = shared.value
+    """The rows, once per tree, grouped by the open leaf of the crown that they reach."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _each_block(batches):
-            yield from shared.value.route(shared.value.binner.unpack([block]))
-
-    n_groups = math.ceil(crown.is_open.sum() / crown.bundle)
-    by_size = math.ceil(crown.trees.value[crown.is_open].sum() / _TREE_ROWS_PER_TASK)
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    routed = blocks.mapInArrow(route, "task int, node bigint, block binary")
-    # A finished leaf receives only held-out rows. It may be huge, so they are not brought together.
-    routed = routed.withColumn("task", F.coalesce("task", F.spark_partition_id()))
-    n_tasks = max(min(n_groups, cores), by_size) or cores
-    return routed.repartitionById(n_tasks, "task").groupBy("task", "node")
+        for batch in batches:
+            yield from shared.value.route(batch)
 
+    crown, cores = shared.value, blocks.sparkSession.sparkContext.defaultParallelism
+    n_branches = math.ceil(crown.is_open.sum() / crown.bundle)
+    n_full_tasks = math.ceil(crown.trees.value[crown.is_open].sum() / _TREE_ROWS_PER_TASK)
+    n_tasks = max(1, min(n_branches, cores), n_full_tasks)
+    routed = blocks.mapInArrow(route, ROUTED_SCHEMA)
+    return routed.repartitionById(n_tasks, "branch").groupBy("branch")
 
-def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-    return (block.as_py() for batch in batches for block in batch["block"])
 
+def _votes(blocks: DataFrame, crown: Crown, subforests: list[Subforest]) -> DataFrame:
+    """Partial sums of the votes for each held-out row, by subforest and class."""
+    context = blocks.sparkSession.sparkContext
+    shared, voters = context.broadcast(crown), context.broadcast(subforests)
 
-def _shares(weights: np.ndarray) -> np.ndarray:
-    """Class shares on a binary grid, on which sums are exact in any order."""
-    shares = weights / np.maximum(weights.sum(axis=-1, keepdims=True), 1)
-    return np.round(shares / _VOTE_UNIT) * _VOTE_UNIT
+    def in_branch(routed: pa.Table) -> pa.Table:
+        return shared.value.branch_votes(voters.value, routed)
 
+    def in_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for records in shared.value.binner.each_block(batch):
+                yield shared.value.own_votes(voters.value, records)
 
-def _as_votes(trees: Trees) -> pa.Table:
-    return replace(trees, value=_shares(trees.value)).to_arrow()
+    votes = _by_branch(blocks, shared).applyInArrow(in_branch, VOTES_SCHEMA)
+    return votes if crown.is_open.all() else votes.union(blocks.mapInArrow(in_crown, VOTES_SCHEMA))

@@ -1,0 +1,137 @@
+"""The crown of a forest, and the work that tasks do with it: routing rows, growing and voting."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from homeworth.models.examples import Binner
+from homeworth.models.forest_splits import SplitRule, bootstrap_weights
+from homeworth.models.trees import Trees
+from homeworth.operators.matrix import as_lists
+
+ROUTED_SCHEMA = "branch int, leaf bigint, block binary"
+VOTES_SCHEMA = "row_id bigint, label bigint, votes array<double>"
+
+# Trees are grown together until their rows outgrow the processor's cache.
+_TREE_ROWS_AT_ONCE = 80_000
+_VOTE_UNIT = 2.0**-20
+
+
+class Subforest(NamedTuple):
+    """The first ``n_trees`` of a forest, as far as a stricter ``rule`` would have grown them."""
+
+    n_trees: int
+    rule: SplitRule
+    crown_ends: np.ndarray
+
+
+@dataclass(frozen=True)
+class Crown:
+    """The tops of all trees; node t is the root of tree t. Branches grow on from the open leaves.
+
+    Where the roots themselves are open, ``bundle`` trees share one shuffled copy of the rows.
+    """
+
+    rule: SplitRule
+    binner: Binner
+    trees: Trees
+    is_open: np.ndarray
+    bundle: int
+
+    def route(self, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Repack rows, for every tree, by the open leaf that they reach."""
+        branch_of = (self.is_open.cumsum(dtype=np.int32) - 1) // self.bundle
+        for records in self.binner.each_block(blocks):
+            bins = np.ascontiguousarray(records["bins"])
+            for tree in self.trees.roots[:: self.bundle]:
+                leaves = self.trees.descend(bins, tree)
+                is_needed = self.is_open[leaves]
+                if self.bundle == 1:
+                    is_drawn = bootstrap_weights(records, tree, self.rule.seed) > 0
+                    is_needed &= is_drawn | records["held_out"]
+                reached, packed = _pack_by(leaves[is_needed], records.compress(is_needed))
+                branches = branch_of[reached]
+                yield pa.record_batch({"branch": branches, "leaf": reached, "block": packed})
+
+    def own_nodes(self) -> pa.Table:
+        """The nodes that belong to no branch."""
+        return _node_table(self.trees).filter(~self.is_open)
+
+    def branch_nodes(self, routed: pa.Table) -> pa.Table:
+        """Grow one branch, or one bundle of whole trees, from the rows routed to it."""
+        return pa.concat_tables(_node_table(trees) for _, trees in self._finish(routed))
+
+    def own_votes(self, subforests: Sequence[Subforest], records: np.ndarray) -> pa.RecordBatch:
+        """The votes that held-out rows get from trees in which they stop inside the crown."""
+        held_out, bins, votes = self._blank_votes(subforests, records)
+        for tree in self.trees.roots:
+            leaves = self.trees.descend(bins, tree)
+            for place, subforest in enumerate(subforests):
+                ends = subforest.crown_ends[leaves]
+                stops = (tree < subforest.n_trees) & ~self.is_open[ends]
+                votes[stops, place] += _shares(self.trees.value[ends[stops]])
+        return _vote_batch(held_out, votes)
+
+    def branch_votes(self, subforests: Sequence[Subforest], routed: pa.Table) -> pa.Table:
+        """Grow like :meth:`branch_nodes`, but keep only the votes that held-out rows get."""
+        held_out, bins, votes = self._blank_votes(subforests, self._records(routed))
+        for leaves, branches in self._finish(routed):
+            reached = [branches.descend(bins, root) for root in range(len(leaves))]
+            for place, subforest in enumerate(subforests):
+                shares = _shares(branches.value[subforest.rule.ends(branches)])
+                has_tree = self.trees.tree[leaves] < subforest.n_trees
+                for root in np.flatnonzero(has_tree & (subforest.crown_ends[leaves] == leaves)):
+                    votes[:, place] += shares.take(reached[root], axis=0)
+        return pa.table(_vote_batch(held_out, votes))
+
+    def _records(self, routed: pa.Table) -> np.ndarray:
+        return self.binner.unpack(routed["block"].to_pylist())
+
+    def _finish(self, routed: pa.Table) -> Iterator[tuple[np.ndarray, Trees]]:
+        """Some open leaves at a time, with their grown branches; node i grew from the i-th leaf."""
+        records, first, top = self._records(routed), routed["leaf"][0].as_py(), self.trees
+        bundled = np.arange(first, min(first + self.bundle, len(top)))
+        n_steps = min(len(bundled), math.ceil(len(bundled) * len(records) / _TREE_ROWS_AT_ONCE))
+        for leaves in np.array_split(bundled, n_steps):
+            branches = Trees.of_leaves(top.tree[leaves], top.path[leaves], top.value[leaves])
+            self.rule.grow_in_memory(branches, records)
+            yield leaves, branches
+
+    def _blank_votes(
+        self, subforests: Sequence[Subforest], records: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The held-out rows, their bins, and zeros by row, subforest and class."""
+        held_out = records.compress(records["held_out"])
+        votes = np.zeros((len(held_out), len(subforests), self.trees.value.shape[1]))
+        return held_out, np.ascontiguousarray(held_out["bins"]), votes
+
+
+def _pack_by(keys: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct keys, and a block of the records of each."""
+    distinct, counts = np.unique(keys, return_counts=True)
+    offsets = np.append(0, counts.cumsum() * records.itemsize).astype(np.int32)
+    content = records.take(keys.argsort(kind="stable")).tobytes()
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return distinct, pa.Array.from_buffers(pa.binary(), len(distinct), buffers)
+
+
+def _shares(weights: np.ndarray) -> np.ndarray:
+    """Class shares on a binary grid, on which sums are exact in any order."""
+    shares = weights / np.maximum(weights.sum(axis=-1, keepdims=True), 1)
+    return np.round(shares / _VOTE_UNIT) * _VOTE_UNIT
+
+
+def _node_table(trees: Trees) -> pa.Table:
+    return replace(trees, value=_shares(trees.value)).to_arrow()
+
+
+def _vote_batch(records: np.ndarray, votes: np.ndarray) -> pa.RecordBatch:
+    identity = {name: records[name].astype(np.int64) for name in ("row_id", "label")}
+    flat = as_lists(votes.reshape(len(records), math.prod(votes.shape[1:])))
+    return pa.record_batch({**identity, "votes": flat})

@@ -35,9 +35,6 @@ class Level:
     starts: np.ndarray
     shape: tuple[int, int]
 
-    def empty_histogram(self) -> np.ndarray:
-        return np.zeros(self.shape)
-
     def count(
         self,
         histogram: np.ndarray,
@@ -135,7 +132,7 @@ class SplitRule:
             places = trees.places_among(level.nodes).take(nodes)
             active = np.flatnonzero(places >= 0)
             nodes, rows, weights = nodes.take(active), rows.take(active), weights.take(active)
-            histogram = level.empty_histogram()
+            histogram = np.zeros(level.shape)
             level.count(histogram, bins, labels, rows, places.take(active), weights)
             return histogram
 

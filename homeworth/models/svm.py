@@ -7,7 +7,6 @@ in that space for each pair of classes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import combinations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from homeworth.functions.draws import SEED, uniform
 from homeworth.models.examples import Examples, Learner
+from homeworth.operators.array_sums import sum_into_array
 from homeworth.operators.matrix import DenseView, as_lists
 from homeworth.runtime import concurrently, ship_package
 from homeworth.sources.folders import Folder
@@ -120,11 +120,9 @@ def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarr
 def _pooled_variance(rows: DataFrame, view: DenseView) -> float:
     """The variance of all values of the kept features, taken together."""
 
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in view.in_slices(batches):
-            values = view(batch["features"]).ravel()
-            sums = {"n": [values.size], "x": [values.sum()], "xx": [values @ values]}
-            yield pa.record_batch(sums)
+    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        values = view(batch["features"]).ravel()
+        sums += values.size, values.sum(), values @ values
 
-    sums = rows.select("features").mapInArrow(moments, "n bigint, x double, xx double")
-    return sums.selectExpr("sum(xx) / sum(n) - pow(sum(x) / sum(n), 2)").first()[0]
+    n_values, total, squares = sum_into_array(rows.select("features"), (3,), add).tolist()
+    return squares / n_values - (total / n_values) ** 2

@@ -51,6 +51,10 @@ class Trees:
     def __len__(self) -> int:
         return len(self.tree)
 
+    @property
+    def roots(self) -> np.ndarray:
+        return np.flatnonzero(self.path == 1)
+
     def is_leaf(self, nodes: np.ndarray) -> np.ndarray:
         return self.threshold.take(nodes) == _LEAF
 
@@ -124,7 +128,8 @@ class TreeEnsemble:
         rows = rows.withColumn("_sums", self._leaf_sums(self._first_instalment))
         for trees in self._instalments[1:]:
             further = self._leaf_sums(self._broadcast(trees))
-            rows = checkpoint(rows).withColumn("_sums", F.zip_with("_sums", further, _add))
+            total = F.zip_with("_sums", further, lambda so_far, added: so_far + added)
+            rows = checkpoint(rows).withColumn("_sums", total)
         best = F.expr("int(array_position(_sums, array_max(_sums))) - 1")
         return rows.withColumn(name, best).drop("_sums")
 
@@ -166,14 +171,9 @@ class TreeEnsemble:
 
         @F.arrow_udf("array<double>")
         def leaf_sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            trees = shared.value
-            roots = np.flatnonzero(trees.path == 1)
+            trees, roots = shared.value, shared.value.roots
             for features in batches:
                 bins = binner(features)
                 yield as_lists(sum(trees.value[trees.descend(bins, root)] for root in roots))
 
         return leaf_sums("features")
-
-
-def _add(first: Column, second: Column) -> Column:
-    return first + second

@@ -1,0 +1,33 @@
+"""Adding up an array of fixed shape, such as a histogram, over all rows."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from homeworth.runtime import ship_package
+
+
+def sum_into_array(
+    rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]
+) -> np.ndarray:
+    """The array of ``shape`` that results when ``add`` adds every batch of rows to it in place.
+
+    Each task fills an array of its own and Spark sums those cell by cell, so that no task receives
+    more than its share of them and only one array is collected.
+    """
+    ship_package(rows.sparkSession)
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            add(sums, batch)
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "value": sums.take(cells)})
+
+    partial = rows.mapInArrow(sum_partition, "cell bigint, value double")
+    cells, values = partial.groupBy("cell").sum("value").toArrow().columns
+    total = np.zeros(shape)
+    total.put(cells.to_numpy(), values.to_numpy())
+    return total
