@@ -77,11 +77,15 @@ class FeatureMatrix:
         )
 
     def class_sizes(self) -> dict[int, int]:
-        """The number of rows of each label, by ascending label."""
-        sizes = dict(self.rows.groupBy("label").count().take(MAX_CLASSES + 1))
-        if not all(label in range(MAX_CLASSES) for label in sizes):
-            raise ValueError(f"Every row needs a label from 0 to {MAX_CLASSES - 1}")
-        return dict(sorted(sizes.items()))
+        return count_classes(self.rows, "label")
+
+
+def count_classes(rows: DataFrame, label: str) -> dict[int, int]:
+    """The number of rows of each label, by ascending label."""
+    sizes = dict(rows.groupBy(label).count().take(MAX_CLASSES + 1))
+    if not all(found in range(MAX_CLASSES) for found in sizes):
+        raise ValueError(f"Every row needs a {label} from 0 to {MAX_CLASSES - 1}")
+    return dict(sorted(sizes.items()))
 
 
 def feature_map(numbers: Sequence[str], slots: Sequence[str] = ()) -> Column:

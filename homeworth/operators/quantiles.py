@@ -126,27 +126,30 @@ def exact_distributions(
     Keys stand for columns or classes, so there are few. Values are finite, or null if missing.
     With ``expect_repeats``, narrow buckets are tried first, and kept unless there are too many.
     """
-    buckets = None
-    if expect_repeats:
-        narrow = _count_buckets(values, _log_bucket("value", NARROW_BUCKETS_PER_LOG_UNIT))
-        buckets = narrow.limit(BUCKETS_PER_PASS + 1).toArrow()
-    if buckets is None or len(buckets) > BUCKETS_PER_PASS:
-        buckets = _count_buckets(values, _log_bucket("value")).limit(MAX_BUCKETS + 1).toArrow()
-    if len(buckets) > MAX_BUCKETS:
-        raise ValueError("There are too many columns or classes to find quantiles for each")
-    found = _by_key(buckets)
-    while True:
-        unsettled = {
-            (key, bucket)
-            for key, buckets in wanted(found).items()
-            for bucket in buckets
-            if bucket.low != bucket.high
-        }
-        if not unsettled:
-            return found
-        for key, finer in _subdivide(values, unsettled).items():
+    found = _first_count(values, expect_repeats)
+    while unsettled := {
+        (key, bucket)
+        for key, buckets in wanted(found).items()
+        for bucket in buckets
+        if bucket.low != bucket.high
+    }:
+        finer = _subdivide(values, unsettled)
+        for key in {key for key, _ in unsettled}:
             kept = [bucket for bucket in found[key].buckets if (key, bucket) not in unsettled]
-            found[key] = replace(found[key], buckets=tuple(sorted([*kept, *finer.buckets])))
+            refined = replace(found[key], buckets=tuple(sorted([*kept, *finer[key].buckets])))
+            if refined.n_values != found[key].n_values:
+                raise ValueError("The rows changed between two passes; checkpoint them first")
+            found[key] = refined
+    return found
+
+
+def _first_count(values: DataFrame, expect_repeats: bool) -> Distributions:
+    narrow = [(NARROW_BUCKETS_PER_LOG_UNIT, BUCKETS_PER_PASS)] if expect_repeats else []
+    for per_log_unit, most in [*narrow, (BUCKETS_PER_LOG_UNIT, MAX_BUCKETS)]:
+        counts = _count_buckets(values, _log_bucket("value", per_log_unit))
+        if len(buckets := counts.limit(most + 1).toArrow()) <= most:
+            return _by_key(buckets)
+    raise ValueError("There are too many columns or classes to find quantiles for each")
 
 
 def _subdivide(values: DataFrame, buckets: set[tuple[Hashable, Bucket]]) -> Distributions:

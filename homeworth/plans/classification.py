@@ -109,10 +109,11 @@ def cross_validate_models(
     out = job_folder(spark, output_dir, "cross_validate_models", data_dir, "listings")
     folds = _folds(data_dir, out)
     learners = {"forest": RandomForest(), "boosting": BoostedTrees(), "svm": KernelSvm()}
-    results = [
-        _fold_accuracies(learner, folds).select(F.lit(name).alias("model_name"), "*")
-        for name, learner in learners.items()
-    ]
+
+    def validate(name: str) -> DataFrame:
+        return _fold_accuracies(learners[name], folds).select(F.lit(name).alias("model_name"), "*")
+
+    results = concurrently(spark, *[partial(validate, name) for name in learners])
     return reduce(DataFrame.union, results)
 
 

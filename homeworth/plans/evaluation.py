@@ -69,7 +69,7 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each trial's score and the best so far, to judge whether more trials would pay."""
+    """Show each trial's score and the best so far, to see whether more trials would pay."""
     return trials.search_progress(_scored_trials(spark, data_dir), _MODEL_OF_RUN)
 
 

@@ -1,15 +1,15 @@
 """What the evaluation reports return, stated independently in DuckDB SQL for the tests."""
 
-JUDGED = """
-judged AS (
+OUTCOMES = """
+outcomes AS (
     SELECT DISTINCT *, actual_tier = predicted_tier AS hit FROM tier_predictions
     WHERE actual_tier IS NOT NULL AND predicted_tier IS NOT NULL
 )"""
 
 _LABELS = """
 labels AS (
-    SELECT run_id, model_name, actual_tier AS tier FROM judged
-    UNION SELECT run_id, model_name, predicted_tier FROM judged
+    SELECT run_id, model_name, actual_tier AS tier FROM outcomes
+    UNION SELECT run_id, model_name, predicted_tier FROM outcomes
 )"""
 
 _TRIALS = """
@@ -20,29 +20,29 @@ trials AS (
 )"""
 
 MODEL_RANKS = f"""
-WITH {JUDGED}
+WITH {OUTCOMES}
 SELECT run_id, model_name, count(*) AS n_rows, count(*) FILTER (hit) AS n_correct,
     n_correct / n_rows AS accuracy,
     rank() OVER (PARTITION BY run_id ORDER BY accuracy DESC)::INT AS accuracy_rank
-FROM judged GROUP BY run_id, model_name"""
+FROM outcomes GROUP BY run_id, model_name"""
 
 CONFUSION_CELLS = f"""
-WITH {JUDGED}, {_LABELS},
+WITH {OUTCOMES}, {_LABELS},
 grid AS (
     SELECT run_id, model_name, a.tier AS actual_tier, p.tier AS predicted_tier
     FROM labels a JOIN labels p USING (run_id, model_name)
 )
 SELECT grid.*, count(sale_id) AS n_rows
-FROM grid LEFT JOIN judged USING (run_id, model_name, actual_tier, predicted_tier) GROUP BY ALL"""
+FROM grid LEFT JOIN outcomes USING (run_id, model_name, actual_tier, predicted_tier) GROUP BY ALL"""
 
 CLASS_SCORES = f"""
-WITH {JUDGED}, {_LABELS},
+WITH {OUTCOMES}, {_LABELS},
 scores AS (
     SELECT run_id, model_name, tier, count(*) FILTER (actual_tier = tier) AS support,
         coalesce(avg(hit::INT) FILTER (predicted_tier = tier), 0) AS p,
         coalesce(avg(hit::INT) FILTER (actual_tier = tier), 0) AS r,
         if(p + r = 0, 0, 2 * p * r / (p + r)) AS f
-    FROM labels JOIN judged USING (run_id, model_name) GROUP BY run_id, model_name, tier
+    FROM labels JOIN outcomes USING (run_id, model_name) GROUP BY run_id, model_name, tier
 )
 SELECT run_id, model_name, tier::VARCHAR AS report_line, p AS precision_score, r AS recall_score,
     f AS f1_score, support
@@ -56,12 +56,12 @@ SELECT run_id, model_name, 'weighted_avg', sum(p * support) / sum(support),
 FROM scores GROUP BY run_id, model_name
 UNION ALL
 SELECT run_id, model_name, 'accuracy', avg(hit::INT), avg(hit::INT), avg(hit::INT), count(*)
-FROM judged GROUP BY run_id, model_name"""
+FROM outcomes GROUP BY run_id, model_name"""
 
 POOLED_CONFUSIONS = f"""
-WITH {JUDGED},
+WITH {OUTCOMES},
 known AS (
-    SELECT *, unnest(range(9)) AS cell FROM judged
+    SELECT *, unnest(range(9)) AS cell FROM outcomes
     WHERE actual_tier BETWEEN 0 AND 2 AND predicted_tier BETWEEN 0 AND 2
 )
 SELECT model_name,
@@ -73,23 +73,23 @@ SELECT model_name,
 FROM known GROUP BY model_name, cell"""
 
 MODEL_PAIRS = f"""
-WITH {JUDGED}
+WITH {OUTCOMES}
 SELECT run_id, a.model_name AS model_a, b.model_name AS model_b, count(*) AS n_shared,
     count(*) FILTER (a.hit AND b.hit) AS both_right,
     count(*) FILTER (a.hit AND NOT b.hit) AS only_a_right,
     count(*) FILTER (NOT a.hit AND b.hit) AS only_b_right,
     count(*) FILTER (NOT a.hit AND NOT b.hit) AS both_wrong,
     count(*) FILTER (a.predicted_tier = b.predicted_tier) AS n_agree
-FROM judged a JOIN judged b USING (run_id, sale_id)
+FROM outcomes a JOIN outcomes b USING (run_id, sale_id)
 WHERE a.model_name < b.model_name GROUP BY ALL"""
 
 SUBURB_ACCURACIES = f"""
-WITH {JUDGED}
+WITH {OUTCOMES}
 SELECT model_name, suburb, count(*) AS n_rows, count(*) FILTER (hit) AS n_correct,
     count(*) FILTER (predicted_tier < actual_tier) AS n_too_low,
     count(*) FILTER (predicted_tier > actual_tier) AS n_too_high,
     avg(hit::INT) AS accuracy
-FROM judged GROUP BY ALL"""
+FROM outcomes GROUP BY ALL"""
 
 PRICE_ERRORS_BY_GROUP = """
     count(*) AS n_rows,
@@ -128,7 +128,7 @@ SELECT expected.*, if(logged_at IS NULL, 'not_started', 'failed') AS trial_state
 FROM expected LEFT JOIN trials USING (run_id, model_name, trial_no) WHERE score IS NULL"""
 
 VALIDATION_AND_TEST_SCORES = f"""
-WITH {_TRIALS}, {JUDGED},
+WITH {_TRIALS}, {OUTCOMES},
 models AS (
     SELECT run_id, model_name FROM trials UNION SELECT run_id, model_name FROM tier_predictions
 ),
@@ -137,5 +137,5 @@ SELECT run_id, model_name, validation_score, count(hit) AS n_test, avg(hit::INT)
     round(test_accuracy, 9) < round(validation_score, 9) AS test_is_lower
 FROM models
 LEFT JOIN validated USING (run_id, model_name)
-LEFT JOIN judged USING (run_id, model_name)
+LEFT JOIN outcomes USING (run_id, model_name)
 GROUP BY run_id, model_name, validation_score"""

@@ -149,8 +149,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much each feature, cut into at most 32 bins, tells about the price tier."""
-    features = _listing_features(spark, data_dir)
-    return features.named(information.mutual_information(ValueCounts.of(features)))
+    features, values = _values_by_tier(spark, data_dir)
+    return features.named(information.mutual_information(values))
 
 
 def mutual_information_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +163,8 @@ def mutual_information_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_information_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score features without bins, from the distances to the three nearest same-tier values."""
-    features = _listing_features(spark, data_dir)
-    return features.named(neighbour_information(ValueCounts.of(features)))
+    features, values = _values_by_tier(spark, data_dir)
+    return features.named(neighbour_information(values))
 
 
 def select_k_best(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -184,3 +184,12 @@ def _listing_features(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     sales = read_table(spark, data_dir, "listings")
     preparation, prepared = Preparation.fit_transform(sales, ["row_id"])
     return labelled_by_tier(preparation.matrix(prepared))
+
+
+def _values_by_tier(spark: SparkSession, data_dir: str) -> tuple[FeatureMatrix, ValueCounts]:
+    """The features and their counts, from one pass; the tiers' sizes need only the price."""
+    sales = read_table(spark, data_dir, "listings")
+    preparation, prepared = Preparation.fit_transform(sales, ["row_id"])
+    features = labelled_by_tier(preparation.matrix(prepared))
+    sizes = matrix.count_classes(with_tiers(sales, preparation.rules), "tier")
+    return features, ValueCounts.of(features, sizes)

@@ -8,7 +8,7 @@ from homeworth.plans.cleaning_sql import (
     TIER_NAME,
     for_each,
 )
-from homeworth.plans.evaluation_sql import JUDGED, PRICE_ERRORS_BY_GROUP
+from homeworth.plans.evaluation_sql import OUTCOMES, PRICE_ERRORS_BY_GROUP
 from homeworth.plans.feed_sql import CURRENT_LISTINGS
 from homeworth.plans.loading_sql import FILE_SHAPES, LOADED_LISTINGS
 from homeworth.sales import NUMBER_COLUMNS
@@ -39,11 +39,11 @@ FROM finite"""
 COLUMN_MOMENTS = f"WITH {CLEANED} {for_each(NUMBER_COLUMNS, _MOMENTS_OF_COLUMN, ' UNION ALL ')}"
 
 DAILY_CONFUSIONS = f"""
-WITH {JUDGED},
+WITH {OUTCOMES},
 dated AS (
     SELECT {_SCORED_DAY}, *,
         avg(hit::INT) OVER (PARTITION BY scored_day, model_name) AS day_accuracy
-    FROM judged
+    FROM outcomes
 )
 SELECT scored_day, model_name, actual_tier, predicted_tier, count(*) AS n_rows, day_accuracy
 FROM dated GROUP BY ALL"""

@@ -48,6 +48,12 @@ def test_extreme_and_missing_values(spark):
     assert found["empty"] == [None] * len(LEVELS)
 
 
+def test_rows_that_change_between_passes_are_noticed(spark):
+    drifting = spark.range(100).selectExpr("id + unix_micros(current_timestamp()) AS x")
+    with pytest.raises(ValueError, match="changed between two passes"):
+        column_quantiles(drifting, ["x"], LEVELS)
+
+
 def test_a_whole_position_is_not_missed_by_rounding():
     assert 100 * 0.57 < 57
     assert quantile(float, 101, 0.57) == 57
