@@ -7,6 +7,8 @@ in that space for each pair of classes.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import combinations
@@ -14,9 +16,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from homeworth.functions.draws import SEED, uniform
 from homeworth.models.examples import Examples, Learner
@@ -27,6 +30,7 @@ from homeworth.sources.folders import Folder
 
 _SMALLEST_EIGENVALUE = 1e-8
 _ROWS_PER_PARTITION = 20_000
+_EXPANDED = StructType().add("label", "double").add("features", VectorUDT())
 
 
 @dataclass(frozen=True)
@@ -51,16 +55,18 @@ class KernelSvm(Learner):
         is_kept = strengths > _SMALLEST_EIGENVALUE * strengths[-1]
         basis = directions[:, is_kept] / np.sqrt(strengths[is_kept])
 
-        @F.arrow_udf("array<double>")
-        def expand(features: pa.Array) -> pa.Array:
-            return as_lists(_kernel(view(features), landmarks, gamma) @ basis)
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                expanded = _kernel(view(batch["features"]), landmarks, gamma) @ basis
+                yield pa.record_batch({"label": batch["label"], "features": _as_vectors(expanded)})
 
         def separate(first: int, second: int) -> dict:
             n_rows = examples.class_sizes[first] + examples.class_sizes[second]
-            pair = rows.where(F.col("label").isin(first, second))
-            pair = pair.repartition(-(-n_rows // _ROWS_PER_PARTITION), "row_id").select(
-                F.expr(f"double(label = {second}) AS label"),
-                array_to_vector(expand("features")).alias("features"),
+            pair = (
+                rows.where(F.col("label").isin(first, second))
+                .repartition(math.ceil(n_rows / _ROWS_PER_PARTITION), "row_id")
+                .selectExpr(f"double(label = {second}) AS label", "features")
+                .mapInArrow(expand, _EXPANDED)
             )
             penalty = 1 / (self.cost * n_rows)
             solver = LinearSVC(regParam=penalty, standardization=False, maxIter=self.max_iterations)
@@ -117,6 +123,17 @@ def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarr
     return np.exp(exponents, out=exponents)
 
 
+def _as_vectors(values: np.ndarray) -> pa.StructArray:
+    """The rows of a matrix in the SQL form of MLlib's dense vectors."""
+    parts = {
+        "type": pa.array(np.ones(len(values), dtype=np.int8)),
+        "size": pa.nulls(len(values), pa.int32()),
+        "indices": pa.nulls(len(values), pa.list_(pa.int32())),
+        "values": as_lists(values),
+    }
+    return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+
+
 def _pooled_variance(rows: DataFrame, view: DenseView) -> float:
     """The variance of all values of the kept features, taken together."""
 
