@@ -40,10 +40,11 @@ def lookup(
         table_bytes = measure_bytes(table)
     if fits_broadcast(table_bytes):
         return rows.join(F.broadcast(table), list(keys), "left")
-    return _salted_lookup(rows, table, keys)
+    return salted_lookup(rows, table, keys)
 
 
-def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table of any size by a shuffle that spreads hot keys. Reads ``rows`` twice."""
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     hot_keys = checkpoint(
         rows.groupBy(key_hash.alias("_key"))
