@@ -37,6 +37,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a ``with`` block, unless the user has given one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that has too few splits; leave large scans alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -71,5 +84,5 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
         folder, name = Folder.scratch(spark), f"{package.name}-workers.zip"
         folder.store_bytes(name, content.getvalue())
-        spark.sparkContext.addPyFile((folder / name).path)
+        spark.sparkContext.addPyFile(folder.path_of(name))
         _shipped_to.add(application)

@@ -1,25 +1,32 @@
 """Write-once output folders on any Hadoop file system.
 
-An entry is written under a hidden name and renamed when it is complete, and is never replaced or
-removed. A job that is run again after a stop therefore finds each entry whole or not at all, and
-builds only the missing ones.
+An entry counts only once a hidden marker beside it says that it is complete. The marker is written
+last and nothing is renamed, so this holds on object stores too. A job that is run again after a
+stop builds only the entries without a marker. Nothing is ever replaced or removed: where a stopped
+write has left part of ``name``, the next goes to ``name.retry1``.
 """
 
 from __future__ import annotations
 
+import atexit
 import json
+import re
+import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_MARKER = re.compile(r"\.(?P<entry>(?P<name>.+?)(\.retry\d+)?)\.complete")
+
 _choosing_directory = threading.Lock()
 
 
@@ -33,6 +40,7 @@ def shared_directory(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
             directory = tempfile.mkdtemp(prefix="homeworth-")
+            atexit.register(shutil.rmtree, directory, ignore_errors=True)
         if in_use is None:
             context.setCheckpointDir(directory)
         return directory
@@ -54,15 +62,25 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def has(self, name: str) -> bool:
-        files, path = self._locate((self / name).path)
-        return files.exists(path)
+        """Whether the entry is complete."""
+        return self._find(name)[1]
 
-    def names(self) -> list[str]:
-        """The complete entries, sorted."""
+    def listing(self) -> list[str]:
+        """The names of all files and folders here, complete or not."""
         files, path = self._locate(self.path)
         entries = files.listStatus(path) if files.exists(path) else []
-        found = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def entries(self) -> dict[str, Folder]:
+        """Where each complete entry lies, by name."""
+        markers = filter(None, map(_MARKER.fullmatch, self.listing()))
+        return {marker["name"]: self / marker["entry"] for marker in markers}
+
+    def path_of(self, name: str) -> str:
+        entry, is_complete = self._find(name)
+        if not is_complete:
+            raise FileNotFoundError(f"{self.path} has no complete entry named {name}")
+        return (self / entry).path
 
     def store(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         """Write a table unless it is there already, and return the stored rows.
@@ -77,35 +95,26 @@ class Folder:
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet((self / name).path)
+        return reader.parquet(self.path_of(name))
 
     def store_json(self, name: str, content: Any) -> None:
         self.store_bytes(name, json.dumps(content, indent=1).encode())
 
     def read_json(self, name: str) -> Any:
-        files, path = self._locate((self / name).path)
+        files, path = self._locate(self.path_of(name))
         with closing(files.open(path)) as stream:
             return json.loads(stream.readAllBytes())
 
     def store_bytes(self, name: str, content: bytes) -> None:
         """Write a small file unless it is there already."""
-
-        def write(draft: str) -> None:
-            files, path = self._locate(draft)
-            with closing(files.create(path, False)) as stream:
-                stream.write(content)
-
-        self.store_with(name, write)
+        self.store_with(name, lambda path: self._create(path, content))
 
     def store_with(self, name: str, write: Callable[[str], None]) -> None:
-        """Unless the entry is there already, have ``write`` make it at a path, and publish that."""
-        files, target = self._locate((self / name).path)
-        if files.exists(target):
-            return
-        draft = (self / f"_draft-{uuid.uuid4().hex}").path
-        write(draft)
-        if files.exists(target) or not files.rename(self._locate(draft)[1], target):
-            raise OSError(f"Could not publish {target}; is another job writing to {self.path}?")
+        """Unless the entry is there already, have ``write`` make it at a new path, and mark it."""
+        entry, is_complete = self._find(name)
+        if not is_complete:
+            write((self / entry).path)
+            self._create((self / f".{entry}.complete").path, b"")
 
     def claim(self, purpose: dict) -> None:
         """Record what the folder is for, and refuse to resume anything else in it."""
@@ -116,6 +125,24 @@ class Folder:
                 "choose a new output folder"
             )
 
+    def _find(self, name: str) -> tuple[str, bool]:
+        """The complete attempt at an entry and True, or the first unused name for it and False."""
+        for attempt in count():
+            entry = f"{name}.retry{attempt}" if attempt else name
+            if self._exists(f".{entry}.complete"):
+                return entry, True
+            if not self._exists(entry):
+                return entry, False
+
+    def _exists(self, name: str) -> bool:
+        files, path = self._locate((self / name).path)
+        return files.exists(path)
+
+    def _create(self, path: str, content: bytes) -> None:
+        files, located = self._locate(path)
+        with closing(files.create(located, False)) as stream:
+            stream.write(content)
+
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """Hadoop's file system and path objects for a path."""
         located = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)

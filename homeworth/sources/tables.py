@@ -52,15 +52,10 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Follow a table as a stream of its files, with its declared schema.
-
-    A backlog is worked off in batches of ``bytes_per_batch``, or all at once if that is None.
-    """
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    """Follow a table as a stream of its files, working off a backlog in batches of bounded size."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a folder or a pattern; as a pattern, the path may also be one file.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 

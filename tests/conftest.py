@@ -7,6 +7,12 @@ from homeworth.sources.folders import Folder
 from tests.awkward_tables import write_awkward_tables
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
@@ -17,12 +23,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -41,9 +47,12 @@ def set_conf(spark):
     changed = []
 
     def change(key: str, value: str) -> None:
-        changed.append((key, spark.conf.get(key)))
+        changed.append((key, spark.conf.get(key, None)))
         spark.conf.set(key, value)
 
     yield change
     for key, value in reversed(changed):
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

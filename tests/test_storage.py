@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from homeworth.runtime import small_table
 from homeworth.sources import batch_tables
-from homeworth.sources.batch_tables import KeyedTable
+from homeworth.sources.batch_tables import BatchTable, KeyedTable
 from homeworth.sources.folders import Folder, shared_directory
 
 SCHEMA = "id int, version int, text string"
@@ -16,11 +16,24 @@ def test_a_failed_write_publishes_nothing_and_a_finished_one_stays(spark, out):
     failing = spark.range(4).selectExpr("if(id = 3, raise_error('made-up failure'), id) AS id")
     with pytest.raises((PySparkException, Py4JJavaError)):
         out.store("numbers", failing.coalesce(1))
-    assert out.names() == []
+    assert out.entries() == {}
     assert out.store("numbers", spark.range(3)).count() == 3
     assert out.store("numbers", lambda: pytest.fail("built twice")).count() == 3
 
 
+def test_a_half_written_table_is_never_taken_for_complete(spark, out):
+    spark.range(250).write.parquet((out / "numbers").path)
+    with pytest.raises(FileNotFoundError, match="no complete entry"):
+        out.read("numbers")
+    assert out.store("numbers", spark.range(1_000)).count() == out.read("numbers").count() == 1_000
+
+    table = BatchTable(out / "batches", "id bigint")
+    spark.range(5).write.parquet((table.folder / "batch_no=3").path)
+    assert table.batches() == [] and table.read().isEmpty()
+    table.append(spark.range(20), 3)
+    assert table.batches() == [3] and table.read().count() == 20
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = Folder.scratch(spark), Folder.scratch(spark)
     assert first != second
@@ -33,9 +46,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_directory(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_upserts_keep_the_greatest_version_across_snapshots(spark, out, monkeypatch):
+@pytest.mark.parametrize("bucket_by", [None, "id"])
+def test_upserts_keep_the_greatest_version_across_snapshots(spark, out, monkeypatch, bucket_by):
+    monkeypatch.setattr(batch_tables, "BLOCK_BITS", 0)
     monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", 2)
-    table = KeyedTable(out, SCHEMA, ["id"], ["version"])
+    table = KeyedTable(out, SCHEMA, ["id"], ["version"], bucket_by)
     assert table.read().count() == 0
     batches = [
         [(1, 5, "first"), (2, 5, "first"), (2, 5, "first")],
@@ -47,3 +62,13 @@ def test_upserts_keep_the_greatest_version_across_snapshots(spark, out, monkeypa
     assert sorted(changes.collect()) == [(-1, 3, 1, "new"), (1, 3, 2, "corrected")]
     assert sorted(table.read().collect()) == [(1, 6, None), (2, 5, "first"), (3, 2, "corrected")]
     assert sorted(table.read(before=1).collect()) == [(1, 5, "first"), (2, 5, "first")]
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, out):
+    table = KeyedTable(out, SCHEMA, ["id"], ["version"], bucket_by="id")
+    table.upsert(small_table(spark, [(no << 15, 1, "old") for no in range(4)], SCHEMA), 0)
+    table.snapshot(0)
+    changes = table.upsert_and_diff(small_table(spark, [(2 << 15, 2, "new")], SCHEMA), 1)
+    assert all("/bucket=2/" in path for path in changes.inputFiles())
+    assert changes.count() == 2 and table.snapshot(1).count() == 1
+    assert [row.text for row in sorted(table.read().collect())] == ["old", "old", "new", "old"]
