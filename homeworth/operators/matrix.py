@@ -148,3 +148,8 @@ def as_lists(values: np.ndarray) -> pa.ListArray:
     """The rows of a NumPy matrix as an Arrow column of arrays."""
     offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
     return pa.ListArray.from_arrays(offsets, values.ravel())
+
+
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """The inverse of :func:`as_lists`."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
