@@ -1,5 +1,6 @@
 """Encoding sales, preparing the model-ready table, and scaling and scoring its features."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,11 @@ from homeworth.operators.neighbour_information import neighbour_information
 from homeworth.operators.ordered import number_rows
 from homeworth.operators.scaling import Scaler
 from homeworth.operators.splitting import split_column
-from homeworth.plans.loading import files_in_table, store_listings
-from homeworth.preparation import REQUIRED, SLOTS, Preparation, with_tiers
+from homeworth.plans.loading import files_in_table, require_headers, store_listings
+from homeworth.preparation import SLOTS, Preparation, with_tiers
 from homeworth.runtime import cached, concurrently, spread
 from homeworth.sales import CAPPED, CSV_HEADERS, MEASURES, MEDIAN_FILLED, ONE_HOT
-from homeworth.sources.csv_files import LINE_KEY, CsvFiles
+from homeworth.sources.csv_files import LINE_KEY, UNNAMED, CsvColumn, CsvFiles
 from homeworth.sources.folders import Folder, output_folder
 from homeworth.sources.tables import job_folder, read_as_stored, read_table
 
@@ -28,16 +29,18 @@ def store_features(
     order: Sequence[str] = ("row_id",),
     split: bool = False,
     keep: Sequence[str] = (),
+    extra: Sequence[str] = (),
 ) -> FeatureMatrix:
     """Write the ``features`` table and the fitted ``preparation``, unless ``out`` has them.
 
     With ``split``, rows also get a stratified ``data_split``, and a ``row_id`` if they have none.
+    ``extra`` names further numeric columns that become features.
     """
     fitted = out / "preparation"
     if out.has("features") and Preparation.is_saved(fitted):
         return Preparation.load(fitted).matrix(out.read("features"))
 
-    preparation, prepared = Preparation.fit_transform(sales, order, keep)
+    preparation, prepared = Preparation.fit_transform(sales, order, keep, extra)
 
     def store_table() -> DataFrame:
         rows = prepared
@@ -51,10 +54,26 @@ def store_features(
     return preparation.matrix(stored)
 
 
-def store_file_features(files: CsvFiles, out: Folder, split: bool = False) -> FeatureMatrix:
+def store_file_features(
+    files: CsvFiles, out: Folder, split: bool = False, extra: Sequence[CsvColumn] = ()
+) -> FeatureMatrix:
     """Check and load CSV files, then go on as :func:`store_features`."""
-    files.require([CSV_HEADERS[name] for name in REQUIRED])
-    return store_features(store_listings(files, out), out, LINE_KEY, split)
+    require_headers(files, "listing_lines")
+    names = [column.name for column in extra]
+    return store_features(store_listings(files, out, extra), out, LINE_KEY, split, extra=names)
+
+
+def further_numbers(files: CsvFiles) -> list[CsvColumn]:
+    """The named columns beyond the usual ones that hold only numbers, as ``extra_<no>_<header>``."""
+    headers = [
+        header
+        for _, header, kind in files.inferred_columns()
+        if kind != "string" and header not in CSV_HEADERS.values() and not re.search(UNNAMED, header)
+    ]
+    return [
+        CsvColumn(f"extra_{no}_{re.sub('[^a-z0-9]+', '_', header.lower())}", header, "double")
+        for no, header in enumerate(headers, start=1)
+    ]
 
 
 def labelled_by_tier(features: FeatureMatrix) -> FeatureMatrix:

@@ -9,7 +9,12 @@ from homeworth.operators.columns import drop_incomplete
 from homeworth.operators.encoding import Vocabulary, slot_column
 from homeworth.operators.error_metrics import regression_report
 from homeworth.operators.splitting import random_split
-from homeworth.plans.loading import PRICE_COLUMNS, files_in_table, store_complete_prices
+from homeworth.plans.loading import (
+    PRICE_COLUMNS,
+    files_in_table,
+    require_headers,
+    store_complete_prices,
+)
 from homeworth.runtime import concurrently, small_table
 from homeworth.sales import CATEGORIES, PRICE_FEATURES, PRICE_NUMBERS
 from homeworth.sources.csv_files import LINE_KEY, CsvFiles
@@ -18,6 +23,7 @@ from homeworth.sources.tables import job_folder, read_table
 
 SUBURB_FEATURES = ("rooms", "bathroom", "car", "landsize", "building_area")
 MIN_SUBURB_ROWS = 30
+MIN_COMPLETE_ROWS = 2
 
 
 def store_price_model(sales: DataFrame, folder: Folder) -> LinearModel:
@@ -29,8 +35,14 @@ def store_price_model(sales: DataFrame, folder: Folder) -> LinearModel:
 
 def regress_files(files: CsvFiles, out: Folder) -> DataFrame:
     """Fit price on four fifths of the complete rows; store the model, predictions and errors."""
-    files.require([column.header for column in PRICE_COLUMNS])
-    sales = random_split(store_complete_prices(files, out), LINE_KEY)
+    require_headers(files, "price_lines")
+    complete, accepted = store_complete_prices(files, out)
+    if out.read_json("row_counts.json")["complete"] < MIN_COMPLETE_ROWS:
+        counts = accepted.agg(*[F.count(column.name) for column in PRICE_COLUMNS]).first()
+        empty = [column.header for column, count in zip(PRICE_COLUMNS, counts) if not count]
+        cause = f"; these columns hold no number: {', '.join(empty)}" if empty else ""
+        raise ValueError(f"Too few rows are complete to fit and test a model{cause}")
+    sales = random_split(complete, LINE_KEY)
     training = sales.where("data_split = 'train'")
     model = least_squares.linear_regression(training, PRICE_FEATURES, "price")
     model.save(out / "model")

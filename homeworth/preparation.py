@@ -128,8 +128,11 @@ class Preparation:
     def transform_new(self, sales: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Prepare sales that came after the fit, each independently of the others.
 
-        An invalid date takes the last one of the past sales. A missing price gives no tier.
+        An invalid date takes the last one of the past sales. A missing price, or none at all,
+        gives no tier.
         """
+        if "price" not in sales.columns:
+            sales = sales.withColumn("price", F.lit(None).cast("double"))
         require_columns(sales.columns, set(self.columns) - {"address"}, "the new sales")
         unknown_at_fit = set(SALE_COLUMNS) - {*self.columns, *keep}
         sales = self._encode(parse_dates(sales.drop(*unknown_at_fit)))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from homeworth.functions.dates import parse_date
-from homeworth.operators.ordered import BLOCK_BITS, forward_fill
+from homeworth.operators.ordered import BLOCK_BITS, MAXIMUM, accumulate_earlier, forward_fill
 from homeworth.plans.loading import LISTING_COLUMNS
-from homeworth.runtime import cached, concurrently
-from homeworth.sources.batch_tables import BatchTable, KeyedTable
+from homeworth.runtime import cached, checkpoint, concurrently
+from homeworth.sources.batch_tables import BatchTable, KeyedTable, buckets_in
 from homeworth.sources.csv_files import CsvFiles, number_lines, raw_lines
 from homeworth.sources.folders import Folder, output_folder
-from homeworth.sources.tables import stream_table
+from homeworth.sources.tables import BYTES_PER_BATCH, read_table, stream_table
 from homeworth.streaming.runner import start
 
 FILE_IDS_PER_BATCH = 10**9
@@ -32,14 +32,28 @@ def deliveries_table(out: Folder) -> BatchTable:
     return BatchTable(out / "deliveries", f"file_id bigint, {counts}, price_total double")
 
 
-def start_loading_lines(lines: DataFrame, out: Folder, every: str | None = None) -> StreamingQuery:
-    """Load a stream of numbered lines, in which each file arrives within one batch."""
+def delivery_totals(out: Folder) -> DataFrame:
+    """What each file has delivered, over all batches."""
+    parts = deliveries_table(out).read()
+    return parts.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
 
-    def load(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            _load_files(CsvFiles(batch), out, batch_no)
 
-    return start(lines, out, load, every)
+def start_loading_lines(
+    data_dir: str, out: Folder, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> StreamingQuery:
+    """Follow the table of numbered lines, in batches of bounded size.
+
+    A batch may end in the middle of a file. Only then is the table searched for its header.
+    """
+
+    def load(lines: DataFrame, batch_no: int) -> None:
+        headless = lines.groupBy("file_id").agg(F.min("line_no").alias("first")).where("first > 0")
+        if not headless.isEmpty():
+            headers = read_table(out.spark, data_dir, "listing_lines").where("line_no = 0")
+            lines = lines.union(checkpoint(headers.join(headless, "file_id", "semi")))
+        _load_files(CsvFiles(lines), out, batch_no)
+
+    return start(stream_table(out.spark, data_dir, "listing_lines", bytes_per_batch), out, load, every)
 
 
 def start_loading_folder(csv_dir: str, out: Folder, every: str | None = None) -> StreamingQuery:
@@ -60,52 +74,54 @@ def stream_load_listing_files(
 ) -> DataFrame:
     """Load sale files from a stream of their lines, and record what each file delivered."""
     out = output_folder(spark, output_dir, "stream_load_listing_files")
-    # A CSV file's lines may span several Parquet files, which a size limit could tear apart.
-    lines = stream_table(spark, data_dir, "listing_lines", bytes_per_batch=None)
-    start_loading_lines(lines, out).awaitTermination()
-    return deliveries_table(out).read()
+    start_loading_lines(data_dir, out).awaitTermination()
+    return delivery_totals(out)
 
 
 def stream_load_listing_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Load the files that have landed in a folder since the last run, and record each delivery."""
     out = output_folder(spark, output_dir, "stream_load_listing_folder")
     start_loading_folder(csv_dir, out).awaitTermination()
-    return deliveries_table(out).read()
+    return delivery_totals(out)
 
 
 def _load_files(files: CsvFiles, out: Folder, batch_no: int) -> None:
-    sales, rejected = concurrently(
-        out.spark,
-        lambda: loaded_sales_table(out).append(files.accepted(LISTING_COLUMNS), batch_no),
-        lambda: quarantine_table(out).append(files.rejected(), batch_no),
-    )
-    lines = (
-        sales.selectExpr("file_id", "true AS is_loaded", "price")
-        .union(rejected.selectExpr("file_id", "false", "NULL"))
-        .union(files.lines.selectExpr("file_id", "NULL", "NULL"))
-    )
-    deliveries = lines.groupBy("file_id").agg(
-        F.expr("count_if(is_loaded) AS n_loaded"),
-        F.expr("count_if(NOT is_loaded) AS n_rejected"),
-        F.expr("count(price) AS n_priced"),
-        F.expr("coalesce(sum(price), 0) AS price_total"),
+    lines = files.parse(LISTING_COLUMNS)
+    with cached(lines.rows):
+        sales, _, shapes = concurrently(
+            out.spark,
+            lambda: loaded_sales_table(out).append(lines.accepted(), batch_no),
+            lambda: quarantine_table(out).append(lines.rejected(), batch_no),
+            lambda: checkpoint(lines.shapes()),
+        )
+    prices = sales.groupBy("file_id").agg(
+        F.expr("count(price) AS n_priced"), F.expr("sum(price) AS price_total")
     )
+    deliveries = shapes.join(prices, "file_id", "left").withColumnRenamed("n_rows", "n_loaded")
+    deliveries = deliveries.fillna(0, ["n_priced", "price_total"])
     deliveries_table(out).append(deliveries, batch_no)
 
 
 def repaired_dates_table(out: Folder) -> KeyedTable:
     """A late row can only move a gap's source closer, so the greatest source is the current one."""
     schema = "row_id bigint, filled_date date, source_row_id bigint"
-    return KeyedTable(out / "repaired_dates", schema, ["row_id"], version=["source_row_id"])
+    return KeyedTable(out / "repaired_dates", schema, ["row_id"], ["source_row_id"], bucket_by="row_id")
 
 
 def start_date_repair(sales: DataFrame, out: Folder, every: str | None = None) -> StreamingQuery:
-    """Keep a filled date for every row without a valid one, correcting it when late rows land."""
-    arrivals = BatchTable(out / "arrivals", "row_id bigint, day date")
+    """Keep a filled date for every row without a valid one, correcting it when late rows land.
+
+    Beside the rows, it keeps the last valid date of each block of ids. A batch reads that summary,
+    and of the earlier rows only the blocks that it can change.
+    """
+    arrivals = BatchTable(out / "arrivals", "row_id bigint, day date", bucket_by="row_id")
+    blocks = BatchTable(out / "blocks", "block bigint, last struct<row_id: bigint, day: date>, due boolean")
 
     def repair(batch: DataFrame, batch_no: int) -> None:
-        earlier = arrivals.read_batches([no for no in arrivals.batches() if no < batch_no])
-        fills = _changed_fills(earlier.drop("batch_no"), arrivals.append(batch, batch_no))
+        arrived = arrivals.append(batch, batch_no)
+        summary = blocks.append(_summarise_blocks(blocks.read_last(batch_no), arrived), batch_no)
+        buckets = buckets_in(summary.where("due"), F.shiftleft("block", BLOCK_BITS))
+        fills = _fill_due_blocks(arrivals.read(batch_no + 1, buckets), summary)
         repaired_dates_table(out).upsert(fills, batch_no)
 
     return start(sales.select("row_id", parse_date("sale_date").alias("day")), out, repair, every)
@@ -120,24 +136,21 @@ def stream_forward_fill_dates(
     return repaired_dates_table(out).read()
 
 
-def _changed_fills(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Fills for the new gaps, and for old gaps that may now be closest to a new date.
+def _summarise_blocks(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each block's ``last`` dated row. A block is ``due`` if it has new rows or follows a new date."""
+    dated = "if(day IS NULL, NULL, struct(row_id, day)) AS last"
+    rows = arrived.selectExpr(f"shiftright(row_id, {BLOCK_BITS}) AS block", dated, "true AS is_new")
+    blocks = rows.union(earlier.selectExpr("block", "last", "false")).groupBy("block")
+    blocks = blocks.agg(F.expr("max(struct(last, is_new)) AS end"), F.max("is_new").alias("due"))
+    carried = accumulate_earlier(checkpoint(blocks), ["block"], F.col("end"), MAXIMUM, "carried")
+    follows_new_date = "carried.last IS NOT NULL AND carried.is_new"
+    return carried.selectExpr("block", "end.last", f"due OR ({follows_new_date}) AS due")
 
-    Of the earlier dates, only those that could be a new gap's source are shuffled: the ones in its
-    own block of ids, and the last one of every block.
-    """
-    block = F.shiftright("row_id", BLOCK_BITS).alias("block")
-    dated = earlier.where("day IS NOT NULL").select("*", block)
-    gap_blocks = arrived.where("day IS NULL").select(block).distinct()
-    nearby = dated.join(gap_blocks, "block", "semi")
-    block_ends = dated.groupBy("block").agg(F.max("row_id"), F.max_by("day", "row_id"))
-    first_new_id = arrived.agg(F.min("row_id")).first()[0]
-    old_gaps = earlier.where(F.col("day").isNull() & (F.col("row_id") > F.lit(first_new_id)))
-    context = old_gaps.union(nearby.union(block_ends).drop("block"))
-
-    rows = arrived.selectExpr("*", "true AS is_new").union(context.selectExpr("*", "false"))
+
+def _fill_due_blocks(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    due = summary.where("due").select("block")
+    rows = rows.withColumn("block", F.shiftright("row_id", BLOCK_BITS)).join(due, "block", "semi")
+    rows = rows.drop("block").union(summary.where("NOT due AND last IS NOT NULL").select("last.*"))
     sourced = rows.selectExpr("*", "if(day IS NULL, NULL, struct(*)) AS source")
-    filled = forward_fill(sourced, "source", ["row_id"])
-    return filled.where("day IS NULL AND (is_new OR source.is_new)").selectExpr(
-        "row_id", "source.day AS filled_date", "source.row_id AS source_row_id"
-    )
+    filled = forward_fill(sourced, "source", ["row_id"]).where("day IS NULL")
+    return filled.selectExpr("row_id", "source.day AS filled_date", "source.row_id AS source_row_id")

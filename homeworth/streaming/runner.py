@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from homeworth.runtime import session_setting
 from homeworth.sources.folders import Folder
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(
     stream: DataFrame,
@@ -19,8 +23,9 @@ def start(
 
     The query looks for input at intervals such as ``every="1 minute"``, or else works off what is
     there and ends. After a stop, Spark hands over the unfinished batch again under its old number.
+    State is kept in RocksDB, off the heap, unless the session names another store.
     """
-    may_be_repeated = out.has("checkpoint")
+    may_be_repeated = "checkpoint" in out.listing()
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         nonlocal may_be_repeated
@@ -33,4 +38,5 @@ def start(
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", (out / "checkpoint").path)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.trigger(**trigger).start()
+    with session_setting(out.spark, _STATE_STORE_SETTING, _ROCKSDB):
+        return writer.trigger(**trigger).start()

@@ -5,6 +5,7 @@ import pytest
 from homeworth.__main__ import find_jobs, main
 from homeworth.operators.columns import drop_columns_matching
 from homeworth.plans import features, features_sql, loading, loading_sql, regression
+from homeworth.sales import CSV_HEADERS
 from homeworth.sources.csv_files import UNNAMED, CsvColumn, CsvFiles, scan_csv
 from homeworth.sources.folders import Folder
 from tests.helpers import assert_same_rows, read_arrow, run_sql, write_csv_files
@@ -27,14 +28,14 @@ def test_fields_follow_their_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'T,N,N\n"NA", 5e1 ,6\n t ,7 m,8\n'))
     files = CsvFiles.in_folder(str(tmp_path), Folder.scratch(spark))
-    loaded = files.accepted([CsvColumn("n", "N", "double"), CsvColumn("t", "T", "string")])
-    assert sorted(loaded.collect()) == [
+    parsed = files.parse([CsvColumn("n", "N", "double"), CsvColumn("t", "T", "string")])
+    assert sorted(parsed.accepted().collect()) == [
         (1, 1, 1.0, 'x, "y"'),
         (1, 4, 3.0, None),
         (2, 1, 50.0, None),
         (2, 2, None, " t "),
     ]
-    assert sorted(files.rejected().collect()) == [
+    assert sorted(parsed.rejected().collect()) == [
         (1, 3, "bad_quoting", '2,"open'),
         (1, 5, "too_many_fields", "4,a,b"),
     ]
@@ -54,6 +55,13 @@ def test_header_names_are_taken_literally(spark, tmp_path):
     assert rows.columns[2:] == names and rows.first()[2:] == (1, 2, 3, 4)
 
 
+def test_clashing_header_names_are_made_unique(spark, tmp_path, out):
+    (tmp_path / "a.csv").write_text("file_id,A,a,a_2,status,line_status\n1,2,3,4,5,6\n")
+    rows = out.store("scanned", scan_csv(spark, str(tmp_path / "a.csv")))
+    assert rows.columns[2:] == ["file_id_2", "A", "a_3", "a_2", "status", "line_status_2"]
+    assert rows.first()[2:] == (1, 2, 3, 4, 5, 6)
+
+
 def test_scanned_price_files_have_the_inferred_types_and_lose_no_value(spark, awkward_dir):
     scanned = loading.scan_price_files(spark, awkward_dir).drop("file_id", "line_no")
     values = scanned.toArrow()
@@ -72,12 +80,12 @@ def test_preparing_a_folder_resumes_after_a_stop(spark, sample_dir, csv_dir, out
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(features.Preparation, "save", stop)
         features.prepare_listing_folder(spark, csv_dir, out.path)
-    loaded_before = out.read("sales").inputFiles()
+    loaded_before = out.read("lines").inputFiles()
     for _ in range(2):
         prepared = features.prepare_listing_folder(spark, csv_dir, out.path)
         assert_same_rows(prepared, run_sql(features_sql.PREPARED_FILES, sample_dir))
-    assert out.read("sales").inputFiles() == loaded_before
-    assert set(out.names()) >= {"files", "sales", "quarantine", "features", "preparation"}
+    assert out.read("lines").inputFiles() == loaded_before
+    assert set(out.listing()) >= {"files", "lines", "quarantine", "features", "preparation"}
 
 
 @pytest.mark.parametrize("job", [features.prepare_listing_folder, regression.regress_price_folder])
@@ -87,6 +95,19 @@ def test_a_column_that_no_file_has_stops_the_job(spark, tmp_path, out, job):
         job(spark, str(tmp_path / "a.csv"), out.path)
 
 
+def test_columns_that_others_depend_on_are_required(spark, tmp_path, out):
+    headers = [header for header in CSV_HEADERS.values() if header not in ("Rooms", "Date")]
+    (tmp_path / "a.csv").write_text(",".join(headers) + "\n" + ",".join("1" * len(headers)))
+    with pytest.raises(ValueError, match="absent from every CSV file: Date, Rooms"):
+        features.prepare_listing_folder(spark, str(tmp_path / "a.csv"), out.path)
+
+
+def test_the_price_job_names_the_columns_that_hold_no_number(spark, csv_dir, out):
+    with pytest.raises(ValueError, match="hold no number: Suburb, Type, "):
+        regression.regress_price_folder(spark, csv_dir, out.path)
+    assert "model" not in out.listing()
+
+
 def test_the_command_line_loads_once_and_refuses_changed_input(spark, csv_dir, out, capsys):
     command = ["--show", "2", "load_listing_folder", csv_dir, out.path]
     main(command)

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from homeworth.plans.feed_sql import CURRENT_LISTINGS
 from homeworth.plans.scoring import TierScorer
 from homeworth.sales import PRICE_NUMBERS
+from homeworth.sources.batch_tables import BatchTable
 from homeworth.sources.tables import read_table, stream_table, table_path
 from homeworth.streaming import feed, ingest, monitors, results_sql, runner
 from tests.helpers import (
@@ -136,9 +137,46 @@ def test_files_are_loaded_once_as_they_land(spark, sample_dir, tmp_path, out):
         csv_dir = write_csv_files(tmp_path / "landing", lines.filter(landed))
         deliveries = ingest.stream_load_listing_folder(spark, csv_dir, out.path)
     file_id = "bigint(regexp_extract(file_path, '([0-9]+).csv')) AS file_id"
-    with_paths = deliveries.join(out.read("files"), "file_id")
+    with_paths = deliveries.join(spark.read.parquet((out / "files").path), "file_id")
     by_name = with_paths.selectExpr(file_id, *deliveries.columns[1:])
     expected = run_sql(results_sql.FILE_DELIVERIES, sample_dir)
     assert_same_rows(by_name, expected)
-    assert out.read("sales").count() == pc.sum(expected["n_loaded"]).as_py()
-    assert out.read("quarantine").count() == pc.sum(expected["n_rejected"]).as_py()
+    assert ingest.loaded_sales_table(out).read().count() == pc.sum(expected["n_loaded"]).as_py()
+    assert ingest.quarantine_table(out).read().count() == pc.sum(expected["n_rejected"]).as_py()
+
+
+def test_files_that_bounded_batches_tear_apart_are_loaded_whole(spark, awkward_dir, tmp_path, out):
+    lines, landing = read_arrow(awkward_dir, "listing_lines"), Path(table_path(tmp_path, "listing_lines"))
+    landing.mkdir()
+    for part in range(3):
+        pq.write_table(lines.take(np.arange(part, len(lines), 3)), landing / f"{part}.parquet")
+    ingest.start_loading_lines(str(tmp_path), out, bytes_per_batch=1).awaitTermination()
+    assert ingest.deliveries_table(out).batches() == [0, 1, 2]
+    assert_same_rows(ingest.delivery_totals(out), run_sql(results_sql.FILE_DELIVERIES, awkward_dir))
+
+
+def test_a_late_date_reads_only_the_blocks_that_it_changes(spark, tmp_path, out, monkeypatch):
+    landing, read_parts, read = Path(table_path(tmp_path, "listings")), BatchTable.read_parts, []
+    landing.mkdir()
+
+    def arrive(name: str, dates: dict[int, str | None]) -> dict:
+        rows = pa.table({"row_id": list(dates), "sale_date": list(dates.values())})
+        pq.write_table(rows, landing / name)
+        repaired = ingest.stream_forward_fill_dates(spark, str(tmp_path), out.path)
+        return dict(repaired.select("row_id", "source_row_id").collect())
+
+    def watched(table, paths):
+        read.extend(paths := list(paths))
+        return read_parts(table, paths)
+
+    first, late, gap, dated, last_gap = (block << 15 for block in range(5))
+    dates = {first: "1/1/2024", gap: None, dated: "3/1/2024", last_gap: None}
+    assert arrive("1.parquet", dates) == {gap: first, last_gap: dated}
+    monkeypatch.setattr(BatchTable, "read_parts", watched)
+    assert arrive("2.parquet", {late: "2/1/2024"}) == {gap: late, last_gap: dated}
+    assert {path[-8:] for path in read if "/arrivals/" in path} == {f"bucket={no}" for no in (1, 2, 3)}
+
+
+def test_remembered_keys_are_kept_in_rocksdb(spark, awkward_dir, out):
+    monitors.stream_daily_confusion(spark, awkward_dir, out.path)
+    assert "RocksDBStateStoreProvider" in Path(out.path, "checkpoint", "offsets", "0").read_text()
