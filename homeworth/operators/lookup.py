@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeworth.functions import sql
 from homeworth.runtime import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
@@ -29,7 +30,11 @@ def fits_broadcast(n_bytes: int) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    table_bytes: int | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Left-join ``table``, which has one row per key.
 
@@ -40,11 +45,16 @@ def lookup(
         table_bytes = measure_bytes(table)
     if fits_broadcast(table_bytes):
         return rows.join(F.broadcast(table), list(keys), "left")
-    return salted_lookup(rows, table, keys)
+    return salted_lookup(rows, table, keys, spread_by)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table of any size by a shuffle that spreads hot keys. Reads ``rows`` twice."""
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str | None = None
+) -> DataFrame:
+    """Left-join a table of any size by a shuffle. Reads ``rows`` twice.
+
+    The rows of a hot key are spread by the column ``spread_by``, or else by their partitions.
+    """
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     hot_keys = checkpoint(
         rows.groupBy(key_hash.alias("_key"))
@@ -58,6 +68,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
         marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
         return marked.selectExpr("*", f"{salt} AS _salt").drop("_key", "_salts")
 
-    spread_rows = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    dealer = f"xxhash64({sql.quoted(spread_by)})" if spread_by else "spark_partition_id()"
+    spread_rows = salted(rows, f"pmod({dealer}, coalesce(_salts, 1))")
     repeated_table = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return spread_rows.join(repeated_table, [*keys, "_salt"], "left").drop("_salt")

@@ -4,8 +4,10 @@ Each class is cut into regions at the medians of a sample. A row is first compar
 region, which bounds the distance to its k-th neighbour; it then visits just the other regions whose
 bounding box is nearer than that. The result is exact, and no pairs are shuffled.
 
-No task holds more than a bounded number of rows. A region with too many, such as one around a hot
-point, deals them into shards, and one with too many visitors is repeated in several lanes.
+No task holds more than a bounded number of rows. The sample is bounded, so a region may have too
+many. The executors then cut it again, from a sample of its own, into shards with their own boxes;
+only equal points are dealt into shards at random. A shard with too many visitors is repeated in
+several lanes.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from homeworth.functions import sql
-from homeworth.functions.draws import integer_below, uniform
+from homeworth.functions.draws import integer_below, uniform, uniform_array
 from homeworth.operators.kd_tree import KdTree, Points, nearest_points
-from homeworth.operators.matrix import DenseView, FeatureMatrix, as_lists
+from homeworth.operators.matrix import DenseView, FeatureMatrix, as_lists, as_matrix
 from homeworth.runtime import checkpoint, concurrently, ship_package
 
 N_NEIGHBOURS = 5
@@ -37,6 +39,7 @@ MAX_SAMPLE_ROWS = 2_000_000
 SAMPLED_PER_REGION = 32
 
 _POINT = ("row_id", "label", "features")
+_BOX = "region int, shard bigint, low array<double>, high array<double>"
 _FOUND = "neighbour_id array<bigint>, squared_distance array<double>"
 
 
@@ -61,7 +64,9 @@ class NeighbourIndex:
         ship_package(spark)
         rows = matrix.rows.where(F.col("label").isin(*class_sizes)).selectExpr(*_POINT)
         view = DenseView(matrix.background, range(matrix.width))
-        trees, n_shards = _plan_regions(rows, view, class_sizes)
+        n_points = sum(class_sizes.values())
+        region_rows = min(max(MIN_REGION_ROWS, n_points // MIN_REGIONS), _rows_per_task(view))
+        trees, n_shards = _plan_regions(rows, view, class_sizes, region_rows)
         shared = spark.sparkContext.broadcast(trees)
 
         @F.arrow_udf("int")
@@ -74,7 +79,11 @@ class NeighbourIndex:
         placed = rows.withColumn("region", region_of("label", "features"))
         shard = integer_below(F.expr(f"{sql.bigints(n_shards)}[region]"), "shards", "row_id")
         points = checkpoint(placed.withColumn("shard", shard))
-        return cls(points, sum(class_sizes.values()), view, trees, n_shards)
+        if max(n_shards, default=1) > 1:
+            points = checkpoint(_split_again(points, view, n_shards, region_rows))
+            last_shards = dict(points.groupBy("region").max("shard").collect())
+            n_shards = [last_shards.get(region, 0) + 1 for region in range(len(n_shards))]
+        return cls(points, n_points, view, trees, n_shards)
 
     def nearest(
         self, row_ids: DataFrame | None = None, k: int = N_NEIGHBOURS, slack: float = 0.0
@@ -176,17 +185,47 @@ class NeighbourIndex:
 
     def _spread_visits(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The visitors and the points that they visit, both keyed by region, shard and lane."""
-        n_visitors, room = dict(visits.groupBy("host").count().collect()), _rows_per_task(self.view)
-        lanes = (math.ceil(n_visitors.get(host, 0) / room) for host in range(len(self.n_shards)))
-        n_lanes = f"{sql.bigints(lanes)}[region]"
-        shards = f"explode(sequence(0L, {sql.bigints(self.n_shards)}[host] - 1)) AS host_shard"
-        visits = (
-            visits.selectExpr("*", shards)
-            .where("host != region OR host_shard != shard")
-            .selectExpr(*_POINT, "host AS region", "host_shard AS shard", "reach")
-            .withColumn("lane", integer_below(F.expr(n_lanes), "lanes", "row_id"))
-        )
-        hosts = self.points.where(f"{n_lanes} > 0")
+        has_shards = F.expr(f"{sql.bigints(self.n_shards)}[host] > 1")
+        aimed = visits.where(~has_shards).withColumn("host_shard", F.lit(0).cast("bigint"))
+        if max(self.n_shards) > 1:
+            aimed = checkpoint(aimed.union(self._choose_shards(visits.where(has_shards))))
+        aimed = aimed.selectExpr(*_POINT, "host AS region", "host_shard AS shard", "reach")
+        return self._in_lanes(aimed, self.points, ["region", "shard"])
+
+    def _choose_shards(self, visits: DataFrame) -> DataFrame:
+        """Repeat each visit for every other shard of its host, its ``host_shard``, within reach."""
+        view, columns = self.view, visits.columns
+
+        def enclose(shard: pa.Table) -> pa.Table:
+            values, box = view(shard["features"]), shard.select(["region", "shard"]).slice(0, 1)
+            box = box.append_column("low", as_lists(values.min(axis=0, keepdims=True)))
+            return box.append_column("high", as_lists(values.max(axis=0, keepdims=True)))
+
+        def choose(visitors: pa.Table, boxes: pa.Table) -> pa.Table:
+            values, reach = view(visitors["features"]), visitors["reach"].to_numpy()
+            corners = (as_matrix(boxes[name].combine_chunks()) for name in ("low", "high"))
+            gaps = (((values - values.clip(*box)) ** 2).sum(axis=1) for box in zip(*corners))
+            near = [np.flatnonzero(gap < reach) for gap in gaps]
+            shards = np.repeat(boxes["shard"].to_numpy(), list(map(len, near)))
+            chosen = visitors.select(columns).take(np.concatenate(near))
+            return chosen.append_column("host_shard", pa.array(shards))
+
+        shards = self.points.where(f"{sql.bigints(self.n_shards)}[region] > 1").groupBy("region", "shard")
+        boxes = shards.applyInArrow(enclose, _BOX).withColumnRenamed("region", "host")
+        visitors, boxes = (side.groupBy("host", "lane") for side in self._in_lanes(visits, boxes, ["host"]))
+        chosen = visitors.cogroup(boxes).applyInArrow(choose, f"{visits.schema.toDDL()}, host_shard bigint")
+        return chosen.where("host != region OR host_shard != shard")
+
+    def _in_lanes(
+        self, visits: DataFrame, hosts: DataFrame, keys: list[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Deal the visits with equal ``keys`` into bounded lanes, and repeat their hosts in each."""
+        region, room = keys[0], _rows_per_task(self.view)
+        most = dict(visits.groupBy(*keys).count().groupBy(region).max("count").collect())
+        lanes = (math.ceil(most.get(host, 0) / room) for host in range(len(self.n_shards)))
+        n_lanes = f"{sql.bigints(lanes)}[{region}]"
+        visits = visits.withColumn("lane", integer_below(F.expr(n_lanes), "lanes", "row_id"))
+        hosts = hosts.where(f"{n_lanes} > 0")
         return visits, hosts.selectExpr("*", f"explode(sequence(0L, {n_lanes} - 1)) AS lane")
 
 
@@ -195,11 +234,10 @@ def _rows_per_task(view: DenseView) -> int:
 
 
 def _plan_regions(
-    rows: DataFrame, view: DenseView, class_sizes: dict[int, int]
+    rows: DataFrame, view: DenseView, class_sizes: dict[int, int], region_rows: int
 ) -> tuple[dict[int, KdTree], list[int]]:
     """Choose region boundaries from a bounded sample; they affect speed, never the distances."""
     n_rows, width = max(1, sum(class_sizes.values())), len(view.positions)
-    region_rows = min(max(MIN_REGION_ROWS, n_rows // MIN_REGIONS), _rows_per_task(view))
     most_sampled = min(MAX_SAMPLE_ROWS, MAX_SAMPLE_VALUES / width)
     rate = min(SAMPLED_PER_REGION / region_rows, most_sampled / n_rows, 1.0)
     labels, points = np.empty(0), np.empty((0, width))
@@ -215,6 +253,29 @@ def _plan_regions(
     return trees, n_shards
 
 
+def _split_again(
+    points: DataFrame, view: DenseView, n_shards: list[int], region_rows: int
+) -> DataFrame:
+    """Replace the random shards of large regions by the leaves of a tree over each one's sample."""
+
+    def assign(members: pa.Table, sample: pa.Table) -> pa.Table:
+        tree, leaves = KdTree.build(view(sample.sort_by("id")["values"]), SAMPLED_PER_REGION)
+        widths = np.array([max(1, round(len(leaf) / SAMPLED_PER_REGION)) for leaf in leaves])
+        homes = tree.homes(view(members["features"]))
+        dealt = (uniform_array(members["row_id"].to_numpy()) * widths[homes]).astype(int)
+        shards = (widths.cumsum() - widths)[homes] + dealt
+        return members.drop_columns("shard").append_column("shard", pa.array(shards))
+
+    n_parts = f"{sql.bigints(n_shards)}[region]"
+    large = points.where(f"{n_parts} > 1")
+    samples = large.where(uniform("shard borders", "row_id") < SAMPLED_PER_REGION / region_rows)
+    samples = samples.selectExpr(
+        "row_id AS id", "features AS values", "region AS home", f"explode(sequence(0L, {n_parts} - 1))"
+    )
+    parts = large.groupBy("region", "shard").cogroup(samples.groupBy("home", "col"))
+    return points.where(f"{n_parts} = 1").union(parts.applyInArrow(assign, points.schema))
+
+
 def _by_class(labels: pa.Array, view: DenseView) -> Iterator[tuple[int, np.ndarray]]:
     """Each label with its row numbers, in portions whose dense form is small."""
     labels = labels.to_numpy()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homeworth.functions import sql
 from homeworth.functions.draws import SEED, integer_below, uniform
+from homeworth.operators.lookup import lookup, salted_lookup
 from homeworth.operators.matrix import FeatureMatrix
 from homeworth.operators.neighbours import N_NEIGHBOURS, NeighbourIndex
 from homeworth.operators.ordered import number_rows
@@ -52,12 +53,12 @@ def smote(
         lambda: NeighbourIndex.build(matrix, grown),
         lambda: checkpoint(_draw_samples(matrix.rows, grown, largest, k, seed)),
     )
-    neighbours = index.nearest(draws.selectExpr("base_id AS row_id"), k, slack)
-    neighbours = neighbours.selectExpr("row_id AS base_id", "neighbour_rank", "neighbour_id")
-    ends = draws.join(neighbours, ["base_id", "neighbour_rank"])
-    for end in ("base", "neighbour"):
-        points = index.points.selectExpr(f"row_id AS {end}_id", f"features AS {end}")
-        ends = ends.join(points, f"{end}_id")
+    bases = _with_neighbours(index, draws, k, slack)
+    ends = lookup(draws, bases, ["base_id"], spread_by="row_id").selectExpr(
+        "*",
+        "element_at(neighbours, neighbour_rank).neighbour_id AS neighbour_id",
+        "element_at(neighbours, neighbour_rank).features AS neighbour",
+    )
 
     unlisted = f"{sql.doubles(matrix.background)}[place]"
     start, stop = f"coalesce(start, {unlisted})", f"coalesce(stop, {unlisted})"
@@ -72,6 +73,21 @@ def smote(
     return matrix.with_rows(originals.unionByName(synthetic, allowMissingColumns=True))
 
 
+def _with_neighbours(index: NeighbourIndex, draws: DataFrame, k: int, slack: float) -> DataFrame:
+    """Each distinct base row once, with its features and its neighbours' by rank.
+
+    A rare class puts all its draws on a few rows, so no join before the last one sees the draws.
+    """
+    nearest = checkpoint(index.nearest(draws.selectExpr("base_id AS row_id").distinct(), k, slack))
+    points = index.points.selectExpr("row_id AS neighbour_id", "features")
+    itself = nearest.where("neighbour_rank = 1").selectExpr("row_id", "0", "row_id")
+    wanted = nearest.select("row_id", "neighbour_rank", "neighbour_id").union(itself)
+    by_rank = "map_from_entries(collect_list((neighbour_rank, (neighbour_id, features))))"
+    bases = salted_lookup(wanted, points, ["neighbour_id"]).groupBy(F.col("row_id").alias("base_id"))
+    gathered = bases.agg(F.expr(f"{by_rank} AS neighbours"))
+    return checkpoint(gathered.selectExpr("*", "neighbours[0].features AS base"))
+
+
 def _draw_samples(
     rows: DataFrame, sizes: dict[int, int], target: int, k: int, seed: int
 ) -> DataFrame:
@@ -101,7 +117,8 @@ def _draw_samples(
         "fraction": uniform("fraction", *key, seed=seed),
     }
     chosen = reduce(DataFrame.union, samples).withColumns(choices)
-    return chosen.join(numbered, ["label", "place"]).drop("place", "class_size")
+    drawn = salted_lookup(chosen, numbered, ["label", "place"], spread_by="row_id")
+    return drawn.drop("place", "class_size")
 
 
 def _first_free_id(rows: DataFrame, n_needed: int) -> int:

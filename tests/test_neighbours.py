@@ -1,8 +1,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from homeworth.operators import neighbours
+from homeworth.operators import lookup, neighbours
 from homeworth.operators.neighbours import NeighbourIndex
 from homeworth.operators.oversampling import smote
 from homeworth.operators.scaling import Scaler
@@ -124,3 +125,37 @@ def test_a_class_of_five_cannot_be_grown_and_even_classes_need_not(spark):
     with pytest.raises(ValueError, match="Class 1 has 5 rows"):
         smote(matrix_of(spark, values, [0] * 9 + [1] * 5))
     assert smote(matrix_of(spark, values[:4], [0, 0, 1, 1])).rows.count() == 4
+
+
+def test_regions_that_the_sample_leaves_too_large_are_cut_again(spark, small_regions, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_TASK_VALUES", 200)
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", 50)
+    spread_visits, n_visits = NeighbourIndex._spread_visits, []
+
+    def counting(index, planned):
+        visits, hosts = spread_visits(index, planned)
+        n_visits.append(visits.count())
+        return visits, hosts
+
+    monkeypatch.setattr(NeighbourIndex, "_spread_visits", counting)
+    values, labels = np.random.default_rng(0).random((4_000, 2)), pd.Series([0] * 4_000)
+    index = NeighbourIndex.build(matrix_of(spark, values, labels), {0: 4_000})
+    found = frame(index.nearest(), "row_id", "neighbour_rank")
+    assert len(index.n_shards) < 5 and sum(index.n_shards) > 40 and n_visits[0] < len(values)
+    assert index.points.groupBy("region", "shard").count().where("count > 200").isEmpty()
+    expected = nearest_distances(pd.DataFrame(values), labels).to_numpy().ravel()
+    np.testing.assert_allclose(found.neighbour_distance, expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, lookup.BROADCAST_BYTES])
+def test_the_draws_of_a_class_of_six_are_spread_over_tasks(spark, monkeypatch, set_conf, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.leafNodeDefaultParallelism", "16")
+    set_conf("spark.sql.shuffle.partitions", "32")
+    matrix = matrix_of(spark, np.arange(12_012.0)[:, None], np.arange(12_012) < 6)
+    added = smote(matrix).rows.where("is_synthetic")
+    per_task = [count for _, count in added.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 12_000 and max(per_task) < 12_000 / 8
