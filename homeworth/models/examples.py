@@ -1,86 +1,56 @@
-"""Learners, what they are given, and the compact form in which trees move it between tasks."""
+"""Learners, and the rows that they are given."""
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import Protocol, Self
+from functools import partial
+from threading import Semaphore
+from typing import NamedTuple, Protocol
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.operators.matrix import DenseView
-from homeworth.runtime import ship_package
+from homeworth.runtime import concurrently
 from homeworth.sources.folders import Folder
 
+MAX_FITS_AT_ONCE = 8
 
-@dataclass(frozen=True)
-class Binner:
-    """Replaces each kept feature's value with one byte: the number of its ``edges`` below it."""
-
-    view: DenseView
-    edges: Sequence[Sequence[float]]
-
-    def __call__(self, features: pa.Array) -> np.ndarray:
-        values = self.view(features)
-        bins = np.empty(values.shape, dtype=np.uint8)
-        for column, edges in enumerate(self.edges):
-            bins[:, column] = np.searchsorted(edges, values[:, column])
-        return bins
-
-    @property
-    def n_bins(self) -> np.ndarray:
-        return np.array([len(edges) + 1 for edges in self.edges])
-
-    @property
-    def record(self) -> np.dtype:
-        """The layout of one row in a block."""
-        bins = ("bins", np.uint8, (len(self.edges),))
-        return np.dtype([("row_id", "<i8"), ("label", np.uint8), ("held_out", bool), bins])
-
-    def unpack(self, blocks: Iterable[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join(blocks), dtype=self.record)
-
-    def each_block(self, blocks: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (self.unpack([block.as_py()]) for block in blocks["block"])
+# MLlib assembles each model in the memory of the application's own JVM.
+_HEAP_BYTES_PER_FIT = 768 * 2**20
+# Fits make many short passes, so tasks grow in number and in size alike until they are full.
+_ROWS_FOR_ONE_TASK = 2_500
+_MAX_TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class Examples:
     """Rows of ``row_id, label, held_out, features``, and the features to learn from.
 
-    Held-out rows travel with the training rows so that they can be scored where a model is grown.
-    They never influence it. ``class_sizes`` counts the training rows of each label.
+    ``view`` lists those from most to least informative, and ``edges`` gives the thresholds at
+    which boosted trees may split each. Held-out rows never influence a model. ``class_sizes``
+    counts the other rows of each label.
     """
 
     rows: DataFrame
     class_sizes: Sequence[int]
-    n_held_out: int
-    binner: Binner
+    view: DenseView
+    edges: Sequence[Sequence[float]]
 
     @property
     def n_training(self) -> int:
         return sum(self.class_sizes)
 
-    def without_held_out(self) -> Examples:
-        return replace(self, rows=self.rows.where("NOT held_out"), n_held_out=0)
-
-    def blocks(self) -> DataFrame:
-        """The binned rows, packed some thousands to a ``block``."""
-        ship_package(self.rows.sparkSession)
-        binner = self.binner
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in binner.view.in_slices(batches):
-                records = np.empty(len(batch), dtype=binner.record)
-                records["bins"] = binner(batch["features"])
-                for name in ("row_id", "label", "held_out"):
-                    records[name] = batch[name].to_numpy(zero_copy_only=False)
-                yield pa.record_batch({"block": [records.tobytes()]})
+    @property
+    def training_rows(self) -> DataFrame:
+        return self.rows.where("NOT held_out")
 
-        return self.rows.mapInArrow(pack, "block binary")
+    def keeping(self, select_k: int) -> Examples:
+        """The same rows, seen through their ``select_k`` most informative features."""
+        view = replace(self.view, positions=self.view.positions[:select_k])
+        return replace(self, view=view, edges=self.edges[:select_k])
 
 
 class Model(Protocol):
@@ -91,6 +61,15 @@ class Model(Protocol):
         """Store what the model's ``load`` needs."""
 
 
+class Trial(NamedTuple):
+    learner: Learner
+    select_k: int
+
+
+# Takes a trial's place in a list, and how many held-out rows of each fold it predicts right.
+type Recorder = Callable[[int, list[int]], None]
+
+
 class Learner(ABC):
     """The settings of one kind of model, as a frozen dataclass."""
 
@@ -98,12 +77,35 @@ class Learner(ABC):
     def fit(self, examples: Examples) -> Model:
         """Fit on the rows that are not held out."""
 
+    def count_correct(self, examples: Examples) -> int:
+        predicted = self.fit(examples).predict(examples.rows.where("held_out"), "predicted")
+        return predicted.where("predicted = label").count()
+
     @classmethod
-    def count_correct(cls, variants: Sequence[Self], examples: Examples) -> list[int]:
-        """How many held-out rows each variant predicts right."""
-        held_out = examples.rows.where("held_out")
-        predicted = (variant.fit(examples).predict(held_out, "predicted") for variant in variants)
-        return [rows.where("predicted = label").count() for rows in predicted]
+    def validate(cls, trials: Sequence[Trial], folds: Sequence[Examples], record: Recorder) -> None:
+        """Fit every trial on every fold, several side by side, and record each as it finishes."""
+        spark = folds[0].rows.sparkSession
+        room = Semaphore(_fits_at_once(spark))
+
+        def score(trial: Trial, fold: Examples) -> int:
+            with room:
+                return trial.learner.count_correct(fold.keeping(trial.select_k))
+
+        def run(place: int, trial: Trial) -> None:
+            record(place, concurrently(spark, *[partial(score, trial, fold) for fold in folds]))
+
+        concurrently(spark, *[partial(run, *numbered) for numbered in enumerate(trials)], limit=3)
 
     def settings(self) -> dict:
         return asdict(self)
+
+
+def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Partition and sort by ``row_id`` alone, so that a fit is the same on every cluster."""
+    n_partitions = max(math.ceil(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK)), n_rows // _MAX_TASK_ROWS, 2)
+    return rows.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
+
+
+def _fits_at_once(spark: SparkSession) -> int:
+    heap_bytes = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return max(1, min(heap_bytes // _HEAP_BYTES_PER_FIT, MAX_FITS_AT_ONCE))

@@ -1,51 +1,39 @@
-"""Random forests, grown in two Spark phases (after PLANET; Panda et al., 2009).
-
-Nodes with more rows than a task should hold form the crown. They are split level by level from
-class histograms that Spark sums over all partitions. The rows of each smaller node are then
-shuffled to one task, which finishes that branch. Deep trees thus cost one shuffle, not a pass per
-level. Bootstrap weights and feature draws are hashes, so the forest is the same wherever a node
-happens to be split.
-"""
+"""Random forests, fitted by MLlib."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
-from homeworth.functions.draws import SEED
-from homeworth.models.examples import Binner, Examples, Learner
-from homeworth.models.forest_crown import ROUTED_SCHEMA, VOTES_SCHEMA, Crown, Subforest
-from homeworth.models.forest_splits import Level, SplitRule
-from homeworth.models.trees import MAX_BROADCAST_NODES, MAX_DEPTH, NODE_SCHEMA, TreeEnsemble, Trees
-from homeworth.operators.array_sums import sum_into_array
-from homeworth.runtime import checkpoint
+from pyspark.ml.classification import RandomForestClassifier
 
-MAX_BRANCH_ROWS = 100_000
-MAX_BRANCH_BYTES = 128 * 2**20
-CROWN_NODES_PER_PASS = 4_096
+from homeworth.functions.draws import SEED, uniform
+from homeworth.models.examples import Examples, Learner
+from homeworth.models.mllib import MllibLearner, MllibModel
 
-# Work is measured in rows times trees: what is worth a task, and what fills one.
-_MIN_TREE_ROWS_PER_TASK = 400_000
-_TREE_ROWS_PER_TASK = 2_000_000
+MAX_DEPTH = 30
+DEEP_FOREST_ROWS = 50_000
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Trees on bootstrap samples; each split chooses among the square root of the features."""
+    """Trees on bootstrap samples; each split chooses among the square root of the features.
+
+    MLlib bounds only the size of a child, so ``min_samples_split`` becomes half that many rows in
+    each. Thresholds lie at the borders of ``n_bins`` quantile bins.
+
+    Deep trees grow with the rows, and MLlib holds a forest in one JVM. ``max_rows`` bounds that:
+    the fit then uses about so many rows, the same share of each class, drawn by a hash of their
+    ids. All rows are still scored.
+    """
 
     n_estimators: int = 50
     max_depth: int = 10
     min_samples_split: int = 2
     min_samples_leaf: int = 1
     criterion: str = "gini"
+    n_bins: int = 32
+    max_rows: int | None = None
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -54,121 +42,25 @@ class RandomForest(Learner):
         if min(self.n_estimators, self.min_samples_leaf) < 1 or not 0 < self.max_depth <= MAX_DEPTH:
             raise ValueError(f"Sizes must be positive and the depth at most {MAX_DEPTH}: {self}")
 
-    def fit(self, examples: Examples) -> TreeEnsemble:
-        crown, blocks = _grow_crown(self, examples.without_held_out())
-        spark = blocks.sparkSession
-        shared = spark.sparkContext.broadcast(crown)
-
-        def finish(routed: pa.Table) -> pa.Table:
-            return shared.value.branch_nodes(routed)
-
-        nodes = _by_branch(blocks, shared).applyInArrow(finish, NODE_SCHEMA)
-        if not crown.is_open.all():
-            nodes = nodes.union(spark.createDataFrame(crown.own_nodes(), NODE_SCHEMA))
-        return TreeEnsemble(examples.binner, nodes)
-
-    @classmethod
-    def count_correct(cls, variants: Sequence[RandomForest], examples: Examples) -> list[int]:
-        """How many held-out rows each variant predicts right, for the price of one forest.
-
-        The variants may differ in ``n_estimators``, ``max_depth`` and ``min_samples_split``. Each
-        is then exactly a part of the largest forest, which is scored where it grows and never kept.
-        """
-        limits = {
-            "n_estimators": max(variant.n_estimators for variant in variants),
-            "max_depth": max(variant.max_depth for variant in variants),
-            "min_samples_split": min(variant.min_samples_split for variant in variants),
-        }
-        largest, *different = {replace(variant, **limits) for variant in variants}
-        if different:
-            raise ValueError(f"Variants of a forest may differ only in {', '.join(limits)}")
-        crown, blocks = _grow_crown(largest, examples)
-        subforests = []
-        for variant in variants:
-            rule = variant.split_rule(examples.binner)
-            subforests.append(Subforest(variant.n_estimators, rule, rule.ends(crown.trees)))
-        votes = _votes(blocks, crown, subforests)
-
-        places = np.arange(len(variants) * len(examples.class_sizes)).reshape(len(variants), -1)
-        totals = [
-            F.expr(f"array({', '.join(f'sum(votes[{place}])' for place in own)}) AS votes_{no}")
-            for no, own in enumerate(places)
-        ]
-        hits = [
-            f"count_if(array_position(votes_{no}, array_max(votes_{no})) - 1 = label)"
-            for no in range(len(variants))
-        ]
-        return list(votes.groupBy("row_id", "label").agg(*totals).selectExpr(*hits).first())
-
-    def split_rule(self, binner: Binner) -> SplitRule:
-        limits = self.max_depth, self.min_samples_split, self.min_samples_leaf
-        return SplitRule(binner.n_bins, *limits, self.criterion, self.seed)
-
-
-def _grow_crown(forest: RandomForest, examples: Examples) -> tuple[Crown, DataFrame]:
-    """Split every node that is too large for one task. Returns the blocks of rows as well."""
-    binner, n_rows, n_trees = examples.binner, examples.n_training, forest.n_estimators
-    blocks, rule = examples.blocks(), forest.split_rule(binner)
-    branch_rows = min(MAX_BRANCH_ROWS, MAX_BRANCH_BYTES // binner.record.itemsize)
-    trees = Trees.of_leaves(range(n_trees), [1] * n_trees, [examples.class_sizes] * n_trees)
-    if n_rows > branch_rows:
-        blocks, bundle = checkpoint(blocks), 1
-        count = partial(_count_level, blocks, binner, trees, forest.seed)
-        rule.grow(trees, count, heavier_than=branch_rows, nodes_per_step=CROWN_NODES_PER_PASS)
-    else:
-        per_core = n_trees * n_rows / blocks.sparkSession.sparkContext.defaultParallelism
-        bundle = math.ceil(np.clip(per_core, _MIN_TREE_ROWS_PER_TASK, _TREE_ROWS_PER_TASK) / n_rows)
-    nodes = np.arange(len(trees))
-    is_small = trees.value.sum(axis=1) <= branch_rows
-    is_open = trees.is_leaf(nodes) & rule.may_split(trees, nodes) & is_small
-    return Crown(rule, binner, trees, is_open, bundle), blocks
-
-
-def _count_level(
-    blocks: DataFrame, binner: Binner, trees: Trees, seed: int, level: Level
-) -> np.ndarray:
-    """Sum a level's histograms over all blocks, in one pass."""
-    if len(trees) > MAX_BROADCAST_NODES:
-        raise ValueError("The forest is too large; use fewer or shallower trees")
-    shared = blocks.sparkSession.sparkContext.broadcast((trees, level))
-
-    def count(histogram: np.ndarray, batch: pa.RecordBatch) -> None:
-        top, own_level = shared.value
-        for records in binner.each_block(batch):
-            own_level.count_from_roots(histogram, top, records, seed)
-
-    histogram = sum_into_array(blocks, level.shape, count)
-    shared.destroy()
-    return histogram
-
-
-def _by_branch(blocks: DataFrame, shared: Broadcast) -> GroupedData:
-    """The rows, once per tree, grouped by the open leaf of the crown that they reach."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from shared.value.route(batch)
-
-    crown, cores = shared.value, blocks.sparkSession.sparkContext.defaultParallelism
-    n_branches = math.ceil(crown.is_open.sum() / crown.bundle)
-    n_full_tasks = math.ceil(crown.trees.value[crown.is_open].sum() / _TREE_ROWS_PER_TASK)
-    n_tasks = max(1, min(n_branches, cores), n_full_tasks)
-    routed = blocks.mapInArrow(route, ROUTED_SCHEMA)
-    return routed.repartitionById(n_tasks, "branch").groupBy("branch")
-
-
-def _votes(blocks: DataFrame, crown: Crown, subforests: list[Subforest]) -> DataFrame:
-    """Partial sums of the votes for each held-out row, by subforest and class."""
-    context = blocks.sparkSession.sparkContext
-    shared, voters = context.broadcast(crown), context.broadcast(subforests)
-
-    def in_branch(routed: pa.Table) -> pa.Table:
-        return shared.value.branch_votes(voters.value, routed)
-
-    def in_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for records in shared.value.binner.each_block(batch):
-                yield shared.value.own_votes(voters.value, records)
-
-    votes = _by_branch(blocks, shared).applyInArrow(in_branch, VOTES_SCHEMA)
-    return votes if crown.is_open.all() else votes.union(blocks.mapInArrow(in_crown, VOTES_SCHEMA))
+    def fit(self, examples: Examples) -> MllibModel:
+        estimator = RandomForestClassifier(
+            numTrees=self.n_estimators,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=max(self.min_samples_leaf, math.ceil(self.min_samples_split / 2)),
+            impurity=self.criterion,
+            featureSubsetStrategy="sqrt",
+            maxBins=self.n_bins,
+            seed=self.seed,
+            cacheNodeIds=True,
+            rawPredictionCol="",
+            probabilityCol="",
+        )
+        return MllibLearner(estimator).fit(self._bounded(examples))
+
+    def _bounded(self, examples: Examples) -> Examples:
+        if self.max_rows is None or examples.n_training <= self.max_rows:
+            return examples
+        share = self.max_rows / examples.n_training
+        drawn = examples.rows.where(uniform("forest rows", "row_id", seed=self.seed) < share)
+        sizes = [round(share * size) for size in examples.class_sizes]
+        return replace(examples, rows=drawn, class_sizes=sizes)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions import sql
-from homeworth.models.examples import Examples, Learner
+from homeworth.models.examples import Examples, Learner, in_fixed_order
 from homeworth.operators.matrix import DenseView
+from homeworth.runtime import cached
 from homeworth.sources.folders import Folder
 
 
@@ -23,9 +24,11 @@ class MllibLearner(Learner):
     estimator: Classifier
 
     def fit(self, examples: Examples) -> MllibModel:
-        view = examples.binner.view
-        rows = _with_vectors(examples.without_held_out().rows, view)
-        return MllibModel(view, Pipeline(stages=[self.estimator]).fit(rows))
+        """MLlib draws by partition and position, so rows are put in a fixed order first."""
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(examples.class_sizes), 2)}}
+        ordered = _with_vectors(in_fixed_order(examples.training_rows, examples.n_training), examples.view)
+        with cached(ordered.select(F.col("label").alias("label", metadata=classes), "features")) as rows:
+            return MllibModel(examples.view, Pipeline(stages=[self.estimator]).fit(rows))
 
     def settings(self) -> dict:
         chosen = self.estimator.extractParamMap()
@@ -49,7 +52,7 @@ class MllibModel:
     @classmethod
     def load(cls, folder: Folder) -> MllibModel:
         view = DenseView(**folder.read_json("kept_features.json"))
-        return cls(view, PipelineModel.load((folder / "mllib").path))
+        return cls(view, PipelineModel.load(folder.path_of("mllib")))
 
 
 def _with_vectors(rows: DataFrame, view: DenseView) -> DataFrame:

@@ -8,6 +8,7 @@ in that space for each pair of classes.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -35,17 +36,22 @@ _EXPANDED = StructType().add("label", "double").add("features", VectorUDT())
 
 @dataclass(frozen=True)
 class KernelSvm(Learner):
-    """``cost`` weighs margin violations; the kernel's width is set from the data's variance."""
+    """``cost`` weighs margin violations; the kernel's width is set from the data's variance.
+
+    The solver runs until its objective changes by less than the relative ``tolerance``. If it gets
+    to ``max_iterations`` first, the fit warns, and the model records that it has not converged.
+    """
 
     cost: float = 1.0
     n_landmarks: int = 400
-    max_iterations: int = 30
+    tolerance: float = 1e-4
+    max_iterations: int = 1_000
     seed: int = SEED
 
     def fit(self, examples: Examples) -> KernelMachine:
-        spark, view = examples.rows.sparkSession, examples.binner.view
+        spark, view = examples.rows.sparkSession, examples.view
         ship_package(spark)
-        rows = examples.without_held_out().rows
+        rows = examples.training_rows
         drawn = rows.orderBy(uniform("landmarks", "row_id", seed=self.seed)).limit(self.n_landmarks)
         variance, drawn = concurrently(spark, lambda: _pooled_variance(rows, view), drawn.toArrow)
         landmarks = view(drawn.sort_by("row_id")["features"])
@@ -69,14 +75,23 @@ class KernelSvm(Learner):
                 .mapInArrow(expand, _EXPANDED)
             )
             penalty = 1 / (self.cost * n_rows)
-            solver = LinearSVC(regParam=penalty, standardization=False, maxIter=self.max_iterations)
-            machine = solver.fit(pair)
-            weights = (basis @ machine.coefficients.toArray()).tolist()
-            return {"classes": [first, second], "weights": weights, "offset": machine.intercept}
+            stops = {"tol": self.tolerance, "maxIter": self.max_iterations}
+            machine = LinearSVC(regParam=penalty, standardization=False, **stops).fit(pair)
+            n_iterations = machine.summary().totalIterations
+            return {
+                "classes": [first, second],
+                "weights": (basis @ machine.coefficients.toArray()).tolist(),
+                "offset": machine.intercept,
+                "n_iterations": n_iterations,
+                "converged": n_iterations < self.max_iterations,
+            }
 
         classes = np.flatnonzero(examples.class_sizes).tolist()
         fits = [partial(separate, *pair) for pair in combinations(classes, 2)]
         duels = concurrently(spark, *fits)
+        if unsettled := [duel["classes"] for duel in duels if not duel["converged"]]:
+            message = f"The classes {unsettled} did not converge in {self.max_iterations} iterations"
+            warnings.warn(message, RuntimeWarning, stacklevel=2)
         return KernelMachine(view, gamma, landmarks.tolist(), classes, duels)
 
 

@@ -6,13 +6,13 @@ once, as a stored training set, and every fit on those rows starts from there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from homeworth.models.examples import Binner, Examples, Learner, Model
+from homeworth.models.examples import Examples, Learner, Model, Trial
 from homeworth.models.mllib import MllibModel
 from homeworth.models.svm import KernelMachine
 from homeworth.models.trees import TreeEnsemble
@@ -31,7 +31,10 @@ from homeworth.operators.splitting import N_FOLDS, stratified_folds
 from homeworth.runtime import concurrently
 from homeworth.sources.folders import Folder
 
-TREE_BINS = 64
+TREE_BINS = 32
+
+# Gives rows of ``feature_pos`` and ``score`` from the counts of each feature's values by class.
+type FeatureScore = Callable[[ValueCounts], DataFrame]
 
 _EXAMPLE = ("row_id", "label", "features")
 _EXAMPLE_SCHEMA = "row_id bigint, label int, features map<int, double>"
@@ -71,7 +74,7 @@ class TrainingSet:
     """A folder of scaled, balanced training rows, and validation rows scaled by their statistics.
 
     ``ranking`` lists the features from most to least informative, and ``edges`` gives the
-    thresholds at which trees may split each.
+    thresholds at which boosted trees may split each.
     """
 
     folder: Folder
@@ -83,11 +86,20 @@ class TrainingSet:
 
     @classmethod
     def build(
-        cls, training: FeatureMatrix, folder: Folder, validation: FeatureMatrix | None = None
+        cls,
+        training: FeatureMatrix,
+        folder: Folder,
+        validation: FeatureMatrix | None = None,
+        score: FeatureScore | None = None,
+        n_bins: int = TREE_BINS,
     ) -> TrainingSet:
-        """Store the set in ``folder``, or load it if an earlier run has."""
+        """Store the set in ``folder``, or load it if an earlier run has.
+
+        Features are ranked by ``score``, or else by their binned mutual information with the label.
+        """
         if not folder.has("summary.json"):
-            folder.store_json("summary.json", _store_training_set(training, validation, folder))
+            summary = _store_training_set(training, validation, folder, score, n_bins)
+            folder.store_json("summary.json", summary)
         return cls(folder, Scaler.load(folder), **folder.read_json("summary.json"))
 
     @property
@@ -98,23 +110,23 @@ class TrainingSet:
     def validation(self) -> DataFrame:
         return self.folder.read("validation", _EXAMPLE_SCHEMA)
 
-    def examples(self, select_k: int = SELECT_K, validate: bool = False) -> Examples:
-        """The rows, to be seen through their ``select_k`` most informative features."""
-        kept = sorted(self.ranking[:select_k])
-        view = DenseView(self.scaler.background, kept)
-        binner = Binner(view, [self.edges[position] for position in kept])
+    @property
+    def examples(self) -> Examples:
+        """The training rows, with any validation rows as held-out ones."""
         rows = self.balanced.selectExpr(*_EXAMPLE, "false AS held_out")
-        if validate:
+        if self.n_validation:
             rows = rows.union(self.validation.selectExpr(*_EXAMPLE, "true AS held_out"))
-        return Examples(rows, self.class_sizes, self.n_validation if validate else 0, binner)
+        view = DenseView(self.scaler.background, self.ranking)
+        edges = [self.edges[position] for position in self.ranking]
+        return Examples(rows, self.class_sizes, view, edges)
 
     def fit(self, learner: Learner, folder: Folder, select_k: int = SELECT_K) -> Classifier:
         """Fit and save a classifier, unless ``folder`` has one, and return the reloaded copy."""
         if not Classifier.is_saved(folder):
-            examples = self.examples(select_k)
-            kept = [self.scaler.names[position] for position in examples.binner.view.positions]
+            kept = [self.scaler.names[position] for position in self.ranking[:select_k]]
             settings = {"select_k": len(kept), **learner.settings(), "features": kept}
-            Classifier(self.scaler, learner.fit(examples), settings).save(folder)
+            model = learner.fit(self.examples.keeping(select_k))
+            Classifier(self.scaler, model, settings).save(folder)
         return Classifier.load(folder)
 
 
@@ -130,19 +142,21 @@ def fold_sets(training: FeatureMatrix, folder: Folder, n_folds: int = N_FOLDS) -
 
 
 def cross_validate(
-    variants: Sequence[Learner], folds: Sequence[TrainingSet], select_k: int = SELECT_K
-) -> list[tuple[int, ...]]:
-    """For each variant of one learner, how many rows of each fold it predicts right."""
-
-    def validate(fold: TrainingSet) -> list[int]:
-        return variants[0].count_correct(variants, fold.examples(select_k, validate=True))
-
-    spark = folds[0].folder.spark
-    return list(zip(*concurrently(spark, *[partial(validate, fold) for fold in folds])))
+    learner: Learner, folds: Sequence[TrainingSet], select_k: int = SELECT_K
+) -> list[int]:
+    """How many rows of each fold are predicted right by a fit on the other folds."""
+    results = {}
+    examples = [fold.examples.keeping(select_k) for fold in folds]
+    learner.validate([Trial(learner, select_k)], examples, results.__setitem__)
+    return results[0]
 
 
 def _store_training_set(
-    training: FeatureMatrix, validation: FeatureMatrix | None, folder: Folder
+    training: FeatureMatrix,
+    validation: FeatureMatrix | None,
+    folder: Folder,
+    score: FeatureScore | None,
+    n_bins: int,
 ) -> dict:
     training = training.with_rows(training.rows.select(*_EXAMPLE))
     sizes = training.class_sizes()
@@ -162,22 +176,23 @@ def _store_training_set(
         balanced = scaled.with_rows(folder.store("balanced", lambda: smote(scaled, sizes).rows))
         balanced_sizes = dict.fromkeys(sizes, max(sizes.values()))
         values = ValueCounts.of(balanced, balanced_sizes)
-        distributions = values.distributions(TREE_BINS)
-        scores = select_k_best(mutual_information(values, distributions), balanced.width)
+        distributions = values.distributions(n_bins)
+        scores = score(values) if score else mutual_information(values, distributions)
+        scores = select_k_best(scores, balanced.width)
         ranked = sorted(scores.selectExpr("score_rank", "feature_pos", "score").collect())
-        named = [(balanced.names[position], score) for _, position, score in ranked]
+        named = [(balanced.names[position], value) for _, position, value in ranked]
         folder.store_json("feature_scores.json", dict(named))
         return {
             "class_sizes": [balanced_sizes.get(label, 0) for label in range(max(sizes) + 1)],
             "ranking": [position for _, position, _ in ranked],
-            "edges": [_tree_edges(distribution) for distribution in distributions],
+            "edges": [_tree_edges(distribution, n_bins) for distribution in distributions],
         }
 
     summary, n_validation = concurrently(folder.spark, store_training, store_validation)
     return {**summary, "n_validation": n_validation}
 
 
-def _tree_edges(values: Distribution) -> list[float]:
+def _tree_edges(values: Distribution, n_bins: int) -> list[float]:
     """Quantiles, and the smallest value so that it can be split off even if it is rare."""
-    edges = {values.buckets[0].low, *quantile_edges(values, TREE_BINS)}
+    edges = {values.buckets[0].low, *quantile_edges(values, n_bins)}
     return sorted(edges - {values.buckets[-1].high})

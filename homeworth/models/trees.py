@@ -1,179 +1,76 @@
-"""Decision trees over binned features, and the fitted model that forests and boosting share."""
+"""Boosted trees as plain arrays, and the fitted model that holds them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, fields
-from functools import cached_property
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeworth.models.examples import Binner
-from homeworth.operators.matrix import DenseView, as_lists
-from homeworth.runtime import checkpoint, ship_package
+from homeworth.operators.matrix import DenseView
+from homeworth.runtime import ship_package
 from homeworth.sources.folders import Folder
 
-MAX_DEPTH = 60
-MAX_BROADCAST_NODES = 4_000_000
-NODE_SCHEMA = "tree bigint, path bigint, feature bigint, threshold bigint, value array<double>"
 
-# No bin exceeds this threshold, so rows that have reached a leaf stay there.
-_LEAF = 255
+class Trees(NamedTuple):
+    """Complete trees of one depth, a row for each.
 
-
-@dataclass
-class Trees:
-    """The nodes of some trees, as parallel arrays.
-
-    A root has ``path`` 1 and the children of path p have 2p and 2p + 1. A row goes to the node
-    ``left`` if its bin of ``feature`` is at most ``threshold``, else to the node after that one.
-    ``value`` holds a number per class.
+    The root is node 1. From node ``n`` a row goes to ``2 n + 1`` if its ``feature`` exceeds the
+    ``threshold``, else to ``2 n``. ``value`` is indexed by tree, class and leaf.
     """
 
-    tree: np.ndarray
-    path: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
-    left: np.ndarray
 
-    @classmethod
-    def of_leaves(cls, tree: Sequence[int], path: Sequence[int], value: Sequence) -> Trees:
-        n_nodes = len(tree)
-        unsplit = np.zeros(n_nodes, dtype=int), np.full(n_nodes, _LEAF, dtype=np.uint8)
-        value = np.array(value, dtype=float)
-        return cls(np.array(tree), np.array(path), *unsplit, value, np.arange(n_nodes))
-
-    def __len__(self) -> int:
-        return len(self.tree)
-
-    @property
-    def roots(self) -> np.ndarray:
-        return np.flatnonzero(self.path == 1)
-
-    def is_leaf(self, nodes: np.ndarray) -> np.ndarray:
-        return self.threshold.take(nodes) == _LEAF
-
-    def places_among(self, nodes: np.ndarray) -> np.ndarray:
-        """For every node, its place in ``nodes`` or -1."""
-        places = np.full(len(self), -1)
-        places[nodes] = np.arange(len(nodes))
-        return places
-
-    def split(
-        self, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray, values: np.ndarray
-    ) -> np.ndarray:
-        """Split leaves and return their children. ``values`` is indexed by node, side and class."""
-        children = len(self) + np.arange(2 * len(nodes))
-        self.feature[nodes], self.threshold[nodes] = feature, threshold
-        self.left[nodes] = children[::2]
-        paths = (2 * self.path[nodes, None] + [0, 1]).ravel()
-        values = values.reshape(len(children), self.value.shape[1])
-        added = Trees.of_leaves(self.tree[nodes].repeat(2), paths, values)
-        added.left = children
-        for field in fields(self):
-            parts = getattr(self, field.name), getattr(added, field.name)
-            setattr(self, field.name, np.concatenate(parts))
-        return children
-
-    def step(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Where each of ``rows`` goes next from its node."""
-        own_bins = bins.take(rows * bins.shape[1] + self.feature.take(nodes))
-        return self.left.take(nodes) + (own_bins > self.threshold.take(nodes))
-
-    def descend(self, bins: np.ndarray, start: np.ndarray | int) -> np.ndarray:
-        """The leaf that every row reaches from ``start``."""
-        nodes = np.full(len(bins), start)
-        rows = np.flatnonzero(~self.is_leaf(nodes))
-        while rows.size:
-            nodes[rows] = reached = self.step(bins, rows, nodes.take(rows))
-            rows = rows.compress(~self.is_leaf(reached))
-        return nodes
+    def between(self, first: int, end: int) -> Trees:
+        return Trees(*(part[first:end] for part in self))
 
-    def to_arrow(self) -> pa.Table:
-        return pa.table(
-            {
-                "tree": self.tree,
-                "path": self.path,
-                "feature": self.feature,
-                "threshold": self.threshold.astype(int),
-                "value": as_lists(self.value),
-            }
-        )
+    def nodes(self, tree: int, values: np.ndarray, level: int) -> np.ndarray:
+        """The node at ``level`` that each row reaches; ``values`` has a row per feature."""
+        rows, nodes = np.arange(values.shape[1]), np.ones(values.shape[1], np.intp)
+        starts, thresholds = self.feature[tree].astype(np.intp) * len(rows), self.threshold[tree]
+        for _ in range(level):
+            nodes += nodes + (values.take(starts.take(nodes) + rows) > thresholds.take(nodes))
+        return nodes
 
-    @classmethod
-    def from_arrow(cls, nodes: pa.Table) -> Trees:
-        """Link whole trees. In path order, children follow in the order of their parents."""
-        nodes = nodes.sort_by([("tree", "ascending"), ("path", "ascending")])
-        tree, path, feature, threshold = (column.to_numpy() for column in nodes.columns[:4])
-        value = nodes["value"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-        left = np.arange(len(nodes))
-        left[threshold != _LEAF] = np.flatnonzero(path % 2 == 0)
-        return cls(tree, path, feature, threshold.astype(np.uint8), value, left)
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        """The summed leaf values, by class and row."""
+        _, n_classes, n_leaves = self.value.shape
+        scores = np.zeros((n_classes, values.shape[1]), np.float32)
+        for tree, leaf_values in enumerate(self.value):
+            leaves = self.nodes(tree, values, n_leaves.bit_length() - 1) - n_leaves
+            scores += leaf_values.take(leaves, axis=1)
+        return scores
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Predicts the class with the greatest sum of leaf values. The nodes are a table."""
+    """Predicts the class with the greatest sum of its ``prior`` and its leaf values."""
 
-    binner: Binner
-    nodes: DataFrame
+    view: DenseView
+    prior: list[float]
+    trees: Trees
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted class, broadcasting the trees in instalments if they are too many."""
-        rows = rows.withColumn("_sums", self._leaf_sums(self._first_instalment))
-        for trees in self._instalments[1:]:
-            further = self._leaf_sums(self._broadcast(trees))
-            total = F.zip_with("_sums", further, lambda so_far, added: so_far + added)
-            rows = checkpoint(rows).withColumn("_sums", total)
-        best = F.expr("int(array_position(_sums, array_max(_sums))) - 1")
-        return rows.withColumn(name, best).drop("_sums")
+        ship_package(rows.sparkSession)
+
+        @F.arrow_udf("int")
+        def best_class(features: pa.Array) -> pa.Array:
+            scores = self.trees.scores(np.ascontiguousarray(self.view(features).T))
+            return pa.array((scores.T + self.prior).argmax(axis=1), pa.int32())
+
+        return rows.withColumn(name, best_class("features"))
 
     def save(self, folder: Folder) -> None:
-        folder.store("nodes", self.nodes)
-        folder.store_json("bins.json", {**asdict(self.binner.view), "edges": self.binner.edges})
+        trees = {name: part.tolist() for name, part in self.trees._asdict().items()}
+        folder.store_json("trees.json", {"view": asdict(self.view), "prior": self.prior, **trees})
 
     @classmethod
     def load(cls, folder: Folder) -> TreeEnsemble:
-        view = folder.read_json("bins.json")
-        edges = view.pop("edges")
-        return cls(Binner(DenseView(**view), edges), folder.read("nodes", NODE_SCHEMA))
-
-    @cached_property
-    def _instalments(self) -> list[range]:
-        """Runs of tree numbers whose nodes fit into one broadcast."""
-        runs, n_nodes = [], 0
-        for tree, size in sorted(self.nodes.groupBy("tree").count().collect()):
-            if size > MAX_BROADCAST_NODES:
-                raise ValueError(f"Tree {tree} has {size} nodes; limit its depth or enlarge leaves")
-            if not runs or n_nodes + size > MAX_BROADCAST_NODES:
-                runs.append(range(tree, tree))
-                n_nodes = 0
-            runs[-1], n_nodes = range(runs[-1].start, tree + 1), n_nodes + size
-        return runs
-
-    @cached_property
-    def _first_instalment(self) -> Broadcast:
-        """Usually the whole model, and kept so that a stream does not send it with each batch."""
-        return self._broadcast(self._instalments[0])
-
-    def _broadcast(self, trees: range) -> Broadcast:
-        ship_package(self.nodes.sparkSession)
-        nodes = self.nodes.where(f"tree >= {trees.start} AND tree < {trees.stop}").toArrow()
-        return self.nodes.sparkSession.sparkContext.broadcast(Trees.from_arrow(nodes))
-
-    def _leaf_sums(self, shared: Broadcast) -> Column:
-        binner = self.binner
-
-        @F.arrow_udf("array<double>")
-        def leaf_sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            trees, roots = shared.value, shared.value.roots
-            for features in batches:
-                bins = binner(features)
-                yield as_lists(sum(trees.value[trees.descend(bins, root)] for root in roots))
-
-        return leaf_sums("features")
+        stored = folder.read_json("trees.json")
+        trees = Trees(*(np.array(stored[name]) for name in Trees._fields))
+        return cls(DenseView(**stored["view"]), stored["prior"], trees)

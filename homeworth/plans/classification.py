@@ -1,6 +1,5 @@
 """Training price-tier classifiers with given settings, and testing them on a holdout."""
 
-from dataclasses import fields
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,24 +7,39 @@ from pyspark.sql import functions as F
 
 from homeworth.models.boosting import BoostedTrees
 from homeworth.models.examples import Learner
-from homeworth.models.forest import RandomForest
+from homeworth.models.forest import DEEP_FOREST_ROWS, RandomForest
 from homeworth.models.least_squares import linear_regression
 from homeworth.models.svm import KernelSvm
-from homeworth.models.training import Classifier, TrainingSet, cross_validate, fold_sets
+from homeworth.models.training import (
+    Classifier,
+    FeatureScore,
+    TrainingSet,
+    cross_validate,
+    fold_sets,
+)
 from homeworth.operators.class_metrics import ClassPredictions
 from homeworth.operators.columns import drop_incomplete
+from homeworth.operators.information import SELECT_K
 from homeworth.operators.matrix import FeatureMatrix
+from homeworth.operators.neighbour_information import neighbour_information
 from homeworth.operators.trials import best_trial, score_trials
-from homeworth.plans.features import labelled_by_tier, store_features
+from homeworth.plans.features import (
+    further_numbers,
+    labelled_by_tier,
+    store_features,
+    store_file_features,
+)
+from homeworth.plans.loading import files_in_table
 from homeworth.preparation import SLOTS, Preparation
 from homeworth.runtime import concurrently, small_table
 from homeworth.sales import TIERS
-from homeworth.sources.folders import Folder
+from homeworth.sources.csv_files import CsvFiles
+from homeworth.sources.folders import Folder, output_folder
 from homeworth.sources.tables import job_folder, read_table
 
 IS_TRAIN, IS_TEST = "data_split = 'train'", "data_split = 'test'"
 
-_FOREST_SETTINGS = tuple(field.name for field in fields(RandomForest) if field.name != "seed")
+_FOREST_SETTINGS = ("n_estimators", "max_depth", "min_samples_split", "min_samples_leaf", "criterion")
 
 
 def split_listings(data_dir: str, out: Folder, keep: tuple[str, ...] = ()) -> FeatureMatrix:
@@ -34,8 +48,10 @@ def split_listings(data_dir: str, out: Folder, keep: tuple[str, ...] = ()) -> Fe
     return labelled_by_tier(store_features(sales, out, split=True, keep=keep))
 
 
-def training_set(sales: FeatureMatrix, out: Folder) -> TrainingSet:
-    return TrainingSet.build(sales.where(IS_TRAIN), out / "training_set")
+def training_set(
+    sales: FeatureMatrix, out: Folder, score: FeatureScore | None = None
+) -> TrainingSet:
+    return TrainingSet.build(sales.where(IS_TRAIN), out / "training_set", score=score)
 
 
 def predict_tiers(classifier: Classifier, sales: FeatureMatrix) -> DataFrame:
@@ -75,6 +91,28 @@ def train_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return _train_and_test(KernelSvm(), split_listings(data_dir, out), out)
 
 
+def train_forest_by_neighbour_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train the forest on the features that the nearest-neighbour estimator scores highest."""
+    out = job_folder(spark, output_dir, "train_forest_by_neighbour_score", data_dir, "listings")
+    return _train_and_test(RandomForest(), split_listings(data_dir, out), out, neighbour_information)
+
+
+def train_on_all_file_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train the forest from the lines of sale files, with any further numeric columns as features."""
+    out = job_folder(spark, output_dir, "train_on_all_file_columns", data_dir, "listing_lines")
+    return _train_on_all_columns(files_in_table(spark, data_dir, "listing_lines"), out)
+
+
+def train_on_listing_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Train the forest from a folder of sale files, with any further numeric columns as features."""
+    out = output_folder(spark, output_dir, "train_on_listing_folder", csv_dir)
+    return _train_on_all_columns(CsvFiles.in_folder(csv_dir, out), out)
+
+
 def fold_training_sets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -130,7 +168,8 @@ def refit_best_forest(
     counts = {"n_train": 0, "n_test": 0, "n_correct": 0}
     if winner := best.first():
         sales = split_listings(data_dir, out)
-        forest = RandomForest(**{name: winner[name] for name in _FOREST_SETTINGS})
+        logged_settings = {name: winner[name] for name in _FOREST_SETTINGS}
+        forest = RandomForest(**logged_settings, max_rows=DEEP_FOREST_ROWS)
         classifier = training_set(sales, out).fit(forest, out / "model", winner.select_k)
         counts = out.store("predictions", predict_tiers(classifier, sales)).selectExpr(
             f"count_if({IS_TRAIN}) AS n_train",
@@ -151,7 +190,7 @@ def boosting_round_curve(
     out = job_folder(spark, output_dir, "boosting_round_curve", data_dir, "listings")
     sales = split_listings(data_dir, out)
     training = TrainingSet.build(sales.where(IS_TRAIN), out / "training_set", sales.where(IS_TEST))
-    curve = BoostedTrees().round_curve(training.examples(validate=True))
+    curve = BoostedTrees().round_curve(training.examples.keeping(SELECT_K))
     n_test = training.n_validation
     return small_table(
         spark,
@@ -192,8 +231,15 @@ def classifier_vs_regression(
     )
 
 
-def _train_and_test(learner: Learner, sales: FeatureMatrix, out: Folder) -> DataFrame:
-    classifier = training_set(sales, out).fit(learner, out / "model")
+def _train_on_all_columns(files: CsvFiles, out: Folder) -> DataFrame:
+    sales = store_file_features(files, out, split=True, extra=further_numbers(files))
+    return _train_and_test(RandomForest(), labelled_by_tier(sales), out)
+
+
+def _train_and_test(
+    learner: Learner, sales: FeatureMatrix, out: Folder, score: FeatureScore | None = None
+) -> DataFrame:
+    classifier = training_set(sales, out, score).fit(learner, out / "model")
     return store_test_results(predict_tiers(classifier, sales), out)
 
 
@@ -202,7 +248,7 @@ def _folds(data_dir: str, out: Folder) -> list[TrainingSet]:
 
 
 def _fold_accuracies(learner: Learner, folds: list[TrainingSet]) -> DataFrame:
-    (n_correct,) = cross_validate([learner], folds)
+    n_correct = cross_validate(learner, folds)
     sizes = [fold.n_validation for fold in folds]
     scores = [right / size for right, size in zip(n_correct, sizes)]
     return small_table(

@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 
 from homeworth.models.boosting import BoostedTrees
+from homeworth.operators.information import ValueCounts, select_k_best
+from homeworth.operators.neighbour_information import neighbour_information
 from homeworth.plans import classification, feed, feed_sql
 from homeworth.plans.scoring import TierScorer
+from homeworth.sales import CSV_HEADERS
 from homeworth.sources.tables import read_table
 from tests.helpers import frame, read_arrow, run_sql, write_tables
 
@@ -24,11 +27,34 @@ def test_training_beats_chance_and_saves_a_usable_model(spark, sample_dir, out,
     assert out.read("confusion_matrix").count() == 9 and out.read("class_report").count() == 6
 
     dated = sales.where(r"sale_date RLIKE '^[1-9]/0[1-9]/[0-9]{4}$'")
-    rescored = frame(TierScorer.load(out).score(dated, ["row_id"]), "row_id")
+    rescored = frame(TierScorer.load(out).score(dated.drop("price"), ["row_id"]), "row_id")
+    assert rescored.actual_tier.isna().all()
     expected = predictions.set_index("row_id").predicted_tier[rescored.row_id]
     assert len(rescored) > 100 and list(rescored.predicted_tier) == list(expected)
 
 
+def test_a_further_numeric_csv_column_reaches_the_model(spark, sample_dir, tmp_path, out):
+    sales = frame(read_arrow(sample_dir, "listings"), "row_id").drop(columns="row_id")
+    sales = sales.assign(**{"Tax value": sales.price / 2, "Remark": "none", "Unnamed: 0": 1})
+    sales.rename(columns=CSV_HEADERS).to_csv(tmp_path / "sales.csv", index=False)
+    classification.train_on_listing_folder(spark, str(tmp_path / "sales.csv"), out.path)
+    scorer = TierScorer.load(out)
+    assert scorer.preparation.numbers[17:] == scorer.classifier.settings["features"][:1]
+    assert scorer.preparation.numbers[17:] == ["extra_1_tax_value"]
+    assert out.read("accuracy").first().accuracy > 0.93
+
+
+def test_training_can_select_features_by_the_neighbour_score(spark, sample_dir, out):
+    classification.train_forest_by_neighbour_score(spark, sample_dir, out.path)
+    sales = classification.split_listings(sample_dir, out)
+    training = classification.training_set(sales, out)
+    balanced = training.scaler.standard_scale(sales).with_rows(training.balanced)
+    best = frame(select_k_best(neighbour_information(ValueCounts.of(balanced))), "score_rank")
+    kept = TierScorer.load(out).classifier.settings["features"]
+    assert kept == [sales.names[position] for position in best.feature_pos]
+    assert out.read("accuracy").first().accuracy > 0.65
+
+
 def test_cross_validation_uses_each_training_row_once(spark, awkward_dir):
     folds = frame(classification.cross_validate_forest(spark, awkward_dir), "fold_no")
     assert list(folds.fold_no) == [0, 1, 2, 3, 4] and np.ptp(folds.n_validation) <= 1

@@ -1,22 +1,20 @@
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from homeworth.models import boosting, forest, trees
+from homeworth.models import boosting
+from homeworth.models import examples as examples_module
 from homeworth.models.boosting import BoostedTrees
-from homeworth.models.examples import Binner, Examples
+from homeworth.models.examples import Examples, Trial
 from homeworth.models.forest import RandomForest
-from homeworth.models.forest_splits import bootstrap_weights
-from homeworth.models.mllib import MllibLearner
+from homeworth.models.mllib import MllibLearner, MllibModel
 from homeworth.models.svm import KernelSvm
-from homeworth.models.trees import Trees
 from homeworth.operators.matrix import DenseView
-from tests.helpers import frame, matrix_of
+from tests.helpers import matrix_of
 
 N_TRAINING, N_HELD_OUT = 1_200, 300
 
@@ -32,16 +30,20 @@ def rings(spark) -> Examples:
     edges = [np.unique(np.quantile(x, np.arange(1, 32) / 32)).tolist() for x in points.T]
     held_out = F.col("row_id") >= N_TRAINING
     rows = matrix_of(spark, points, labels).rows.withColumn("held_out", held_out)
-    binner = Binner(DenseView([0.0] * 4, [0, 1, 2, 3]), edges)
-    return Examples(rows.cache(), [N_TRAINING // 3] * 3, N_HELD_OUT, binner)
+    return Examples(rows.cache(), [N_TRAINING // 3] * 3, DenseView([0.0] * 4, [0, 1, 2, 3]), edges)
 
 
-def nodes_of(model) -> pa.Table:
-    return Trees.from_arrow(model.nodes.toArrow()).to_arrow()
+def nodes_of(model) -> list:
+    if isinstance(model, MllibModel):
+        return model.fitted.stages[0].toDebugString.splitlines()[1:]
+    return [part.tolist() for part in model.trees]
 
 
-def records_of(examples: Examples) -> np.ndarray:
-    return examples.binner.unpack(row.block for row in examples.blocks().collect())
+def arrays_of(examples: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The values by feature and row, the labels, and which rows are for training."""
+    rows = examples.rows.toArrow()
+    values = examples.view(rows["features"]).T.copy()
+    return values, rows["label"].to_numpy(), ~rows["held_out"].to_numpy()
 
 
 def n_correct(model, examples: Examples) -> int:
@@ -65,89 +67,88 @@ def test_held_out_rows_do_not_shape_a_model(rings, learner):
     assert nodes_of(learner.fit(replace(rings, rows=relabelled))) == nodes_of(learner.fit(rings))
 
 
-@pytest.mark.parametrize("criterion", ["gini", "entropy"])
-def test_a_stump_takes_the_purest_cut(rings, criterion):
-    def impurity(weights: np.ndarray) -> float:
-        shares = weights[weights > 0] / weights.sum()
-        surprise = 1 - shares if criterion == "gini" else -np.log(shares)
-        return weights.sum() * (shares @ surprise)
+@pytest.mark.parametrize("learner", [RandomForest(5), BoostedTrees(5)], ids=["forest", "boosting"])
+def test_a_model_ignores_the_order_and_partitioning_of_its_input(rings, learner):
+    shuffled = replace(rings, rows=rings.rows.repartition(7, "label").sortWithinPartitions("label"))
+    assert nodes_of(learner.fit(shuffled)) == nodes_of(learner.fit(rings))
 
-    one_feature = replace(rings, binner=Binner(DenseView([0.0] * 4, [0]), rings.binner.edges[:1]))
-    stumps = frame(nodes_of(RandomForest(4, 1, criterion=criterion).fit(one_feature)), "tree")
-    records = records_of(one_feature)
-    for stump in stumps[stumps.path == 1].itertuples():
-        weights, bins = bootstrap_weights(records, stump.tree, 42), records["bins"][:, 0]
-        by_class = weights * (records["label"] == np.arange(3)[:, None])
-        sides = [(by_class @ (bins <= cut), by_class @ (bins > cut)) for cut in range(bins.max())]
-        costs = [impurity(left) + impurity(right) for left, right in sides]
-        assert stump.threshold == np.argmin(costs)
 
+def test_forest_settings_reach_mllib_and_bounded_fits_still_score_every_row(rings):
+    learner = RandomForest(4, 20, min_samples_split=5, criterion="entropy", n_bins=64)
+    bounded = replace(learner, max_rows=300).fit(rings)
+    whole, part = learner.fit(rings).fitted.stages[0], bounded.fitted.stages[0]
+    assert (whole.getNumTrees, whole.getMinInstancesPerNode()) == (4, 3)
+    assert (whole.getMaxDepth(), whole.getImpurity(), whole.getMaxBins()) == (20, "entropy", 64)
+    assert part.totalNumNodes < 0.6 * whole.totalNumNodes
+    assert bounded.predict(rings.rows, "guess").count() == N_TRAINING + N_HELD_OUT
 
-def test_a_forest_is_the_same_when_spark_grows_its_crown(rings, monkeypatch):
-    learner = RandomForest(n_estimators=5, max_depth=12, min_samples_leaf=2)
-    expected = nodes_of(learner.fit(rings))
-    monkeypatch.setattr(forest, "MAX_BRANCH_ROWS", 400)
-    monkeypatch.setattr(forest, "CROWN_NODES_PER_PASS", 4)
-    assert nodes_of(learner.fit(rings)) == expected
 
+def test_a_boosted_stump_takes_the_best_cut_over_all_rows(rings):
+    values, labels, is_train = arrays_of(rings)
+    slopes = 1 / 3 - (labels[:, None] == np.arange(3))
 
-@pytest.mark.parametrize("branch_rows", [600, 100_000])
-def test_forest_variants_score_like_separate_forests(rings, monkeypatch, branch_rows):
-    variants = [RandomForest(9, 2), RandomForest(3, 20), RandomForest(6, 9, min_samples_split=90)]
-    expected = [n_correct(variant.fit(rings), rings) for variant in variants]
-    monkeypatch.setattr(forest, "MAX_BRANCH_ROWS", branch_rows)
-    assert RandomForest.count_correct(variants, rings) == expected
-    assert RandomForest.count_correct(variants[:1], rings) == expected[:1]
+    def step(rows: np.ndarray) -> np.ndarray:
+        return -slopes[rows & is_train].sum(axis=0) / (np.sum(rows & is_train) / 3 + 1)
 
+    def saved_loss(cut: tuple[int, float]) -> float:
+        right = values[cut[0]] > cut[1]
+        return -sum(step(side) @ slopes[side & is_train].sum(axis=0) for side in (right, ~right))
 
-def test_a_large_forest_predicts_in_instalments(rings, monkeypatch):
-    model = RandomForest(n_estimators=5, max_depth=4).fit(rings)
-    expected = n_correct(model, rings)
-    monkeypatch.setattr(trees, "MAX_BROADCAST_NODES", 50)
-    assert n_correct(replace(model), rings) == expected
+    cuts = [(feature, edge) for feature, edges in enumerate(rings.edges) for edge in edges]
+    feature, edge = max(cuts, key=saved_loss)
+    stump = BoostedTrees(1, learning_rate=1, max_depth=1).fit(rings).trees
+    assert (stump.feature[0, 1], stump.threshold[0, 1]) == (feature, edge)
+    right = values[feature] > edge
+    np.testing.assert_allclose(stump.value[0].T, [step(~right), step(right)], rtol=1e-5)
 
 
-def test_boosting_is_the_same_across_partitions(rings, monkeypatch):
-    learner = BoostedTrees(4, num_leaves=6, subsample=0.7, colsample_bytree=0.75)
-    expected, curve = nodes_of(learner.fit(rings)), learner.round_curve(rings)
-    monkeypatch.setattr(boosting, "MAX_CHUNK_ROWS", 120)
-    monkeypatch.setattr(boosting, "ROUNDS_PER_LINEAGE", 3)
-    assert nodes_of(learner.fit(rings)) == expected
-    np.testing.assert_allclose(learner.round_curve(rings), curve)
+def test_even_a_small_boosting_fit_sums_over_several_tasks(rings, monkeypatch):
+    learner = BoostedTrees(4, max_depth=2, subsample=0.7, colsample_bytree=0.75)
+    find_splits, n_tasks = boosting._find_splits, []
 
+    def counting(rows, *arguments):
+        n_tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return find_splits(rows, *arguments)
 
-def test_boosting_survives_the_loss_of_its_cached_scores(rings, monkeypatch):
-    learner, reduce = BoostedTrees(3, max_depth=1, subsample=0.7), RDD.treeReduce
-    expected = nodes_of(learner.fit(rings))
+    monkeypatch.setattr(boosting, "_find_splits", counting)
+    curve = learner.round_curve(rings)
+    monkeypatch.setattr(examples_module, "_MAX_TASK_ROWS", 120)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
+    np.testing.assert_allclose(learner.round_curve(rings), curve, rtol=1e-6)
+    assert set(n_tasks) == {2, 10}
 
-    def lose_cache_and_reduce(sums: RDD, *arguments):
-        sums.prev.unpersist(blocking=True)
-        return reduce(sums, *arguments)
 
-    monkeypatch.setattr(boosting, "MAX_CHUNK_ROWS", 1_000)
-    monkeypatch.setattr(RDD, "treeReduce", lose_cache_and_reduce)
+def test_boosting_survives_the_loss_of_its_cached_scores(rings, monkeypatch):
+    learner, find_splits = BoostedTrees(3, max_depth=1, subsample=0.7), boosting._find_splits
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
+    expected = nodes_of(learner.fit(rings))
+    monkeypatch.setattr(
+        boosting, "_find_splits", lambda rows, *rest: find_splits(rows.unpersist(True), *rest)
+    )
     assert nodes_of(learner.fit(rings)) == expected
 
 
 def test_boosting_keeps_its_limits_and_reports_its_true_loss(rings):
     learner = BoostedTrees(20, num_leaves=9, max_depth=6, min_child_samples=70)
-    model, records = Trees.from_arrow(learner.fit(rings).nodes.toArrow()), records_of(rings)
-    bins, labels, is_train = records["bins"].copy(), records["label"], ~records["held_out"]
-    scores, expected = 0, []
-    for round_no, root in enumerate(np.flatnonzero(model.path == 1)):
-        leaves = model.descend(bins, root)
-        sizes = np.unique(leaves[is_train], return_counts=True)[1]
-        assert len(sizes) <= 9 and sizes.min() >= 70 and model.path[leaves].max() < 2**7
-        scores = scores + model.value[leaves]
+    model, (values, labels, is_train) = learner.fit(rings), arrays_of(rings)
+    scores, expected = model.prior, []
+    for round_no, feature, threshold, value in zip(count(1), *model.trees):
+        nodes = np.ones(len(labels), int)
+        while nodes[0] < len(feature):
+            nodes = 2 * nodes + (values[feature[nodes], np.arange(len(labels))] > threshold[nodes])
+        sizes = np.unique(nodes[is_train], return_counts=True)[1]
+        assert len(sizes) <= 9 and sizes.min() >= 70
+        scores = scores + value.T[nodes - len(feature)]
         losses = np.log(np.exp(scores).sum(axis=1)) - scores[np.arange(len(labels)), labels]
         hits = scores.argmax(axis=1) == labels
         expected.append((round_no, losses[is_train].mean(), hits[~is_train].sum()))
     curve = learner.round_curve(rings)
-    np.testing.assert_allclose(curve, expected[1:])
+    np.testing.assert_allclose(curve, expected, rtol=1e-6)
     assert (np.diff([point.train_loss for point in curve]) < 0).all()
-    shorter = replace(learner, n_estimators=7)
-    counts = BoostedTrees.count_correct([shorter, learner], rings)
-    assert counts == [expected[7][2], expected[20][2]]
+
+    together, trials = {}, [Trial(learner, 4), Trial(replace(learner, n_estimators=7), 4)]
+    BoostedTrees.validate(trials, [rings], together.__setitem__)
+    assert list(together.items()) == [(1, [expected[6][2]]), (0, [expected[19][2]])]
 
 
 @pytest.mark.parametrize("n_classes", [1, 2, 4])
@@ -156,19 +157,20 @@ def test_trees_handle_other_numbers_of_classes(rings, n_classes):
     rows = rings.rows.withColumn("label", F.expr(quadrant))
     examples = replace(rings, rows=rows, class_sizes=[N_TRAINING // n_classes] * n_classes)
     for learner in (RandomForest(10), BoostedTrees(10)):
-        assert learner.count_correct([learner], examples)[0] > 0.95 * N_HELD_OUT
+        assert learner.count_correct(examples) > 0.95 * N_HELD_OUT
 
 
-def test_the_kernel_width_follows_the_variance(rings):
-    machine = KernelSvm(n_landmarks=8, max_iterations=1).fit(rings)
-    values = rings.binner.view(rings.rows.where("NOT held_out").toArrow()["features"])
-    assert machine.gamma == pytest.approx(1 / (4 * values.var()))
+def test_the_kernel_width_follows_the_variance_and_an_unfinished_solve_is_reported(rings):
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        machine = KernelSvm(n_landmarks=8, max_iterations=1).fit(rings)
+    values, _, is_train = arrays_of(rings)
+    assert machine.gamma == pytest.approx(1 / (4 * values[:, is_train].var()))
+    assert not any(duel["converged"] for duel in machine.duels)
+    assert all(duel["converged"] for duel in KernelSvm(n_landmarks=8).fit(rings).duels)
 
 
-def test_unusable_settings_are_refused(rings):
+def test_unusable_settings_are_refused():
     with pytest.raises(ValueError, match="gini or entropy"):
         RandomForest(criterion="variance")
     with pytest.raises(ValueError, match="at most 1"):
         BoostedTrees(subsample=0)
-    with pytest.raises(ValueError, match="may differ only"):
-        RandomForest.count_correct([RandomForest(), RandomForest(min_samples_leaf=2)], rings)

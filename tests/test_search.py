@@ -1,10 +1,13 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from homeworth.models import search
+from homeworth.models.boosting import BoostedTrees
+from homeworth.models.forest import RandomForest
 from homeworth.models.search import Search
-from homeworth.models.search_spaces import boosting_space, forest_space
+from homeworth.models.search_spaces import boosting_space, forest_space, integers
 from homeworth.models.training import cross_validate, fold_sets
 from homeworth.operators.matrix import DenseView
 from homeworth.plans import classification, tuning
@@ -50,49 +53,62 @@ def test_a_fold_is_scaled_by_the_other_folds_alone(stored):
 @pytest.mark.parametrize("make_space", [forest_space, boosting_space])
 def test_proposals_are_repeatable_distinct_and_cover_their_ranges(make_space):
     space = make_space(265)
-    proposed = space.spread_out(6, 5, np.random.default_rng(42))
-    assert proposed == space.spread_out(6, 5, np.random.default_rng(42))
+    proposed = space.spread_out(30, np.random.default_rng(42))
+    assert proposed == space.spread_out(30, np.random.default_rng(42))
     assert len({tuple(settings.values()) for settings in proposed}) == 30
     for name, span in space.ranges.items():
         shares = [span.share_of(settings[name]) for settings in proposed]
         assert 0 <= min(shares) <= 0.25 and 0.75 <= max(shares) <= 1
+        assert np.mean(shares) == pytest.approx(0.5, abs=0.02)
+    for name in {"select_k", "n_estimators", "learning_rate", "num_leaves"} & set(space.ranges):
+        assert len({settings[name] for settings in proposed}) >= 25
+    assert np.mean([settings["select_k"] for settings in proposed]) == pytest.approx(135, abs=5)
 
 
 @pytest.mark.parametrize("best_k", [10, 200])
 def test_adaptive_proposals_move_towards_good_trials(best_k):
     def miss(settings: dict) -> float:
-        return abs(np.log(settings["select_k"] / best_k))
+        return abs(settings["select_k"] - best_k)
 
     space, rng = forest_space(265), np.random.default_rng(0)
-    tried = space.spread_out(20, 1, rng)
-    proposed = space.near_the_best([(settings, -miss(settings)) for settings in tried], 10, 2, rng)
+    tried = space.spread_out(20, rng)
+    proposed = space.near_the_best([(settings, -miss(settings)) for settings in tried], 20, rng)
     assert len(proposed) == 20
     assert sum(map(miss, proposed)) < sum(map(miss, tried)) / 2
 
 
-def test_a_stopped_search_runs_only_the_missing_trials(stored, out, monkeypatch):
+def with_few_trees(space):
+    return replace(space, ranges=space.ranges | {"n_estimators": integers(2, 9)})
+
+
+@pytest.mark.parametrize("make_space", [forest_space, boosting_space])
+def test_a_stopped_search_runs_only_the_missing_trials(stored, out, monkeypatch, make_space):
     _, sales, folds = stored
-    space, fitted = forest_space(sales.width), []
+    space, fitted = with_few_trees(make_space(sales.width)), []
+    validate = space.learner.validate
 
-    def counting(variants, *arguments):
-        fitted.extend(variants)
-        return cross_validate(variants, *arguments)
+    def counting(_, trials, *arguments):
+        fitted.extend(trials)
+        validate(trials, *arguments)
 
-    monkeypatch.setattr(search, "cross_validate", counting)
-    proposed = space.spread_out(2, 2, np.random.default_rng(42))
+    monkeypatch.setattr(type(space.learner), "validate", counting)
+    proposed = space.spread_out(4, np.random.default_rng(42))
     Search(space, folds[:2], out).run_trials({1: proposed[1]})
-    trials = frame(Search(space, folds[:2], out).run(n_trials=4, family_size=2), "trial_no")
+    trials = frame(Search(space, folds[:2], out).run(n_trials=4), "trial_no")
     assert list(trials.trial_no) == [0, 1, 2, 3] and len(fitted) == 4
 
-    (alone,) = cross_validate([space.make_learner(proposed[2])], folds[:2], proposed[2]["select_k"])
+    learner, select_k = space.make_trial(proposed[2])
+    alone = cross_validate(learner, folds[:2], select_k)
     assert list(trials.fold_scores[2]) == [right / 80 for right in alone]
 
 
-def test_an_adaptive_search_resumes_with_the_same_proposals(stored, out):
+@pytest.mark.parametrize("make_space", [forest_space, boosting_space])
+def test_an_adaptive_search_resumes_with_the_same_proposals(stored, out, make_space):
     _, sales, folds = stored
-    resumed, straight = (Search(forest_space(sales.width), folds[:1], out / name) for name in "ab")
-    resumed.run_adaptively(waves=[2], family_size=2)
-    first, second = (frame(s.run_adaptively([2, 1], 2), "trial_no") for s in (resumed, straight))
+    space = with_few_trees(make_space(sales.width))
+    resumed, straight = (Search(space, folds[:1], out / name) for name in "ab")
+    resumed.run_adaptively(waves=[4])
+    first, second = (frame(s.run_adaptively([4, 2]), "trial_no") for s in (resumed, straight))
     assert list(first.wave_no) == [0, 0, 0, 0, 1, 1]
     pd.testing.assert_frame_equal(first, second)
 
@@ -118,7 +134,8 @@ def test_the_whole_job_compares_three_models_and_resumes(spark, sample_dir, out,
     assert (cells.groupby(list(order[:2])).n_rows.transform("sum") == cells.support).all()
     assert cells.n_rows.sum() // 3 + cells.n_train[0] == out.read("features").count()
     assert models.select_k["svm"] == models.select_k["forest"] and models.accuracy.min() > 0.5
-    assert [(out / name).read("trials").count() for name in ("forest", "boosting")] == [30, 30]
 
-    monkeypatch.setattr(search, "cross_validate", lambda *_: pytest.fail("a trial ran twice"))
+    for name, learner in {"forest": RandomForest, "boosting": BoostedTrees}.items():
+        assert spark.read.parquet((out / name / "trials").path).count() == 30
+        monkeypatch.setattr(learner, "validate", lambda *_: pytest.fail("a trial ran twice"))
     assert frame(tuning.classify_price_tiers(spark, sample_dir, out.path), *order).equals(cells)
