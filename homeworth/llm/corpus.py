@@ -1,11 +1,11 @@
-"""What the operators share on the Spark side: document columns, joins back, and session defaults."""
+"""What the operators share on the Spark side: document columns, joins and session defaults."""
 
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeworth.runtime import checkpoint, ship_package
+from homeworth.runtime import checkpoint, session_setting, ship_package
 
 ARROW_BATCH_BYTES = 8 * 2**20
 
@@ -28,21 +28,16 @@ def row_key() -> Column:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left-join ``findings`` by ``row_key``. The document's own columns go into the struct ``doc``."""
+    """Left-join ``findings`` by ``row_key``. The document's columns go into the struct ``doc``."""
     wrapped = docs.select(F.struct("*").alias("doc"), row_key())
     return wrapped.join(findings, "row_key", "left")
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         # Spark reads the setting when a DataFrame is made, hence the new projection.
         return checkpoint(rows.select("*"))
-    finally:
-        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -57,10 +52,6 @@ def count_parts(total: float, per_part: int, at_least: int = 1) -> int:
     return max(at_least, math.ceil(total / per_part))
 
 
-def total_bytes(rows: DataFrame, column: str = "text") -> int:
-    return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
-
-
 def hash_part(n_parts: int | Column, *keys: str | Column) -> Column:
     """A number below ``n_parts`` that depends on the keys alone, and so survives task retries."""
     return F.pmod(F.xxhash64(*keys), F.lit(n_parts).cast("bigint"))

@@ -228,7 +228,7 @@ def _block_pairs(members: DataFrame, is_connected: Column) -> DataFrame:
         .where("n_open > 0")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .where("partner != block OR n_open + n_core = 1")
-        .withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
+        .selectExpr("*", "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile")
     )
 
 
@@ -244,5 +244,6 @@ def _join_tile(tile: pa.Table, threshold: Fraction, all_pairs: bool) -> pa.Table
     data, offsets = arrays.flat_bytes(tile["shared"])
     tree = SignatureTree(data.view(np.uint64), offsets // 8, tile["n_shingles"].to_numpy())
     labels = np.unique(groups[order], return_index=True)[1][groups[order]]
-    ids = np.sort(tile["doc_id"].to_numpy()[tree.links(threshold, None if all_pairs else labels)], 0)
+    links = tree.links(threshold, None if all_pairs else labels)
+    ids = np.sort(tile["doc_id"].to_numpy()[links], axis=0)
     return pa.table(list(ids[:, ids[0] != ids[1]]), names=["doc_id", "other_id"])

@@ -18,16 +18,20 @@ WITH parts AS MATERIALIZED (
            regexp_extract_all(body, {_WORD}) AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents),
-numbered AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts),
+numbered AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts),
 phrases AS (
-    SELECT row_no, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS phrase
+    SELECT row_no, place,
+           word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS phrase
     FROM numbered WINDOW text AS (PARTITION BY row_no ORDER BY place)),
 repeated AS (
     FROM phrases WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1),
 covered AS (
     SELECT row_no, count(DISTINCT place) AS n_covered
-    FROM (SELECT row_no, unnest([place, place + 1, place + 2]) AS place FROM repeated) GROUP BY row_no)
-SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\\x20\\x09-\\x0D]', '', 'g')) AS word_chars,
+    FROM (SELECT row_no, unnest([place, place + 1, place + 2]) AS place FROM repeated)
+    GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\\x20\\x09-\\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(n_covered, 0) AS n_repeat_words,
@@ -39,7 +43,8 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE
 texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, {_WORD}) AS words FROM documents),
 numbered AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS n_words,
+           unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts),
 shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (

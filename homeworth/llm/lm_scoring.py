@@ -34,6 +34,8 @@ PRIOR_WEIGHT = 200.0
 # Hashes that stand for a document's border, an unknown word, all tokens and the vocabulary.
 _BORDER, _UNKNOWN, _ALL_TOKENS, _VOCABULARY = arrays.scramble(np.arange(1, 5, dtype=np.uint64))
 _SPARE_KEY_BITS = 24
+# Estimates of the distinct keys in a shard.
+_WORDS_PER_BYTE, _NGRAMS_PER_BYTE = 1 / 24, 1 / 10
 _SCORES = (
     "doc_id bigint, n_tokens bigint, n_unknown bigint, target_loss double, background_loss double"
 )
@@ -73,12 +75,8 @@ def cross_entropy_difference(
 
     marked = F.coalesce(is_target, F.lit(False)).alias("is_target")
     shards = Shards.deal(docs.select(corpus.doc_id(), corpus.text(), marked), "doc_id", "text")
-    shards = shards.ask(
-        _count_words, choose_vocabulary, n_answers=1, keys_per_byte=1 / 24, spare_bits=_SPARE_KEY_BITS
-    )
-    shards = shards.ask(
-        count_ngrams, add_up, n_answers=2, keys_per_byte=order / 10, spare_bits=_SPARE_KEY_BITS
-    )
+    shards = shards.ask(_count_words, choose_vocabulary, 1, _WORDS_PER_BYTE, _SPARE_KEY_BITS)
+    shards = shards.ask(count_ngrams, add_up, 2, order * _NGRAMS_PER_BYTE, _SPARE_KEY_BITS)
     return shards.apply(score, _SCORES).selectExpr("*", "target_loss - background_loss AS score")
 
 
@@ -130,29 +128,30 @@ class _Ngrams:
     def scores(self, totals: Facts, prior_weight: float) -> dict:
         n_tokens = np.diff(self.offsets)
         n_symbols = totals[0, self._place(_VOCABULARY)] + len([_BORDER, _UNKNOWN])
-        own_counts = list(self._own_counts())
-        models = {"target": (totals[0], self.is_target), "background": (totals.sum(0), n_tokens > 0)}
-        sizes = {
-            name: counts[self._place(_ALL_TOKENS)] - includes * n_tokens
-            for name, (counts, includes) in models.items()
-        }
+        target_size = totals[0, self._place(_ALL_TOKENS)] - self.is_target * n_tokens
+        orders = list(zip(self.places, self._own_counts()))
 
-        def loss(name: str) -> np.ndarray:
-            counts, includes = models[name]
-            scale = sizes["target"] / np.maximum(sizes[name], 1)
+        def loss(counts: np.ndarray, includes: np.ndarray) -> np.ndarray:
+            """Per document, under a model whose ``counts`` include those of some documents."""
+            size = counts[self._place(_ALL_TOKENS)] - includes * n_tokens
+            scale = target_size / np.maximum(size, 1)
             n_docs = scale * (counts[self._place(_BORDER)] - includes)
             scale, includes = np.repeat(scale, n_tokens), np.repeat(includes, n_tokens)
-            seen = (scale * (counts[at] - includes * own) for at, own in zip(self.places, own_counts))
+            seen = (scale * (counts[places] - includes * own) for places, own in orders)
             shorter = next(seen)
-            chance = (shorter + 1) / np.repeat(sizes["target"] + n_symbols, n_tokens)
+            chance = (shorter + 1) / np.repeat(target_size + n_symbols, n_tokens)
             for longer in seen:
                 histories = _shifted(shorter, self.offsets, n_docs)
                 chance = (longer + prior_weight * chance) / (histories + prior_weight)
                 shorter = longer
             return -np.add.reduceat(np.log2(chance), self.offsets[:-1]) / n_tokens
 
-        losses = {f"{name}_loss": loss(name) for name in models}
-        return {"n_tokens": n_tokens, "n_unknown": self.n_unknown, **losses}
+        return {
+            "n_tokens": n_tokens,
+            "n_unknown": self.n_unknown,
+            "target_loss": loss(totals[0], self.is_target),
+            "background_loss": loss(totals.sum(axis=0), np.ones_like(self.is_target)),
+        }
 
     def _own_counts(self) -> Iterator[np.ndarray]:
         """For each order, how often the n-gram at each token occurs in the token's document."""

@@ -121,8 +121,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity, n_pieces: int) -> DataFra
         order = pc.sort_indices(pool, keys).to_numpy()
         placed = np.empty((2, len(pool)), np.int64)
         placed[:, order] = best_fit(pool["length"].to_numpy()[order], capacity)
-        pool = pool.drop_columns("pool").append_column("sequence_id", [placed[0] * n_pools + pool_no])
-        return pool.append_column("offset", [placed[1]])
+        pool = pool.append_column("sequence_id", [placed[0] * n_pools + pool_no])
+        return pool.append_column("offset", [placed[1]]).drop_columns("pool")
 
     schema = pieces.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
     pools = pieces.withColumn("pool", corpus.hash_part(n_pools, *identity)).groupBy("pool")

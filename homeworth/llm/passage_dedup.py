@@ -43,6 +43,7 @@ _CANDIDATES = (
     "doc_id bigint, text_hash bigint, start bigint, passage binary, "
     "source_id bigint, source_start bigint, source_end bigint"
 )
+_PAIR = ["doc_id", "text_hash", "source_id"]
 _MEASURES = ("start", "end", "source_start", "source_end", "n_words", "n_common", "n_distinct")
 
 
@@ -105,7 +106,7 @@ def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     sources = texts.selectExpr("doc_id AS source_id", "binary(text) AS whole").distinct()
     part = "substring(whole, int(source_start) + 1, int(source_end - source_start))"
     fetched = salted_lookup(candidates, sources, ["source_id"]).withColumn("source", F.expr(part))
-    measured = ", ".join(f"{name} bigint" for name in ("doc_id", "text_hash", "source_id", *_MEASURES))
+    measured = ", ".join(f"{name} bigint" for name in (*_PAIR, *_MEASURES))
     verified = fetched.drop("whole").mapInArrow(verify, measured).distinct()
     return verified.selectExpr(
         *("doc_id", "text_hash", "start", "end", "n_words"),
@@ -141,6 +142,9 @@ class _Shingles(NamedTuple):
     def of_text(self, row: int) -> np.ndarray:
         return np.arange(self.offsets[row], self.offsets[row + 1])
 
+    def span(self, places: np.ndarray) -> np.ndarray:
+        return np.array([self.starts[places[0]], self.ends[places[-1]]])
+
 
 class _ShardWindows:
     """A shard's windows. Each holds the shortest passages that begin from ``first`` to ``last``."""
@@ -152,17 +156,20 @@ class _ShardWindows:
         for factor in arrays.scramble(np.arange(1, search.n_hashes + 1, dtype=np.uint64)) | 1:
             permuted = hashes * factor
             left, centre, right = compact_windows(permuted >> 32, self.shingles.offsets, length)
-            first, last = np.maximum(left, centre - length + 1), np.minimum(centre, right - length + 1)
+            first = np.maximum(left, centre - length + 1)
+            last = np.minimum(centre, right - length + 1)
             found.append([arrays.scramble(permuted[centre]).view(np.int64), first, centre, last])
         signatures, self.first, centre, self.last = np.hstack(found)
         self.signatures, self.places = np.unique(signatures.view(np.uint64), return_inverse=True)
         self.rows = np.searchsorted(self.shingles.offsets, centre, side="right") - 1
-        self.doc_ids, self.bytes = shard["doc_id"].to_numpy()[self.rows], self.shingles.starts[centre]
+        self.doc_ids = shard["doc_id"].to_numpy()[self.rows]
+        self.bytes = self.shingles.starts[centre]
 
     def earliest(self) -> tuple[np.ndarray, Facts]:
         order = np.argsort(self.places)
         firsts = np.flatnonzero(arrays.run_heads(self.places[order]))
-        return self.signatures, _earliest(np.stack([self.doc_ids[order], self.bytes[order]]), firsts)
+        holders = np.stack([self.doc_ids[order], self.bytes[order]])
+        return self.signatures, _earliest(holders, firsts)
 
     def candidates(self, sources: Facts) -> dict:
         source_ids, source_bytes = sources[:, self.places]
@@ -220,11 +227,10 @@ def _verify(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
         there = there[is_whole & (source.ends[there] < source_lengths[row])]
         for ours, theirs, *counts in _similar_parts(own.hashes[here], source.hashes[there], search):
             ours, theirs = here[ours], there[theirs]
-            span = starts[row] + np.array([own.starts[ours[0]], own.ends[ours[-1]]])
-            origin = source_starts[row] + np.array([source.starts[theirs[0]], source.ends[theirs[-1]]])
+            span, origin = starts[row] + own.span(ours), source_starts[row] + source.span(theirs)
             rows.append(row)
             measures.append([*span, *origin, len(ours) + search.shingle_words - 1, *counts])
-    found = batch.select(["doc_id", "text_hash", "source_id"]).take(pa.array(rows, pa.int64()))
+    found = batch.select(_PAIR).take(pa.array(rows, pa.int64()))
     for name, column in zip(_MEASURES, np.array(measures, np.int64).reshape(-1, len(_MEASURES)).T):
         found = found.append_column(name, pa.array(column))
     return found

@@ -121,7 +121,8 @@ class QualityJudgement:
             raise ValueError(f"Give 1 to {MAX_RULES} rules")
         votes = F.array(*[rule.vote() for rule in rules])
         voted = corpus.materialise(text_signals(docs)).withColumn("votes", votes)
-        counts = {tuple(row.votes): row["count"] for row in voted.groupBy("votes").count().collect()}
+        patterns = voted.groupBy("votes").count().collect()
+        counts = {tuple(pattern): n_docs for pattern, n_docs in patterns}
         return cls(docs, voted, LabelModel.fit(counts, len(rules)))
 
     def report(self, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -194,7 +195,7 @@ def _count_marks(characters: str) -> Column:
 
 
 def _sorted_phrases() -> Column:
-    """Every three consecutive ``words`` with their place, sorted so that equal ones are adjacent."""
+    """Every three consecutive ``words`` with their place, sorted to bring equal ones together."""
     phrase = "concat(words[at], ' ', words[at + 1], ' ', words[at + 2])"
     phrases = f"transform(sequence(0, size(words) - 3), at -> struct({phrase} AS phrase, at AS at))"
     return F.expr(f"if(size(words) < 3, array(), sort_array({phrases}))")

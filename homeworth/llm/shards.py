@@ -63,7 +63,6 @@ class Shards:
         self,
         report: Callable[..., tuple[np.ndarray, Facts]],
         combine: Callable[[Facts, np.ndarray], Facts],
-        *,
         n_answers: int,
         keys_per_byte: float,
         spare_bits: int = 64,

@@ -52,7 +52,7 @@ class _Level:
 
 
 class SignatureTree:
-    """Sets, given as ``tokens`` and ``offsets``, as leaves in that order; like ones belong together.
+    """Sets of ``tokens``, as leaves in the order of ``offsets``; like ones should be adjacent.
 
     ``sizes`` are the true sizes: tokens that no other set has need not be listed.
     """

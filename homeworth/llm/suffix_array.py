@@ -19,7 +19,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     if (int(double.max()) + 1) * base >= 2**63:
         double = np.unique(double, return_inverse=True)[1]
 
-    # Where n % 3 == 1, the empty suffix is sampled too: its name parts the two halves of the sample.
+    # Where n % 3 == 1, the empty suffix is sampled too: its name parts the sample's two halves.
     ones, twos = np.arange(1, n + 1, 3), np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
     order = _sort_sample(double[sample] * base + single[sample + 2])[int(n % 3 == 1) :]

@@ -100,7 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
 
 def attach_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
-    """Give documents the column ``edits`` from rows of ``doc_id, edit_no, start, end, replacement``.
+    """Add the column ``edits`` from rows of ``doc_id, edit_no, start, end, replacement``.
 
     Edits are ordered by ``edit_no``, then by their fields. A repeated edit row counts once, and
     one whose id is null or unknown is ignored.

@@ -34,7 +34,9 @@ class SharedTokenizer[T]:
     options: tuple
 
     @classmethod
-    def of(cls, spark: SparkSession, path: str, build: Callable[..., T], *options) -> SharedTokenizer[T]:
+    def of(
+        cls, spark: SparkSession, path: str, build: Callable[..., T], *options
+    ) -> SharedTokenizer[T]:
         if Path(path).stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large to be a tokenizer")
         corpus.prepare_workers(spark)

@@ -61,7 +61,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9001, prose(903, 120)),
         (9002, prose(904, 120)),
         (9002, prose(905, 120)),
-        (9003, "Ünï cödé 漢字　かな 🙂👩‍👩‍👧 ▁x \x00   y\x1f\x85 z  \n\n  it's <|endoftext|> 12 "),
+        (9003, "Ünï 漢字\u3000かな 🙂 ▁x \x00 \xa0 y\x1f\x85 z  \n\n  it's <|endoftext|> 12 "),
         (9004, "a" * 5000),
         (9005, "la di " * 700),
         (9006, prose(906, 30_000)),

@@ -44,7 +44,8 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     docs = make_docs(spark, ROWS)
     kept = bag(drop_exact_duplicates(docs, ignore_case=False))
     assert kept <= bag(docs)
-    assert sorted(text or "" for _, text, *_ in kept.elements()) == sorted({t or "" for _, t in ROWS})
+    texts = sorted(text or "" for _, text, *_ in kept.elements())
+    assert texts == sorted({text or "" for _, text in ROWS})
 
 
 def test_no_documents(spark):

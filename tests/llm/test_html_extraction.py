@@ -13,6 +13,7 @@ from tests.llm.documents import bag, prose
 # All pages here are made up for the test.
 FIRST, SECOND, OTHER = (" ".join(prose(seed, 60).split()) for seed in range(3))
 LINKS = "<ul>" + "<li><a href='/'>Section</a></li>" * 8 + "</ul>"
+FRAGMENTS = "< > </ <! <![ --> & ; p li td a nav script svg article x \n".split(" ")
 
 
 def test_a_marked_article_is_kept_whole_and_alone():
@@ -56,14 +57,14 @@ def test_a_very_long_and_deeply_nested_page_is_read_whole():
     assert main_text(page) == "\n\n".join(["word word word"] * 20_000)
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ --> & ; p li td a nav script svg article x \n".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(parts):
     assert isinstance(main_text("".join(parts)), str)
 
 
 def test_odd_pages_have_defined_results(spark):
     schema = "page_id long, url string, html string, text int, n_chars string"
-    rows = [(1, None, None), (None, "u", ""), (2, "u", "bare 🙂"), (2, "u", "bare 🙂"), (3, "u", LINKS)]
+    rows = [(1, None, None), (None, "u", ""), *[(2, "u", "bare 🙂")] * 2, (3, "u", LINKS)]
     pages = spark.createDataFrame([(*row, 0, "x") for row in rows], schema)
     assert bag(extract_main_text(pages)) == {
         (1, None, "", 0): 1,

@@ -40,7 +40,7 @@ def near_copies() -> list:
         *(" ".join(words[start : start + 100]) for start in range(0, 100, 8)),
         *(" ".join(words[200 : 200 + size]) for size in (54, 44, 35)),
         *(edited(prose(2, 150), seed % 5, seed) for seed in range(60)),
-        *(f"{prose(3, 60)} {prose(10 + seed % 4, 20)} {prose(20 + seed // 4, 20)}" for seed in range(16)),
+        *(f"{prose(3, 60)} {prose(10 + n % 4, 20)} {prose(20 + n // 4, 20)}" for n in range(16)),
         "Two WORDS",
         "two\twords ",
     ]

@@ -31,7 +31,8 @@ def brute_force(texts, in_target, order: int, prior: float) -> list[tuple]:
         for word, *longer in ngrams(own):
             chance = (scale * model[word] + 1) / (size + len(vocabulary) + 2)
             for ngram in longer:
-                chance = (scale * model[ngram] + prior * chance) / (scale * histories[ngram[:-1]] + prior)
+                seen, chances = scale * model[ngram], scale * histories[ngram[:-1]]
+                chance = (seen + prior * chance) / (chances + prior)
             total -= math.log2(chance)
         return total / len(own)
 
@@ -56,7 +57,8 @@ def chatter(seed: int, step: int) -> str:
 @pytest.mark.parametrize("order", [1, 3])
 def test_losses_match_brute_force(spark, order):
     rows = odd_rows() + [(key, chatter(key, 1 + key % 2)) for key in range(12)]
-    scores = cross_entropy_difference(make_docs(spark, rows), F.col("doc_id") % 2 != 0, order, 2, 5.0)
+    is_odd = F.col("doc_id") % 2 != 0
+    scores = cross_entropy_difference(make_docs(spark, rows), is_odd, order, prior_weight=5.0)
     in_target = [key is not None and key % 2 != 0 for key, _ in rows]
     expected = brute_force([text for _, text in rows], in_target, order, 5.0)
     expected = sorted((str(key), *result) for (key, _), result in zip(rows, expected))
@@ -66,8 +68,9 @@ def test_losses_match_brute_force(spark, order):
 
 def test_unmarked_documents_like_the_target_score_lowest(spark):
     docs = make_docs(spark, [(key, chatter(key, 1 if key < 100 else 7)) for key in range(200)])
-    scores = dict(cross_entropy_difference(docs, F.col("doc_id") < 50).select("doc_id", "score").collect())
-    assert max(scores[key] for key in range(50, 100)) < 0 < min(scores[key] for key in range(100, 200))
+    scored = cross_entropy_difference(docs, F.col("doc_id") < 50)
+    scores = [row.score for row in sorted(scored.collect())]
+    assert max(scores[50:100]) < 0 < min(scores[100:])
 
 
 def test_without_a_target_all_scores_are_zero(spark):

@@ -35,7 +35,8 @@ def test_planted_passages_are_found_and_every_report_is_true(spark):
         texts[key] = f"{prose(1000 + key, key)} {passage} {prose(2000 + key, 30)}"
         texts[key + 1] = f"{prose(3000 + key, 70)} {copy} {prose(4000 + key, key % 3 * 40)}"
         planted[key + 1, key] = n_words
-    texts |= {200 + key: f"{prose(5000 + key, 60)} {prose(7, 35)} {prose(6000 + key, 60)}" for key in range(9)}
+    for key in range(200, 209):
+        texts[key] = f"{prose(5000 + key, 60)} {prose(7, 35)} {prose(6000 + key, 60)}"
     texts |= {300 + key: f"{prose(7000 + key, 60)} {prose(9, 80)}" for key in range(40)}
     planted |= {(300 + key, 300): 80 for key in range(1, 40)}
 

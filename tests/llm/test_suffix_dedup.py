@@ -16,7 +16,7 @@ from tests.llm.documents import CLASHING_NAMES, bag, edited, make_docs, odd_rows
 
 def brute_force(rows, length: int) -> Counter:
     texts = [(text or "").encode() for _, text in rows]
-    times = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    times = Counter(own[at : at + length] for own in texts for at in range(len(own) - length + 1))
     results = Counter()
     for (doc_id, _), text in zip(rows, texts):
         covered = bytearray(len(text))
@@ -31,7 +31,7 @@ def brute_force(rows, length: int) -> Counter:
 
 def assert_matches_brute_force(spark, rows, length: int) -> None:
     found = repeated_spans(make_docs(spark, rows), length).collect()
-    as_tuples = ((key, size, tuple(map(tuple, spans)), bytes(rest)) for key, size, spans, rest in found)
+    as_tuples = ((key, size, tuple(spans), bytes(rest)) for key, size, spans, rest in found)
     assert Counter(as_tuples) == brute_force(rows, length)
 
 
@@ -69,8 +69,9 @@ def test_random_texts_of_two_letters(spark, length):
 def test_frequent_anchors_are_split_without_losing_a_match(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", 600)
     passage = prose(0, 40)
-    texts = [f"{prose(seed // 2, 12)} {passage} {prose(100 + seed // 3, 12)}" for seed in range(2, 60)]
-    assert_matches_brute_force(spark, list(enumerate([*texts, *[prose(7, 50)] * 30, "z" * 900])), 100)
+    texts = [f"{prose(n // 2, 12)} {passage} {prose(100 + n // 3, 12)}" for n in range(2, 60)]
+    texts += [*[prose(7, 50)] * 30, "z" * 900]
+    assert_matches_brute_force(spark, list(enumerate(texts)), 100)
 
 
 def test_the_sample_documents(spark, sample_dir):
@@ -79,7 +80,8 @@ def test_the_sample_documents(spark, sample_dir):
 
 
 def test_removal_cuts_whole_characters_and_keeps_other_columns(spark):
-    docs = make_docs(spark, [(1, "1é-shared text-é1"), (2, "2©-shared text-è2"), (3, None), (None, "x")])
+    rows = [(1, "1é-shared text-é1"), (2, "2©-shared text-è2"), (3, None), (None, "x")]
+    docs = make_docs(spark, rows)
     cut = remove_repeated_spans(docs, 10)
     assert bag(cut, "doc_id", "text") == Counter([(1, "11"), (2, "22"), (3, None), (None, "x")])
     assert cut.dtypes == docs.dtypes

@@ -13,7 +13,7 @@ from homeworth.llm.token_counts import apply_edits, attach_edits, count_tokens
 from homeworth.llm.tokenizer_files import BYTE_BPE_FILE, default_path
 from tests.llm.documents import bag, make_docs, odd_rows, prose
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\x1f", "'", "s", "the", "é", "12", "!", "🙂"]
+FRAGMENTS = [*"  \n\t\xa0\u2003\x1f'sé!🙂", "  ", "the", "12"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).map("".join)
 
 
@@ -73,7 +73,8 @@ def test_stored_trees_take_edits_without_encoding_the_rest(spark, library, tmp_p
         (3, 1, 0, 0, "from nothing"),
         (None, 1, 0, 0, "no id"),
     ]
-    edits = spark.createDataFrame(rows, "doc_id long, edit_no int, start int, end int, replacement string")
+    schema = "doc_id long, edit_no int, start int, end int, replacement string"
+    edits = spark.createDataFrame(rows, schema)
     stored = attach_edits(spark.read.parquet(str(tmp_path / "trees")), edits)
     result = apply_edits(stored, tree_column="token_tree")
     texts = [long[:5000] + "new words" + long[5004:], "yab cd", "from nothing", "x"]
