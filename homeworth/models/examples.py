@@ -102,8 +102,8 @@ class Learner(ABC):
 
 def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
     """Partition and sort by ``row_id`` alone, so that a fit is the same on every cluster."""
-    n_partitions = max(math.ceil(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK)), n_rows // _MAX_TASK_ROWS, 2)
-    return rows.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
+    n_tasks = max(math.ceil(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK)), n_rows // _MAX_TASK_ROWS, 2)
+    return rows.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
 
 
 def _fits_at_once(spark: SparkSession) -> int:

@@ -26,8 +26,9 @@ class MllibLearner(Learner):
     def fit(self, examples: Examples) -> MllibModel:
         """MLlib draws by partition and position, so rows are put in a fixed order first."""
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(examples.class_sizes), 2)}}
-        ordered = _with_vectors(in_fixed_order(examples.training_rows, examples.n_training), examples.view)
-        with cached(ordered.select(F.col("label").alias("label", metadata=classes), "features")) as rows:
+        ordered = in_fixed_order(examples.training_rows, examples.n_training)
+        labelled = ordered.select(F.col("label").alias("label", metadata=classes), "features")
+        with cached(_with_vectors(labelled, examples.view)) as rows:
             return MllibModel(examples.view, Pipeline(stages=[self.estimator]).fit(rows))
 
     def settings(self) -> dict:

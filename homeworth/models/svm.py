@@ -90,7 +90,7 @@ class KernelSvm(Learner):
         fits = [partial(separate, *pair) for pair in combinations(classes, 2)]
         duels = concurrently(spark, *fits)
         if unsettled := [duel["classes"] for duel in duels if not duel["converged"]]:
-            message = f"The classes {unsettled} did not converge in {self.max_iterations} iterations"
+            message = f"Classes {unsettled} did not converge in {self.max_iterations} iterations"
             warnings.warn(message, RuntimeWarning, stacklevel=2)
         return KernelMachine(view, gamma, landmarks.tolist(), classes, duels)
 

@@ -210,16 +210,18 @@ class NeighbourIndex:
             chosen = visitors.select(columns).take(np.concatenate(near))
             return chosen.append_column("host_shard", pa.array(shards))
 
-        shards = self.points.where(f"{sql.bigints(self.n_shards)}[region] > 1").groupBy("region", "shard")
-        boxes = shards.applyInArrow(enclose, _BOX).withColumnRenamed("region", "host")
-        visitors, boxes = (side.groupBy("host", "lane") for side in self._in_lanes(visits, boxes, ["host"]))
-        chosen = visitors.cogroup(boxes).applyInArrow(choose, f"{visits.schema.toDDL()}, host_shard bigint")
+        large = self.points.where(f"{sql.bigints(self.n_shards)}[region] > 1")
+        boxes = large.groupBy("region", "shard").applyInArrow(enclose, _BOX)
+        boxes = boxes.withColumnRenamed("region", "host")
+        visitors, boxes = self._in_lanes(visits, boxes, ["host"])
+        lanes = visitors.groupBy("host", "lane").cogroup(boxes.groupBy("host", "lane"))
+        chosen = lanes.applyInArrow(choose, f"{visits.schema.toDDL()}, host_shard bigint")
         return chosen.where("host != region OR host_shard != shard")
 
     def _in_lanes(
         self, visits: DataFrame, hosts: DataFrame, keys: list[str]
     ) -> tuple[DataFrame, DataFrame]:
-        """Deal the visits with equal ``keys`` into bounded lanes, and repeat their hosts in each."""
+        """Deal visits with equal ``keys`` into bounded lanes, and repeat their hosts in each."""
         region, room = keys[0], _rows_per_task(self.view)
         most = dict(visits.groupBy(*keys).count().groupBy(region).max("count").collect())
         lanes = (math.ceil(most.get(host, 0) / room) for host in range(len(self.n_shards)))
@@ -269,10 +271,9 @@ def _split_again(
     n_parts = f"{sql.bigints(n_shards)}[region]"
     large = points.where(f"{n_parts} > 1")
     samples = large.where(uniform("shard borders", "row_id") < SAMPLED_PER_REGION / region_rows)
-    samples = samples.selectExpr(
-        "row_id AS id", "features AS values", "region AS home", f"explode(sequence(0L, {n_parts} - 1))"
-    )
-    parts = large.groupBy("region", "shard").cogroup(samples.groupBy("home", "col"))
+    in_every_part = f"explode(sequence(0L, {n_parts} - 1)) AS part"
+    samples = samples.selectExpr("row_id id", "features AS values", "region home", in_every_part)
+    parts = large.groupBy("region", "shard").cogroup(samples.groupBy("home", "part"))
     return points.where(f"{n_parts} = 1").union(parts.applyInArrow(assign, points.schema))
 
 

@@ -83,8 +83,8 @@ def _with_neighbours(index: NeighbourIndex, draws: DataFrame, k: int, slack: flo
     itself = nearest.where("neighbour_rank = 1").selectExpr("row_id", "0", "row_id")
     wanted = nearest.select("row_id", "neighbour_rank", "neighbour_id").union(itself)
     by_rank = "map_from_entries(collect_list((neighbour_rank, (neighbour_id, features))))"
-    bases = salted_lookup(wanted, points, ["neighbour_id"]).groupBy(F.col("row_id").alias("base_id"))
-    gathered = bases.agg(F.expr(f"{by_rank} AS neighbours"))
+    fetched = salted_lookup(wanted, points, ["neighbour_id"]).withColumnRenamed("row_id", "base_id")
+    gathered = fetched.groupBy("base_id").agg(F.expr(f"{by_rank} AS neighbours"))
     return checkpoint(gathered.selectExpr("*", "neighbours[0].features AS base"))
 
 

@@ -39,7 +39,7 @@ from homeworth.sources.tables import job_folder, read_table
 
 IS_TRAIN, IS_TEST = "data_split = 'train'", "data_split = 'test'"
 
-_FOREST_SETTINGS = ("n_estimators", "max_depth", "min_samples_split", "min_samples_leaf", "criterion")
+_FOREST_SETTINGS = "n_estimators max_depth min_samples_split min_samples_leaf criterion".split()
 
 
 def split_listings(data_dir: str, out: Folder, keep: tuple[str, ...] = ()) -> FeatureMatrix:
@@ -96,19 +96,20 @@ def train_forest_by_neighbour_score(
 ) -> DataFrame:
     """Train the forest on the features that the nearest-neighbour estimator scores highest."""
     out = job_folder(spark, output_dir, "train_forest_by_neighbour_score", data_dir, "listings")
-    return _train_and_test(RandomForest(), split_listings(data_dir, out), out, neighbour_information)
+    sales = split_listings(data_dir, out)
+    return _train_and_test(RandomForest(), sales, out, neighbour_information)
 
 
 def train_on_all_file_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the forest from the lines of sale files, with any further numeric columns as features."""
+    """Train the forest from the lines of sale files, using any further numeric columns too."""
     out = job_folder(spark, output_dir, "train_on_all_file_columns", data_dir, "listing_lines")
     return _train_on_all_columns(files_in_table(spark, data_dir, "listing_lines"), out)
 
 
 def train_on_listing_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
-    """Train the forest from a folder of sale files, with any further numeric columns as features."""
+    """Train the forest from a folder of sale files, using any further numeric columns too."""
     out = output_folder(spark, output_dir, "train_on_listing_folder", csv_dir)
     return _train_on_all_columns(CsvFiles.in_folder(csv_dir, out), out)
 

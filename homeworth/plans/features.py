@@ -64,12 +64,10 @@ def store_file_features(
 
 
 def further_numbers(files: CsvFiles) -> list[CsvColumn]:
-    """The named columns beyond the usual ones that hold only numbers, as ``extra_<no>_<header>``."""
-    headers = [
-        header
-        for _, header, kind in files.inferred_columns()
-        if kind != "string" and header not in CSV_HEADERS.values() and not re.search(UNNAMED, header)
-    ]
+    """The named numeric columns beyond the usual ones, as ``extra_<no>_<header>``."""
+    numeric = [header for _, header, kind in files.inferred_columns() if kind != "string"]
+    named = [header for header in numeric if not re.search(UNNAMED, header)]
+    headers = [header for header in named if header not in CSV_HEADERS.values()]
     return [
         CsvColumn(f"extra_{no}_{re.sub('[^a-z0-9]+', '_', header.lower())}", header, "double")
         for no, header in enumerate(headers, start=1)

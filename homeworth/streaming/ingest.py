@@ -16,6 +16,8 @@ from homeworth.streaming.runner import start
 
 FILE_IDS_PER_BATCH = 10**9
 
+_BLOCK_SUMMARY = "block bigint, last struct<row_id: bigint, day: date>, due boolean"
+
 
 def loaded_sales_table(out: Folder) -> BatchTable:
     columns = ", ".join(f"{column.name} {column.kind}" for column in LISTING_COLUMNS)
@@ -53,7 +55,8 @@ def start_loading_lines(
             lines = lines.union(checkpoint(headers.join(headless, "file_id", "semi")))
         _load_files(CsvFiles(lines), out, batch_no)
 
-    return start(stream_table(out.spark, data_dir, "listing_lines", bytes_per_batch), out, load, every)
+    stream = stream_table(out.spark, data_dir, "listing_lines", bytes_per_batch)
+    return start(stream, out, load, every)
 
 
 def start_loading_folder(csv_dir: str, out: Folder, every: str | None = None) -> StreamingQuery:
@@ -105,7 +108,7 @@ def _load_files(files: CsvFiles, out: Folder, batch_no: int) -> None:
 def repaired_dates_table(out: Folder) -> KeyedTable:
     """A late row can only move a gap's source closer, so the greatest source is the current one."""
     schema = "row_id bigint, filled_date date, source_row_id bigint"
-    return KeyedTable(out / "repaired_dates", schema, ["row_id"], ["source_row_id"], bucket_by="row_id")
+    return KeyedTable(out / "repaired_dates", schema, ["row_id"], ["source_row_id"], "row_id")
 
 
 def start_date_repair(sales: DataFrame, out: Folder, every: str | None = None) -> StreamingQuery:
@@ -115,7 +118,7 @@ def start_date_repair(sales: DataFrame, out: Folder, every: str | None = None) -
     and of the earlier rows only the blocks that it can change.
     """
     arrivals = BatchTable(out / "arrivals", "row_id bigint, day date", bucket_by="row_id")
-    blocks = BatchTable(out / "blocks", "block bigint, last struct<row_id: bigint, day: date>, due boolean")
+    blocks = BatchTable(out / "blocks", _BLOCK_SUMMARY)
 
     def repair(batch: DataFrame, batch_no: int) -> None:
         arrived = arrivals.append(batch, batch_no)
@@ -137,7 +140,7 @@ def stream_forward_fill_dates(
 
 
 def _summarise_blocks(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each block's ``last`` dated row. A block is ``due`` if it has new rows or follows a new date."""
+    """Each block's ``last`` dated row. It is ``due`` if it has new rows or follows a new date."""
     dated = "if(day IS NULL, NULL, struct(row_id, day)) AS last"
     rows = arrived.selectExpr(f"shiftright(row_id, {BLOCK_BITS}) AS block", dated, "true AS is_new")
     blocks = rows.union(earlier.selectExpr("block", "last", "false")).groupBy("block")
@@ -153,4 +156,4 @@ def _fill_due_blocks(rows: DataFrame, summary: DataFrame) -> DataFrame:
     rows = rows.drop("block").union(summary.where("NOT due AND last IS NOT NULL").select("last.*"))
     sourced = rows.selectExpr("*", "if(day IS NULL, NULL, struct(*)) AS source")
     filled = forward_fill(sourced, "source", ["row_id"]).where("day IS NULL")
-    return filled.selectExpr("row_id", "source.day AS filled_date", "source.row_id AS source_row_id")
+    return filled.selectExpr("row_id", "source.day filled_date", "source.row_id source_row_id")

@@ -148,7 +148,7 @@ def test_regions_that_the_sample_leaves_too_large_are_cut_again(spark, small_reg
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, lookup.BROADCAST_BYTES])
-def test_the_draws_of_a_class_of_six_are_spread_over_tasks(spark, monkeypatch, set_conf, broadcast_bytes):
+def test_the_draws_of_a_class_of_six_are_spread_out(spark, monkeypatch, set_conf, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
     set_conf("spark.sql.adaptive.enabled", "false")

@@ -146,7 +146,8 @@ def test_files_are_loaded_once_as_they_land(spark, sample_dir, tmp_path, out):
 
 
 def test_files_that_bounded_batches_tear_apart_are_loaded_whole(spark, awkward_dir, tmp_path, out):
-    lines, landing = read_arrow(awkward_dir, "listing_lines"), Path(table_path(tmp_path, "listing_lines"))
+    lines = read_arrow(awkward_dir, "listing_lines")
+    landing = Path(table_path(tmp_path, "listing_lines"))
     landing.mkdir()
     for part in range(3):
         pq.write_table(lines.take(np.arange(part, len(lines), 3)), landing / f"{part}.parquet")
@@ -174,7 +175,8 @@ def test_a_late_date_reads_only_the_blocks_that_it_changes(spark, tmp_path, out,
     assert arrive("1.parquet", dates) == {gap: first, last_gap: dated}
     monkeypatch.setattr(BatchTable, "read_parts", watched)
     assert arrive("2.parquet", {late: "2/1/2024"}) == {gap: late, last_gap: dated}
-    assert {path[-8:] for path in read if "/arrivals/" in path} == {f"bucket={no}" for no in (1, 2, 3)}
+    buckets = {Path(path).name for path in read if "/arrivals/" in path}
+    assert buckets == {"bucket=1", "bucket=2", "bucket=3"}
 
 
 def test_remembered_keys_are_kept_in_rocksdb(spark, awkward_dir, out):

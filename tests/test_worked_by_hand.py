@@ -70,7 +70,8 @@ def test_derived_features(spark, tables):
 
 def test_preview(spark, tables):
     data_dir = tables("listings", "row_id price", *[(no, no) for no in (70, 9, 8, 30, 5)], (6, NAN))
-    found = rows_of(cleaning.preview_listings(spark, data_dir), "row_id", "price", "n_rows", "n_columns")
+    columns = ("row_id", "price", "n_rows", "n_columns")
+    found = rows_of(cleaning.preview_listings(spark, data_dir), *columns)
     assert found == [(5, 5, 6, 19), (6, None, 6, 19), (8, 8, 6, 19), (9, 9, 6, 19), (30, 30, 6, 19)]
 
 
@@ -80,7 +81,8 @@ def test_absent_headers(spark, tables):
 
     files = [(1, 0, without("Rooms", "Address")), (2, 0, without("Rooms", "Bedroom2"))]
     tables("listing_lines", "file_id line_no line_text", *files)
-    data_dir = tables("price_lines", "file_id line_no line_text", (1, 0, without("Date", "Car") + ",car"))
+    price_header = without("Date", "Car") + ",car"
+    data_dir = tables("price_lines", "file_id line_no line_text", (1, 0, price_header))
     assert rows_of(loading.validate_file_headers(spark, data_dir)) == [
         ("listing_lines", 1, "Rooms", "Address", False),
         ("listing_lines", 2, "", "Bedroom2,Rooms", True),
