@@ -2,8 +2,9 @@
 
 Parser events cut a page into lines, one per block of text, without building a tree. Each line gets
 the ratio of its text to the tags spent on it. The ratios are smoothed with a Gaussian and split
-into two clusters; the elements around the lines of the high cluster are the content regions. All
-of a region is kept, so short paragraphs, headings and lists inside an article stay with it.
+into two clusters; the elements around the lines of the high cluster are the content regions. The
+article is the region that the page marks or that its title leads to, or else the largest, with its
+like siblings. All of it is kept, so short paragraphs, headings and lists stay with it.
 
 Text counts for nothing where markup itself says that it is a menu, footer, advert or the like, and
 link text does not count either. On pages without such markup the ratios decide alone.
@@ -16,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ from homeworth.llm.arrays import in_slices
 
 SMOOTHING_LINES = 1.0
 
+# The region after the title is the article unless another has this many times its text.
+_MAX_SIZE_RATIO = 5
+
 # Kinds of HTML elements.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset(
@@ -34,12 +39,14 @@ _UNSEEN = frozenset(
     "video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_CONTAINERS = frozenset("article body center div html main section".split()) | _FURNITURE
+_CONTAINERS = frozenset("article body center div html main section td".split())
+_WHOLE_PAGE = frozenset(["", "html", "body"])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS.union(
+    _FURNITURE,
     _HEADINGS,
     "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary "
-    "table td th tr ul".split(),
+    "table th tr ul".split(),
 )
 # The open elements that a start tag ends, beside a paragraph, which every block ends.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
@@ -92,15 +99,24 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     threshold = _threshold(smoothed)
     is_dense = (smoothed >= threshold) & (own >= threshold)
     is_dense[own.argmax()] = True
-    dense = [line for line, chosen in zip(lines, is_dense) if chosen]
-    regions = {line.block.region for line in _within_article(dense, lines)}
+    title = next((at for at, line in enumerate(lines) if line.is_title), None)
+    dense = list(compress(lines, is_dense))
+    regions = _article_regions(dense, None if title is None else lines[title])
 
     opened = np.zeros(len(lines) + 1, int)
     for region in regions:
         opened[region.first_line] += 1
         opened[region.end_line] -= 1
-    inside = np.cumsum(opened) > 0
-    return "\n\n".join(line.text for line, kept in zip(lines, inside) if kept and line.is_prose)
+    is_kept = np.cumsum(opened)[:-1] > 0
+    if regions[0].tag in _WHOLE_PAGE:
+        is_kept &= is_dense | [line.block.box is regions[0] for line in lines]
+    # A lone link in the high cluster is part of the text; other links are menus.
+    is_link = np.array([False, *(line.is_link for line in lines), False])
+    is_kept &= ~(is_link[1:-1] & (is_link[:-2] | is_link[2:] | (smoothed < threshold)))
+    if title is not None and title < regions[0].first_line and regions[0].tag != "article":
+        is_kept[title] |= lines[title].block.box in (regions[0].outer, regions[0].outer.outer)
+    kept = (line for line in compress(lines, is_kept) if not line.block.is_furniture)
+    return "\n\n".join(line.text for line in kept)
 
 
 def _smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -117,27 +133,44 @@ def _threshold(values: np.ndarray) -> float:
     return border
 
 
-def _within_article(dense: list[_Line], lines: list[_Line]) -> list[_Line]:
-    """Where the page marks its article, dense lines elsewhere belong to something else."""
-    for tag in ("article", "main"):
-        if marked := [line for line in dense if line.block.region.tag == tag]:
-            return marked
-    titles = [line for line in lines if line.block.tag == "h1" and line.is_prose]
-    return [line for line in titles if line.block.region.tag == "article"] or dense
+def _article_regions(dense: list[_Line], title: _Line | None) -> list[_Element]:
+    """Of the regions around the dense lines, those that are the article and not something else."""
+    sizes = Counter()
+    for line in dense:
+        sizes[line.region] += line.n_unlinked_chars
+    if title and title.block.box.tag == "article":
+        return [title.block.box]
+    marked = [region for region in sizes if region.tag == "article"]
+    main = max(marked or sizes, key=sizes.get)
+    if title and not marked:
+        large = (region for region in sizes if sizes[region] * _MAX_SIZE_RATIO >= sizes[main])
+        main = next((region for region in large if region.end_line > title.block.end_line), main)
+    return [region for region in sizes if region.kind == main.kind]
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An element's range of lines, and the ``region`` that a dense line in it would select."""
+    """An element and its range of lines.
+
+    ``block`` and ``box`` are the nearest block and container, itself included, and ``outer`` is
+    the container around it. An article is one container, whatever it holds.
+    """
 
     tag: str
+    classes: str = ""
     first_line: int = 0
     end_line: int = 0
     is_unseen: bool = False
     is_furniture: bool = False
     is_link: bool = False
-    region: _Element | None = None
     block: _Element | None = None
+    box: _Element | None = None
+    outer: _Element | None = None
+
+    @property
+    def kind(self) -> tuple:
+        """Equal for siblings that are parts of one thing."""
+        return self.outer, self.tag, self.classes
 
 
 @dataclass(slots=True)
@@ -147,16 +180,25 @@ class _Line:
     n_unlinked_chars: int
     block: _Element
 
-    @property
-    def is_prose(self) -> bool:
-        """False for furniture, and outside articles for items that are nothing but links."""
-        may_be_a_link = self.block.tag in _HEADINGS | {"p"} or self.block.region.tag == "article"
-        return not self.block.is_furniture and (self.n_unlinked_chars > 0 or may_be_a_link)
-
     @property
     def ratio(self) -> float:
         return 0.0 if self.block.is_furniture else self.n_unlinked_chars / max(self.n_tags, 1)
 
+    @property
+    def is_link(self) -> bool:
+        return 4 * self.n_unlinked_chars < len(self.text) and self.block.tag not in _HEADINGS
+
+    @property
+    def is_title(self) -> bool:
+        return self.block.tag == "h1" and not self.block.is_furniture
+
+    @property
+    def region(self) -> _Element:
+        """The line's container. One that holds nothing else only stands in for a paragraph."""
+        box = self.block.box
+        is_paragraph = box.end_line - box.first_line == 1 and box.tag not in ("article", "main")
+        return box.outer if is_paragraph and box.outer.tag not in _WHOLE_PAGE else box
+
 
 class _LineReader(HTMLParser):
     """Turns parser events into lines, keeping only the stack of open elements."""
@@ -164,10 +206,11 @@ class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         page = _Element("")
-        page.region = page.block = page
+        page.block = page.box = page.outer = page
         self.lines: list[_Line] = []
         self._open, self._n_open = [page], Counter()
         self._parts, self._n_tags, self._n_unlinked_chars = [], 0, 0
+        self._follows_break = False
 
     @classmethod
     def read(cls, html: str) -> list[_Line]:
@@ -190,7 +233,7 @@ class _LineReader(HTMLParser):
         if not self._open[-1].is_unseen and tag not in ("html", "head", "meta", "link"):
             self._n_tags += 1
         if tag == "br":
-            self._parts.append(" ")
+            self._break()
         elif tag not in _VOID:
             self._open.append(self._element(tag, dict(attrs)))
             self._n_open[tag] += 1
@@ -205,12 +248,13 @@ class _LineReader(HTMLParser):
         element = self._open[-1]
         if not element.is_unseen:
             self._parts.append(data)
+            self._follows_break &= data.isspace()
             if not element.is_link:
                 self._n_unlinked_chars += len(data.strip())
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
-        in_article = parent.region.tag in ("article", "main")
+        in_article = parent.box.tag in ("article", "main")
         # A form or a misleading class may wrap a whole page, but no furniture holds its main part.
         is_furniture = tag not in ("html", "body", "main") and (
             parent.is_furniture or _is_furniture(tag, attributes, in_article)
@@ -218,12 +262,21 @@ class _LineReader(HTMLParser):
         is_aside_in_line = is_furniture and not parent.is_furniture and tag not in _BLOCKS
         is_unseen = parent.is_unseen or tag in _UNSEEN or is_aside_in_line or _is_hidden(attributes)
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        element = _Element(tag, len(self.lines), 0, is_unseen, is_furniture, is_link)
-        opens_region = tag == "article" or (not in_article and (tag in _CONTAINERS or tag == "td"))
-        element.region = element if opens_region else parent.region
+        element = _Element(tag, attributes.get("class") or "", len(self.lines), outer=parent.box)
+        element.is_unseen, element.is_furniture, element.is_link = is_unseen, is_furniture, is_link
+        is_chapter = tag == "section" and parent.box.tag not in _WHOLE_PAGE
+        is_box = tag in _CONTAINERS and parent.box.tag != "article" and not is_chapter
+        element.box = element if is_box else parent.box
         element.block = element if tag in _BLOCKS or is_unseen else parent.block
         return element
 
+    def _break(self) -> None:
+        """One line break is white space; a second one in a row parts two blocks."""
+        if self._follows_break:
+            self._end_line()
+        self._parts.append(" ")
+        self._follows_break = True
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of this kind, and all that were left open inside it."""
         while True:

@@ -45,6 +45,31 @@ def test_ratios_alone_find_the_content_of_an_unmarked_page(box):
     assert main_text(page) == f"Title\n\n{FIRST}\n\nYes.\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<div class=a><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p></div>",
+        "<div class=a><h1>{}</h1><div>{}</div><div>{}</div><div>{}</div></div>",
+        "<div class=a><h1>{}</h1><div class=b><p>{}<p>{}<p>{}</div></div>",
+        "<div class=a><h1>{}</h1>{}<br><br>{}<br>\n<br>{}</div>",
+        "<main><header><h1>{}</h1></header><section><p>{}</section><section><p>{}<p>{}</main>",
+        "<article><h1><a href=/>{}</a></h1><p>{}<p><a href=/>{}</a><p>{}" + LINKS + "</article>",
+    ],
+)
+def test_unnamed_notices_sidebars_and_comments_are_left_out(article):
+    blocks = ["Title", FIRST, "Yes.", SECOND]
+    comment = f"<div class=z><b><a href=/>Ann</a></b><p>{OTHER}</p></div>"
+    page = f"""<body><div class=u>{OTHER}</div><div class=v>{LINKS}</div>{article.format(*blocks)}
+        <div class=w>{comment * 4}</div><div class=x><h3>More</h3><p>{OTHER}</p>{LINKS}</div>
+        <div class=y>All rights reserved.</div></body>"""
+    assert main_text(page) == "\n\n".join(blocks)
+
+
+def test_an_article_may_stand_directly_in_the_body():
+    page = f"<div>{LINKS}</div><h1>Title</h1><p>{FIRST}<p>Yes.<div><i>Top</i> <i>2024</i></div>"
+    assert main_text(page) == f"Title\n\n{FIRST}\n\nYes."
+
+
 def test_smoothing_discounts_a_lone_dense_line_among_links():
     teaser = "A line of about the length of a short paragraph"
     page = f"<div><p>{FIRST}</p><p>{SECOND}</p></div><div>{LINKS}<p>{teaser}</p>{LINKS}</div>"
