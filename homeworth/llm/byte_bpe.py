@@ -1,7 +1,8 @@
 """Byte-level BPE with the ``tokenizers`` library, which sees each distinct pre-token once."""
 
 import json
-from itertools import pairwise
+import os
+from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from homeworth.llm import arrays
 from homeworth.llm.pretokens import PretokenEncoder
 from homeworth.llm.tokenizer_files import BYTE_BPE_FILE, SharedTokenizer, default_path
 
-_PRETOKENS_AT_ONCE = 2000
+_PRETOKENS_PER_TEXT = 200
 # The bytes with which no white space begins in UTF-8.
 _STARTS_NO_SPACE = np.arange(256) > 0x20
 _STARTS_NO_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -31,6 +32,13 @@ class ByteBpe(PretokenEncoder):
         self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Spark has given this process one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # In the vocabulary, one character stands for each byte.
+        spellings = {at: token for token, at in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        spellings |= {at: token.content.encode() for at, token in added.items()}
+        self._token_bytes = np.array([len(spellings.get(at, "")) for at in range(max(spellings) + 1)])
 
     def borders(self, data: np.ndarray) -> np.ndarray:
         is_border = data == 0x20
@@ -39,14 +47,19 @@ class ByteBpe(PretokenEncoder):
         return is_border
 
     def encode_pretokens(self, pretokens: list[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(pretokens), _PRETOKENS_AT_ONCE):
-            words = [word.decode() for word in pretokens[first : first + _PRETOKENS_AT_ONCE]]
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, np.int32).tobytes()
-            offsets = 4 * arrays.offsets_of(np.bincount(encoded.word_ids, minlength=len(words)))
-            packed += [ids[start:end] for start, end in pairwise(offsets.tolist())]
-        return packed
+        """The library is quickest on long texts, so pre-tokens are joined wherever a border results."""
+        if not pretokens:
+            return []
+        data, offsets = b"".join(pretokens), arrays.offsets_of(list(map(len, pretokens)))
+        is_joined = self.borders(np.frombuffer(data, np.uint8))[offsets[:-1]] & (np.diff(offsets) > 1)
+        is_joined[::_PRETOKENS_PER_TEXT] = False
+        bounds = pairwise([*offsets[:-1][~is_joined].tolist(), len(data)])
+        texts = [data[start:end].decode() for start, end in bounds]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), np.int32)
+        cuts = ids.itemsize * arrays.offsets_of(self._token_bytes[ids]).searchsorted(offsets)
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
 
 
 def share_byte_bpe(
