@@ -14,7 +14,7 @@ from homeworth.llm.lm_scoring import cross_entropy_difference
 from homeworth.llm.packing import pack_documents
 from homeworth.llm.passage_dedup import near_duplicate_passages
 from homeworth.llm.quality_rules import QualityJudgement
-from homeworth.llm.sentence_pieces import SentencePieces
+from homeworth.llm.sentence_pieces import encode_documents
 from homeworth.llm.suffix_dedup import repeated_spans
 from homeworth.operators.lookup import lookup
 from homeworth.sources.tables import read_as_stored
@@ -40,7 +40,7 @@ def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
     return repeated_spans(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
@@ -75,13 +75,5 @@ def plan_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
-    pieces, text = SentencePieces(spark), F.coalesce("text", F.lit(""))
-    encoded = read_documents(spark, data_dir).select(
-        "doc_id", F.sha2(text, 256).alias("digest"), pieces.encode(text).alias("piece_ids")
-    )
-    return encoded.select(
-        "doc_id",
-        F.size("piece_ids").cast("bigint").alias("n_pieces"),
-        "piece_ids",
-        (F.sha2(pieces.decode(F.col("piece_ids")), 256) == F.col("digest")).alias("round_trips"),
-    )
+    encoded = encode_documents(read_documents(spark, data_dir), verify=True)
+    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("bigint"))

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -116,49 +116,40 @@ class UnigramModel(PretokenEncoder):
         return ids[::-1]
 
 
-class SentencePieces:
-    """Column functions for the model at ``model_path``, which is read on the submitting machine."""
+def encode_documents(
+    docs: DataFrame, model_path: str | None = None, verify: bool = False
+) -> DataFrame:
+    """``doc_id`` and ``piece_ids`` for every row. The model is read on the submitting machine.
 
-    def __init__(self, spark: SparkSession, model_path: str | None = None) -> None:
-        path = model_path or default_path(SENTENCEPIECE_FILE)
-        self._model = SharedTokenizer.of(spark, path, UnigramModel)
+    With ``verify``, the ids are decoded again, and ``round_trips`` says if that gave the text back.
+    """
+    shared = _share_model(docs.sparkSession, model_path)
 
-    def encode(self, text: Column) -> Column:
-        """The ``array<int>`` of piece ids."""
-        model = self._model
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.get()
+        for batch in arrays.in_slices(batches):
+            ids = arrays.as_lists(*model.encode(batch["text"]))
+            columns = {"doc_id": batch["doc_id"], "piece_ids": ids}
+            if verify:
+                columns["round_trips"] = pc.equal(pa.array(model.decode(ids)), batch["text"])
+            yield pa.record_batch(columns)
 
-        @F.arrow_udf("array<int>")
-        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                slices = _slices(texts, pc.binary_length(texts), arrays.SLICE_BYTES)
-                yield pa.concat_arrays([arrays.as_lists(*model.get().encode(s)) for s in slices])
+    schema = "doc_id bigint, piece_ids array<int>" + ", round_trips boolean" * verify
+    return docs.select(corpus.doc_id(), corpus.text()).mapInArrow(encode, schema)
 
-        return encode_pieces(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
 
-    def decode(self, ids: Column) -> Column:
-        """The text of an array of piece ids; empty for a null array."""
-        model = self._model
-
-        @F.arrow_udf("string")
-        def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                slices = _slices(lists, lists.value_lengths().fill_null(0), arrays.SLICE_BYTES // 4)
-                yield pa.array([t for s in slices for t in model.get().decode(s)], pa.string())
-
-        return decode_pieces(ids.cast("array<int>"))
-
-
-def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``doc_id`` and ``piece_ids`` for every row."""
-    pieces = SentencePieces(docs.sparkSession, model_path)
-    return docs.select(corpus.doc_id(), pieces.encode(F.col("text")).alias("piece_ids"))
+def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``doc_id`` and ``text`` for every row of ``encode_documents``; empty for null ids."""
+    shared = _share_model(encoded.sparkSession, model_path)
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array(shared.get().decode(batch["piece_ids"]), pa.string())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
-def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``doc_id`` and ``text`` for every row of ``encode_documents``."""
-    pieces = SentencePieces(encoded.sparkSession, model_path)
-    return encoded.select(corpus.doc_id(), pieces.decode(F.col("piece_ids")).alias("text"))
+    ids = encoded.select(corpus.doc_id(), F.col("piece_ids").cast("array<int>"))
+    return ids.mapInArrow(decode, "doc_id bigint, text string")
 
 
-def _slices(values: pa.Array, sizes: pa.Array, limit: int) -> list[pa.Array]:
-    return [values[first:end] for first, end in arrays.cut_points(sizes.to_numpy(), limit)]
+def _share_model(spark: SparkSession, path: str | None) -> SharedTokenizer[UnigramModel]:
+    return SharedTokenizer.of(spark, path or default_path(SENTENCEPIECE_FILE), UnigramModel)
