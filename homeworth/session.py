@@ -16,5 +16,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
     }
+    if master and master.startswith("local"):
+        defaults["spark.python.unix.domain.socket.enabled"] = "true"
     builder = SparkSession.builder.appName("homeworth").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
