@@ -22,6 +22,9 @@ from homeworth.llm.suffix_dedup import remove_repeated_spans
 from homeworth.session import build_session
 from homeworth.sources.tables import job_folder
 
+# Short enough to catch any passage of more than 50 words of prose.
+MIN_REPEATED_BYTES = 250
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
@@ -39,8 +42,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long repeated strings, drop documents left without a word, and recount ``n_chars``."""
-    cut = remove_repeated_spans(docs).where(F.col("text").rlike(r"\S"))
+    """Cut out long repeated strings, drop documents left blank, and recount ``n_chars``."""
+    cut = remove_repeated_spans(docs, MIN_REPEATED_BYTES).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
