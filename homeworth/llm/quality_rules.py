@@ -28,7 +28,7 @@ MAX_RULES = 12
 
 # Before any evidence, a rule counts as right in 7 of 10 votes.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.7, 10
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-6
 
 _SPACE = r"\x20\x09-\x0D"
 # The commonest function words of English, French, German and Spanish.

@@ -2,6 +2,7 @@ import duckdb
 import pytest
 
 from homeworth.llm import jobs, jobs_sql
+from homeworth.llm.__main__ import main
 from tests.helpers import assert_same_rows, read_arrow
 
 
@@ -33,3 +34,9 @@ def test_job_matches_its_statement(spark, larger_sample_dir, job, statement):
 def test_job_covers_every_document(spark, sample_dir, job, holds):
     found = [row.doc_id for row in job(spark, sample_dir).where(holds).select("doc_id").collect()]
     assert sorted(found) == sorted(read_arrow(sample_dir, "documents")["doc_id"].to_pylist())
+
+
+def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path):
+    main(["find_near_duplicate_passages", sample_dir, str(tmp_path / "passages")])
+    passages = spark.read.parquet(str(tmp_path / "passages")).collect()
+    assert passages and all(row.source_id < row.doc_id and row.n_words >= 50 for row in passages)
