@@ -3,6 +3,7 @@
 import json
 import os
 from itertools import chain, pairwise
+from string import ascii_letters
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -13,16 +14,21 @@ from homeworth.llm.pretokens import PretokenEncoder
 from homeworth.llm.tokenizer_files import BYTE_BPE_FILE, SharedTokenizer, default_path
 
 _PRETOKENS_PER_TEXT = 200
-# The bytes with which no white space begins in UTF-8.
-_STARTS_NO_SPACE = np.arange(256) > 0x20
-_STARTS_NO_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+# Kinds of bytes, as bits. The four high bytes are those that can begin other white space in UTF-8.
+_SPACE, _NO_SPACE, _LETTER, _STOP = 1, 2, 4, 8
+_KINDS = np.where(np.arange(256) > 0x20, _NO_SPACE, 0).astype(np.uint8)
+_KINDS[[0xC2, 0xE1, 0xE2, 0xE3]] = 0
+_KINDS[list(b" \t\n")] = _SPACE
+_KINDS[list(ascii_letters.encode())] |= _LETTER
+_KINDS[list(b".,;:!?")] |= _STOP
 
 
 class ByteBpe(PretokenEncoder):
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The byte-level split pattern starts anew at every space that is followed by no white space, so
-    texts are cut there. With ``plain_specials``, the name of a special token is ordinary text.
+    The byte-level split pattern always starts anew at the last of some white space, and at a stop
+    after a letter, so texts are cut there. With ``plain_specials``, the name of a special token is
+    ordinary text.
     """
 
     def __init__(self, definition: bytes, plain_specials: bool = False) -> None:
@@ -38,20 +44,27 @@ class ByteBpe(PretokenEncoder):
         spellings = {at: token for token, at in self._tokenizer.get_vocab().items()}
         added = self._tokenizer.get_added_tokens_decoder()
         spellings |= {at: token.content.encode() for at, token in added.items()}
-        self._token_bytes = np.array([len(spellings.get(at, "")) for at in range(max(spellings) + 1)])
+        self._token_bytes = np.zeros(max(spellings) + 1, int)
+        self._token_bytes[list(spellings)] = list(map(len, spellings.values()))
+        # White space that runs up to an added token is not split.
+        self._kinds = _KINDS.copy()
+        self._kinds[[spellings[at][0] for at in added]] = 0
+        if any(len(self.split_one(spellings[at])) > 1 for at in added):
+            raise ValueError("Expected added tokens that are not made of several words")
 
     def borders(self, data: np.ndarray) -> np.ndarray:
-        is_border = data == 0x20
-        is_border[:-1] &= _STARTS_NO_SPACE[data[1:]]
-        is_border[-1:] = False
-        return is_border
+        kinds = np.frombuffer(b"\0" + data.tobytes().translate(self._kinds) + b"\0", np.uint8)
+        before, own, after = kinds[:-2], kinds[1:-1], kinds[2:]
+        ends_spaces = (own & _SPACE > 0) & (after & _NO_SPACE > 0)
+        return ends_spaces | (own & _STOP > 0) & (before & _LETTER > 0)
 
     def encode_pretokens(self, pretokens: list[bytes]) -> list[bytes]:
-        """The library is quickest on long texts, so pre-tokens are joined wherever a border results."""
+        """The library is quickest on long texts, so pre-tokens are joined where a border forms."""
         if not pretokens:
             return []
         data, offsets = b"".join(pretokens), arrays.offsets_of(list(map(len, pretokens)))
-        is_joined = self.borders(np.frombuffer(data, np.uint8))[offsets[:-1]] & (np.diff(offsets) > 1)
+        is_joined = self.borders(np.frombuffer(data, np.uint8))[offsets[:-1]]
+        is_joined &= np.diff(offsets) > 1
         is_joined[::_PRETOKENS_PER_TEXT] = False
         bounds = pairwise([*offsets[:-1][~is_joined].tolist(), len(data)])
         texts = [data[start:end].decode() for start, end in bounds]
@@ -73,6 +86,9 @@ def _check_definition(definition: dict) -> None:
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition.get("normalizer") or splitter.get("add_prefix_space")
     added = definition.get("added_tokens") or []
-    takes_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+    takes_spaces = any(
+        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+        for token in added
+    )
     if not is_byte_level or alters_text or takes_spaces:
-        raise ValueError("Expected a byte-level tokenizer that leaves the text and its spaces alone")
+        raise ValueError("Expected a byte-level tokenizer that leaves texts and spaces alone")

@@ -1,8 +1,8 @@
 """Token counts that follow edits without encoding whole documents again.
 
 Each document carries a segment tree whose leaves are its pre-tokens and whose nodes hold sums of
-characters and tokens. An edit descends to the leaves that it touches, adds the leaf before where
-their border could move, encodes just that text, and updates the sums above. Trees are an ordinary
+characters and tokens. An edit descends to the leaves that it touches, adds the neighbours whose
+borders could move, encodes just that text, and updates the sums above. Trees are an ordinary
 binary column, so they can be stored with the documents and edited again by a later job.
 
 A null text is an empty one, with no tokens. Ids play no part in building or editing, so null and
@@ -28,8 +28,6 @@ from homeworth.operators.lookup import salted_lookup
 EDITS = "array<struct<start: bigint, end: bigint, replacement: string>>"
 
 _CHARS, _TOKENS = 0, 1
-# A border depends on this many characters after it.
-_BORDER_CONTEXT = 2
 _COUNTED = "doc_id bigint, text string, n_tokens bigint, token_tree binary"
 _EDIT_REPORT = ("n_tokens_before", "n_edits", "n_rejected_edits", "n_encoded_chars")
 
@@ -80,8 +78,9 @@ class TokenTree:
 
     def edit(self, text: str, start: int, end: int, new: str, encoder: ByteBpe) -> int:
         """Account for ``new`` in place of ``text[start:end]``; return the characters encoded."""
-        first, region_start, _ = self.find(max(start - _BORDER_CONTEXT, 0))
-        last, _, region_end = self.find(max(end - 1, 0))
+        # A border depends on the character before it and the two after it.
+        first, region_start, _ = self.find(max(start - 2, 0))
+        last, _, region_end = self.find(max(min(end, len(text) - 1), 0))
         region = text[region_start:start] + new + text[end:region_end]
         pretokens = encoder.split_one(region.encode())
         # The tree keeps its shape: spare leaves stay empty, and the last one takes any surplus.

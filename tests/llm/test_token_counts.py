@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,7 +13,7 @@ from homeworth.llm.token_counts import apply_edits, attach_edits, count_tokens
 from homeworth.llm.tokenizer_files import BYTE_BPE_FILE, default_path
 from tests.llm.documents import bag, make_docs, odd_rows, prose
 
-FRAGMENTS = [*"  \n\t\xa0\u2003\x1f'sé!🙂", "  ", "the", "12"]
+FRAGMENTS = [*"  \n\t\xa0\u2003\x1f'sé!.🙂", "  ", "the", "12"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).map("".join)
 
 
@@ -29,6 +29,7 @@ def encoder():
 
 
 @settings(deadline=None, max_examples=300)
+@example(texts=["\n\n<|endoftext|>", "a ", "b", "."])
 @given(texts=st.lists(TEXTS | st.text(), max_size=5))
 def test_encoding_by_pretokens_gives_the_library_ids(encoder, library, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
