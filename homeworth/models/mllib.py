@@ -10,7 +10,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeworth.functions import sql
 from homeworth.models.examples import Examples, Learner, in_fixed_order
 from homeworth.operators.matrix import DenseView
 from homeworth.runtime import cached
@@ -57,6 +56,4 @@ class MllibModel:
 
 
 def _with_vectors(rows: DataFrame, view: DenseView) -> DataFrame:
-    value = f"place -> coalesce(features[int(place)], {sql.doubles(view.background)}[int(place)])"
-    values = F.expr(f"transform({sql.bigints(view.positions)}, {value})")
-    return rows.withColumn("features", array_to_vector(values))
+    return rows.withColumn("features", array_to_vector(view.as_array()))

@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from homeworth.functions.draws import SEED, uniform
 from homeworth.models.examples import Examples, Learner
-from homeworth.operators.array_sums import sum_into_array
 from homeworth.operators.matrix import DenseView, as_lists
 from homeworth.runtime import concurrently, ship_package
 from homeworth.sources.folders import Folder
@@ -151,10 +150,4 @@ def _as_vectors(values: np.ndarray) -> pa.StructArray:
 
 def _pooled_variance(rows: DataFrame, view: DenseView) -> float:
     """The variance of all values of the kept features, taken together."""
-
-    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        values = view(batch["features"]).ravel()
-        sums += values.size, values.sum(), values @ values
-
-    n_values, total, squares = sum_into_array(rows.select("features"), (3,), add).tolist()
-    return squares / n_values - (total / n_values) ** 2
+    return rows.select(F.explode(view.as_array())).agg(F.var_pop("col")).first()[0]

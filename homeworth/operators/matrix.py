@@ -133,6 +133,11 @@ class DenseView:
         dense[rows[wanted], columns[wanted]] = features.items.to_numpy()[listed][wanted]
         return dense
 
+    def as_array(self) -> Column:
+        """The same values as an array column, computed from ``features`` in the JVM."""
+        value = f"coalesce(features[int(place)], {sql.doubles(self.background)}[int(place)])"
+        return F.expr(f"transform({sql.bigints(self.positions)}, place -> {value})")
+
     @property
     def rows_at_once(self) -> int:
         """How many rows still have a small dense form, however many features there are."""

@@ -113,6 +113,7 @@ def test_even_a_small_boosting_fit_sums_over_several_tasks(rings, monkeypatch):
     monkeypatch.setattr(boosting, "_find_splits", counting)
     curve = learner.round_curve(rings)
     monkeypatch.setattr(examples_module, "_MAX_TASK_ROWS", 120)
+    monkeypatch.setattr(boosting, "HISTOGRAMS_PER_TASK", 3)
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
     np.testing.assert_allclose(learner.round_curve(rings), curve, rtol=1e-6)
     assert set(n_tasks) == {2, 10}
