@@ -45,7 +45,7 @@ def _components(links: DataFrame, n_parts: int, round_no: int) -> DataFrame:
     smaller = corpus.materialise(meetings.selectExpr("root left", "first_root right").distinct())
     n_parts = corpus.count_parts(smaller.count(), LINKS_PER_PART)
     merged = _components(smaller, n_parts, round_no + 1).toDF("first_root", "component_id")
-    return salted_lookup(roots, merged, ["first_root"]).selectExpr(
+    return salted_lookup(roots, merged, ["first_root"], "doc_id").selectExpr(
         "doc_id", "coalesce(component_id, first_root) AS component_id"
     )
 

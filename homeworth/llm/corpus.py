@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.runtime import checkpoint, session_setting, ship_package
 
 ARROW_BATCH_BYTES = 8 * 2**20
+PARTS_PER_TASK = 32
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -54,4 +55,11 @@ def count_parts(total: float, per_part: int, at_least: int = 1) -> int:
 
 def hash_part(n_parts: int | Column, *keys: str | Column) -> Column:
     """A number below ``n_parts`` that depends on the keys alone, and so survives task retries."""
-    return F.pmod(F.xxhash64(*keys), F.lit(n_parts).cast("bigint"))
+    return F.pmod(F.xxhash64(*keys), F.lit(n_parts)).cast("int")
+
+
+def in_parts(rows: DataFrame, part: str, n_parts: int) -> GroupedData:
+    """Group rows by a ``part`` from 0, dealing parts of like size to the tasks in turn."""
+    n_usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = count_parts(n_parts, PARTS_PER_TASK, min(n_parts, n_usual))
+    return rows.repartitionById(n_tasks, part).groupBy(part)

@@ -97,7 +97,7 @@ def _verdicts(docs: DataFrame, keep: Keep, ignore_case: bool, fan_in: int) -> Da
         F.col("serial").alias("keep_serial"),
         "group_size",
     )
-    return salted_lookup(entries, winners, _WITNESSES).select(
+    return salted_lookup(entries, winners, _WITNESSES, "place").select(
         "row_key",
         "row_key.doc_id",
         "keep_id",

@@ -104,14 +104,14 @@ class _Join:
         firsts = candidates.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
         weight = (F.length("shared") / 8 + _SET_OVERHEAD).alias("weight")
         light = candidates.select("doc_id", "digest", "prefix", "n_leading", weight)
-        light = corpus.materialise(salted_lookup(light, firsts, ["digest"]))
+        light = corpus.materialise(salted_lookup(light, firsts, ["digest"], "doc_id"))
         copies = light.where("doc_id != first_id").selectExpr("first_id", "doc_id AS copy_id")
         members = _bucket_members(light.where("doc_id = first_id"))
         return cls(threshold, sets, copies, corpus.materialise(members))
 
     def components(self) -> DataFrame:
         sizes = self.members.groupBy("leader").agg(_count_blocks().alias("n_blocks"))
-        members = corpus.materialise(salted_lookup(self.members, sizes, ["leader"]))
+        members = corpus.materialise(salted_lookup(self.members, sizes, ["leader"], "doc_id"))
         # The leader goes into every block of its bucket, as the likeliest bridge between them.
         own_block = F.array(corpus.hash_part(F.col("n_blocks"), "doc_id", "leader"))
         blocks = F.when(F.expr("doc_id = leader"), F.expr("sequence(0L, n_blocks - 1)"))
@@ -128,7 +128,7 @@ class _Join:
         labelled = corpus.materialise(labelled)
         groups = labelled.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
         cores = groups.groupBy("leader").agg(F.expr("max((weight, label)).label AS core"))
-        marked = corpus.materialise(salted_lookup(labelled, cores, ["leader"]))
+        marked = corpus.materialise(salted_lookup(labelled, cores, ["leader"], "doc_id"))
         if marked.where("label != core").isEmpty():
             return known
         further = self.tree_links(_block_pairs(marked, F.expr("label = core")))
@@ -185,7 +185,7 @@ def _describe_sets(docs: DataFrame, threshold: Fraction, shingle_words: int) ->
 
     shards = Shards.deal(docs.select(corpus.doc_id(), corpus.text()), "doc_id", "text")
     counted = shards.ask(
-        count_shingles, add_up, n_answers=1, keys_per_byte=1 / 6, spare_bits=_SPARE_KEY_BITS
+        count_shingles, add_up, n_facts=1, keys_per_byte=1 / 6, spare_bits=_SPARE_KEY_BITS
     )
     return counted.apply(describe, _SETS)
 
@@ -206,7 +206,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
         F.expr("min(doc_id) FILTER (WHERE at < n_leading) AS leader"), F.expr("count(*) AS holders")
     )
     leaders = leaders.where("holders > 1 AND leader IS NOT NULL").drop("holders")
-    led = salted_lookup(postings.select("shingle", "doc_id", "weight"), leaders, ["shingle"])
+    led = salted_lookup(postings.drop("at", "n_leading"), leaders, ["shingle"], "doc_id")
     members = led.where("leader IS NOT NULL").groupBy("leader", "doc_id")
     return members.agg(F.max("weight").alias("weight")).withColumn("label", F.col("doc_id"))
 
@@ -224,7 +224,7 @@ def _block_pairs(members: DataFrame, is_connected: Column) -> DataFrame:
     block = "if(connected, n_open + pmod(xxhash64(doc_id), n_core), pmod(xxhash64(doc_id), n_open))"
     partners = "sequence(0L, n_open + if(connected, 0, n_core) - 1)"
     return (
-        salted_lookup(members, sizes, ["leader"])
+        salted_lookup(members, sizes, ["leader"], "doc_id")
         .where("n_open > 0")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .where("partner != block OR n_open + n_core = 1")

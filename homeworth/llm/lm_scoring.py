@@ -61,26 +61,22 @@ def cross_entropy_difference(
     if order < 1 or min_word_count < 1 or prior_weight <= 0:
         raise ValueError("order, min_word_count and prior_weight must be positive")
 
-    def choose_vocabulary(facts: Facts, firsts: np.ndarray) -> Facts:
-        """For a word in the vocabulary, the one shard that is to count it; else -1."""
-        is_frequent = np.add.reduceat(facts[0], firsts) >= min_word_count
-        return np.where(is_frequent, np.minimum.reduceat(facts[1], firsts), -1)[None]
+    def count_ngrams(shard: pa.Table, words: Facts) -> tuple[np.ndarray, Facts]:
+        return _Ngrams.of(shard, words, min_word_count, order).counts()
 
-    def count_ngrams(shard: pa.Table, vocabulary: Facts) -> tuple[np.ndarray, Facts]:
-        return _Ngrams.of(shard, vocabulary, order).counts()
-
-    def score(shard: pa.Table, vocabulary: Facts, totals: Facts) -> dict:
-        scores = _Ngrams.of(shard, vocabulary, order).scores(totals, prior_weight)
+    def score(shard: pa.Table, words: Facts, totals: Facts) -> dict:
+        scores = _Ngrams.of(shard, words, min_word_count, order).scores(totals, prior_weight)
         return {"doc_id": shard["doc_id"], **scores}
 
     marked = F.coalesce(is_target, F.lit(False)).alias("is_target")
     shards = Shards.deal(docs.select(corpus.doc_id(), corpus.text(), marked), "doc_id", "text")
-    shards = shards.ask(_count_words, choose_vocabulary, 1, _WORDS_PER_BYTE, _SPARE_KEY_BITS)
+    shards = shards.ask(_count_words, _sum_and_first, 2, _WORDS_PER_BYTE, _SPARE_KEY_BITS)
     shards = shards.ask(count_ngrams, add_up, 2, order * _NGRAMS_PER_BYTE, _SPARE_KEY_BITS)
     return shards.apply(score, _SCORES).selectExpr("*", "target_loss - background_loss AS score")
 
 
 def _count_words(shard: pa.Table) -> tuple[np.ndarray, Facts]:
+    """For each word, its count in the target documents and the number of this shard."""
     hashes, offsets = word_hashes(shard["text"])
     words, places = np.unique(hashes, return_inverse=True)
     in_target = np.repeat(shard["is_target"].to_numpy(), np.diff(offsets))
@@ -88,6 +84,10 @@ def _count_words(shard: pa.Table) -> tuple[np.ndarray, Facts]:
     return words, np.stack([counts, np.full(len(words), shard["shard"][0].as_py())])
 
 
+def _sum_and_first(words: Facts, firsts: np.ndarray) -> Facts:
+    return np.stack([np.add.reduceat(words[0], firsts), np.minimum.reduceat(words[1], firsts)])
+
+
 @dataclass(frozen=True)
 class _Ngrams:
     """A shard's distinct n-grams. ``places[n - 1, i]`` is the one that ends at token ``i``."""
@@ -100,9 +100,10 @@ class _Ngrams:
     n_vocabulary_words: int
 
     @classmethod
-    def of(cls, shard: pa.Table, vocabulary: Facts, order: int) -> _Ngrams:
+    def of(cls, shard: pa.Table, words: Facts, min_word_count: int, order: int) -> _Ngrams:
         hashes, offsets = word_hashes(shard["text"])
-        is_known = (vocabulary[0] >= 0)[np.unique(hashes, return_inverse=True)[1]]
+        in_vocabulary = words[0] >= min_word_count
+        is_known = in_vocabulary[np.unique(hashes, return_inverse=True)[1]]
         n_unknown = np.diff(arrays.offsets_of(~is_known)[offsets])
         tokens = np.insert(np.where(is_known, hashes, _UNKNOWN), offsets[1:], _BORDER)
         offsets = offsets + np.arange(len(offsets))
@@ -113,7 +114,8 @@ class _Ngrams:
         hashes = np.concatenate([*ngrams, [_ALL_TOKENS, _VOCABULARY]])
         keys, places = np.unique(hashes, return_inverse=True)
         places = places[:-2].astype(np.int32).reshape(order, -1)
-        n_own_words = np.count_nonzero(vocabulary[0] == shard["shard"][0].as_py())
+        # The first shard that has a word counts it towards the size of the vocabulary.
+        n_own_words = np.count_nonzero(words[1, in_vocabulary] == shard["shard"][0].as_py())
         return cls(keys, places, offsets, shard["is_target"].to_numpy(), n_unknown, n_own_words)
 
     def counts(self) -> tuple[np.ndarray, Facts]:

@@ -125,8 +125,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity, n_pieces: int) -> DataFra
         return pool.append_column("offset", [placed[1]]).drop_columns("pool")
 
     schema = pieces.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
-    pools = pieces.withColumn("pool", corpus.hash_part(n_pools, *identity)).groupBy("pool")
-    return pools.applyInArrow(pack, schema)
+    pooled = pieces.withColumn("pool", corpus.hash_part(n_pools, *identity))
+    return corpus.in_parts(pooled, "pool", n_pools).applyInArrow(pack, schema)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:

@@ -100,14 +100,15 @@ def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
     density = search.n_hashes * 2 / (search.min_shingles + 1) / 6
     paired = Shards.deal(texts, "doc_id", "text_hash").ask(
-        report, _earliest, n_answers=2, keys_per_byte=density, spare_bits=_SPARE_KEY_BITS
+        report, _earliest, n_facts=2, keys_per_byte=density, spare_bits=_SPARE_KEY_BITS
     )
     candidates = corpus.materialise(paired.apply(propose, _CANDIDATES))
     sources = texts.selectExpr("doc_id AS source_id", "binary(text) AS whole").distinct()
     part = "substring(whole, int(source_start) + 1, int(source_end - source_start))"
-    fetched = salted_lookup(candidates, sources, ["source_id"]).withColumn("source", F.expr(part))
+    fetched = salted_lookup(candidates, sources, ["source_id"], "doc_id")
+    fetched = fetched.withColumn("source", F.expr(part)).drop("whole")
     measured = ", ".join(f"{name} bigint" for name in (*_PAIR, *_MEASURES))
-    verified = fetched.drop("whole").mapInArrow(verify, measured).distinct()
+    verified = fetched.mapInArrow(verify, measured).distinct()
     return verified.selectExpr(
         *("doc_id", "text_hash", "start", "end", "n_words"),
         *("source_id", "source_start", "source_end", "n_common / n_distinct AS similarity"),

@@ -5,6 +5,10 @@ times the corpus in shuffle space. Instead, documents are dealt into shards of a
 shard sums up what it knows per key and sends one packed row to each range of keys. The range
 combines what all shards sent, and answers each with one packed row. However frequent a key is, it
 arrives once per shard, and no task holds more than one shard or one range.
+
+With very many ranges, a shard would have only a key or two for each. Questions then pass through
+relays, each of which merges those of some shards about a wider range and asks on their behalf.
+Rows thus stay large, and the work stays in proportion to the corpus.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +33,16 @@ from homeworth.llm.arrays import offsets_of, run_heads
 
 SHARD_BYTES = 3 * 2**20
 KEYS_PER_RANGE = 750_000
+MAX_FAN_OUT = 8192
 
 _ROW_OVERHEAD_BYTES = 64
-_MESSAGE = "shard bigint, key_range bigint, packed array<binary>"
+_MESSAGE = "asker int, asked int, packed array<binary>"
+_MESSAGE_TYPES = pa.schema({"asker": "int32", "asked": "int32", "packed": pa.list_(pa.binary())})
 
 # A two-dimensional int64 array with a row per kind of fact and a column per key.
 type Facts = np.ndarray
+# Gets facts sorted by key and the column at which each key begins; gives one column per key.
+type Combine = Callable[[Facts, np.ndarray], Facts]
 
 
 def add_up(facts: Facts, firsts: np.ndarray) -> Facts:
@@ -46,6 +55,7 @@ class Shards:
     """Rows with a ``text`` and their ``shard``, and the answers to the questions asked so far."""
 
     rows: DataFrame
+    n_shards: int
     n_bytes: int
     answers: DataFrame | None = None
     answer_heights: tuple[int, ...] = ()
@@ -56,57 +66,36 @@ class Shards:
         corpus.prepare_workers(rows.sparkSession)
         n_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
         n_shards = corpus.count_parts(n_bytes, SHARD_BYTES, _min_parts(rows))
-        dealt = rows.withColumn("shard", corpus.hash_part(n_shards, *keys)).repartition("shard")
-        return cls(dealt, n_bytes)
+        return cls(rows.withColumn("shard", corpus.hash_part(n_shards, *keys)), n_shards, n_bytes)
 
     def ask(
         self,
         report: Callable[..., tuple[np.ndarray, Facts]],
-        combine: Callable[[Facts, np.ndarray], Facts],
-        n_answers: int,
+        combine: Combine,
+        n_facts: int,
         keys_per_byte: float,
         spare_bits: int = 64,
     ) -> Shards:
         """Add one round of questions and answers.
 
-        ``report(shard, *earlier_answers)`` returns ascending uint64 hashes and the shard's facts
-        about them. ``combine(facts, firsts)`` gets the facts of all shards, sorted by key, with
-        the column at which each key begins, and returns ``n_answers`` rows with a column per key.
-        ``keys_per_byte`` is an estimate that sizes the ranges. Keys are shortened in transit, so
-        that one in about ``2 ** spare_bits`` is combined with another.
+        ``report(shard, *earlier_answers)`` returns ascending uint64 hashes and ``n_facts`` rows of
+        facts about them. The answer is the facts of all shards under ``combine``, which must be
+        associative. ``keys_per_byte`` is an estimate that sizes the ranges. Keys are shortened in
+        transit, so that one in about ``2 ** spare_bits`` is combined with another.
         """
         n_keys = max(self.n_bytes * keys_per_byte, 1)
-        n_ranges = corpus.count_parts(n_keys, KEYS_PER_RANGE, _min_parts(self.rows))
+        hop = _Hop.first(corpus.count_parts(n_keys, KEYS_PER_RANGE, _min_parts(self.rows)))
         cut_bits = np.uint64(min(max(64 - spare_bits - math.ceil(math.log2(n_keys)), 0), 32))
-        schema = to_arrow_schema(StructType.fromDDL(_MESSAGE))
 
         def send_questions(shard: pa.Table, *earlier: Facts) -> dict:
             keys, facts = report(shard, *earlier)
-            key_ranges = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
-            message = np.vstack([(keys >> cut_bits << cut_bits).view(np.int64), facts])
-            firsts = np.flatnonzero(run_heads(key_ranges))
-            return {
-                "shard": np.full(len(firsts), shard["shard"][0].as_py()),
-                "key_range": key_ranges[firsts].astype(np.int64),
-                "packed": _pack(message, [*firsts, len(keys)]),
-            }
-
-        def send_answers(questions: pa.Table) -> pa.Table:
-            message, offsets = _unpack(questions["packed"])
-            order = np.argsort(message[0])
-            heads = run_heads(message[0, order])
-            key_numbers = np.empty_like(order)
-            key_numbers[order] = np.cumsum(heads) - 1
-            combined = combine(message[1:].take(order, axis=1), np.flatnonzero(heads))
-            packed = _pack(combined.take(key_numbers, axis=1), offsets)
-            return pa.table([questions["shard"], questions["key_range"], packed], schema=schema)
-
-        questions = self.apply(send_questions, _MESSAGE)
-        answers = questions.groupBy("key_range").applyInArrow(send_answers, _MESSAGE)
+            return hop.questions(shard["shard"][0].as_py(), keys >> cut_bits << cut_bits, facts)
+
+        answers = hop.answers(self.apply(send_questions, _MESSAGE), combine)
         answers = answers.withColumn("question", F.lit(len(self.answer_heights)))
         if self.answers is not None:
             answers = self.answers.union(answers)
-        return replace(self, answers=answers, answer_heights=(*self.answer_heights, n_answers))
+        return replace(self, answers=answers, answer_heights=(*self.answer_heights, n_facts))
 
     def apply(self, work: Callable[..., dict], schema: str) -> DataFrame:
         """Run ``work(shard, *answers)``, which returns columns by name, on every shard.
@@ -119,19 +108,90 @@ class Shards:
             return pa.table(work(shard), schema=arrow_schema)
 
         def on_answered_shard(shard: pa.Table, answers: pa.Table) -> pa.Table:
-            answers, received = answers.sort_by("key_range"), []
+            answers, received = answers.sort_by("asked"), []
             for question, height in enumerate(heights):
                 packed = answers.filter(pc.field("question") == question)["packed"]
                 received.append(_unpack(packed)[0] if packed else np.empty((height, 0), np.int64))
             return pa.table(work(shard, *received), schema=arrow_schema)
 
-        shards = self.rows.groupBy("shard")
+        shards = corpus.in_parts(self.rows, "shard", self.n_shards)
         if self.answers is None:
             return shards.applyInArrow(on_shard, schema)
-        answers = self.answers.withColumnRenamed("shard", "asker").groupBy("asker")
+        answers = corpus.in_parts(self.answers, "asker", self.n_shards)
         return shards.cogroup(answers).applyInArrow(on_answered_shard, schema)
 
 
+class _Hop(NamedTuple):
+    """One step of the way: each of ``n_ranges`` has ``n_relays`` nodes that share its askers."""
+
+    fan_out: int
+    n_ranges: int
+    n_relays: int
+
+    @classmethod
+    def first(cls, n_nodes: int) -> _Hop:
+        n_hops = math.ceil(math.log(n_nodes, MAX_FAN_OUT))
+        fan_out = math.ceil(n_nodes ** (1 / n_hops))
+        return cls(fan_out, fan_out, fan_out ** (n_hops - 1))
+
+    def questions(self, asker: int, keys: np.ndarray, facts: Facts) -> dict:
+        key_ranges = ((keys >> 32) * self.n_ranges >> 32).astype(np.int64)
+        firsts = np.flatnonzero(run_heads(key_ranges))
+        return {
+            "asker": np.full(len(firsts), asker),
+            "asked": key_ranges[firsts] * self.n_relays + asker % self.n_relays,
+            "packed": _pack(np.vstack([keys.view(np.int64), facts]), [*firsts, len(keys)]),
+        }
+
+    def answers(self, questions: DataFrame, combine: Combine) -> DataFrame:
+        n_nodes = self.n_ranges * self.n_relays
+        onward = _Hop(self.fan_out, self.n_ranges * self.fan_out, self.n_relays // self.fan_out)
+
+        def answer(received: pa.Table) -> pa.Table:
+            merged = _Merged.of(received, combine)
+            return merged.replies(merged.facts)
+
+        def ask_onward(received: pa.Table) -> pa.Table:
+            merged, node = _Merged.of(received, combine), received["asked"][0].as_py()
+            return pa.table(onward.questions(node, merged.keys, merged.facts), _MESSAGE_TYPES)
+
+        def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+            facts, _ = _unpack(answers.sort_by("asked")["packed"])
+            return _Merged.of(received, combine).replies(facts)
+
+        nodes = corpus.in_parts(questions, "asked", n_nodes)
+        if self.n_relays == 1:
+            return nodes.applyInArrow(answer, _MESSAGE)
+        further = onward.answers(nodes.applyInArrow(ask_onward, _MESSAGE), combine)
+        answered = nodes.cogroup(corpus.in_parts(further, "asker", n_nodes))
+        return answered.applyInArrow(pass_back, _MESSAGE)
+
+
+class _Merged(NamedTuple):
+    """The questions that a node has received, combined by key."""
+
+    received: pa.Table
+    offsets: np.ndarray
+    key_numbers: np.ndarray
+    keys: np.ndarray
+    facts: Facts
+
+    @classmethod
+    def of(cls, received: pa.Table, combine: Combine) -> _Merged:
+        message, offsets = _unpack(received["packed"])
+        keys = message[0].view(np.uint64)
+        order = np.argsort(keys)
+        heads = run_heads(keys := keys[order])
+        key_numbers = np.empty_like(order)
+        key_numbers[order] = np.cumsum(heads) - 1
+        facts = combine(message[1:].take(order, axis=1), np.flatnonzero(heads))
+        return cls(received, offsets, key_numbers, keys[heads], facts)
+
+    def replies(self, facts: Facts) -> pa.Table:
+        packed = _pack(facts.take(self.key_numbers, axis=1), self.offsets)
+        return pa.table([self.received["asker"], self.received["asked"], packed], _MESSAGE_TYPES)
+
+
 def _min_parts(rows: DataFrame) -> int:
     return 3 * rows.sparkSession.sparkContext.defaultParallelism
 

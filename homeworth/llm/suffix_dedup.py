@@ -84,7 +84,7 @@ def _find_spans(texts: DataFrame, window: int, anchor_lengths: list[int]) -> Dat
     if longer:
         inner = inner.union(_find_spans(distinct.drop("count"), window, longer))
     places = crowded.select("row_key", "digest", F.col("start").alias("shift"))
-    found = salted_lookup(places, merge_spans(inner).toDF("digest", "spans"), ["digest"])
+    found = salted_lookup(places, merge_spans(inner).toDF("digest", "spans"), ["digest"], "row_key")
     shifted = found.selectExpr("row_key", "shift", "inline(spans)")
     return spans.union(shifted.selectExpr("row_key", "start + shift", "end + shift"))
 
@@ -115,7 +115,7 @@ def _shared_stretches(texts: DataFrame, window: int, anchor_length: int) -> Data
 
     density = 2 / (window - anchor_length + 2)
     shards = Shards.deal(texts, "row_key")
-    counted = shards.ask(count_anchors, add_up, n_answers=1, keys_per_byte=density)
+    counted = shards.ask(count_anchors, add_up, n_facts=1, keys_per_byte=density)
     columns = "start bigint, anchor bigint, occurrences bigint, text binary"
     return counted.apply(cut_shared, f"{_key_column(texts)}, {columns}")
 
@@ -183,8 +183,9 @@ def _sort_parts(stretches: DataFrame, n_bytes: int, window: int) -> DataFrame:
         return pa.table(columns, names=["row_key", "start", "end"])
 
     cores = stretches.sparkSession.sparkContext.defaultParallelism
-    part = corpus.hash_part(corpus.count_parts(n_bytes, PART_BYTES, 3 * cores), "anchor")
-    parts = stretches.drop("occurrences").withColumn("part", part).groupBy("part")
+    n_parts = corpus.count_parts(n_bytes, PART_BYTES, 3 * cores)
+    dealt = stretches.drop("occurrences").withColumn("part", corpus.hash_part(n_parts, "anchor"))
+    parts = corpus.in_parts(dealt, "part", n_parts)
     return parts.applyInArrow(sort_part, f"{_key_column(stretches)}, start bigint, end bigint")
 
 
