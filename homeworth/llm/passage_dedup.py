@@ -72,9 +72,10 @@ def near_duplicate_passages(docs: DataFrame, search: PassageSearch = PassageSear
     """A row per passage and source; the passages of a document may overlap.
 
     The columns are ``doc_id``, the passage's ``start`` and exclusive ``end`` in UTF-8 bytes, its
-    ``n_words``, ``source_id``, ``source_start``, ``source_end`` and their ``similarity``.
+    ``n_words``, ``source_doc_id``, ``source_start``, ``source_end`` and their ``similarity``.
     """
-    return _passages(docs, search).drop("text_hash")
+    passages = _passages(docs, search).drop("text_hash")
+    return passages.withColumnRenamed("source_id", "source_doc_id")
 
 
 def remove_near_duplicate_passages(

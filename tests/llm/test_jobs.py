@@ -39,4 +39,5 @@ def test_job_covers_every_document(spark, sample_dir, job, holds):
 def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path):
     main(["find_near_duplicate_passages", sample_dir, str(tmp_path / "passages")])
     passages = spark.read.parquet(str(tmp_path / "passages")).collect()
-    assert passages and all(row.source_id < row.doc_id and row.n_words >= 50 for row in passages)
+    assert min(row.n_words for row in passages) >= 50
+    assert all(row.source_doc_id < row.doc_id for row in passages)

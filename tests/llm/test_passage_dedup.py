@@ -41,13 +41,13 @@ def test_planted_passages_are_found_and_every_report_is_true(spark):
     planted |= {(300 + key, 300): 80 for key in range(1, 40)}
 
     found = near_duplicate_passages(make_docs(spark, [*texts.items(), *odd_rows()])).collect()
-    assert sorted((row.doc_id, row.source_id) for row in found) == sorted(planted)
+    assert sorted((row.doc_id, row.source_doc_id) for row in found) == sorted(planted)
     for row in found:
         passage = texts[row.doc_id].encode()[row.start : row.end].decode()
-        source = texts[row.source_id].encode()[row.source_start : row.source_end].decode()
+        source = texts[row.source_doc_id].encode()[row.source_start : row.source_end].decode()
         ours, theirs = shingles_of(passage), shingles_of(source)
         assert row.similarity == len(ours & theirs) / len(ours | theirs) >= 0.8
-        assert row.n_words == len(words_of(passage)) >= 0.9 * planted[row.doc_id, row.source_id]
+        assert row.n_words == len(words_of(passage)) >= 0.9 * planted[row.doc_id, row.source_doc_id]
 
 
 def test_removal_spares_the_first_occurrence_and_everything_else(spark):
