@@ -104,7 +104,7 @@ def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
         report, _earliest, n_facts=2, keys_per_byte=density, spare_bits=_SPARE_KEY_BITS
     )
     candidates = corpus.materialise(paired.apply(propose, _CANDIDATES))
-    sources = texts.selectExpr("doc_id AS source_id", "binary(text) AS whole").distinct()
+    sources = texts.selectExpr("doc_id AS source_id", "binary(text) AS whole")
     part = "substring(whole, int(source_start) + 1, int(source_end - source_start))"
     fetched = salted_lookup(candidates, sources, ["source_id"], "doc_id")
     fetched = fetched.withColumn("source", F.expr(part)).drop("whole")
