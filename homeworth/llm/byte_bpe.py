@@ -27,15 +27,13 @@ class ByteBpe(PretokenEncoder):
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     The byte-level split pattern always starts anew at the last of some white space, and at a stop
-    after a letter, so texts are cut there. With ``plain_specials``, the name of a special token is
-    ordinary text.
+    after a letter, so texts are cut there.
     """
 
-    def __init__(self, definition: bytes, plain_specials: bool = False) -> None:
+    def __init__(self, definition: bytes) -> None:
         super().__init__()
         _check_definition(json.loads(definition))
         self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         # Spark has given this process one core.
@@ -75,10 +73,8 @@ class ByteBpe(PretokenEncoder):
         return [packed[start:end] for start, end in pairwise(cuts.tolist())]
 
 
-def share_byte_bpe(
-    spark: SparkSession, path: str | None = None, plain_specials: bool = False
-) -> SharedTokenizer[ByteBpe]:
-    return SharedTokenizer.of(spark, path or default_path(BYTE_BPE_FILE), ByteBpe, plain_specials)
+def share_byte_bpe(spark: SparkSession, path: str | None = None) -> SharedTokenizer[ByteBpe]:
+    return SharedTokenizer.of(spark, path or default_path(BYTE_BPE_FILE), ByteBpe)
 
 
 def _check_definition(definition: dict) -> None:

@@ -30,22 +30,19 @@ class SharedTokenizer[T]:
     """A broadcast file, from which each worker builds its tokenizer once."""
 
     content: Broadcast
-    build: Callable[..., T]
-    options: tuple
+    build: Callable[[bytes], T]
 
     @classmethod
-    def of(
-        cls, spark: SparkSession, path: str, build: Callable[..., T], *options
-    ) -> SharedTokenizer[T]:
+    def of(cls, spark: SparkSession, path: str, build: Callable[[bytes], T]) -> SharedTokenizer[T]:
         if Path(path).stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large to be a tokenizer")
         corpus.prepare_workers(spark)
-        return cls(spark.sparkContext.broadcast(Path(path).read_bytes()), build, options)
+        return cls(spark.sparkContext.broadcast(Path(path).read_bytes()), build)
 
     def get(self) -> T:
-        return _latest(self.build, self.content.value, *self.options)
+        return _latest(self.build, self.content.value)
 
 
 @lru_cache(maxsize=1)
-def _latest(build: Callable, content: bytes, *options):
-    return build(content, *options)
+def _latest(build: Callable, content: bytes):
+    return build(content)
