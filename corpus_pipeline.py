@@ -5,6 +5,11 @@
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is
 written as Parquet before the next one reads it. All but the last return the columns of the
 documents. Run again with the same output folder, the pipeline resumes after its last whole stage.
+
+Every stage takes a null text for an empty one, passes further columns through, and gives no rows
+for no rows. Empty texts fail the quality rules, are exact copies of each other, are similar to
+nothing, go as blank after cutting, and are packed as an end token. Repeated rows are exact copies.
+A row without an id is treated like any other, except that it is never a near copy.
 """
 
 import argparse
