@@ -16,7 +16,6 @@ from homeworth.llm.passage_dedup import near_duplicate_passages
 from homeworth.llm.quality_rules import QualityJudgement
 from homeworth.llm.sentence_pieces import encode_documents
 from homeworth.llm.suffix_dedup import repeated_spans
-from homeworth.operators.lookup import lookup
 from homeworth.sources.tables import read_as_stored
 
 
@@ -53,9 +52,7 @@ def measure_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_against_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's cross-entropy under the documents labelled good, less that under all."""
     good = read_as_stored(spark, data_dir, "labels").where("quality = 1")
-    good = good.select("doc_id", F.lit(True).alias("is_good")).distinct()
-    marked = lookup(read_documents(spark, data_dir).select("doc_id", "text"), good, ["doc_id"])
-    return cross_entropy_difference(marked, F.col("is_good"))
+    return cross_entropy_difference(read_documents(spark, data_dir), good)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

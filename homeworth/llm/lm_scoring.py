@@ -1,7 +1,7 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
-Two n-gram models are counted over whole texts: one over the documents marked as the target, and a
-background model over all. They are matched, so that only their data can tell them apart:
+Two n-gram models are counted over whole texts: one over the target documents, and a background
+model over all. They are matched, so that only their data can tell them apart:
 
 - They share one vocabulary, the words seen often enough in the target. Others are one unknown word.
 - They have the same order and the same smoothing, in which each order is a Dirichlet prior of the
@@ -20,7 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.llm import arrays, corpus
@@ -43,20 +44,20 @@ _SCORES = (
 
 def cross_entropy_difference(
     docs: DataFrame,
-    is_target: Column,
+    target_ids: DataFrame,
     order: int = ORDER,
     min_word_count: int = MIN_WORD_COUNT,
     prior_weight: float = PRIOR_WEIGHT,
 ) -> DataFrame:
-    """Score every row; the lower its ``score``, the more it resembles the target documents.
+    """Score every row; the lower its ``score``, the more it resembles those in ``target_ids``.
 
     Returns ``doc_id``, ``n_tokens`` (its words and its end), ``n_unknown``, ``target_loss`` and
     ``background_loss`` in bits per token, and their difference as ``score``. ``prior_weight`` is
     the number of observations that the next lower order is worth.
 
-    A null or empty text is its end token alone. A null in ``is_target`` means no. Without any
-    target the models are equal and all scores are 0. Ids play no part, so null and repeated ones
-    pass through; repeated rows all count and get equal scores.
+    A null or empty text is its end token alone. Null, repeated and unknown values of the target's
+    ``doc_id`` are ignored, and without any target all scores are 0. Rows with a null or repeated
+    id are scored too; repeated rows all count and get equal scores.
     """
     if order < 1 or min_word_count < 1 or prior_weight <= 0:
         raise ValueError("order, min_word_count and prior_weight must be positive")
@@ -66,20 +67,29 @@ def cross_entropy_difference(
 
     def score(shard: pa.Table, words: Facts, totals: Facts) -> dict:
         scores = _Ngrams.of(shard, words, min_word_count, order).scores(totals, prior_weight)
-        return {"doc_id": shard["doc_id"], **scores}
+        return {"doc_id": _documents(shard)["doc_id"], **scores}
 
-    marked = F.coalesce(is_target, F.lit(False)).alias("is_target")
-    shards = Shards.deal(docs.select(corpus.doc_id(), corpus.text(), marked), "doc_id", "text")
+    # Target ids go to their documents' shards as rows without a text, which spares a join.
+    marks = target_ids.select(corpus.doc_id(), F.lit(None).alias("text")).distinct()
+    rows = docs.select(corpus.doc_id(), corpus.text()).union(marks)
+    shards = Shards.deal(rows, F.coalesce("doc_id", F.xxhash64("text")))
     shards = shards.ask(_count_words, _sum_and_first, 2, _WORDS_PER_BYTE, _SPARE_KEY_BITS)
     shards = shards.ask(count_ngrams, add_up, 2, order * _NGRAMS_PER_BYTE, _SPARE_KEY_BITS)
     return shards.apply(score, _SCORES).selectExpr("*", "target_loss - background_loss AS score")
 
 
+def _documents(shard: pa.Table) -> pa.Table:
+    is_mark = shard["text"].is_null()
+    is_target = pc.is_in(shard["doc_id"], shard["doc_id"].filter(is_mark), skip_nulls=True)
+    return shard.append_column("is_target", is_target).filter(pc.invert(is_mark))
+
+
 def _count_words(shard: pa.Table) -> tuple[np.ndarray, Facts]:
     """For each word, its count in the target documents and the number of this shard."""
-    hashes, offsets = word_hashes(shard["text"])
+    docs = _documents(shard)
+    hashes, offsets = word_hashes(docs["text"])
     words, places = np.unique(hashes, return_inverse=True)
-    in_target = np.repeat(shard["is_target"].to_numpy(), np.diff(offsets))
+    in_target = np.repeat(docs["is_target"].to_numpy(), np.diff(offsets))
     counts = np.bincount(places[in_target], minlength=len(words))
     return words, np.stack([counts, np.full(len(words), shard["shard"][0].as_py())])
 
@@ -101,7 +111,8 @@ class _Ngrams:
 
     @classmethod
     def of(cls, shard: pa.Table, words: Facts, min_word_count: int, order: int) -> _Ngrams:
-        hashes, offsets = word_hashes(shard["text"])
+        docs = _documents(shard)
+        hashes, offsets = word_hashes(docs["text"])
         in_vocabulary = words[0] >= min_word_count
         is_known = in_vocabulary[np.unique(hashes, return_inverse=True)[1]]
         n_unknown = np.diff(arrays.offsets_of(~is_known)[offsets])
@@ -113,10 +124,10 @@ class _Ngrams:
             borders = chain(borders, _BORDER)
         hashes = np.concatenate([*ngrams, [_ALL_TOKENS, _VOCABULARY]])
         keys, places = np.unique(hashes, return_inverse=True)
-        places = places[:-2].astype(np.int32).reshape(order, -1)
+        places = places[:-2].astype(np.int32).reshape(order, len(tokens))
         # The first shard that has a word counts it towards the size of the vocabulary.
         n_own_words = np.count_nonzero(words[1, in_vocabulary] == shard["shard"][0].as_py())
-        return cls(keys, places, offsets, shard["is_target"].to_numpy(), n_unknown, n_own_words)
+        return cls(keys, places, offsets, docs["is_target"].to_numpy(), n_unknown, n_own_words)
 
     def counts(self) -> tuple[np.ndarray, Facts]:
         """Counts inside and outside the target, with the sums that smoothing needs as two keys."""

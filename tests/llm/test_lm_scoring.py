@@ -3,7 +3,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from homeworth.llm.lm_scoring import cross_entropy_difference
 from tests.llm.documents import ascii_lower, make_docs, odd_rows, words_of
@@ -57,8 +56,10 @@ def chatter(seed: int, step: int) -> str:
 @pytest.mark.parametrize("order", [1, 3])
 def test_losses_match_brute_force(spark, order):
     rows = odd_rows() + [(key, chatter(key, 1 + key % 2)) for key in range(12)]
-    is_odd = F.col("doc_id") % 2 != 0
-    scores = cross_entropy_difference(make_docs(spark, rows), is_odd, order, prior_weight=5.0)
+    docs = make_docs(spark, rows)
+    target = docs.where("doc_id % 2 != 0 OR doc_id IS NULL").select("doc_id")
+    unknown = spark.range(500, 600)
+    scores = cross_entropy_difference(docs, target.union(unknown), order, prior_weight=5.0)
     in_target = [key is not None and key % 2 != 0 for key, _ in rows]
     expected = brute_force([text for _, text in rows], in_target, order, 5.0)
     expected = sorted((str(key), *result) for (key, _), result in zip(rows, expected))
@@ -68,12 +69,12 @@ def test_losses_match_brute_force(spark, order):
 
 def test_unmarked_documents_like_the_target_score_lowest(spark):
     docs = make_docs(spark, [(key, chatter(key, 1 if key < 100 else 7)) for key in range(200)])
-    scored = cross_entropy_difference(docs, F.col("doc_id") < 50)
+    scored = cross_entropy_difference(docs, docs.where("doc_id < 50"))
     scores = [row.score for row in sorted(scored.collect())]
     assert max(scores[50:100]) < 0 < min(scores[100:])
 
 
 def test_without_a_target_all_scores_are_zero(spark):
     docs = make_docs(spark, [(1, "a b a"), (2, "a c"), (3, None)])
-    assert [row.score for row in cross_entropy_difference(docs, F.lit(False)).collect()] == [0] * 3
-    assert cross_entropy_difference(make_docs(spark, []), F.lit(True)).count() == 0
+    assert [row.score for row in cross_entropy_difference(docs, docs.limit(0)).collect()] == [0] * 3
+    assert cross_entropy_difference(make_docs(spark, []), docs).count() == 0
