@@ -34,6 +34,14 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return wrapped.join(findings, "row_key", "left")
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Pass the columns through a generator, so that Spark cannot copy them into later filters.
+
+    There, each array or text that a lambda uses would be computed again for every element.
+    """
+    return rows.select(F.inline_outer(F.array(F.struct("*"))))
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
     with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):

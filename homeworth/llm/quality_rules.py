@@ -186,7 +186,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_function_words": F.size(F.array_intersect("words", F.lit(_FUNCTION_WORDS))),
     }
     counts = [signal.cast("bigint").alias(name) for name, signal in signals.items()]
-    return parts.select("row_key", *counts)
+    return corpus.computed_once(parts.select("row_key", *counts))
 
 
 def _count_marks(characters: str) -> Column:

@@ -23,11 +23,12 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
 def attach_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """One row per document: the struct ``doc``, its UTF-8 ``bytes`` and its merged ``spans``."""
-    return corpus.attach(docs, merge_spans(spans)).selectExpr(
+    attached = corpus.attach(docs, merge_spans(spans)).selectExpr(
         "doc",
         "binary(make_valid_utf8(coalesce(string(doc.text), ''))) AS bytes",
         f"coalesce(spans, {_NO_SPANS}) AS spans",
     )
+    return corpus.computed_once(attached)
 
 
 def remaining_bytes() -> Column:
@@ -57,4 +58,4 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     text = F.when(F.size("spans") > 0, remaining_bytes().cast("string"))
     doc = F.col("doc").withField("text", text.otherwise(F.col("doc.text")))
     marked = attach_spans(docs, spans).withColumn("spans", widened)
-    return marked.select(doc.alias("doc")).select("doc.*")
+    return corpus.computed_once(marked.select(doc.alias("doc"))).select("doc.*")

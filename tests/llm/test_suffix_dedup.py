@@ -88,5 +88,12 @@ def test_removal_cuts_whole_characters_and_keeps_other_columns(spark):
     assert bag(cut, "doc_id", *CLASHING_NAMES) == bag(docs, "doc_id", *CLASHING_NAMES)
 
 
+def test_a_long_text_with_thousands_of_spans_can_be_cut_and_filtered(spark):
+    words = prose(1, 20_000).split()
+    text = "".join(f"{word}{no}[the same twenty bytes]" for no, word in enumerate(words))
+    cut = remove_repeated_spans(make_docs(spark, [(1, text)]), 20).where("length(text) > 0")
+    assert "same" not in cut.first().text
+
+
 def test_no_documents(spark):
     assert repeated_spans(make_docs(spark, [])).count() == 0
