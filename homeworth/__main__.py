@@ -14,6 +14,7 @@ from homeworth.session import build_session
 _HELP = {
     "data_dir": "folder of Parquet input tables",
     "csv_dir": "folder of CSV files",
+    "model_dir": "output folder of a job that trained one classifier",
     "output_dir": "folder for the results; use it again to resume a stopped run",
 }
 
@@ -35,7 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=40, metavar="N", help="result rows to print")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.replace("%", "%%"))
+        summary = job.__doc__.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.set_defaults(job=job)
         for folder in list(inspect.signature(job).parameters.values())[1:]:
             how_many = "?" if folder.default is None else None

@@ -85,7 +85,7 @@ class Learner(ABC):
     def validate(cls, trials: Sequence[Trial], folds: Sequence[Examples], record: Recorder) -> None:
         """Fit every trial on every fold, several side by side, and record each as it finishes."""
         spark = folds[0].rows.sparkSession
-        room = Semaphore(_fits_at_once(spark))
+        room = Semaphore(fits_at_once(spark))
 
         def score(trial: Trial, fold: Examples) -> int:
             with room:
@@ -106,6 +106,7 @@ def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
 
 
-def _fits_at_once(spark: SparkSession) -> int:
+def fits_at_once(spark: SparkSession) -> int:
+    """How many models the application's heap has room for while they are being fitted."""
     heap_bytes = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
     return max(1, min(heap_bytes // _HEAP_BYTES_PER_FIT, MAX_FITS_AT_ONCE))

@@ -55,9 +55,10 @@ class RandomForest(Learner):
             rawPredictionCol="",
             probabilityCol="",
         )
-        return MllibLearner(estimator).fit(self._bounded(examples))
+        return MllibLearner(estimator).fit(self.bounded(examples))
 
-    def _bounded(self, examples: Examples) -> Examples:
+    def bounded(self, examples: Examples) -> Examples:
+        """The rows that a fit uses."""
         if self.max_rows is None or examples.n_training <= self.max_rows:
             return examples
         share = self.max_rows / examples.n_training

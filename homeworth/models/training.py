@@ -73,8 +73,8 @@ class Classifier:
 class TrainingSet:
     """A folder of scaled, balanced training rows, and validation rows scaled by their statistics.
 
-    ``ranking`` lists the features from most to least informative, and ``edges`` gives the
-    thresholds at which boosted trees may split each.
+    ``ranking`` lists the features from most to least informative, and ``scores`` follows it.
+    ``edges`` gives, by position, the thresholds at which boosted trees may split each feature.
     """
 
     folder: Folder
@@ -82,6 +82,7 @@ class TrainingSet:
     class_sizes: list[int]
     n_validation: int
     ranking: list[int]
+    scores: list[float]
     edges: list[list[float]]
 
     @classmethod
@@ -92,13 +93,15 @@ class TrainingSet:
         validation: FeatureMatrix | None = None,
         score: FeatureScore | None = None,
         n_bins: int = TREE_BINS,
+        balance: bool = True,
     ) -> TrainingSet:
         """Store the set in ``folder``, or load it if an earlier run has.
 
         Features are ranked by ``score``, or else by their binned mutual information with the label.
+        Without ``balance``, no synthetic rows are added.
         """
         if not folder.has("summary.json"):
-            summary = _store_training_set(training, validation, folder, score, n_bins)
+            summary = _store_training_set(training, validation, folder, score, n_bins, balance)
             folder.store_json("summary.json", summary)
         return cls(folder, Scaler.load(folder), **folder.read_json("summary.json"))
 
@@ -123,7 +126,9 @@ class TrainingSet:
     def fit(self, learner: Learner, folder: Folder, select_k: int = SELECT_K) -> Classifier:
         """Fit and save a classifier, unless ``folder`` has one, and return the reloaded copy."""
         if not Classifier.is_saved(folder):
-            kept = [self.scaler.names[position] for position in self.ranking[:select_k]]
+            ranked = [self.scaler.names[position] for position in self.ranking]
+            folder.store_json("feature_scores.json", dict(zip(ranked, self.scores)))
+            kept = ranked[:select_k]
             settings = {"select_k": len(kept), **learner.settings(), "features": kept}
             model = learner.fit(self.examples.keeping(select_k))
             Classifier(self.scaler, model, settings).save(folder)
@@ -157,6 +162,7 @@ def _store_training_set(
     folder: Folder,
     score: FeatureScore | None,
     n_bins: int,
+    balance: bool,
 ) -> dict:
     training = training.with_rows(training.rows.select(*_EXAMPLE))
     sizes = training.class_sizes()
@@ -173,18 +179,18 @@ def _store_training_set(
 
     def store_training() -> dict:
         scaled = scaler.standard_scale(training)
-        balanced = scaled.with_rows(folder.store("balanced", lambda: smote(scaled, sizes).rows))
-        balanced_sizes = dict.fromkeys(sizes, max(sizes.values()))
+        evened = sizes if balance else {}
+        balanced = scaled.with_rows(folder.store("balanced", lambda: smote(scaled, evened).rows))
+        balanced_sizes = sizes | dict.fromkeys(evened, max(sizes.values()))
         values = ValueCounts.of(balanced, balanced_sizes)
         distributions = values.distributions(n_bins)
         scores = score(values) if score else mutual_information(values, distributions)
         scores = select_k_best(scores, balanced.width)
         ranked = sorted(scores.selectExpr("score_rank", "feature_pos", "score").collect())
-        named = [(balanced.names[position], value) for _, position, value in ranked]
-        folder.store_json("feature_scores.json", dict(named))
         return {
             "class_sizes": [balanced_sizes.get(label, 0) for label in range(max(sizes) + 1)],
             "ranking": [position for _, position, _ in ranked],
+            "scores": [value for _, _, value in ranked],
             "edges": [_tree_edges(distribution, n_bins) for distribution in distributions],
         }
 

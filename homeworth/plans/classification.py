@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeworth.models.boosting import BoostedTrees
@@ -20,8 +20,10 @@ from homeworth.models.training import (
 from homeworth.operators.class_metrics import ClassPredictions
 from homeworth.operators.columns import drop_incomplete
 from homeworth.operators.information import SELECT_K
+from homeworth.operators.jittered_information import jittered_information
 from homeworth.operators.matrix import FeatureMatrix
 from homeworth.operators.neighbour_information import neighbour_information
+from homeworth.operators.scaling import Scaler
 from homeworth.operators.trials import best_trial, score_trials
 from homeworth.plans.features import (
     further_numbers,
@@ -94,24 +96,84 @@ def train_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def train_forest_by_neighbour_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the forest on the features that the nearest-neighbour estimator scores highest."""
+    """Select features by neighbour scores that count ties, and predict every sale's tier."""
     out = job_folder(spark, output_dir, "train_forest_by_neighbour_score", data_dir, "listings")
     sales = split_listings(data_dir, out)
     return _train_and_test(RandomForest(), sales, out, neighbour_information)
 
 
+def train_with_neighbour_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Select the forest's features by neighbour scores that part ties by noise, and list those.
+
+    Scores come from the scaled, balanced training rows. Every feature has a row, which also says
+    whether it is kept and how accurate the forest is on the test rows.
+    """
+    out = job_folder(spark, output_dir, "train_with_neighbour_scores", data_dir, "listings")
+    sales = split_listings(data_dir, out)
+    _train_and_test(RandomForest(), sales, out, jittered_information)
+    training = training_set(sales, out)
+    scores = [
+        (position, sales.names[position], score, place < SELECT_K, sum(training.class_sizes))
+        for place, (position, score) in enumerate(zip(training.ranking, training.scores))
+    ]
+    schema = "feature_pos int, feature_name string, score double, is_kept boolean, n_balanced long"
+    return _with_test_accuracy(small_table(spark, scores, schema), out)
+
+
+def train_on_all_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train the forest on every numeric column of the sale files' lines, and list its features."""
+    out = job_folder(spark, output_dir, "train_on_all_columns", data_dir, "listing_lines")
+    return train_and_list_features(files_in_table(spark, data_dir, "listing_lines"), out)
+
+
+def train_on_all_columns_of_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Train the forest on every numeric column of a folder of sale files, and list its features."""
+    out = output_folder(spark, output_dir, "train_on_all_columns_of_folder", csv_dir)
+    return train_and_list_features(CsvFiles.in_folder(csv_dir, out), out)
+
+
+def train_and_list_features(files: CsvFiles, out: Folder) -> DataFrame:
+    """Train with all further numeric columns, unnamed ones too, and return a row per feature.
+
+    A further column goes by its header, has 0 for gaps and is not capped. ``n_nonzero`` and
+    ``mean_value`` describe the unscaled values of all accepted lines.
+    """
+    files = files.with_blanks_named()
+    extra = further_numbers(files, out, unnamed=True)
+    sales = labelled_by_tier(store_file_features(files, out, split=True, extra=extra))
+    moments, _ = concurrently(
+        out.spark, lambda: Scaler.fit(sales), lambda: _train_and_test(RandomForest(), sales, out)
+    )
+    headers = {column.name: column.header for column in extra}
+    kept = {sales.names[position] for position in training_set(sales, out).ranking[:SELECT_K]}
+    features = small_table(
+        out.spark,
+        [
+            (name in headers, headers.get(name, name), n_nonzero, mean, name in kept)
+            for name, n_nonzero, mean in zip(sales.names, moments.n_nonzero, moments.means)
+        ],
+        "is_further boolean, feature_name string, n_nonzero bigint, mean_value double, "
+        "is_kept boolean",
+    )
+    return _with_test_accuracy(features, out)
+
+
 def train_on_all_file_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the forest from the lines of sale files, using any further numeric columns too."""
+    """Predict the tier of every line of sale files, using further named numeric columns too."""
     out = job_folder(spark, output_dir, "train_on_all_file_columns", data_dir, "listing_lines")
-    return _train_on_all_columns(files_in_table(spark, data_dir, "listing_lines"), out)
+    return _train_on_named_columns(files_in_table(spark, data_dir, "listing_lines"), out)
 
 
 def train_on_listing_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
-    """Train the forest from a folder of sale files, using any further numeric columns too."""
+    """Predict the tiers of a folder of sale files, using further named numeric columns too."""
     out = output_folder(spark, output_dir, "train_on_listing_folder", csv_dir)
-    return _train_on_all_columns(CsvFiles.in_folder(csv_dir, out), out)
+    return _train_on_named_columns(CsvFiles.in_folder(csv_dir, out), out)
 
 
 def fold_training_sets(
@@ -156,21 +218,31 @@ def cross_validate_models(
     return reduce(DataFrame.union, results)
 
 
+def store_best_logged_forest(data_dir: str, out: Folder) -> DataFrame:
+    """Write the ``winner``: the best complete forest trial of all searches, if there is one."""
+    settings = ["select_k", *_FOREST_SETTINGS]
+    logged = read_table(out.spark, data_dir, "search_trials").where("model_name = 'forest'")
+    trials = drop_incomplete(score_trials(logged).select("*", "params.*"), settings)
+    best = best_trial(trials, ties=["run_id", "trial_no"])
+    return out.store("winner", best.select("run_id", "trial_no", *settings, "score"))
+
+
+def logged_forest(trial: Row) -> RandomForest:
+    """The forest of a logged trial. Its rows are bounded only if its depth does not bound it."""
+    max_rows = DEEP_FOREST_ROWS if 2**trial.max_depth > DEEP_FOREST_ROWS else None
+    return RandomForest(**{name: trial[name] for name in _FOREST_SETTINGS}, max_rows=max_rows)
+
+
 def refit_best_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refit the best forest of all logged searches on the training rows, and test it."""
     out = job_folder(spark, output_dir, "refit_best_forest", data_dir, "listings", "search_trials")
-    settings = ["select_k", *_FOREST_SETTINGS]
-    logged = read_table(spark, data_dir, "search_trials").where("model_name = 'forest'")
-    trials = drop_incomplete(score_trials(logged).select("*", "params.*"), settings)
-    best = best_trial(trials, ties=["run_id", "trial_no"])
-    best = out.store("winner", best.select("run_id", "trial_no", *settings, "score"))
+    best = store_best_logged_forest(data_dir, out)
     counts = {"n_train": 0, "n_test": 0, "n_correct": 0}
     if winner := best.first():
         sales = split_listings(data_dir, out)
-        logged_settings = {name: winner[name] for name in _FOREST_SETTINGS}
-        forest = RandomForest(**logged_settings, max_rows=DEEP_FOREST_ROWS)
+        forest = logged_forest(winner)
         classifier = training_set(sales, out).fit(forest, out / "model", winner.select_k)
         counts = out.store("predictions", predict_tiers(classifier, sales)).selectExpr(
             f"count_if({IS_TRAIN}) AS n_train",
@@ -232,8 +304,8 @@ def classifier_vs_regression(
     )
 
 
-def _train_on_all_columns(files: CsvFiles, out: Folder) -> DataFrame:
-    sales = store_file_features(files, out, split=True, extra=further_numbers(files))
+def _train_on_named_columns(files: CsvFiles, out: Folder) -> DataFrame:
+    sales = store_file_features(files, out, split=True, extra=further_numbers(files, out))
     return _train_and_test(RandomForest(), labelled_by_tier(sales), out)
 
 
@@ -244,6 +316,12 @@ def _train_and_test(
     return store_test_results(predict_tiers(classifier, sales), out)
 
 
+def _with_test_accuracy(report: DataFrame, out: Folder) -> DataFrame:
+    tested = out.read("accuracy").first()
+    n_test = F.lit(tested.n_rows).cast("bigint")
+    return report.withColumns({"n_test": n_test, "accuracy": F.lit(tested.accuracy)})
+
+
 def _folds(data_dir: str, out: Folder) -> list[TrainingSet]:
     return fold_sets(split_listings(data_dir, out).where(IS_TRAIN), out / "folds")
 

@@ -22,6 +22,8 @@ from homeworth.sources.csv_files import LINE_KEY, UNNAMED, CsvColumn, CsvFiles
 from homeworth.sources.folders import Folder, output_folder
 from homeworth.sources.tables import job_folder, read_as_stored, read_table
 
+FURTHER_COLUMNS = "further_columns.json"
+
 
 def store_features(
     sales: DataFrame,
@@ -59,15 +61,21 @@ def store_file_features(
 ) -> FeatureMatrix:
     """Check and load CSV files, then go on as :func:`store_features`."""
     require_headers(files, "listing_lines")
+    (out / "preparation").store_json(FURTHER_COLUMNS, [column._asdict() for column in extra])
     names = [column.name for column in extra]
     return store_features(store_listings(files, out, extra), out, LINE_KEY, split, extra=names)
 
 
-def further_numbers(files: CsvFiles) -> list[CsvColumn]:
-    """The named numeric columns beyond the usual ones, as ``extra_<no>_<header>``."""
-    numeric = [header for _, header, kind in files.inferred_columns() if kind != "string"]
-    named = [header for header in numeric if not re.search(UNNAMED, header)]
-    headers = [header for header in named if header not in CSV_HEADERS.values()]
+def further_numbers(files: CsvFiles, out: Folder, unnamed: bool = False) -> list[CsvColumn]:
+    """The numeric columns beyond the usual ones, as ``extra_<no>_<header>``.
+
+    Saved row indexes count only with ``unnamed``. The headers of further columns that hold text
+    are written to ``text_columns.json``.
+    """
+    further = files.inferred_columns(skip=CSV_HEADERS.values())
+    out.store_json("text_columns.json", [header for _, header, kind in further if kind == "string"])
+    numeric = [header for _, header, kind in further if kind != "string"]
+    headers = [header for header in numeric if unnamed or not re.search(UNNAMED, header)]
     return [
         CsvColumn(f"extra_{no}_{re.sub('[^a-z0-9]+', '_', header.lower())}", header, "double")
         for no, header in enumerate(headers, start=1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from homeworth.sources.folders import Folder
 
 REQUIRED = (*CAPPED, *ONE_HOT)
 SLOTS = tuple(map(slot_column, ONE_HOT))
+DERIVED = ("sale_year", "sale_month", "sale_day", "area_ratio", "age", "rooms_per_bedroom")
 
 # The numeric features in model order, each with the sale columns that it cannot do without.
 _NUMBER_FEATURES = {
@@ -56,8 +58,8 @@ def with_tiers(sales: DataFrame, rules: NumberRules) -> DataFrame:
 
 
 def parse_dates(sales: DataFrame) -> DataFrame:
-    """Turn ``sale_date``, if the sales have one, into a date; an invalid one becomes null."""
-    if "sale_date" not in sales.columns:
+    """Turn ``sale_date``, if the sales have it as text, into a date, or null if it is invalid."""
+    if dict(sales.dtypes).get("sale_date") in (None, "date"):
         return sales
     return sales.withColumn("sale_date", parse_date("sale_date"))
 
@@ -125,6 +127,10 @@ class Preparation:
         dated = fill_dates(encoded) if is_dated else encoded
         return fitted, fitted._finish(with_tiers(dated, fitted.rules), [*order, *keep])
 
+    def transform_dated(self, sales: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Prepare past sales whose dates are repaired already, which takes no shuffle."""
+        return self._finish(with_tiers(self._encode(parse_dates(sales)), self.rules), keep)
+
     def transform_new(self, sales: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Prepare sales that came after the fit, each independently of the others.
 
@@ -151,6 +157,14 @@ class Preparation:
     def indicators(self) -> list[str]:
         return self.vocabulary.indicator_names(ONE_HOT)
 
+    @property
+    def positions_by_column(self) -> dict[str, range]:
+        """Where each number, and the indicators of each category, stand among the features."""
+        widths = dict.fromkeys(self.numbers, 1)
+        widths |= {name: self.vocabulary.n_indicators([name]) for name in ONE_HOT}
+        ends = accumulate(widths.values())
+        return {name: range(end - width, end) for (name, width), end in zip(widths.items(), ends)}
+
     def matrix(self, prepared: DataFrame) -> FeatureMatrix:
         """Prepared rows as a matrix; ``features`` are assembled unless the rows have them."""
         matrix = assemble_features(prepared, self.numbers, SLOTS, self.indicators)

@@ -7,7 +7,7 @@ from homeworth.models.boosting import BoostedTrees
 from homeworth.operators.information import ValueCounts, select_k_best
 from homeworth.operators.neighbour_information import neighbour_information
 from homeworth.plans import classification, feed, feed_sql
-from homeworth.plans.scoring import TierScorer
+from homeworth.plans.scoring import TierScorer, score_listing_folder
 from homeworth.sales import CSV_HEADERS
 from homeworth.sources.tables import read_table
 from tests.helpers import frame, read_arrow, run_sql, write_tables
@@ -44,6 +44,43 @@ def test_a_further_numeric_csv_column_reaches_the_model(spark, sample_dir, tmp_p
     assert out.read("accuracy").first().accuracy > 0.93
 
 
+def test_all_numeric_columns_are_listed_and_new_files_are_scored_with_them(
+    spark, sample_dir, tmp_path, out
+):
+    sales = frame(read_arrow(sample_dir, "listings"), "row_id").drop(columns="row_id")
+    tax = sales.price.where(np.isfinite(sales.price)) / 2
+    sales = sales.assign(sale_date="1/2/2023", address="").rename(columns=CSV_HEADERS)
+    # The index has a blank header, and "rooms" is not the usual "Rooms".
+    sales = sales.assign(rooms=tax, Remark=["1"] * (len(sales) - 1) + ["none"], again="text")
+    path = str(tmp_path / "sales.csv")
+    sales.rename(columns={"again": "rooms"}).to_csv(path)
+
+    listed = classification.train_on_all_columns_of_folder(spark, path, out.path)
+    features = frame(listed, "feature_name")
+    further = features[features.is_further].set_index("feature_name")
+    assert list(further.index) == ["Unnamed: 0", "rooms"]
+    assert list(further.n_nonzero) == [len(sales) - 1, (tax.fillna(0) != 0).sum()]
+    assert list(further.mean_value) == pytest.approx([(len(sales) - 1) / 2, tax.fillna(0).mean()])
+    assert (features.feature_name == "rooms").sum() == 2 and further.is_kept["rooms"]
+    assert features.is_kept.sum() == 20 and features.accuracy[0] > 0.9
+    assert out.read_json("text_columns.json") == ["Remark"]
+
+    scored = frame(score_listing_folder(spark, path, out.path, str(tmp_path / "new")), "line_no")
+    predicted = frame(out.read("predictions"), "row_id")
+    assert list(scored.predicted_tier) == list(predicted.predicted_tier)
+
+
+def test_the_listed_neighbour_scores_are_those_of_the_saved_model(spark, awkward_dir, out):
+    listed = classification.train_with_neighbour_scores(spark, awkward_dir, out.path)
+    features = frame(listed, "score", "feature_pos")[::-1]
+    assert list(features.is_kept) == [True] * 20 + [False] * 17
+    assert TierScorer.load(out).classifier.settings["features"] == list(features.feature_name[:20])
+    saved = (out / "model").read_json("feature_scores.json")
+    assert saved == dict(zip(features.feature_name, features.score))
+    assert set(features.n_balanced) == {(out / "training_set").read("balanced").count()}
+    assert set(features.n_test) == {101} and features.accuracy[0] > 0.7
+
+
 def test_training_can_select_features_by_the_neighbour_score(spark, sample_dir, out):
     classification.train_forest_by_neighbour_score(spark, sample_dir, out.path)
     sales = classification.split_listings(sample_dir, out)
