@@ -125,8 +125,15 @@ def test_tuning_refits_and_tests_the_best_of_thirty_trials(spark, awkward_dir, o
     assert out.read("accuracy").first().accuracy > 0.7
 
 
-@pytest.mark.slow
-def test_the_whole_job_compares_three_models_and_resumes(spark, sample_dir, out, monkeypatch):
+@pytest.mark.parametrize(
+    "ranges",
+    [with_few_trees, pytest.param(lambda space: space, marks=pytest.mark.slow, id="full_ranges")],
+)
+def test_the_whole_job_compares_three_models_and_resumes(
+    spark, sample_dir, out, monkeypatch, ranges
+):
+    monkeypatch.setattr(tuning, "forest_space", lambda width: ranges(forest_space(width)))
+    monkeypatch.setattr(tuning, "boosting_space", lambda width: ranges(boosting_space(width)))
     order = ("model_name", "actual_tier", "predicted_tier")
     cells = frame(tuning.classify_price_tiers(spark, sample_dir, out.path), *order)
     models = cells.groupby("model_name").first()
