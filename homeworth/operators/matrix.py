@@ -135,8 +135,10 @@ class DenseView:
 
     def as_array(self) -> Column:
         """The same values as an array column, computed from ``features`` in the JVM."""
-        value = f"coalesce(features[int(place)], {sql.doubles(self.background)}[int(place)])"
-        return F.expr(f"transform({sql.bigints(self.positions)}, place -> {value})")
+        value = f"coalesce(listed[int(place)], {sql.doubles(self.background)}[int(place)])"
+        values = f"transform({sql.bigints(self.positions)}, place -> {value})"
+        # Bound to a variable, a computed map is built once per row and not once per position.
+        return F.expr(f"transform(array(features), listed -> {values})[0]")
 
     @property
     def rows_at_once(self) -> int:
