@@ -41,11 +41,14 @@ _SPARE_KEY_BITS = 12
 _DRIFT_BYTES = 256
 _CANDIDATES = (
     "doc_id bigint, text_hash bigint, start bigint, passage binary, "
-    "source_id bigint, source_start bigint, source_end bigint"
+    "source_id bigint, source_start bigint, source_end bigint, shift bigint"
 )
 _PAIR = ["doc_id", "text_hash", "source_id"]
 _MEASURES = ("start", "end", "source_start", "source_end", "n_words", "n_common", "n_distinct")
 
+# Ascending places of shingles in a passage, and the place of each in the source.
+type _Matches = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -192,6 +195,7 @@ class _ShardWindows:
         rows, start, end = rows[found], self.shingles.starts[begin], self.shingles.ends[end - 1]
         data, text_starts = arrays.flat_bytes(self.shard["text"])
         spans = zip(text_starts[rows] + start, text_starts[rows] + end)
+        middles = firsts + np.diff(firsts, append=len(shifts)) // 2
         return {
             "doc_id": self.shard["doc_id"].take(rows),
             "text_hash": self.shard["text_hash"].take(rows),
@@ -200,6 +204,7 @@ class _ShardWindows:
             "source_id": source_ids[firsts[found]],
             "source_start": np.maximum(start + shifts[firsts[found]] - _DRIFT_BYTES, 0),
             "source_end": end + np.maximum.reduceat(shifts, firsts)[found] + _DRIFT_BYTES,
+            "shift": shifts[middles[found]],
         }
 
 
@@ -221,13 +226,16 @@ def _verify(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     )
     starts, source_starts = batch["start"].to_numpy(), batch["source_start"].to_numpy()
     source_lengths = batch["source_end"].to_numpy() - source_starts
+    shifts = starts + batch["shift"].to_numpy() - source_starts
     rows, measures = [], []
     for row in range(len(batch)):
         here, there = own.of_text(row), source.of_text(row)
         # The fetched range may begin or end in the middle of a word.
         is_whole = (source.starts[there] > 0) | (source_starts[row] == 0)
         there = there[is_whole & (source.ends[there] < source_lengths[row])]
-        for ours, theirs, *counts in _similar_parts(own.hashes[here], source.hashes[there], search):
+        hashes = own.hashes[here], source.hashes[there]
+        matches = _nearest_matches(*hashes, own.starts[here] + shifts[row], source.starts[there])
+        for ours, theirs, *counts in _similar_parts(*hashes, matches, search):
             ours, theirs = here[ours], there[theirs]
             span, origin = starts[row] + own.span(ours), source_starts[row] + source.span(theirs)
             rows.append(row)
@@ -238,19 +246,30 @@ def _verify(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     return found
 
 
+def _nearest_matches(
+    own: np.ndarray, source: np.ndarray, expected_bytes: np.ndarray, source_bytes: np.ndarray
+) -> _Matches:
+    """The shingles that the source has too, each with its occurrence nearest the expected byte."""
+    order = np.argsort(source, kind="stable")
+    ordered, places = source[order], source_bytes[order]
+    first, end = ordered.searchsorted(own), ordered.searchsorted(own, side="right")
+    matched = np.flatnonzero(first < end)
+    first, last, expected = first[matched], end[matched] - 1, expected_bytes[matched]
+    keys = (ordered.searchsorted(ordered) << 32) + places
+    after = keys.searchsorted((first << 32) + expected).clip(first, last)
+    before = np.maximum(after - 1, first)
+    is_before = expected - places[before] <= places[after] - expected
+    return matched, order[np.where(is_before, before, after)]
+
+
 def _similar_parts(
-    own: np.ndarray, source: np.ndarray, search: PassageSearch
+    own: np.ndarray, source: np.ndarray, matches: _Matches, search: PassageSearch
 ) -> Iterator[tuple[slice, slice, int, int]]:
     """Ranges of both that are similar enough, with their common and their distinct shingles.
 
     A range runs from one matched shingle to another. If it fails, it is cut at its widest gap.
     """
-    if not len(source):
-        return
-    shingles, first_places = np.unique(source, return_index=True)
-    nearest = np.searchsorted(shingles, own).clip(max=len(shingles) - 1)
-    matched = np.flatnonzero(shingles[nearest] == own)
-    waiting = [(matched, first_places[nearest[matched]])] if len(matched) else []
+    waiting = [matches] if len(matches[0]) else []
     while waiting:
         here, there = waiting.pop()
         ours, theirs = slice(here[0], here[-1] + 1), slice(there.min(), there.max() + 1)

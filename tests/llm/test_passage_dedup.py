@@ -50,6 +50,19 @@ def test_planted_passages_are_found_and_every_report_is_true(spark):
         assert row.n_words == len(words_of(passage)) >= 0.9 * planted[row.doc_id, row.source_doc_id]
 
 
+def test_a_phrase_of_the_passage_may_also_precede_it_in_the_source(spark):
+    texts, expected = {}, []
+    for key in range(0, 20, 2):
+        words = prose(key, 60).split()
+        passage, phrase = " ".join(words), " ".join(words[28:33])
+        texts[key] = f"{prose(1000 + key, 30)} {phrase} {prose(2000 + key, 35)} {passage}"
+        texts[key + 1] = f"{prose(3000 + key, 70)} {passage}"
+        expected.append((key + 1, key, texts[key].encode().index(passage.encode()), 60, 1.0))
+    found = near_duplicate_passages(make_docs(spark, list(texts.items())))
+    found = found.select("doc_id", "source_doc_id", "source_start", "n_words", "similarity")
+    assert sorted(found.collect()) == expected
+
+
 def test_removal_spares_the_first_occurrence_and_everything_else(spark):
     passage, long = prose(1, 80), prose(906, 30_000)
     untouched = [(1, f"{passage} first"), (None, passage), *odd_rows()]
