@@ -8,10 +8,12 @@
 3. An interval join finds the passages that lie in such windows under enough hash functions, all
    paired with the same place in the same earlier document.
 4. Both texts are fetched, and only what reaches the Jaccard threshold exactly is reported.
+5. The earliest holder of a signature may hold no more than a phrase. What is still unexplained is
+   therefore tried against all its other holders, by ``passage_retry``.
 
-Every reported passage is therefore a true near duplicate, while finding one is a matter of chance:
-at a similarity of 0.8, two of eight min-hashes agree in all but one of 10,000 cases. The chance is
-lower where a still earlier document holds much of the passage without being similar enough.
+Every reported passage is therefore a true near duplicate, and every verbatim repeat is covered.
+Finding an edited one is a matter of chance: at a similarity of 0.8, two of eight min-hashes agree
+in all but one of 10,000 cases.
 
 Words and shingles are those of ``words``; earlier means a smaller id. Null and short texts have no
 passages. Rows without an id take no part, and rows that share an id are never each other's source.
@@ -20,8 +22,6 @@ passages. Rows without an id take no part, and rows that share an id are never e
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,45 +30,29 @@ from pyspark.sql import functions as F
 
 from homeworth.llm import arrays, corpus
 from homeworth.llm.compact_windows import compact_windows
+from homeworth.llm.passage_matching import (
+    MEASURES,
+    PAIR,
+    SPARE_KEY_BITS,
+    VERIFIED,
+    PassageSearch,
+    Shingles,
+    nearest_matches,
+    overlaps,
+    similar_parts,
+)
+from homeworth.llm.passage_retry import remaining_passages
 from homeworth.llm.shards import Facts, Shards
 from homeworth.llm.spans import cut_spans
-from homeworth.llm.words import SHINGLE_WORDS, shingle_hashes, word_bounds, word_hashes
 from homeworth.operators.lookup import salted_lookup
 
-# A mistaken pairing costs one of several votes, and never leads to a wrong result.
-_SPARE_KEY_BITS = 12
 # Windows of one passage lie at offsets from their sources that differ by less than this.
 _DRIFT_BYTES = 256
+# A row without a source is a stretch of text that collides with some other document.
 _CANDIDATES = (
     "doc_id bigint, text_hash bigint, start bigint, passage binary, "
     "source_id bigint, source_start bigint, source_end bigint, shift bigint"
 )
-_PAIR = ["doc_id", "text_hash", "source_id"]
-_MEASURES = ("start", "end", "source_start", "source_end", "n_words", "n_common", "n_distinct")
-
-# Ascending places of shingles in a passage, and the place of each in the source.
-type _Matches = tuple[np.ndarray, np.ndarray]
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """Passages have ``min_words`` or more, and ``min_collisions`` of ``n_hashes`` must agree."""
-
-    min_words: int = 50
-    threshold: float = 0.8
-    shingle_words: int = SHINGLE_WORDS
-    n_hashes: int = 8
-    min_collisions: int = 2
-
-    def __post_init__(self) -> None:
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.threshold <= 1):
-            raise ValueError("A passage must hold a shingle, and the threshold must be in (0, 1]")
-        if not 0 < self.min_collisions <= self.n_hashes:
-            raise ValueError("min_collisions must be between 1 and n_hashes")
-
-    @property
-    def min_shingles(self) -> int:
-        return self.min_words - self.shingle_words + 1
 
 
 def near_duplicate_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -97,58 +81,41 @@ def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
         return _ShardWindows(shard, search).earliest()
 
     def propose(shard: pa.Table, sources: Facts) -> dict:
-        return _ShardWindows(shard, search).candidates(sources)
+        windows = _ShardWindows(shard, search)
+        parts = [pa.table(windows.candidates(sources)), pa.table(windows.shared_stretches(sources))]
+        rows = pa.concat_tables(parts, promote_options="default")
+        return dict(zip(rows.column_names, rows.columns))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_verify(batch, search) for batch in arrays.in_slices(batches, "source"))
 
     density = search.n_hashes * 2 / (search.min_shingles + 1) / 6
     paired = Shards.deal(texts, "doc_id", "text_hash").ask(
-        report, _earliest, n_facts=2, keys_per_byte=density, spare_bits=_SPARE_KEY_BITS
+        report, _earliest, n_facts=3, keys_per_byte=density, spare_bits=SPARE_KEY_BITS
     )
-    candidates = corpus.materialise(paired.apply(propose, _CANDIDATES))
+    proposed = corpus.materialise(paired.apply(propose, _CANDIDATES))
+    candidates = proposed.where("source_id IS NOT NULL")
     sources = texts.selectExpr("doc_id AS source_id", "binary(text) AS whole")
     part = "substring(whole, int(source_start) + 1, int(source_end - source_start))"
     fetched = salted_lookup(candidates, sources, ["source_id"], "doc_id")
     fetched = fetched.withColumn("source", F.expr(part)).drop("whole")
-    measured = ", ".join(f"{name} bigint" for name in (*_PAIR, *_MEASURES))
-    verified = fetched.mapInArrow(verify, measured).distinct()
-    return verified.selectExpr(
+    verified = corpus.materialise(fetched.mapInArrow(verify, VERIFIED).distinct())
+    stretches = proposed.where("source_id IS NULL").selectExpr(
+        "doc_id", "text_hash", "start", "string(passage) AS text"
+    )
+    return verified.unionByName(remaining_passages(stretches, verified, search)).selectExpr(
         *("doc_id", "text_hash", "start", "end", "n_words"),
         *("source_id", "source_start", "source_end", "n_common / n_distinct AS similarity"),
     )
 
 
 def _earliest(facts: Facts, firsts: np.ndarray) -> Facts:
-    """Of each signature's pairs of document and byte, the smallest."""
+    """Of each signature's pairs of document and byte, the smallest, and whether others hold it."""
     doc_ids = np.minimum.reduceat(facts[0], firsts)
     is_first_doc = facts[0] == np.repeat(doc_ids, np.diff(firsts, append=facts.shape[1]))
     places = np.where(is_first_doc, facts[1], np.iinfo(np.int64).max)
-    return np.stack([doc_ids, np.minimum.reduceat(places, firsts)])
-
-
-class _Shingles(NamedTuple):
-    """The shingles of some texts in order, with the bytes that each covers in its text."""
-
-    hashes: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray, width: int) -> _Shingles:
-        words, word_offsets = word_hashes(texts)
-        hashes, offsets = shingle_hashes(words, word_offsets, width)
-        firsts = arrays.ranges(word_offsets[:-1], np.diff(offsets))
-        lasts = np.minimum(firsts + width, np.repeat(word_offsets[1:], np.diff(offsets))) - 1
-        starts, ends = word_bounds(texts)
-        return cls(hashes, starts[firsts], ends[lasts], offsets)
-
-    def of_text(self, row: int) -> np.ndarray:
-        return np.arange(self.offsets[row], self.offsets[row + 1])
-
-    def span(self, places: np.ndarray) -> np.ndarray:
-        return np.array([self.starts[places[0]], self.ends[places[-1]]])
+    is_shared = np.maximum.reduceat(facts[2] | ~is_first_doc, firsts)
+    return np.stack([doc_ids, np.minimum.reduceat(places, firsts), is_shared])
 
 
 class _ShardWindows:
@@ -156,7 +123,7 @@ class _ShardWindows:
 
     def __init__(self, shard: pa.Table, search: PassageSearch) -> None:
         self.shard, self.search = shard, search
-        self.shingles = _Shingles.of(shard["text"], search.shingle_words)
+        self.shingles = Shingles.of(shard["text"], search.shingle_words)
         hashes, length, found = self.shingles.hashes, search.min_shingles, []
         for factor in arrays.scramble(np.arange(1, search.n_hashes + 1, dtype=np.uint64)) | 1:
             permuted = hashes * factor
@@ -173,11 +140,11 @@ class _ShardWindows:
     def earliest(self) -> tuple[np.ndarray, Facts]:
         order = np.argsort(self.places)
         firsts = np.flatnonzero(arrays.run_heads(self.places[order]))
-        holders = np.stack([self.doc_ids[order], self.bytes[order]])
+        holders = np.stack([self.doc_ids[order], self.bytes[order], np.zeros_like(order)])
         return self.signatures, _earliest(holders, firsts)
 
     def candidates(self, sources: Facts) -> dict:
-        source_ids, source_bytes = sources[:, self.places]
+        source_ids, source_bytes = sources[:2, self.places]
         shifts = source_bytes - self.bytes
         windows = np.stack([self.rows, source_ids, shifts, self.first, self.last])
         windows = windows[:, source_ids < self.doc_ids]
@@ -185,43 +152,41 @@ class _ShardWindows:
         heads = arrays.run_heads(rows, source_ids) | (np.diff(shifts, prepend=0) > _DRIFT_BYTES)
         alignments, firsts = np.cumsum(heads) - 1, np.flatnonzero(heads)
 
-        found, begin, end = _overlaps(alignments, first, last + 1, self.search.min_collisions)
+        found, begin, end = overlaps(alignments, first, last + 1, self.search.min_collisions)
         # Candidates reach a passage's length further each way; verification finds the true ends.
         length, offsets, rows = self.search.min_shingles, self.shingles.offsets, rows[firsts]
         begin = np.maximum(begin - length, offsets[rows[found]])
         end = np.minimum(end + 2 * length - 1, offsets[rows[found] + 1])
-        found, begin, end = _overlaps(found, begin, end, 1)
+        found, begin, end = overlaps(found, begin, end, 1)
 
-        rows, start, end = rows[found], self.shingles.starts[begin], self.shingles.ends[end - 1]
-        data, text_starts = arrays.flat_bytes(self.shard["text"])
-        spans = zip(text_starts[rows] + start, text_starts[rows] + end)
+        passages = self._excerpts(rows[found], begin, end)
+        start, end = passages["start"], self.shingles.ends[end - 1]
         middles = firsts + np.diff(firsts, append=len(shifts)) // 2
-        return {
-            "doc_id": self.shard["doc_id"].take(rows),
-            "text_hash": self.shard["text_hash"].take(rows),
-            "start": start,
-            "passage": [data[low:high].tobytes() for low, high in spans],
+        return passages | {
             "source_id": source_ids[firsts[found]],
             "source_start": np.maximum(start + shifts[firsts[found]] - _DRIFT_BYTES, 0),
             "source_end": end + np.maximum.reduceat(shifts, firsts)[found] + _DRIFT_BYTES,
             "shift": shifts[middles[found]],
         }
 
+    def shared_stretches(self, sources: Facts) -> dict:
+        """The text of all shortest passages with enough signatures that other documents have."""
+        windows = np.stack([self.rows, self.first, self.last + 1])[:, sources[2, self.places] > 0]
+        rows, begin, end = overlaps(*windows, self.search.min_collisions)
+        return self._excerpts(*overlaps(rows, begin, end + self.search.min_shingles - 1, 1))
 
-def _overlaps(
-    groups: np.ndarray, begins: np.ndarray, ends: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Group, begin and end of the longest ranges that lie in ``depth`` intervals of their group."""
-    edges = np.concatenate([groups << 32 | begins, groups << 32 | ends])
-    points, places = np.unique(edges, return_inverse=True)
-    is_deep = np.cumsum(np.bincount(places, np.repeat([1, -1], len(groups)))) >= depth
-    changes = points[np.diff(is_deep, prepend=False)]
-    return changes[::2] >> 32, changes[::2] & 0xFFFFFFFF, changes[1::2] & 0xFFFFFFFF
+    def _excerpts(self, rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> dict:
+        return {
+            "doc_id": self.shard["doc_id"].take(rows),
+            "text_hash": self.shard["text_hash"].take(rows),
+            "start": self.shingles.starts[begin],
+            "passage": self.shingles.excerpts(self.shard["text"], rows, begin, end),
+        }
 
 
 def _verify(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     own, source = (
-        _Shingles.of(batch[name].cast(pa.binary()).view(pa.string()), search.shingle_words)
+        Shingles.of(batch[name].cast(pa.binary()).view(pa.string()), search.shingle_words)
         for name in ("passage", "source")
     )
     starts, source_starts = batch["start"].to_numpy(), batch["source_start"].to_numpy()
@@ -234,51 +199,13 @@ def _verify(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
         is_whole = (source.starts[there] > 0) | (source_starts[row] == 0)
         there = there[is_whole & (source.ends[there] < source_lengths[row])]
         hashes = own.hashes[here], source.hashes[there]
-        matches = _nearest_matches(*hashes, own.starts[here] + shifts[row], source.starts[there])
-        for ours, theirs, *counts in _similar_parts(*hashes, matches, search):
+        matches = nearest_matches(*hashes, own.starts[here] + shifts[row], source.starts[there])
+        for ours, theirs, *counts in similar_parts(*hashes, matches, search):
             ours, theirs = here[ours], there[theirs]
             span, origin = starts[row] + own.span(ours), source_starts[row] + source.span(theirs)
             rows.append(row)
             measures.append([*span, *origin, len(ours) + search.shingle_words - 1, *counts])
-    found = batch.select(_PAIR).take(pa.array(rows, pa.int64()))
-    for name, column in zip(_MEASURES, np.array(measures, np.int64).reshape(-1, len(_MEASURES)).T):
+    found = batch.select(PAIR).take(pa.array(rows, pa.int64()))
+    for name, column in zip(MEASURES, np.array(measures, np.int64).reshape(-1, len(MEASURES)).T):
         found = found.append_column(name, pa.array(column))
     return found
-
-
-def _nearest_matches(
-    own: np.ndarray, source: np.ndarray, expected_bytes: np.ndarray, source_bytes: np.ndarray
-) -> _Matches:
-    """The shingles that the source has too, each with its occurrence nearest the expected byte."""
-    order = np.argsort(source, kind="stable")
-    ordered, places = source[order], source_bytes[order]
-    first, end = ordered.searchsorted(own), ordered.searchsorted(own, side="right")
-    matched = np.flatnonzero(first < end)
-    first, last, expected = first[matched], end[matched] - 1, expected_bytes[matched]
-    keys = (ordered.searchsorted(ordered) << 32) + places
-    after = keys.searchsorted((first << 32) + expected).clip(first, last)
-    before = np.maximum(after - 1, first)
-    is_before = expected - places[before] <= places[after] - expected
-    return matched, order[np.where(is_before, before, after)]
-
-
-def _similar_parts(
-    own: np.ndarray, source: np.ndarray, matches: _Matches, search: PassageSearch
-) -> Iterator[tuple[slice, slice, int, int]]:
-    """Ranges of both that are similar enough, with their common and their distinct shingles.
-
-    A range runs from one matched shingle to another. If it fails, it is cut at its widest gap.
-    """
-    waiting = [matches] if len(matches[0]) else []
-    while waiting:
-        here, there = waiting.pop()
-        ours, theirs = slice(here[0], here[-1] + 1), slice(there.min(), there.max() + 1)
-        if ours.stop - ours.start < search.min_shingles:
-            continue
-        our_set, their_set = set(own[ours].tolist()), set(source[theirs].tolist())
-        n_common, n_distinct = len(our_set & their_set), len(our_set | their_set)
-        if n_common / n_distinct >= search.threshold:
-            yield ours, theirs, n_common, n_distinct
-        else:
-            cut = np.maximum(np.diff(here), np.abs(np.diff(there))).argmax() + 1
-            waiting += [(here[cut:], there[cut:]), (here[:cut], there[:cut])]

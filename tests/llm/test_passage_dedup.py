@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from homeworth.llm import passage_retry
 from homeworth.llm.arrays import offsets_of
 from homeworth.llm.compact_windows import compact_windows
 from homeworth.llm.passage_dedup import near_duplicate_passages, remove_near_duplicate_passages
@@ -63,6 +64,22 @@ def test_a_phrase_of_the_passage_may_also_precede_it_in_the_source(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_earlier_holders_of_fragments_do_not_hide_the_source(spark, monkeypatch):
+    monkeypatch.setattr(passage_retry, "REQUEST_BLOCK_BYTES", 2_000)
+    texts, expected = {}, []
+    for key, n_words, width in [(100, 50, 5), (200, 55, 20), (300, 60, 49), (400, 120, 45)]:
+        words = prose(key, n_words).split()
+        for at in range(n_words - width + 1):
+            holder, fragment = key + at, " ".join(words[at : at + width])
+            texts[holder] = f"{prose(1000 + holder, 50)} {fragment} {prose(2000 + holder, 50)}"
+        for copy in range(key + 90, key + 94):
+            texts[copy] = f"{prose(3000 + copy, 40)} {' '.join(words)} {prose(4000 + copy, 40)}"
+        expected += [(copy, key + 90, n_words, 1.0) for copy in range(key + 91, key + 94)]
+    found = near_duplicate_passages(make_docs(spark, list(texts.items())))
+    found = found.select("doc_id", "source_doc_id", "n_words", "similarity")
+    assert sorted(found.collect()) == expected
+
+
 def test_removal_spares_the_first_occurrence_and_everything_else(spark):
     passage, long = prose(1, 80), prose(906, 30_000)
     untouched = [(1, f"{passage} first"), (None, passage), *odd_rows()]
