@@ -102,6 +102,21 @@ def test_a_boosted_stump_takes_the_best_cut_over_all_rows(rings):
     np.testing.assert_allclose(stump.value[0].T, [step(~right), step(right)], rtol=1e-5)
 
 
+def test_boosted_trees_spend_all_their_leaves_on_the_best_splits(rings):
+    values, labels, is_train = arrays_of(rings)
+    slopes = 1 / 3 - (labels[:, None] == np.arange(3))
+
+    def worth(rows: np.ndarray) -> float:
+        return np.sum(slopes[rows & is_train].sum(axis=0) ** 2) / (np.sum(rows & is_train) / 3 + 1)
+
+    trees = BoostedTrees(3, num_leaves=3, max_depth=30).fit(rings).trees
+    assert [len(set(trees.nodes(tree, values, 2))) for tree in range(3)] == [3, 3, 3]
+    full = BoostedTrees(1, num_leaves=4).fit(rings).trees.nodes(0, values, 2)
+    choices = [np.where(full // 2 == unsplit, 2 * unsplit, full) for unsplit in (2, 3)]
+    best = max(choices, key=lambda leaves: sum(worth(leaves == leaf) for leaf in set(leaves)))
+    np.testing.assert_array_equal(trees.nodes(0, values, 2), best)
+
+
 def test_even_a_small_boosting_fit_sums_over_several_tasks(rings, monkeypatch):
     learner = BoostedTrees(4, max_depth=2, subsample=0.7, colsample_bytree=0.75)
     find_splits, n_tasks = boosting._find_splits, []
