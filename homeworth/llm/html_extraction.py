@@ -3,8 +3,9 @@
 Parser events cut a page into lines, one per block of text, without building a tree. Each line gets
 the ratio of its text to the tags spent on it. The ratios are smoothed with a Gaussian and split
 into two clusters; the elements around the lines of the high cluster are the content regions. The
-article is the region that the page marks or that its title leads to, or else the largest, with its
-like siblings. All of it is kept, so short paragraphs, headings and lists stay with it.
+article is the region with the most dense text, where being marked as an article and following the
+title add weight, with its like siblings and the dense regions that adjoin it. All of it is kept, so
+short paragraphs, headings and lists stay with it.
 
 Text counts for nothing where markup itself says that it is a menu, footer, advert or the like, and
 link text does not count either. On pages without such markup the ratios decide alone.
@@ -29,8 +30,8 @@ from homeworth.llm.arrays import in_slices
 
 SMOOTHING_LINES = 1.0
 
-# The region after the title is the article unless another has this many times its text.
-_MAX_SIZE_RATIO = 5
+# Dense text counts this many times in an article element, and again in the region after the title.
+_HINT_WEIGHT = 5
 
 # Kinds of HTML elements.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -110,15 +111,24 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     is_kept = np.cumsum(opened)[:-1] > 0
     if regions[0].tag in _WHOLE_PAGE:
         is_kept &= is_dense | [line.block.box is regions[0] for line in lines]
+    is_low = smoothed < threshold
+    is_border = _unless_lone([line.is_link or line.block.is_furniture for line in lines], is_low)
+    first, end = _with_adjoining(regions[0], lines, is_dense, is_border, title)
+    is_kept[first : regions[0].first_line] = is_kept[regions[0].end_line : end] = True
     # A lone link in the high cluster is part of the text; other links are menus.
-    is_link = np.array([False, *(line.is_link for line in lines), False])
-    is_kept &= ~(is_link[1:-1] & (is_link[:-2] | is_link[2:] | (smoothed < threshold)))
+    is_kept &= ~_unless_lone([line.is_link for line in lines], is_low)
     if title is not None and title < regions[0].first_line and regions[0].tag != "article":
         is_kept[title] |= lines[title].block.box in (regions[0].outer, regions[0].outer.outer)
     kept = (line for line in compress(lines, is_kept) if not line.block.is_furniture)
     return "\n\n".join(line.text for line in kept)
 
 
+def _unless_lone(marks: list[bool], is_low: np.ndarray) -> np.ndarray:
+    """The marked lines, apart from those that stand alone in the high cluster."""
+    padded = np.array([False, *marks, False])
+    return padded[1:-1] & (padded[:-2] | padded[2:] | is_low)
+
+
 def _smooth(values: np.ndarray, deviation: float) -> np.ndarray:
     radius = int(np.ceil(3 * deviation))
     bell = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
@@ -134,18 +144,60 @@ def _threshold(values: np.ndarray) -> float:
 
 
 def _article_regions(dense: list[_Line], title: _Line | None) -> list[_Element]:
-    """Of the regions around the dense lines, those that are the article and not something else."""
-    sizes = Counter()
+    """Of the regions around the dense lines, the weightiest and then its like siblings."""
+    weights = Counter()
     for line in dense:
-        sizes[line.region] += line.n_unlinked_chars
-    if title and title.block.box.tag == "article":
-        return [title.block.box]
-    marked = [region for region in sizes if region.tag == "article"]
-    main = max(marked or sizes, key=sizes.get)
-    if title and not marked:
-        large = (region for region in sizes if sizes[region] * _MAX_SIZE_RATIO >= sizes[main])
-        main = next((region for region in large if region.end_line > title.block.end_line), main)
-    return [region for region in sizes if region.kind == main.kind]
+        is_marked = line.region.tag == "article"
+        weights[line.region] += line.n_unlinked_chars * (_HINT_WEIGHT if is_marked else 1)
+    if title:
+        most = max(weights.values())
+        rivals = [region for region in weights if weights[region] * _HINT_WEIGHT >= most]
+        if titled := next((one for one in rivals if one.end_line > title.block.end_line), None):
+            weights[titled] *= _HINT_WEIGHT
+    main = max(weights, key=weights.get)
+    alike = (region for region in weights if region is not main and region.kind == main.kind)
+    return [main, *(region for region in alike if not _is_other_article(region, main, title))]
+
+
+def _is_other_article(region: _Element, main: _Element, title: _Line | None) -> bool:
+    return region.tag == main.tag == "article" and title is not None and title.block.box is main
+
+
+def _with_adjoining(
+    main: _Element,
+    lines: list[_Line],
+    is_dense: np.ndarray,
+    is_border: np.ndarray,
+    title: int | None,
+) -> tuple[int, int]:
+    """The range of lines of ``main`` and the dense regions next to it, whatever their class.
+
+    It ends at a border, above the title, and at a region that opens with a link, as comments do.
+    """
+    first, end = main.first_line, main.end_line
+    heading = None if title is None else lines[title]
+    places = np.flatnonzero(is_dense).tolist()
+    if heading and heading.block.box.tag == "article":
+        places = sorted({*places, title})
+    for at in places:
+        if at >= end:
+            region = lines[at].region
+            is_beside = region.first_line >= end
+            low, high = (region.first_line, region.end_line) if is_beside else (at, at + 1)
+            is_apart = lines[low].is_link or _is_other_article(region, main, heading)
+            if is_apart or is_border[end:low].any():
+                break
+            end = high
+    for at in reversed(places):
+        if at < first:
+            region = lines[at].region
+            is_beside = region.end_line <= first
+            low, high = (region.first_line, region.end_line) if is_beside else (at, at + 1)
+            is_apart = first <= title < end if heading else lines[low].is_link
+            if is_apart or is_border[high:first].any():
+                break
+            first = low
+    return first, end
 
 
 @dataclass(eq=False, slots=True)

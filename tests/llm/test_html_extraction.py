@@ -65,6 +65,27 @@ def test_unnamed_notices_sidebars_and_comments_are_left_out(article):
     assert main_text(page) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize("n_paragraphs", [2, 80])
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<article><h1>Title</h1><p>{}<p>{}</article>",
+        "<h1>Title</h1><div class=lead><p>{}<p>{}</div>",
+        "<h1>Title</h1><div class=lead><p>{}<p>{}</div><div class=ad>Buy now</div>",
+    ],
+)
+def test_a_lead_and_the_body_after_it_are_both_kept(opening, n_paragraphs):
+    body = [" ".join(prose(10 + seed, 60).split()) for seed in range(n_paragraphs)]
+    page = f"""<div>{LINKS}</div>{opening.format(FIRST, SECOND)}
+        <div class=body><p>{"<p>".join(body)}</div><div>{LINKS}</div><div class=x>{OTHER}</div>"""
+    assert main_text(page) == "\n\n".join(["Title", FIRST, SECOND, *body])
+
+
+def test_an_article_element_without_dense_text_does_not_displace_the_body():
+    page = f"<article><h1>Title</h1><p>Lead.</article><div><p>{FIRST}<p>{SECOND}</div>{LINKS}"
+    assert main_text(page) == "\n\n".join(["Title", "Lead.", FIRST, SECOND])
+
+
 def test_an_article_may_stand_directly_in_the_body():
     page = f"<div>{LINKS}</div><h1>Title</h1><p>{FIRST}<p>Yes.<div><i>Top</i> <i>2024</i></div>"
     assert main_text(page) == f"Title\n\n{FIRST}\n\nYes."
