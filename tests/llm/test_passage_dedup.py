@@ -1,6 +1,7 @@
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -8,6 +9,7 @@ from homeworth.llm import passage_retry
 from homeworth.llm.arrays import offsets_of
 from homeworth.llm.compact_windows import compact_windows
 from homeworth.llm.passage_dedup import near_duplicate_passages, remove_near_duplicate_passages
+from homeworth.llm.passage_matching import PassageSearch, nearest_matches, similar_parts
 from tests.llm.documents import bag, edited, make_docs, odd_rows, prose, shingles_of, words_of
 
 
@@ -80,6 +82,60 @@ def test_earlier_holders_of_fragments_do_not_hide_the_source(spark, monkeypatch)
     assert sorted(found.collect()) == expected
 
 
+def index_of(texts: list[str], search: PassageSearch) -> passage_retry._StretchIndex:
+    ids = np.arange(len(texts))
+    rows = {"doc_id": ids, "text_hash": ids, "start": 0 * ids, "text": texts}
+    return passage_retry._StretchIndex(pa.table(rows | {"end": pa.nulls(len(ids))}), search)
+
+
+def parts_by_every_alignment(own, wanted, source, search: PassageSearch) -> dict:
+    found = {}
+    for place in wanted:
+        for shift in np.flatnonzero(source == own[place]) - place:
+            first = max(shift - search.min_shingles, 0)
+            near = source[first : shift + len(own) + search.min_shingles]
+            expected = np.arange(len(own)) + shift - first
+            here, there = nearest_matches(own, near, expected, np.arange(len(near)))
+            for part in similar_parts(own, source, (here, there + first), search):
+                if part[0].start <= place < part[0].stop:
+                    found.setdefault(place, part)
+    return found
+
+
+def test_ruling_out_sources_loses_none_that_trying_all_finds():
+    rng, search, n_found = np.random.default_rng(0), PassageSearch(9, 0.7, 2), 0
+    for n_words in [2, 3, 5, 12, 40, 1_000, 1_000, 1_000] * 12:
+        repeats = rng.choice([1, 1, 1, 1, 2, 9], 30) if n_words < 1_000 else 1
+        base = np.repeat(rng.integers(0, n_words, 30), repeats)[:30]
+        copies = np.where(rng.random((12, 30)) < 0.2, rng.integers(0, n_words, (12, 30)), base)
+        texts = [" ".join(map(str, copy[rng.random(30) < 0.95])) for copy in copies]
+        index = index_of(texts, search)
+        *sources, own = (index.shingles.hashes[index.shingles.of_text(row)] for row in range(12))
+        wanted, expected = np.flatnonzero(rng.random(len(own)) < 0.3), {}
+        for row, source in enumerate(sources):
+            for place, part in parts_by_every_alignment(own, wanted, source, search).items():
+                expected.setdefault(place, (row, part))
+        found = index._sources(own, wanted, np.arange(len(sources)))
+        assert {place: (row, part) for row, places, part in found for place in places} == expected
+        n_found += len(expected)
+    assert n_found > 100
+
+
+def test_copies_that_differ_too_much_are_not_aligned_one_by_one(monkeypatch):
+    # Made-up near copies: each has a word of its own in every thirtieth place.
+    words = prose(1, 300).split()
+    texts = [
+        " ".join(f"own{no}" if place % 30 == 0 else word for place, word in enumerate(words))
+        for no in range(200)
+    ]
+    texts.append(" ".join("last" if place % 30 == 15 else word for place, word in enumerate(words)))
+    index, aligned = index_of(texts, PassageSearch()), []
+    monkeypatch.setattr(passage_retry, "_parts_around", lambda *pair: aligned.append(pair))
+    own = index.shingles.hashes[index.shingles.of_text(200)]
+    assert list(index._sources(own, np.arange(len(own)), np.arange(200))) == []
+    assert len(aligned) == 0
+
+
 def test_removal_spares_the_first_occurrence_and_everything_else(spark):
     passage, long = prose(1, 80), prose(906, 30_000)
     untouched = [(1, f"{passage} first"), (None, passage), *odd_rows()]
