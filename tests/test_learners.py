@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from homeworth.models import boosting
+from homeworth.models import boosting, svm
 from homeworth.models import examples as examples_module
 from homeworth.models.boosting import BoostedTrees
 from homeworth.models.examples import Examples, Trial
@@ -185,6 +185,28 @@ def test_the_kernel_width_follows_the_variance_and_an_unfinished_solve_is_report
     assert all(duel["converged"] for duel in KernelSvm(n_landmarks=8).fit(rings).duels)
 
 
+def test_a_large_kernel_fit_stores_no_expansion_and_reaches_the_same_optimum(rings, monkeypatch):
+    values, labels, is_train = arrays_of(rings)
+
+    def objectives(machine) -> np.ndarray:
+        landmarks, found = np.array(machine.landmarks), []
+        for duel in machine.duels:
+            own, weights = is_train & np.isin(labels, duel["classes"]), np.array(duel["weights"])
+            scores = svm._kernel(values.T[own], landmarks, machine.gamma) @ weights + duel["offset"]
+            losses = 1 - np.where(labels[own] == duel["classes"][1], scores, -scores)
+            norm = weights @ svm._kernel(landmarks, landmarks, machine.gamma) @ weights
+            found.append(norm / 2 + losses.clip(0).sum())
+        return np.array(found)
+
+    stored = KernelSvm(n_landmarks=40).fit(rings)
+    monkeypatch.setattr(svm, "MAX_STORED_VALUES", 1_000)
+    monkeypatch.setattr(svm, "LinearSVC", None)
+    in_passes = KernelSvm(n_landmarks=40).fit(rings)
+    assert all(duel["converged"] for duel in in_passes.duels)
+    assert (objectives(in_passes) <= objectives(stored) * (1 + 2e-4)).all()
+    assert n_correct(in_passes, rings) > 0.9 * N_HELD_OUT
+
+
 def test_unusable_settings_are_refused():
     with pytest.raises(ValueError, match="gini or entropy"):
         RandomForest(criterion="variance")
