@@ -33,6 +33,7 @@ APPROXIMATE_SLACK = 0.5
 
 MIN_REGIONS = 5
 MIN_REGION_ROWS = 8_000
+MAX_TASK_ROWS = 100_000
 MAX_TASK_VALUES = 16_000_000
 MAX_SAMPLE_VALUES = 64_000_000
 MAX_SAMPLE_ROWS = 2_000_000
@@ -232,7 +233,7 @@ class NeighbourIndex:
 
 
 def _rows_per_task(view: DenseView) -> int:
-    return max(1, MAX_TASK_VALUES // len(view.positions))
+    return max(1, min(MAX_TASK_ROWS, MAX_TASK_VALUES // len(view.positions)))
 
 
 def _plan_regions(

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from homeworth.operators import lookup, neighbours
+from homeworth.operators.matrix import FeatureMatrix
 from homeworth.operators.neighbours import NeighbourIndex
 from homeworth.operators.oversampling import smote
 from homeworth.operators.scaling import Scaler
@@ -62,6 +63,12 @@ def test_search_across_regions_is_exact_despite_a_hot_point(spark, small_regions
     np.testing.assert_allclose(found.neighbour_distance, expected[np.isfinite(expected)])
 
 
+def test_regions_of_narrow_rows_do_not_grow_with_the_table(spark):
+    rows = spark.range(1_200_000).selectExpr("id row_id", "0 label", "map(0, double(id)) features")
+    index = NeighbourIndex.build(FeatureMatrix(rows, ("x",), (0.0,)), {0: 1_200_000})
+    assert index.points.groupBy("region", "shard").count().where("count > 160000").isEmpty()
+
+
 def test_sales_of_the_smaller_tiers_get_their_exact_neighbours(spark, awkward_dir):
     points, tiers = sales_as_points(awkward_dir)
     found = frame(sampling.same_tier_neighbours(spark, awkward_dir), "row_id", "neighbour_rank")
