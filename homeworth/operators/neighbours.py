@@ -34,7 +34,7 @@ APPROXIMATE_SLACK = 0.5
 MIN_REGIONS = 5
 MIN_REGION_ROWS = 8_000
 MAX_TASK_ROWS = 100_000
-MAX_TASK_VALUES = 16_000_000
+MAX_TASK_VALUES = 8_000_000
 MAX_SAMPLE_VALUES = 64_000_000
 MAX_SAMPLE_ROWS = 2_000_000
 SAMPLED_PER_REGION = 32

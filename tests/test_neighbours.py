@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from homeworth.operators import lookup, neighbours
-from homeworth.operators.matrix import FeatureMatrix
+from homeworth.operators.matrix import DenseView, FeatureMatrix
 from homeworth.operators.neighbours import NeighbourIndex
 from homeworth.operators.oversampling import smote
 from homeworth.operators.scaling import Scaler
@@ -69,6 +69,11 @@ def test_regions_of_narrow_rows_do_not_grow_with_the_table(spark):
     assert index.points.groupBy("region", "shard").count().where("count > 160000").isEmpty()
 
 
+def test_wide_points_and_their_visitors_together_fit_in_128_mb():
+    view = DenseView([0.0] * 266, range(266))
+    assert 2 * neighbours._rows_per_task(view) * 266 * 8 <= 128 * 2**20
+
+
 def test_sales_of_the_smaller_tiers_get_their_exact_neighbours(spark, awkward_dir):
     points, tiers = sales_as_points(awkward_dir)
     found = frame(sampling.same_tier_neighbours(spark, awkward_dir), "row_id", "neighbour_rank")
