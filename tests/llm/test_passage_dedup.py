@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from homeworth.llm import passage_retry
+from homeworth.llm import passage_matching, passage_retry
 from homeworth.llm.arrays import offsets_of
 from homeworth.llm.compact_windows import compact_windows
 from homeworth.llm.passage_dedup import near_duplicate_passages, remove_near_duplicate_passages
@@ -136,6 +136,25 @@ def test_copies_that_differ_too_much_are_not_aligned_one_by_one(monkeypatch):
     assert len(aligned) == 0
 
 
+def test_ranges_of_repetitive_texts_that_cannot_match_are_not_counted(monkeypatch):
+    # Made-up junk: one line of 31 words over and over, with one word changed in the second text.
+    line, search = prose(1, 30), PassageSearch()
+    index = index_of([f"{line} early " * 20, f"{line} late " * 20], search)
+    count_shingles, counted = passage_matching.count_shingles, []
+
+    def counting(*ranges):
+        counted.append(count_shingles(*ranges))
+        return counted[-1]
+
+    monkeypatch.setattr(passage_matching, "count_shingles", counting)
+    source, own = (index.shingles.hashes[index.shingles.of_text(row)] for row in range(2))
+    wanted = np.array([0, 300])
+    found = index._sources(own, wanted, np.arange(1))
+    found = {place: part for _, places, part in found for place in places}
+    assert sum(n_common / n_distinct < search.threshold for n_common, n_distinct in counted) <= 1
+    assert found == parts_by_every_alignment(own, wanted, source, search)
+
+
 def test_removal_spares_the_first_occurrence_and_everything_else(spark):
     passage, long = prose(1, 80), prose(906, 30_000)
     untouched = [(1, f"{passage} first"), (None, passage), *odd_rows()]
