@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from homeworth.operators.matrix import DenseView
 from homeworth.plans import cleaning, evaluation, features, loading, sampling
 from homeworth.preparation import Preparation
 from homeworth.sources.tables import read_table
@@ -54,6 +55,18 @@ def test_the_date_fill_runs_inside_blocks(spark, awkward_dir, explained):
     assert re.search(r"windowspecdefinition\(_block_of_row_id#\w+, row_id#", plan)
 
 
+@pytest.mark.parametrize("width", [1, 20, 40])
+def test_kept_features_are_looked_up_in_compiled_code(spark, explained, set_conf, width):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(1).selectExpr("map(int(id), 7D) AS features").repartition(2)
+    values = rows.select(DenseView([-0.5] * width, range(width)[::-1]).as_array())
+    assert values.first()[0] == [-0.5] * (width - 1) + [7]
+    code = explained(values, "codegen")
+    assert "lambdafunction" not in code
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert 0 < max(sizes) <= LARGEST_JIT_COMPILED_METHOD
+
+
 def test_preparation_is_small_enough_for_the_jit_compiler(spark, awkward_dir, explained, set_conf):
     sales = read_table(spark, awkward_dir, "listings")
     preparation, prepared = Preparation.fit_transform(sales, ["row_id"])
