@@ -15,7 +15,7 @@ from homeworth.llm.packing import pack_documents
 from homeworth.llm.passage_dedup import near_duplicate_passages
 from homeworth.llm.quality_rules import QualityJudgement
 from homeworth.llm.sentence_pieces import encode_documents
-from homeworth.llm.suffix_dedup import repeated_spans
+from homeworth.llm.suffix_dedup import repeated_spans_and_passages
 from homeworth.sources.tables import read_as_stored
 
 
@@ -39,13 +39,17 @@ def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    return repeated_spans(read_documents(spark, data_dir)).selectExpr(
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    ``n_passage_bytes`` counts the bytes in repeats of 250 bytes or more, removed or not.
+    """
+    return repeated_spans_and_passages(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(remaining) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(remaining, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (n, span) -> n + span.end - span.start) AS n_passage_bytes",
     )
 
 

@@ -21,12 +21,19 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return runs.groupBy("row_key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def attach_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """One row per document: the struct ``doc``, its UTF-8 ``bytes`` and its merged ``spans``."""
-    attached = corpus.attach(docs, merge_spans(spans)).selectExpr(
+def attach_spans(docs: DataFrame, spans: DataFrame, **further: DataFrame) -> DataFrame:
+    """Per document: its ``row_key``, the struct ``doc``, its UTF-8 ``bytes`` and merged ``spans``.
+
+    Any ``further`` spans are merged into columns of their own names.
+    """
+    merged = merge_spans(spans)
+    for name, others in further.items():
+        merged = merged.join(merge_spans(others).toDF("row_key", name), "row_key", "full")
+    attached = corpus.attach(docs, merged).selectExpr(
+        "row_key",
         "doc",
         "binary(make_valid_utf8(coalesce(string(doc.text), ''))) AS bytes",
-        f"coalesce(spans, {_NO_SPANS}) AS spans",
+        *[f"coalesce({name}, {_NO_SPANS}) AS {name}" for name in ("spans", *further)],
     )
     return corpus.computed_once(attached)
 

@@ -31,6 +31,8 @@ from homeworth.llm.suffix_array import repeated_starts
 from homeworth.operators.lookup import salted_lookup
 
 MIN_BYTES = 400
+# Short enough to catch any passage of more than 50 words of prose.
+PASSAGE_BYTES = 250
 PART_BYTES = 2**20
 ANCHOR_BYTES = 3 * 2**19
 
@@ -45,12 +47,26 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     Returns a row per input row: ``doc_id``, ``n_bytes``, the maximal ``spans`` of such bytes
     (``start`` and exclusive ``end``), and the ``remaining`` bytes.
     """
-    return attach_spans(docs, _spans_of(docs, min_bytes)).select(
-        F.col("doc.doc_id").cast("bigint").alias("doc_id"),
-        F.length("bytes").cast("bigint").alias("n_bytes"),
-        "spans",
-        remaining_bytes().alias("remaining"),
-    )
+    return _report(attach_spans(docs, _spans_of(docs, min_bytes)))
+
+
+def repeated_spans_and_passages(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, passage_bytes: int = PASSAGE_BYTES
+) -> DataFrame:
+    """Like :func:`repeated_spans`, adding ``passages``: the spans for strings of ``passage_bytes``.
+
+    They show the repeats that are too short to be removed as well. Every occurrence of a longer
+    repeat lies within a passage, so only the passages are searched for those.
+    """
+    if passage_bytes > min_bytes:
+        raise ValueError("passage_bytes must not exceed min_bytes")
+    passages = _spans_of(docs, passage_bytes)
+    text = "substring(bytes, int(span.start) + 1, int(span.end - span.start))"
+    long_enough = f"filter(spans, span -> span.end - span.start >= {min_bytes})"
+    cut = f"transform({long_enough}, span -> named_struct('start', span.start, 'text', {text}))"
+    pieces = attach_spans(docs, passages).selectExpr("row_key", f"inline({cut})")
+    spans = _spans_within(corpus.materialise(pieces), min_bytes, _anchor_lengths(min_bytes))
+    return _report(attach_spans(docs, corpus.materialise(spans), passages=passages), "passages")
 
 
 def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -58,12 +74,25 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
     return cut_spans(docs, _spans_of(docs, min_bytes))
 
 
+def _report(attached: DataFrame, *further: str) -> DataFrame:
+    return attached.select(
+        F.col("doc.doc_id").cast("bigint").alias("doc_id"),
+        F.length("bytes").cast("bigint").alias("n_bytes"),
+        "spans",
+        remaining_bytes().alias("remaining"),
+        *further,
+    )
+
+
 def _spans_of(docs: DataFrame, min_bytes: int) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = docs.select(corpus.row_key(), corpus.text().cast("binary").alias("text"))
-    anchor_lengths = sorted({-(-min_bytes // 3), min_bytes - min_bytes // 20, min_bytes})
-    return corpus.materialise(_find_spans(texts, min_bytes, anchor_lengths))
+    return corpus.materialise(_find_spans(texts, min_bytes, _anchor_lengths(min_bytes)))
+
+
+def _anchor_lengths(window: int) -> list[int]:
+    return sorted({-(-window // 3), window - window // 20, window})
 
 
 def _find_spans(texts: DataFrame, window: int, anchor_lengths: list[int]) -> DataFrame:
@@ -75,18 +104,22 @@ def _find_spans(texts: DataFrame, window: int, anchor_lengths: list[int]) -> Dat
     spans = _sort_parts(stretches.where(~is_crowded), sizes.get(False, 0), window)
     if True not in sizes:
         return spans
+    return spans.union(_spans_within(stretches.where(is_crowded), window, longer))
+
 
-    crowded = stretches.where(is_crowded).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    distinct = corpus.materialise(crowded.groupBy(F.col("digest").alias("row_key"), "text").count())
+def _spans_within(pieces: DataFrame, window: int, anchor_lengths: list[int]) -> DataFrame:
+    """The same for pieces of texts, as ``row_key, start, text``; equal ones are searched once."""
+    pieces = pieces.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    distinct = corpus.materialise(pieces.groupBy(F.col("digest").alias("row_key"), "text").count())
     inner = distinct.where("count > 1").selectExpr(
         "row_key", "0L AS start", "bigint(length(text)) AS end"
     )
-    if longer:
-        inner = inner.union(_find_spans(distinct.drop("count"), window, longer))
-    places = crowded.select("row_key", "digest", F.col("start").alias("shift"))
+    if anchor_lengths:
+        inner = inner.union(_find_spans(distinct.drop("count"), window, anchor_lengths))
+    places = pieces.select("row_key", "digest", F.col("start").alias("shift"))
     found = salted_lookup(places, merge_spans(inner).toDF("digest", "spans"), ["digest"], "row_key")
     shifted = found.selectExpr("row_key", "shift", "inline(spans)")
-    return spans.union(shifted.selectExpr("row_key", "start + shift", "end + shift"))
+    return shifted.selectExpr("row_key", "start + shift AS start", "end + shift AS end")
 
 
 def _shared_stretches(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
@@ -199,12 +232,16 @@ def _repeats_among(
     repeated = np.zeros(len(data), dtype=bool)
     repeated[arrays.ranges(offsets[:-1][has_copy], n_windows[has_copy])] = True
 
-    groups = np.append(np.flatnonzero(arrays.run_heads(anchors)), len(anchors))
-    for first_group, end_group in arrays.cut_points(np.diff(offsets[groups]), _SORTED_AT_ONCE):
+    # Where all stretches of an anchor have copies, sorting has nothing left to find.
+    undecided = np.flatnonzero(np.isin(anchors, anchors[~has_copy]))
+    groups = np.append(np.flatnonzero(arrays.run_heads(anchors[undecided])), len(undecided))
+    joined = arrays.offsets_of(lengths[undecided])
+    for first_group, end_group in arrays.cut_points(np.diff(joined[groups]), _SORTED_AT_ONCE):
         first, end = groups[first_group], groups[end_group]
-        starts = arrays.ranges(offsets[first:end] - offsets[first], n_windows[first:end])
-        found = repeated_starts(data[offsets[first] : offsets[end]], starts, window)
-        repeated[offsets[first] + found] = True
+        own = undecided[first:end]
+        places = arrays.ranges(offsets[own], lengths[own])
+        starts = arrays.ranges(joined[first:end] - joined[first], n_windows[own])
+        repeated[places[repeated_starts(data[places], starts, window)]] = True
 
     starts = np.flatnonzero(repeated)
     owners = np.searchsorted(offsets, starts, side="right") - 1

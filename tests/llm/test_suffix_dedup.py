@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from homeworth.llm import suffix_dedup
+from homeworth.llm import jobs, suffix_dedup
 from homeworth.llm.suffix_array import suffix_array
 from homeworth.llm.suffix_dedup import remove_repeated_spans, repeated_spans
 from tests.helpers import read_arrow
@@ -79,6 +79,26 @@ def test_the_sample_documents(spark, sample_dir):
     assert_matches_brute_force(spark, rows, 400)
 
 
+def test_spans_and_passages_are_each_exact_for_their_own_length(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("aé", k=rng.randrange(120))) for _ in range(40)]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (50, None), (51, "z" * 22)]
+    found = suffix_dedup.repeated_spans_and_passages(make_docs(spark, rows), 22, 16).collect()
+    removed = ((key, size, tuple(spans), bytes(rest)) for key, size, spans, rest, _ in found)
+    assert Counter(removed) == brute_force(rows, 22)
+    expected = Counter((key, spans) for key, _, spans, _ in brute_force(rows, 16).elements())
+    assert Counter((row.doc_id, tuple(row.passages)) for row in found) == expected
+
+
+def test_a_repeat_of_51_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(f"w{no:04}" for no in range(51))
+    rows = [(1, f"<{passage}>"), (2, f"[{passage}]"), (3, prose(1, 200))]
+    make_docs(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.measure_repeated_spans(spark, str(tmp_path))
+    expected = [(1, 0, len(passage)), (2, 0, len(passage)), (3, 0, 0)]
+    assert bag(found, "doc_id", "n_removed", "n_passage_bytes") == Counter(expected)
+
+
 def test_removal_cuts_whole_characters_and_keeps_other_columns(spark):
     rows = [(1, "1é-shared text-é1"), (2, "2©-shared text-è2"), (3, None), (None, "x")]
     docs = make_docs(spark, rows)
