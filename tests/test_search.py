@@ -3,8 +3,10 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from homeworth.models.boosting import BoostedTrees
+from homeworth.models.examples import Examples
 from homeworth.models.forest import RandomForest
 from homeworth.models.search import Search
 from homeworth.models.search_spaces import boosting_space, forest_space, integers
@@ -77,6 +79,15 @@ def test_adaptive_proposals_move_towards_good_trials(best_k):
     assert sum(map(miss, proposed)) < sum(map(miss, tried)) / 2
 
 
+def test_searched_and_refitted_forests_use_all_rows_of_a_large_table(spark):
+    rows = spark.range(90_000).selectExpr("id AS row_id", "false AS held_out")
+    examples = Examples(rows, [30_000] * 3, DenseView([0.0], [0]), [[]])
+    space = forest_space(265)
+    deepest = {name: span.at(1) for name, span in space.ranges.items()}
+    for forest in (space.make_trial(deepest).learner, classification.logged_forest(Row(**deepest))):
+        assert forest.bounded(examples).training_rows.count() == 90_000
+
+
 def with_few_trees(space):
     return replace(space, ranges=space.ranges | {"n_estimators": integers(2, 9)})
 
