@@ -11,8 +11,10 @@ from homeworth.models import examples as examples_module
 from homeworth.models.boosting import BoostedTrees
 from homeworth.models.examples import Examples, Trial
 from homeworth.models.forest import RandomForest
+from homeworth.models.histograms import Cells, add_to_histograms
 from homeworth.models.mllib import MllibLearner, MllibModel
 from homeworth.models.svm import KernelSvm
+from homeworth.models.trees import Trees
 from homeworth.operators.matrix import DenseView
 from tests.helpers import matrix_of
 
@@ -117,6 +119,37 @@ def test_boosted_trees_spend_all_their_leaves_on_the_best_splits(rings):
     np.testing.assert_array_equal(trees.nodes(0, values, 2), best)
 
 
+@pytest.mark.parametrize("n_rows, most_readings", [(40, 3), (4_000, 2), (8_000, 1)])
+def test_levels_share_their_readings_of_the_values(monkeypatch, n_rows, most_readings):
+    rng, bincount, lengths = np.random.default_rng(0), np.bincount, []
+    bins, terms = rng.integers(0, 4, (3, n_rows), np.uint8), rng.normal(size=(4, n_rows))
+    nodes = {level: rng.integers(2**level, 2 ** (level + 1), n_rows) for level in range(5)}
+    _, rows, cells = Cells([[0.0, 1.0, 2.0]] * 3).listed(bins)
+
+    def counting(places, *arguments):
+        lengths.append(len(places))
+        return bincount(places, *arguments)
+
+    monkeypatch.setattr(np, "bincount", counting)
+    sums = np.zeros((4, 32, 10))
+    add_to_histograms(sums, terms, rows, cells, nodes)
+    in_node = sum(own == np.arange(32)[:, None] for own in nodes.values())
+    in_cell = [*(own == bin_no for own in bins for bin_no in (1, 2, 3)), np.ones(n_rows)]
+    np.testing.assert_allclose(sums, np.einsum("tr,nr,cr->tnc", terms, in_node, in_cell))
+    assert lengths.count(len(rows)) <= most_readings * len(terms)
+
+
+@pytest.mark.parametrize("kind", [np.uint8, float])
+def test_rows_find_their_node_on_every_level_of_a_deep_tree(kind):
+    rng, expected = np.random.default_rng(0), np.ones(500, int)
+    values, thresholds = (rng.integers(0, 32, shape).astype(kind) for shape in ((6, 500), 1_024))
+    features = rng.integers(0, 6, 1_024)
+    trees = Trees(features[None], thresholds[None], np.zeros((1, 3, 1_024)))
+    for level in range(1, 11):
+        expected += expected + (values[features[expected], np.arange(500)] > thresholds[expected])
+        np.testing.assert_array_equal(trees.nodes(0, values, level), expected)
+
+
 def test_even_a_small_boosting_fit_sums_over_several_tasks(rings, monkeypatch):
     learner = BoostedTrees(4, max_depth=2, subsample=0.7, colsample_bytree=0.75)
     find_splits, n_tasks = boosting._find_splits, []
