@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from homeworth.operators import lookup, neighbours
+from homeworth.operators import kd_tree, lookup, neighbours
 from homeworth.operators.matrix import DenseView, FeatureMatrix
 from homeworth.operators.neighbours import NeighbourIndex
 from homeworth.operators.oversampling import smote
@@ -74,6 +74,19 @@ def test_wide_points_and_their_visitors_together_fit_in_128_mb():
     assert 2 * neighbours._rows_per_task(view) * 266 * 8 <= 128 * 2**20
 
 
+def test_a_leaf_compares_only_axes_that_vary_but_distances_count_all():
+    rng, values = np.random.default_rng(0), np.ones((300, 200))
+    values[:, [3, 70]] = rng.normal(size=(300, 2))
+    assert kd_tree._Leaf.of(values, np.arange(300), 5).shifted.shape == (300, 2)
+
+    queries = kd_tree.Points(np.arange(300, 320), rng.normal(size=(20, 200)))
+    held = kd_tree.Points(np.arange(300), values)
+    ids, found = kd_tree.nearest_points(queries, held, np.full(20, np.inf), 5, 1.0)
+    expected = ((queries.values[:, None] - values) ** 2).sum(axis=2)
+    np.testing.assert_array_equal(ids, expected.argsort()[:, :5])
+    np.testing.assert_allclose(found, np.sort(expected)[:, :5])
+
+
 def test_sales_of_the_smaller_tiers_get_their_exact_neighbours(spark, awkward_dir):
     points, tiers = sales_as_points(awkward_dir)
     found = frame(sampling.same_tier_neighbours(spark, awkward_dir), "row_id", "neighbour_rank")
