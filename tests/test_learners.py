@@ -139,6 +139,21 @@ def test_levels_share_their_readings_of_the_values(monkeypatch, n_rows, most_rea
     assert lengths.count(len(rows)) <= most_readings * len(terms)
 
 
+@pytest.mark.parametrize("rare_share", [0, 0.05])
+def test_dense_features_give_the_same_sums_without_being_listed(rare_share):
+    rng, cells = np.random.default_rng(0), Cells([[0.0, 1.0, 2.0], [0.0], [], [0.0, 1.0]])
+    bins = rng.integers(0, [[4], [2], [1], [3]], (4, 500)).astype(np.uint8)
+    bins[1], terms = rng.random(500) < rare_share, rng.normal(size=(4, 500))
+    nodes = {level: rng.integers(2**level, 2 ** (level + 1), 500) for level in range(4)}
+    expected, sums = np.zeros((2, 4, 16, 7))
+    add_to_histograms(expected, terms, *cells.listed(bins)[1:], nodes)
+
+    dense, rare = cells.dense(bins), cells.listed(bins * (np.arange(4) == 1)[:, None])[1:]
+    assert list(dense) == [0, 3]
+    add_to_histograms(sums, terms, *rare, nodes, list(dense.values()))
+    np.testing.assert_allclose(sums, expected, rtol=1e-12)
+
+
 @pytest.mark.parametrize("kind", [np.uint8, float])
 def test_rows_find_their_node_on_every_level_of_a_deep_tree(kind):
     rng, expected = np.random.default_rng(0), np.ones(500, int)
