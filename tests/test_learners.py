@@ -182,6 +182,21 @@ def test_even_a_small_boosting_fit_sums_over_several_tasks(rings, monkeypatch):
     assert set(n_tasks) == {2, 10}
 
 
+def test_boosting_passes_read_all_rows_in_a_few_blocks(rings, monkeypatch, set_conf):
+    learner, find_splits, sizes = BoostedTrees(2, max_depth=2), boosting._find_splits, []
+    expected = learner.round_curve(rings)
+
+    def measuring(rows, *arguments):
+        sizes.append(rows.selectExpr("count(*)", "sum(size(row_ids))").first())
+        return find_splits(rows, *arguments)
+
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    monkeypatch.setattr(boosting, "BLOCK_BYTES", 4_800)
+    monkeypatch.setattr(boosting, "_find_splits", measuring)
+    np.testing.assert_allclose(learner.round_curve(rings), expected, rtol=1e-6)
+    assert set(sizes) == {(6, N_TRAINING + N_HELD_OUT)}
+
+
 def test_boosting_survives_the_loss_of_its_cached_scores(rings, monkeypatch):
     learner, find_splits = BoostedTrees(3, max_depth=1, subsample=0.7), boosting._find_splits
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
