@@ -197,6 +197,22 @@ def test_boosting_passes_read_all_rows_in_a_few_blocks(rings, monkeypatch, set_c
     assert set(sizes) == {(6, N_TRAINING + N_HELD_OUT)}
 
 
+def test_small_parts_of_folds_share_tasks_and_keep_their_results(spark, rings, monkeypatch):
+    learner, find_splits, n_tasks = BoostedTrees(2, max_depth=2), boosting._find_splits, []
+    cores, results = spark.sparkContext.defaultParallelism, {}
+    monkeypatch.setattr(examples_module, "_ROWS_FOR_ONE_TASK", N_TRAINING / cores**2)
+    folds = [rings, rings.keeping(1)]
+    expected = [learner.round_curve(fold)[-1].n_correct for fold in folds]
+
+    def counting(rows, *arguments):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return find_splits(rows, *arguments)
+
+    monkeypatch.setattr(boosting, "_find_splits", counting)
+    BoostedTrees.validate([Trial(learner, 4)], folds, results.__setitem__)
+    assert results == {0: expected} and set(n_tasks) == {cores}
+
+
 def test_boosting_survives_the_loss_of_its_cached_scores(rings, monkeypatch):
     learner, find_splits = BoostedTrees(3, max_depth=1, subsample=0.7), boosting._find_splits
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
