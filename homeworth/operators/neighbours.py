@@ -214,19 +214,22 @@ class NeighbourIndex:
         large = self.points.where(f"{sql.bigints(self.n_shards)}[region] > 1")
         boxes = large.groupBy("region", "shard").applyInArrow(enclose, _BOX)
         boxes = boxes.withColumnRenamed("region", "host")
-        visitors, boxes = self._in_lanes(visits, boxes, ["host"])
+        visitors, boxes = self._in_lanes(visits, boxes, ["host"], copies=self.n_shards)
         lanes = visitors.groupBy("host", "lane").cogroup(boxes.groupBy("host", "lane"))
         chosen = lanes.applyInArrow(choose, f"{visits.schema.toDDL()}, host_shard bigint")
         return chosen.where("host != region OR host_shard != shard")
 
     def _in_lanes(
-        self, visits: DataFrame, hosts: DataFrame, keys: list[str]
+        self, visits: DataFrame, hosts: DataFrame, keys: list[str], copies: list[int] | int = 1
     ) -> tuple[DataFrame, DataFrame]:
-        """Deal visits with equal ``keys`` into bounded lanes, and repeat their hosts in each."""
+        """Deal visits with equal ``keys`` into bounded lanes, and repeat their hosts in each.
+
+        A lane leaves room for the ``copies``, by region, that its task may make of each visit.
+        """
         region, room = keys[0], _rows_per_task(self.view)
         most = dict(visits.groupBy(*keys).count().groupBy(region).max("count").collect())
-        lanes = (math.ceil(most.get(host, 0) / room) for host in range(len(self.n_shards)))
-        n_lanes = f"{sql.bigints(lanes)}[{region}]"
+        n_rows = np.multiply([most.get(host, 0) for host in range(len(self.n_shards))], copies)
+        n_lanes = f"{sql.bigints(np.ceil(n_rows / room))}[{region}]"
         visits = visits.withColumn("lane", integer_below(F.expr(n_lanes), "lanes", "row_id"))
         hosts = hosts.where(f"{n_lanes} > 0")
         return visits, hosts.selectExpr("*", f"explode(sequence(0L, {n_lanes} - 1)) AS lane")

@@ -63,6 +63,27 @@ def test_search_across_regions_is_exact_despite_a_hot_point(spark, small_regions
     np.testing.assert_allclose(found.neighbour_distance, expected[np.isfinite(expected)])
 
 
+def test_visits_to_all_shards_of_a_hot_point_are_planned_in_bounded_lanes(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_TASK_ROWS", 100)
+    in_lanes, n_pairs = NeighbourIndex._in_lanes, []
+
+    def counting(index, visits, hosts, keys, **options):
+        visits, hosts = in_lanes(index, visits, hosts, keys, **options)
+        if keys == ["host"]:
+            sizes = visits.groupBy("host", "lane").count().collect()
+            n_pairs.extend(size * index.n_shards[host] for host, _, size in sizes)
+        return visits, hosts
+
+    monkeypatch.setattr(NeighbourIndex, "_in_lanes", counting)
+    # Each of the first 60 points is nearer to the 2,000 equal ones than to any other.
+    values, labels = np.vstack([np.eye(60), np.zeros((2_000, 60))]), pd.Series([0] * 2_060)
+    index = NeighbourIndex.build(matrix_of(spark, values, labels), {0: 2_060})
+    found = frame(index.nearest(), "row_id", "neighbour_rank")
+    check_neighbours(found, pd.DataFrame(values), labels)
+    assert list(found.neighbour_distance) == [1] * 300 + [0] * 10_000
+    assert max(n_pairs) < 400
+
+
 def test_regions_of_narrow_rows_do_not_grow_with_the_table(spark):
     rows = spark.range(1_200_000).selectExpr("id row_id", "0 label", "map(0, double(id)) features")
     index = NeighbourIndex.build(FeatureMatrix(rows, ("x",), (0.0,)), {0: 1_200_000})
